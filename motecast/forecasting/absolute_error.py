@@ -66,8 +66,8 @@ class _Search:
         self.n_train = int(products[0, 0])
         self.sample_means = products[0] / self.n_train
         self.trial = solve_ridge(products, PENALTY)
-        self.smoothing = 0.1
-        self.caution = 0.01
+        self.smoothing = 0.05
+        self.caution = 0.1  # from 0, a pure Newton step, to 1, a short step that can't fail
         self.lower_bound = 0.0
         self.iterations = 0
         self.best: _Point | None = None
@@ -87,11 +87,12 @@ class _Search:
             self.best = point
         if self.accepted is None or point.smoothed_objective <= self.accepted.smoothed_objective or self.caution == 1:
             self.accepted = point
-            self.caution /= 4
-            if self._smoothing_slack(point) > (point.objective - bound) / 20:
-                self.smoothing /= 3
+            self.caution /= 2
+            # Smooth less once the slack is a noticeable part of the gap and takes up most of what is allowed.
+            if self._smoothing_slack(point) > max((point.objective - bound) / 20, 0.6 * RELATIVE_GAP * point.objective):
+                self.smoothing /= 2
         else:
-            self.caution = min(1.0, max(self.caution * 10, 0.001))
+            self.caution = min(1.0, max(self.caution * 10, 0.01))
         self.trial = self._newton_step(self.accepted)
 
     def _dual_bound(self, point: _Point) -> float:

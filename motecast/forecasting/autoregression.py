@@ -35,7 +35,8 @@ def ar1_forecasts(vectors: DataFrame, limits: Limits) -> DataFrame:
     """Fit each long-enough series as a whole and run its line forward from the last value."""
     path = f"""aggregate({STEPS}, slice(filled, -1, 1),
         (path, step) -> concat(path, array(intercept + slope * element_at(path, -1))))"""
-    return with_columns(_with_line(vectors, "1", "n_days - 1"), forecast=clipped(f"slice({path}, 2, {FORECAST_DAYS})", limits))
+    lines = _with_line(vectors, "1", "n_days - 1")
+    return with_columns(lines, forecast=clipped(f"slice({path}, 2, {FORECAST_DAYS})", limits))
 
 
 def ar1_holdout_predictions(vectors: DataFrame) -> DataFrame:

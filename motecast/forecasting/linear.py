@@ -1,45 +1,20 @@
-"""Linear lag models: a bias, and for each feature one weight per earlier row, oldest first.
-
-While it is joined to a series, a model is the struct column ``model``.
-"""
+"""Linear lag models: a bias, and for each feature one weight per earlier row, oldest first."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from motecast.forecasting.horizon import recursive_forecast
-from motecast.functions.limits import Limits
+from motecast.forecasting.kinds import ModelKind
+from motecast.forecasting.sequence import fit_gas_models
 from motecast.functions.literals import struct_of
-from motecast.functions.numbers import dot_product, is_finite
-from motecast.operators.features import MAX_WINDOW_ROWS
+from motecast.functions.numbers import all_finite, dot_product, is_finite
 from motecast.operators.frames import with_columns
-from motecast.operators.series import FEATURES, SERIES
-
-MIN_SAVED_MODEL_DAYS = 20
-MODEL_ROWS = "array_size(model.value_weights)"
-
-# A model is usable if it is whole, finite, and has a window that its series of ``n_days`` can fill.
-MODEL_IS_USABLE = "({}) IS TRUE".format(
-    " AND ".join(
-        [
-            is_finite("model.bias"),
-            f"{MODEL_ROWS} BETWEEN 1 AND least({MAX_WINDOW_ROWS}, n_days - 1)",
-            *[f"array_size(model.{name}_weights) = {MODEL_ROWS}" for name in FEATURES[1:]],
-            *[f"forall(model.{name}_weights, weight -> {is_finite('weight')})" for name in FEATURES],
-        ]
-    )
-)
-
-
-def stored_models(model_store: DataFrame) -> DataFrame:
-    """The rows of a model store as ``device_id``, ``gas`` and ``model``."""
-    weights = ", ".join(f"{name}_weights" for name in FEATURES)
-    return model_store.selectExpr(*SERIES, f"struct(bias, {weights}) AS model")
+from motecast.operators.series import FEATURES
 
 
 def with_gas_model(vectors: DataFrame, gas_models: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
-    """Give each series the fleet-wide model of its gas, cut to its own window.
+    """Give each series the fleet-wide ``model`` of its gas, cut to its own window.
 
     Lags beyond a series' window count as 0 in training, so dropping their weights changes nothing.
     ``gas_models`` has one row per gas, which makes it safe to broadcast.
@@ -49,17 +24,30 @@ def with_gas_model(vectors: DataFrame, gas_models: DataFrame, features: Sequence
     return with_columns(joined, model=struct_of({"bias": "bias", **weights})).drop("bias", *weights)
 
 
-def linear_prediction(features: Sequence[str] = FEATURES) -> Column:
+def linear_prediction(features: Sequence[str]) -> Column:
     """The next standardised value, from ``model`` and the lags of ``features``."""
     return F.expr(" + ".join(["model.bias", *(dot_product(f"model.{f}_weights", f"{f}_lags") for f in features)]))
 
 
-def saved_model_forecasts(vectors: DataFrame, model_store: DataFrame, limits: Limits) -> DataFrame:
-    """Forecast every long-enough series that has a usable stored model, however old that is."""
-    covered = (
-        vectors.where(f"n_days >= {MIN_SAVED_MODEL_DAYS}")
-        .join(stored_models(model_store), SERIES)
-        .where(MODEL_IS_USABLE)
+class LinearModels(ModelKind):
+    """Linear models on the value and its trailing means. New ones are learned across the fleet, per gas."""
+
+    name = "linear"
+    fields = {"bias": "double"} | {f"{name}_weights": "array<double>" for name in FEATURES}
+    window_rows = "array_size(model.value_weights)"
+    is_sound = " AND ".join(
+        [
+            is_finite("model.bias"),
+            *[f"array_size(model.{name}_weights) = array_size(model.value_weights)" for name in FEATURES[1:]],
+            *[all_finite(f"model.{name}_weights") for name in FEATURES],
+        ]
     )
-    series = with_columns(covered, window_rows=MODEL_ROWS, method="'saved'")
-    return recursive_forecast(series, linear_prediction(), limits)
+
+    def fit(self, vectors: DataFrame, condition: str) -> DataFrame:
+        return with_gas_model(vectors, fit_gas_models(vectors.where(condition)))
+
+    def prediction(self) -> Column:
+        return linear_prediction(FEATURES)
+
+
+LINEAR = LinearModels()

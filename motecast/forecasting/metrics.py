@@ -12,6 +12,8 @@ RMSE = f"sqrt({_MEAN_SQUARED_ERROR})"
 BIAS = "avg(predicted - actual)"
 R2 = f"1 - try_divide({_MEAN_SQUARED_ERROR}, var_pop(actual))"
 
+HOLDOUT_METRICS = "device_id string, gas string, n_test int, mae double, rmse double, r2 double"
+
 
 def holdout_metrics(predictions: DataFrame) -> DataFrame:
     """MAE, RMSE and R2 per series. Where the actuals don't vary, R2 is 1 for a perfect prediction and else 0."""

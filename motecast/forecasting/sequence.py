@@ -1,4 +1,4 @@
-"""The next-day model of the forecast run: per gas, a linear model on windows of values and trailing means.
+"""Training the forecast run's linear models, on windows of values and trailing means.
 
 A single station has too few days to pin down ninety weights, so all series of a gas share one
 model on their standardised features. It takes one pass over the data, and it has the form that
@@ -11,10 +11,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from motecast.forecasting.linear import with_gas_model
 from motecast.forecasting.pooling import sample_matrix, sample_numbers, solve_ridge, sum_by_gas, training_series
 from motecast.measures import GASES
-from motecast.operators.features import IS_LONG_ENOUGH, MAX_WINDOW_ROWS
+from motecast.operators.features import MAX_WINDOW_ROWS
 from motecast.operators.series import FEATURES
 from motecast.sources.tables import small_table
 
@@ -61,8 +60,3 @@ def fit_gas_models(vectors: DataFrame) -> DataFrame:
             coefficients = np.zeros(_N_WEIGHTS + 1)
         rows.append((gas, float(coefficients[0]), *coefficients[1:].reshape(len(FEATURES), -1).tolist()))
     return small_table(vectors.sparkSession, rows, _GAS_MODELS)
-
-
-def with_fitted_models(vectors: DataFrame) -> DataFrame:
-    """Train on the long-enough series and give each its ``model``. ``vectors`` is read twice, so cache it."""
-    return with_gas_model(vectors.where(IS_LONG_ENOUGH), fit_gas_models(vectors))

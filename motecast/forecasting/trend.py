@@ -8,8 +8,9 @@ from motecast.forecasting.horizon import STEPS
 from motecast.forecasting.metrics import BIAS, MAE, RMSE
 from motecast.functions.limits import Limits
 from motecast.functions.literals import date_literal
+from motecast.functions.numbers import array_sum
 from motecast.measures import FORECAST_DAYS
-from motecast.operators.frames import aggregate, aggregate_by_gas, select_by_gas, with_columns
+from motecast.operators.frames import aggregate, select_by_gas, with_columns
 from motecast.operators.history import DEVICE_DAYS
 from motecast.operators.series import SERIES, gas_days
 
@@ -18,29 +19,6 @@ NOISE_SHARE = 0.05
 DEFAULT_SEED = 42
 
 
-def series_summaries(history: DataFrame, devices: DataFrame | None = None) -> DataFrame:
-    """Per series: ``n_days``, ``last_day``, ``n_values``, and the ``base`` and ``trend`` of its newest rows.
-
-    ``trend`` is null if the first or last of those rows is. Each of ``devices`` gets its rows even
-    without history, with no days.
-    """
-    if devices is not None:
-        history = history.unionByName(devices.select("device_id"), allowMissingColumns=True)
-    is_recent = f"day IS NOT NULL AND row_number() OVER (PARTITION BY device_id ORDER BY day DESC) <= {TREND_ROWS}"
-    recent = "FILTER (WHERE is_recent)"
-    return aggregate_by_gas(
-        with_columns(history, is_recent=is_recent),
-        ["device_id"],
-        lambda gas: {
-            "n_days": "CAST(count(day) AS INT)",
-            "last_day": "max(day)",
-            "n_values": f"count({gas})",
-            "base": f"avg({gas}) {recent}",
-            "trend": f"try_divide(max_by({gas}, day) - min_by({gas}, day) {recent}, count_if(is_recent))",
-        },
-    )
-
-
 def _trend_value(limits: Limits, noise: str = "0D") -> str:
     # ``greatest`` skips a null, so a series without a trend is forecast as 0.
     return limits.clip_gas(f"greatest(0D, base + trend * step + {noise})")
@@ -57,17 +35,24 @@ def _noise(seed: int) -> str:
 
 
 def trend_forecasts(
-    summaries: DataFrame, limits: Limits, run_day: date | None = None, noise_seed: int | None = None
+    arrays: DataFrame, limits: Limits, run_day: date | None = None, noise_seed: int | None = None
 ) -> DataFrame:
-    """Forecast by trend. A series without history gets the default of its gas for the days after ``run_day``.
+    """Add ``method``, ``forecast``, and the ``base`` and ``trend`` of the newest rows to ``series_arrays``.
 
-    With a ``noise_seed``, each trend value varies at random by five percent of the level, and the
-    array ``noise`` holds the draws.
+    A series without history gets the default of its gas for the days after ``run_day``. With a
+    ``noise_seed``, each trend value varies at random by five percent of the level, and the array
+    ``noise`` holds the draws.
     """
+    rows = f"least({TREND_ROWS}, nullif(n_days, 0))"
+    lines = with_columns(
+        with_columns(arrays, recent=f"array_compact(slice(value, -{rows}, {rows}))"),
+        base=f"try_divide({array_sum('recent')}, size(recent))",
+        trend=f"(get(value, n_days - 1) - get(value, n_days - {rows})) / {rows}",
+    )
     noise = "0D" if noise_seed is None else _noise(noise_seed)
     value = f"IF(n_days = 0, {limits.default_forecast()}, {_trend_value(limits, 'draw')})"
     return with_columns(
-        with_columns(summaries, noise=f"transform({STEPS}, step -> {noise})"),
+        with_columns(lines.drop("recent"), noise=f"transform({STEPS}, step -> {noise})"),
         method="IF(n_days = 0, 'default', 'trend')",
         last_day=f"coalesce(last_day, {date_literal(run_day)})" if run_day else "last_day",
         forecast=f"zip_with({STEPS}, noise, (step, draw) -> {value})",
@@ -92,9 +77,8 @@ def trend_backtest(history: DataFrame, limits: Limits) -> DataFrame:
         },
     )
     later_days = ", ".join(f"step{rows}, actual{rows}" for rows in ahead)
-    scored = origins.selectExpr(*SERIES, "base", "trend", f"stack({FORECAST_DAYS}, {later_days}) AS (step, actual)").where(
-        f"step <= {FORECAST_DAYS} AND actual IS NOT NULL"
-    )
+    pairs = origins.selectExpr(*SERIES, "base", "trend", f"stack({FORECAST_DAYS}, {later_days}) AS (step, actual)")
+    scored = pairs.where(f"step <= {FORECAST_DAYS} AND actual IS NOT NULL")
     return aggregate(
         with_columns(scored, predicted=_trend_value(limits)),
         [*SERIES, "step"],

@@ -9,6 +9,11 @@ def is_finite(number: str) -> str:
     return f"coalesce(abs({number}) < CAST('inf' AS DOUBLE), false)"
 
 
+def all_finite(numbers: str) -> str:
+    """Whether every entry of an array is finite."""
+    return f"forall({numbers}, number -> {is_finite('number')})"
+
+
 def finite_or_null(number: str) -> str:
     """A double, with NaN and the infinities turned into null."""
     return f"IF({is_finite(number)}, {number}, NULL)"
@@ -20,7 +25,7 @@ def has_only_number_characters(*texts: str) -> str:
     Spark's cast also reads ``1f``, ``0x1p3`` and ``NaN``; on these characters alone it reads just
     decimal numbers. One pass over all texts of a row is far cheaper than a full pattern for each.
     """
-    return f"concat_ws('', {', '.join(texts)}) NOT RLIKE '[^0-9eE+. -]'"
+    return rf"concat_ws('', {', '.join(texts)}) RLIKE r'^[0123456789eE+. -]*\z'"
 
 
 def parse_number(text: str) -> str:

@@ -6,24 +6,23 @@ So a pattern decides whether a text has an accepted form, and the cast whether t
 
 _YEAR = r"(?!0000)\d{4}"
 _DATE = rf"{_YEAR}-\d\d-\d\d"
-_HOUR_MINUTE = r"(?:[01]\d|2[0-3]):[0-5]\d"
-_CLOCK = rf"{_HOUR_MINUTE}:[0-5]\d"
-_LOCAL_TIME = rf"{_DATE}[T ]{_CLOCK}(?:\.\d++)?"
+_CLOCK = r"\d\d:\d\d:\d\d"
+_LOCAL_TIME = rf"{_DATE}[T ]{_CLOCK}(?:\.\d+)?"
+_OFFSET = r"[+-](?:[01]\d|2[0-3]):[0-5]\d"
+_SPACE = r"[ \t\r\n]*"
 
 
 def _matches(text: str, pattern: str) -> str:
     return rf"{text} RLIKE r'^{pattern}\z'"
 
 
-def _as_utc(local_text: str) -> str:
-    return f"try_cast(concat({local_text}, 'Z') AS TIMESTAMP_LTZ)"
-
-
-def _at_offset(text: str) -> str:
-    local = _as_utc(f"left({text}, length({text}) - 6)")
-    minutes = f"try_cast(substr({text}, -5, 2) AS INT) * 60 + try_cast(substr({text}, -2) AS INT)"
-    sign = f"IF(substr({text}, -6, 1) = '-', -1, 1)"
-    return f"timestamp_micros(unix_micros({local}) - {sign} * ({minutes}) * 60000000L)"
+def _any_form_of_time(text: str) -> str:
+    accepted = [rf"{_LOCAL_TIME}(?=(?:Z|{_OFFSET})?{_SPACE}\z)", rf"{_DATE}(?={_SPACE}\z)", rf"{_DATE}T{_CLOCK}(?=\.)"]
+    local = f"regexp_extract({text}, r'^{_SPACE}({'|'.join(accepted)})')"
+    with_clock = f"regexp_replace({local}, '^.{{10}}$', '$0T00:00:00')"
+    offset = rf"regexp_extract({text}, r'^{_SPACE}{_LOCAL_TIME}({_OFFSET}){_SPACE}\z')"
+    ahead_of_utc = f"CAST(regexp_replace({offset}, '^$', '00:00') AS INTERVAL HOUR TO MINUTE)"
+    return f"try_cast(concat({with_clock}, 'Z') AS TIMESTAMP_LTZ) - {ahead_of_utc}"
 
 
 def parse_time(text: str) -> str:
@@ -31,15 +30,10 @@ def parse_time(text: str) -> str:
 
     Surrounding white space is ignored and the fraction is cut to microseconds. No zone means UTC,
     and a bare date means midnight. If all but the fraction is sound, the whole second counts.
+    The feed's usual form takes a shortcut.
     """
-    text = rf"btrim({text}, ' \t\r\n')"
-    return rf"""CASE
-        WHEN {_matches(text, _LOCAL_TIME + "Z")} THEN try_cast({text} AS TIMESTAMP_LTZ)
-        WHEN {_matches(text, _LOCAL_TIME)} THEN {_as_utc(text)}
-        WHEN {_matches(text, _LOCAL_TIME + "[+-]" + _HOUR_MINUTE)} THEN {_at_offset(text)}
-        WHEN {_matches(text, _DATE)} THEN {_as_utc(f"concat({text}, 'T00:00:00')")}
-        WHEN {text} RLIKE r'^{_DATE}T{_CLOCK}\.' THEN {_as_utc(f"left({text}, 19)")}
-    END"""
+    is_usual = _matches(text, rf" ?{_DATE}T{_CLOCK}\.\d+Z")
+    return f"IF({is_usual}, try_cast({text} AS TIMESTAMP_LTZ), {_any_form_of_time(text)})"
 
 
 def parse_iso_date(text: str) -> str:

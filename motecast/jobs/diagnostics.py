@@ -13,7 +13,7 @@ from motecast.operators.archive import compare_with_daily_layout
 from motecast.operators.feed_quality import as_daily_file_rows, missing_fields
 from motecast.session import cached, concurrently
 from motecast.sinks.exports import read_csv_headings, write_csv
-from motecast.sinks.scratch import materialise
+from motecast.sinks.scratch import checkpoint
 
 INSPECTED_PERIOD = timedelta(hours=24)
 
@@ -55,7 +55,7 @@ def inspect_feed(items: DataFrame, store: Store, run_time: datetime) -> DataFram
     Two reports go with the CSV: the period's items by the fields they lack, and how the written
     header differs from the daily layout.
     """
-    period = materialise(items.where(f"ts > {time_literal(as_utc(run_time) - INSPECTED_PERIOD)}"))
+    period = checkpoint(items.where(f"ts > {time_literal(as_utc(run_time) - INSPECTED_PERIOD)}"))
     rows = as_daily_file_rows(period)
     concurrently(
         store.spark,

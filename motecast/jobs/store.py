@@ -1,4 +1,4 @@
-"""The layout of an output folder: every table and export that the batch jobs keep there."""
+"""The layout of an output folder: the tables and exports that the batch jobs keep there."""
 
 from collections.abc import Sequence
 from datetime import datetime
@@ -7,10 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from motecast import schemas
 from motecast.forecasting.pooled_ridge import COEFFICIENTS
-from motecast.forecasting.recurrent import NETWORKS
 from motecast.functions.literals import as_utc
 from motecast.operators.daily import DEVICE_DAY
-from motecast.operators.series import SERIES
 from motecast.sinks.commits import Commits
 from motecast.sinks.exports import Publication
 from motecast.sinks.table import Table
@@ -21,11 +19,6 @@ _DAILY_SCANS = f"{schemas.DAYS}, source string, n_items bigint, n_rejected bigin
 _ARCHIVED_VALUES = f"{schemas.MEASURE_FIELDS}, sample_count double"
 _ARCHIVE_LINES = f"file_path string, line_no int, device_id string, day date, {_ARCHIVED_VALUES}"
 _EXTENDED_HISTORY = f"device_id string, day date, file_path string, {_ARCHIVED_VALUES}"
-_MODEL = "struct<bias double, value_weights array<double>, mean3_weights array<double>, mean7_weights array<double>>"
-_FORECASTS = (
-    "device_id string, gas string, n_days int, last_day date, method string, forecast array<double>, "
-    f"retrain boolean, new_model {_MODEL}"
-)
 _SKETCHES = "day date, measure string, n_readings bigint, maximum double, sketch binary"
 _RUN_LOG = (
     "job string, run_time timestamp_ltz, total_stations bigint, successful_stations bigint, failed_stations bigint"
@@ -61,11 +54,7 @@ class Store:
         self.history_csv = Commits(spark, f"{self.root}/history_csv")
         self.inspection_csv = Commits(spark, f"{self.root}/inspection_csv")
 
-        self.models = self.table("models", schemas.INPUT_TABLES["saved_models"], key=SERIES)
         self.ridge_coefficients = self.table("ridge_coefficients", COEFFICIENTS)
-        self.networks = self.table("networks", NETWORKS, key=SERIES)
-        self.training_log = self.table("training_log", schemas.INPUT_TABLES["training_log"])
-        self.forecasts = self.table("forecasts", _FORECASTS, key=SERIES)
 
         destinations = destinations or [f"{self.root}/published/devices", f"{self.root}/published/latest"]
         self.publications = [Publication(spark, path) for path in destinations]

@@ -16,6 +16,9 @@ from motecast.measures import GASES, LABELS, UNIT
 from motecast.operators.fleet import STATION_NAME
 from motecast.operators.frames import aggregate, computed_once, with_columns
 
+# What stands for a device in the names of its files.
+FILE_SUFFIX = "replace(device_id, '-', '_')"
+
 
 def forecast_sheets(forecasts: DataFrame, devices: DataFrame) -> DataFrame:
     """The sheet of every registered device in ``forecasts``, with its station name and length of history."""
@@ -126,7 +129,7 @@ def document_check(documents: DataFrame) -> DataFrame:
 
 def name_clashes(devices: DataFrame) -> DataFrame:
     """Each device's file names in a flat folder, and the other devices that would get the same ones."""
-    named = devices.selectExpr("device_id", "replace(device_id, '-', '_') AS suffix")
+    named = devices.selectExpr("device_id", f"{FILE_SUFFIX} AS suffix")
     return named.selectExpr(
         "*",
         "concat('forecast_', suffix, '.csv') AS csv_name",

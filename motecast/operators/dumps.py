@@ -12,25 +12,29 @@ from motecast.operators.readings import IS_VALID, as_readings, parse_items
 _ITEM_WITH_ANY_ATTRIBUTES = "device_id struct<S string>, payload struct<M map<string, map<string, variant>>>"
 
 
-def parse_dump_lines(lines: DataFrame) -> DataFrame:
-    """Judge every dump line, in a batch or a stream.
-
-    ``outcome`` is blank, corrupt or no_device, or else what ``parse_items`` says. A valid line
-    gets its reading; any other keeps its text, so that it can be repaired and loaded again.
-    """
-    raw = computed_once(lines, "item", parse_object("line_text", schemas.TYPED_JSON_ITEM)).selectExpr(
+def dump_items(lines: DataFrame) -> DataFrame:
+    """Add each line's raw item as ``device_id``, ``received_at`` and ``payload``, null unless ``is_object``."""
+    return computed_once(lines, "item", parse_object("line_text", schemas.TYPED_JSON_ITEM)).selectExpr(
         *lines.columns,
         "item IS NOT NULL AS is_object",
         "item.device_id.S AS device_id",
         "item.received_at.S AS received_at",
         f"CAST(item.payload AS {schemas.PAYLOAD}) AS payload",
     )
+
+
+def parse_dump_lines(lines: DataFrame) -> DataFrame:
+    """Classify every dump line, in a batch or a stream.
+
+    ``outcome`` is blank, corrupt or no_device, or else what ``parse_items`` says. A valid line
+    gets its reading; any other keeps its text, so that it can be repaired and loaded again.
+    """
     outcome = r"""CASE
         WHEN NOT is_object THEN IF(line_text RLIKE r'(?U)\S', 'corrupt', 'blank')
         WHEN device_id IS NULL OR device_id = '' THEN 'no_device'
         ELSE outcome
     END"""
-    return as_readings(with_columns(parse_items(raw), outcome=outcome)).selectExpr(
+    return as_readings(with_columns(parse_items(dump_items(lines)), outcome=outcome)).selectExpr(
         "file_path",
         "line_no",
         "outcome",
@@ -40,10 +44,10 @@ def parse_dump_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def dump_file_summary(judged_lines: DataFrame) -> DataFrame:
+def dump_file_summary(parsed_lines: DataFrame) -> DataFrame:
     """Per dump file: how many lines were loaded or set aside, from how many devices, over which time."""
     by_device = aggregate(
-        judged_lines,
+        parsed_lines,
         ["file_path", "device_id"],
         f"count_if({IS_VALID}) AS n_loaded",
         f"count_if(NOT {IS_VALID}) AS n_quarantined",

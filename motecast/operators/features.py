@@ -1,8 +1,7 @@
 """Model inputs: filled and standardised features, lag windows, and the chronological split.
 
-The models work on *vectors*: one row per series that holds its features as arrays, oldest first.
-A series is as long as its device's calendar, so the rows stay small, and the overlapping lag
-windows, thirty times the size, are cut only where they are used and are never shuffled.
+The models work on *vectors*: the rows of ``series_arrays`` with their standardised features. The
+overlapping lag windows, thirty times their size, are cut only where they are used and never shuffled.
 """
 
 from collections.abc import Sequence
@@ -11,9 +10,8 @@ from pyspark.sql import DataFrame
 
 from motecast.functions.literals import struct_of, text_literal
 from motecast.functions.numbers import TOLERANCE, array_sum
-from motecast.measures import GASES
-from motecast.operators.frames import aggregate, computed_once, select_by_gas, with_columns
-from motecast.operators.series import FEATURES, SERIES, feature_of, gas_days
+from motecast.operators.frames import aggregate, computed_once, with_columns
+from motecast.operators.series import FEATURES, HAS_VALUES, SERIES, series_arrays
 
 MIN_MODEL_DAYS = 14
 MAX_WINDOW_ROWS = 30
@@ -66,22 +64,6 @@ def holdout_split(days: DataFrame) -> DataFrame:
     )
 
 
-def _feature_arrays(history: DataFrame, features: Sequence[str]) -> DataFrame:
-    entries = {f"{gas}_{name}": feature_of(gas, name) for gas in GASES for name in features}
-    calendars = aggregate(
-        with_columns(gas_days(history), **entries),
-        ["device_id"],
-        "CAST(count(*) AS INT) AS n_days",
-        "max(day) AS last_day",
-        f"sort_array(collect_list(struct(day, {', '.join(entries)}))) AS entries",
-    )
-    return select_by_gas(
-        with_columns(calendars, days="entries.day"),
-        ["device_id", "n_days", "last_day", "days"],
-        lambda gas: {name: f"entries.{gas}_{name}" for name in features},
-    )
-
-
 def _with_scalers(arrays: DataFrame, features: Sequence[str]) -> DataFrame:
     def each(suffix: str, expression: str) -> dict[str, str]:
         return {f"{name}_{suffix}": expression.format(f=name) for name in features}
@@ -94,26 +76,30 @@ def _with_scalers(arrays: DataFrame, features: Sequence[str]) -> DataFrame:
     )
     # A filled entry equals the mean, so it counts as a row but adds no deviation.
     squares = "aggregate({f}_known, 0D, (total, x) -> total + (x - {f}_mean) * (x - {f}_mean))"
-    spreads = with_columns(means, **each("sd", f"sqrt({squares} / n_days)"))
+    spreads = with_columns(means, **each("sd", f"sqrt(try_divide({squares}, n_days))"))
     scalers = with_columns(spreads, **each("sd", f"IF({{f}}_sd < {TOLERANCE}, 0D, {{f}}_sd)"))
     return computed_once(scalers.drop(*each("known", "")), "value_sd", "value_sd")
 
 
-def series_vectors(history: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
-    """One row per series that has any value. ``features`` must include ``value``.
+def with_model_inputs(arrays: DataFrame) -> DataFrame:
+    """Turn ``series_arrays`` into vectors by adding the sizes of ``with_split`` and these columns:
 
-    ``days``, ``last_day``, ``n_days``     the series' calendar, and the sizes of ``with_split``.
     ``<feature>_mean``, ``_sd``, ``_holes``  each feature's scaler and its number of nulls.
     ``filled``                             the values, with the series' mean in place of nulls.
     ``z_<feature>``                        each feature, filled likewise and standardised.
     """
-    arrays = _feature_arrays(history, features).where("array_max(value) IS NOT NULL")
+    features = [name for name in FEATURES if name in arrays.columns]
     vectors = with_columns(
         _with_scalers(arrays, features),
         filled="transform(value, x -> coalesce(x, value_mean))",
         **{f"z_{name}": f"transform({name}, x -> coalesce({standardise(name, 'x')}, 0D))" for name in features},
     )
-    return with_split(vectors.drop(*features))
+    return with_split(vectors.drop(*features[1:]))
+
+
+def series_vectors(history: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+    """The vectors of all series that have any value."""
+    return with_model_inputs(series_arrays(history, features).where(HAS_VALUES))
 
 
 def feature_scalers(vectors: DataFrame) -> DataFrame:

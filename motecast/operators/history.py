@@ -10,7 +10,7 @@ from motecast.functions.numbers import finite_or_null
 from motecast.functions.times import parse_file_date
 from motecast.measures import MEASURES
 from motecast.operators.daily import DAY_VALUES, DEVICE_DAY
-from motecast.operators.frames import aggregate, aggregate_by_measure, computed_once, with_columns
+from motecast.operators.frames import aggregate, aggregate_by_measure, computed_once, spread_by_device, with_columns
 from motecast.operators.ranking import first_per_group, top_per_group
 
 # The window over a device's days in calendar order.
@@ -39,7 +39,7 @@ def overlay_days(preferred: DataFrame, others: DataFrame) -> DataFrame:
         days.selectExpr(*DEVICE_DAY, *DAY_VALUES, f"{rank} AS rank") for rank, days in enumerate([preferred, others])
     ]
     # Each side has one row per day, so a device is small, and its days are next needed together.
-    return first_per_group(ranked[0].unionByName(ranked[1]).repartition("device_id"), DEVICE_DAY, "rank").drop("rank")
+    return first_per_group(spread_by_device(ranked[0].unionByName(ranked[1])), DEVICE_DAY, "rank").drop("rank")
 
 
 def clip_days(days: DataFrame, limits: Limits) -> DataFrame:

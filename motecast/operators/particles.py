@@ -12,7 +12,7 @@ from motecast.measures import PARTICLES
 from motecast.operators.daily import DEVICE_DAY
 from motecast.operators.frames import aggregate, with_columns
 from motecast.operators.ranking import group_ends
-from motecast.operators.statistics import describe
+from motecast.operators.statistics import medians, value_counts
 
 # The health bands of PM2.5 and the concentration at which each begins.
 PM25_BANDS = {
@@ -35,19 +35,21 @@ _VERY_HIGH_COUNTS = [f"count_if({size} > {VERY_HIGH}) AS {size}_over_{VERY_HIGH}
 
 def particle_statistics(readings: DataFrame) -> DataFrame:
     """Per device: exact statistics of both particle sizes, very high readings, and a hint at wrong units."""
-    statistics = {"mean": "mean", "min": "minimum", "max": "maximum", "median": "median", "sd": "sd"}
-    side_by_side = aggregate(
-        describe(readings, ["device_id"], PARTICLES),
+    functions = {"mean": "avg", "min": "min", "max": "max", "sd": "stddev_pop"}
+    moments = [f"{function}({size}) AS {size}_{name}" for size in PARTICLES for name, function in functions.items()]
+    figures = aggregate(readings, ["device_id"], "count(*) AS n_readings", *moments, *_VERY_HIGH_COUNTS)
+    middles = aggregate(
+        medians(value_counts(readings, ["device_id"], PARTICLES), ["device_id"]),
         ["device_id"],
-        "max(n_readings) AS n_readings",
-        *[
-            f"max({column}) FILTER (WHERE measure = '{size}') AS {size}_{suffix}"
-            for size in PARTICLES
-            for suffix, column in statistics.items()
-        ],
+        *[f"max(median) FILTER (WHERE measure = '{size}') AS {size}_median" for size in PARTICLES],
+    )
+    return figures.join(middles, "device_id").selectExpr(
+        "device_id",
+        "n_readings",
+        *[f"{size}_{name}" for size in PARTICLES for name in ("mean", "min", "max", "median", "sd")],
+        *[f"{size}_over_{VERY_HIGH}" for size in PARTICLES],
+        f"pm25_mean > {SUSPECT_MEAN_PM25} AS unit_suspect",
     )
-    with_counts = side_by_side.join(aggregate(readings, ["device_id"], *_VERY_HIGH_COUNTS), "device_id")
-    return with_columns(with_counts, unit_suspect=f"pm25_mean > {SUSPECT_MEAN_PM25}")
 
 
 def band_histogram(readings: DataFrame) -> DataFrame:

@@ -7,15 +7,15 @@ from motecast.functions.numbers import finite_or_null, is_finite
 from motecast.functions.times import parse_iso_date
 from motecast.measures import GASES
 from motecast.operators.frames import aggregate, select_by_gas, with_columns
+from motecast.operators.ranking import number_rows
+
+_FILE = ["device_id", "written_at"]
 
 
 def published_values(forecast_rows: DataFrame, limits: Limits) -> DataFrame:
     """One row per file, line and gas with a finite value, as published and as capped. Repeated rows count once."""
-    lines = with_columns(
-        forecast_rows.distinct(),
-        step="row_number() OVER (PARTITION BY device_id, written_at ORDER BY line_no)",
-        forecast_day=parse_iso_date("date_text"),
-    )
+    numbered = number_rows(forecast_rows.distinct(), _FILE, "line_no", block="line_no DIV 65536", name="step")
+    lines = with_columns(numbered, step="CAST(step AS INT)", forecast_day=parse_iso_date("date_text"))
 
     def columns(gas: str) -> dict[str, str]:
         value = f"forecasted_{gas}"

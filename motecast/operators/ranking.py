@@ -23,6 +23,25 @@ def first_per_group(rows: DataFrame, keys: Sequence[str], order: str) -> DataFra
     return top_per_group(rows, keys, order, 1, "place_in_group").drop("place_in_group")
 
 
+def number_rows(rows: DataFrame, keys: Sequence[str], order: str, block: str, name: str) -> DataFrame:
+    """Number all rows of each group from 1, in the column ``name``.
+
+    ``block`` cuts a group into consecutive runs of bounded size, within which ``order`` applies.
+    Each block is numbered on its own, after the rows of the blocks before it.
+    """
+    group = ", ".join(keys)
+    blocks = with_columns(rows, block=block)
+    offsets = (
+        aggregate(blocks, [*keys, "block"], "count(*) AS n")
+        .selectExpr(*keys, "block", f"sum(n) OVER (PARTITION BY {group} ORDER BY block) - n AS rows_before")
+        .where("rows_before > 0")
+    )
+    numbered = with_columns(blocks, **{name: f"row_number() OVER (PARTITION BY {group}, block ORDER BY {order})"})
+    return numbered.join(offsets, [*keys, "block"], "left").selectExpr(
+        *rows.columns, f"{name} + coalesce(rows_before, 0) AS {name}"
+    )
+
+
 def group_ends(rows: DataFrame, keys: Sequence[str], order: str, count: int) -> DataFrame:
     """The first and last ``count`` rows of each group, with their ``position`` in it and its size ``n_rows``.
 

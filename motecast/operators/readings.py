@@ -24,28 +24,29 @@ def receipt_times(raw: DataFrame) -> DataFrame:
 
 
 def parse_items(raw: DataFrame) -> DataFrame:
-    """Judge every raw item, in a batch or a stream. No row is dropped, and these columns are added:
+    """Classify every raw item, in a batch or a stream. No row is dropped, and these columns are added:
 
     ``ts``       the receipt time, or null.
     ``day``      its UTC day, else the date that an unreadable receipt text begins with, else null.
     ``outcome``  the first that fits of no_payload, no_time, bad_time, bad_number and valid.
     measures     the numbers sent, null where absent. They mean something only in valid items.
     """
-    texts = {measure: f"payload.m.{attribute}.n" for measure, attribute in ATTRIBUTES.items()}
+    # Reaching into the nested payload costs more than parsing, so each text is fetched once, up front.
+    texts = {f"{measure}_text": f"payload.m.{attribute}.n" for measure, attribute in ATTRIBUTES.items()}
     parsed = with_columns(
-        computed_once(raw, "ts", parse_time("received_at")),
+        computed_once(with_columns(raw, **texts), "ts", parse_time("received_at")),
         day=f"coalesce({utc_day('ts')}, {parse_iso_date('left(ltrim(received_at), 10)')})",
-        **{measure: f"try_cast({text} AS DOUBLE)" for measure, text in texts.items()},
+        **{measure: f"try_cast({measure}_text AS DOUBLE)" for measure in MEASURES},
     )
-    all_read = " AND ".join(f"({is_finite(measure)} OR {text} IS NULL)" for measure, text in texts.items())
+    all_read = " AND ".join(f"({measure}_text IS NULL OR {is_finite(measure)})" for measure in MEASURES)
     outcome = f"""CASE
         WHEN payload.m IS NULL THEN 'no_payload'
         WHEN received_at IS NULL OR received_at = '' THEN 'no_time'
         WHEN ts IS NULL THEN 'bad_time'
-        WHEN {all_read} AND {has_only_number_characters(*texts.values())} THEN 'valid'
+        WHEN {all_read} AND {has_only_number_characters(*texts)} THEN 'valid'
         ELSE 'bad_number'
     END"""
-    return computed_once(parsed, "outcome", outcome)
+    return computed_once(parsed, "outcome", outcome).drop(*texts)
 
 
 def sent_readings(items: DataFrame) -> DataFrame:

@@ -4,11 +4,13 @@
 value keeps its row but adds nothing to a mean.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from motecast.measures import GASES
 from motecast.operators.daily import DEVICE_DAY
-from motecast.operators.frames import select_by_gas, spread_by_device, with_columns
+from motecast.operators.frames import aggregate, select_by_gas, spread_by_device, with_columns
 from motecast.operators.history import DEVICE_DAYS
 
 SERIES = ["device_id", "gas"]
@@ -18,6 +20,8 @@ FEATURE_ROWS = {"value": 1, "mean3": 3, "mean7": 7}
 FEATURES = tuple(FEATURE_ROWS)
 VALUE_ONLY = ("value",)
 
+HAS_VALUES = "array_max(value) IS NOT NULL"
+
 NARROW_WIDTH = 3
 WIDEST_WIDTH = 7
 
@@ -27,7 +31,7 @@ def gas_days(history: DataFrame) -> DataFrame:
     return spread_by_device(history.selectExpr(*DEVICE_DAY, *GASES))
 
 
-def feature_of(gas: str, feature: str) -> str:
+def _feature_of(gas: str, feature: str) -> str:
     """The window expression for one feature of one gas over the wide daily rows. It never looks ahead."""
     rows = FEATURE_ROWS[feature]
     return gas if rows == 1 else f"avg({gas}) OVER ({DEVICE_DAYS} ROWS {rows - 1} PRECEDING)"
@@ -52,10 +56,36 @@ def gas_series(history: DataFrame) -> DataFrame:
 
 def trailing_means(history: DataFrame) -> DataFrame:
     """Every value with the means of the last three and the last seven rows of its series."""
-    rows = select_by_gas(gas_days(history), DEVICE_DAY, lambda gas: {name: feature_of(gas, name) for name in FEATURES})
+    rows = select_by_gas(gas_days(history), DEVICE_DAY, lambda gas: {name: _feature_of(gas, name) for name in FEATURES})
     return rows.selectExpr(*SERIES, "day", *FEATURES)
 
 
+def series_arrays(
+    history: DataFrame, features: Sequence[str] = VALUE_ONLY, devices: DataFrame | None = None
+) -> DataFrame:
+    """One row per series, with ``n_days``, ``last_day``, and ``days`` and each feature as an array, oldest first.
+
+    A series is only as long as its device's calendar, so these rows stay small. All forecasting
+    starts from them and needs no further shuffle. Each of ``devices`` gets its rows even without
+    history, with empty arrays.
+    """
+    if devices is not None:
+        history = history.unionByName(devices.select("device_id"), allowMissingColumns=True)
+    entries = {f"{gas}_{name}": _feature_of(gas, name) for gas in GASES for name in features}
+    calendars = aggregate(
+        gas_days(history).selectExpr(*DEVICE_DAY, *[f"{entry} AS {name}" for name, entry in entries.items()]),
+        ["device_id"],
+        "CAST(count(day) AS INT) AS n_days",
+        "max(day) AS last_day",
+        f"sort_array(collect_list(struct(day, {', '.join(entries)})) FILTER (WHERE day IS NOT NULL)) AS entries",
+    )
+    return select_by_gas(
+        calendars.selectExpr("*", "entries.day AS days"),
+        ["device_id", "n_days", "last_day", "days"],
+        lambda gas: {name: f"entries.{gas}_{name}" for name in features},
+    )
+
+
 def centred_means(history: DataFrame) -> DataFrame:
     """Centred rolling means, in one or two widths that depend on the length of the series.
 

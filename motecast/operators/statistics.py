@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from motecast.measures import MEASURES
 from motecast.operators.frames import aggregate, with_columns
@@ -12,27 +13,35 @@ from motecast.operators.ranking import values_at_ranks
 _VALUE_BUCKET = "floor(sign(value) * log1p(abs(value)) * 1024)"
 
 
-def describe(readings: DataFrame, keys: Sequence[str] = (), measures: Sequence[str] = MEASURES) -> DataFrame:
-    """Count, mean, range, exact median and population standard deviation, per group and measure.
+def value_counts(readings: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """How often, ``n``, each ``value`` of each ``measure`` occurs in each group. Sensors repeat values a lot."""
+    values = readings.unpivot(list(keys), list(measures), "measure", "value")
+    return aggregate(values, [*keys, "measure", "value"], "count(*) AS n")
+
+
+def medians(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The exact ``median`` of each group and measure of ``value_counts``.
 
-    Spark's own ``median`` gathers a group's values in one task. Here the readings are reduced to
-    frequencies in one pass, and the middle ranks are looked up in those.
+    Spark's own ``median`` would gather all distinct values of a group in the memory of one task.
     """
     group = [*keys, "measure"]
-    values = readings.unpivot(list(keys), list(measures), "measure", "value")
-    counts = aggregate(values, [*group, "value"], "count(*) AS n")
     middle = values_at_ranks(counts, group, "value", _VALUE_BUCKET, "(total + 1) DIV 2", "total DIV 2 + 1")
-    medians = aggregate(middle, group, "avg(value) AS median")
-    # The mean lies within one deviation of the median, so moments about the median don't cancel.
-    centred = with_columns(counts.join(medians, group), shift="value - median")
-    mean_shift = "sum(n * shift) / sum(n)"
+    return aggregate(middle, group, "avg(value) AS median")
+
+
+def describe_fleet(readings: DataFrame) -> DataFrame:
+    """Count, mean, range, median and population standard deviation of every measure, in one pass."""
+    counts = value_counts(readings, [], MEASURES)
+    # The eleven medians also serve as the origin of the moments: the mean lies within one
+    # deviation of the median, so the two terms of the variance can't cancel.
+    centred = with_columns(counts.join(F.broadcast(medians(counts, [])), "measure"), shift="value - median")
     return aggregate(
         centred,
-        group,
+        ["measure"],
         "sum(n) AS n_readings",
         "sum(n * value) / sum(n) AS mean",
         "min(value) AS minimum",
         "max(value) AS maximum",
         "max(median) AS median",
-        f"sqrt(greatest(sum(n * shift * shift) / sum(n) - pow({mean_shift}, 2), 0D)) AS sd",
+        "sqrt(greatest(sum(n * shift * shift) / sum(n) - pow(sum(n * shift) / sum(n), 2), 0D)) AS sd",
     )

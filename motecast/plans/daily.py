@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from motecast.jobs.history import adopt_history, refresh_latest_days, update_history
 from motecast.operators import daily
 from motecast.plans.inputs import DEFAULT_RUN_TIME, Fleet, open_store, run_day
-from motecast.sinks.scratch import materialise
+from motecast.sinks.scratch import checkpoint
 
 
 def daily_averages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,12 +34,17 @@ def day_scan_with_fallback(spark: SparkSession, data_dir: str, *, run_time: date
 
 
 def daily_update_job(
-    spark: SparkSession, data_dir: str, *, run_time: datetime = DEFAULT_RUN_TIME, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run_time: datetime = DEFAULT_RUN_TIME,
+    output: str | None = None,
+    ingested: bool = False,
 ) -> DataFrame:
     """The daily run: add each device's new days to the cumulative table, and return that table."""
     fleet, store = Fleet(spark, data_dir), open_store(spark, output)
     adopt_history(fleet.days, store)
-    update_history(fleet.items, fleet.devices, store, run_day(run_time))
+    update_history(fleet.items_of(store, ingested), fleet.devices, store, run_day(run_time))
     return store.history.read()
 
 
@@ -48,12 +53,17 @@ def daily_update_report(spark: SparkSession, data_dir: str, *, run_time: datetim
     fleet = Fleet(spark, data_dir)
     marked = daily.mark_new_days(daily.scan_run_day(fleet.items, fleet.devices, run_day(run_time)), fleet.days)
     counts = marked.selectExpr("device_id", "day", "source", "n_items", "sample_count", "is_new")
-    return daily.update_report(materialise(counts), fleet.devices, fleet.days)
+    return daily.update_report(checkpoint(counts), fleet.devices, fleet.days)
 
 
 def recent_refresh_job(
-    spark: SparkSession, data_dir: str, *, run_time: datetime = DEFAULT_RUN_TIME, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run_time: datetime = DEFAULT_RUN_TIME,
+    output: str | None = None,
+    ingested: bool = False,
 ) -> DataFrame:
     """Recompute each device's four newest days, today's partial one included, into a table of their own."""
-    fleet = Fleet(spark, data_dir)
-    return refresh_latest_days(daily.scan_last_week(fleet.items, fleet.devices, run_time), open_store(spark, output))
+    fleet, store = Fleet(spark, data_dir), open_store(spark, output)
+    return refresh_latest_days(daily.scan_last_week(fleet.items_of(store, ingested), fleet.devices, run_time), store)

@@ -8,6 +8,7 @@ from motecast.jobs.diagnostics import diagnose_particles
 from motecast.jobs.ingest import summarise_particles
 from motecast.operators import fleet as fleet_views
 from motecast.operators import particles, sketches, statistics
+from motecast.operators.readings import valid_readings
 from motecast.plans.inputs import DEFAULT_RUN_TIME, Fleet, open_store
 
 
@@ -18,9 +19,12 @@ def pm_diagnostics_job(
     output: str | None = None,
     device_id: str | None = None,
     start_day: date | None = None,
+    ingested: bool = False,
 ) -> DataFrame:
     """Write all particle reports, and return each device's exact statistics and warnings."""
-    return diagnose_particles(Fleet(spark, data_dir).readings, open_store(spark, output), device_id, start_day)
+    store = open_store(spark, output)
+    readings = valid_readings(Fleet(spark, data_dir).items_of(store, ingested))
+    return diagnose_particles(readings, store, device_id, start_day)
 
 
 def pm25_band_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +49,7 @@ def pm_ratio_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fleet_measure_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact statistics, the median included, of every measure over all readings."""
-    return statistics.describe(Fleet(spark, data_dir).readings)
+    return statistics.describe_fleet(Fleet(spark, data_dir).readings)
 
 
 def approx_device_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

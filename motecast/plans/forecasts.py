@@ -6,38 +6,40 @@ from pyspark.sql import DataFrame, SparkSession
 
 from motecast.forecasting import autoregression, planning, trend
 from motecast.forecasting.horizon import by_step
-from motecast.forecasting.linear import saved_model_forecasts
+from motecast.forecasting.linear import LINEAR
 from motecast.forecasting.metrics import holdout_metrics
+from motecast.operators.features import with_model_inputs
 from motecast.operators.frames import registered_only
-from motecast.operators.series import VALUE_ONLY
+from motecast.operators.series import FEATURES, VALUE_ONLY, series_arrays
 from motecast.plans.inputs import DEFAULT_RUN_TIME, Fleet, run_day
 
 
 def retrain_decision(spark: SparkSession, data_dir: str, *, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
     """Which devices are due for training: those never trained, or not for four days."""
     fleet = Fleet(spark, data_dir)
-    return planning.retrain_decisions(fleet.devices, fleet.table("training_log"), run_time)
+    return planning.with_retrain_decision(fleet.devices.select("device_id"), fleet.table("training_log"), run_time)
 
 
 def forecast_method_plan(spark: SparkSession, data_dir: str, *, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
     """For each registered device and gas, whether a run would use the default, the trend, a saved or a new model."""
     fleet = Fleet(spark, data_dir)
-    summaries = trend.series_summaries(fleet.days, fleet.devices)
-    decisions = retrain_decision(spark, data_dir, run_time=run_time)
-    return planning.method_plan(summaries, decisions, fleet.table("saved_models")).drop("model")
+    series = registered_only(series_arrays(fleet.days, devices=fleet.devices), fleet.devices)
+    decided = planning.with_retrain_decision(series, fleet.table("training_log"), run_time)
+    plan = planning.method_plan(decided, LINEAR, fleet.table("saved_models"))
+    return plan.selectExpr("device_id", "gas", "n_days", "retrain", "model_usable", "method", "window_rows")
 
 
 def trend_forecast(spark: SparkSession, data_dir: str, *, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
     """Four days for every device and gas from the last week's level and trend, or from defaults."""
     fleet = Fleet(spark, data_dir)
-    summaries = trend.series_summaries(fleet.history, fleet.devices)
-    return by_step(trend.trend_forecasts(summaries, fleet.limits, run_day(run_time)), "method")
+    series = series_arrays(fleet.history, devices=fleet.devices)
+    return by_step(trend.trend_forecasts(series, fleet.limits, run_day(run_time)), "method")
 
 
 def trend_forecast_with_noise(spark: SparkSession, data_dir: str, *, seed: int = trend.DEFAULT_SEED) -> DataFrame:
     """The trend forecast with a repeatable random variation of five percent of the level."""
     fleet = Fleet(spark, data_dir)
-    forecasts = trend.trend_forecasts(trend.series_summaries(fleet.history), fleet.limits, noise_seed=seed)
+    forecasts = trend.trend_forecasts(series_arrays(fleet.history), fleet.limits, noise_seed=seed)
     return by_step(forecasts, "base", "trend", "noise[step - 1] AS noise")
 
 
@@ -50,7 +52,7 @@ def trend_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 def saved_model_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four days for every series that has a usable stored model."""
     fleet = Fleet(spark, data_dir)
-    return by_step(saved_model_forecasts(fleet.vectors(), fleet.table("saved_models"), fleet.limits))
+    return by_step(planning.saved_model_forecasts(fleet.vectors(), LINEAR, fleet.table("saved_models"), fleet.limits))
 
 
 def forecast_fallback_cascade(
@@ -58,10 +60,9 @@ def forecast_fallback_cascade(
 ) -> DataFrame:
     """A full forecast for every registered device without training: saved model, else trend, else default."""
     fleet = Fleet(spark, data_dir)
-    summaries = registered_only(trend.series_summaries(fleet.history, fleet.devices), fleet.devices)
-    saved = saved_model_forecasts(fleet.vectors(), fleet.table("saved_models"), fleet.limits)
-    trends = trend.trend_forecasts(summaries, fleet.limits, run_day(run_time))
-    return by_step(planning.with_fallback(saved, trends), "method")
+    series = registered_only(series_arrays(fleet.history, FEATURES, fleet.devices), fleet.devices)
+    plan = planning.plan_without_training(with_model_inputs(series), LINEAR, fleet.table("saved_models"))
+    return by_step(planning.planned_forecasts(plan, LINEAR, fleet.limits, run_day(run_time)), "method")
 
 
 def ar1_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,9 @@ decisions AS (
 
 RETRAIN_DECISION = f"WITH {_DECISIONS} SELECT * FROM decisions"
 
-_USABLE = """series_sizes AS (SELECT device_id, gas, count(*)::INT AS n, count(value) AS n_values FROM series GROUP BY ALL),
+_USABLE = """series_sizes AS (
+    SELECT device_id, gas, count(*)::INT AS n, count(value) AS n_values FROM series GROUP BY ALL
+),
 usable AS (
     SELECT saved_models.*, len(value_weights)::INT AS w
     FROM saved_models JOIN series_sizes USING (device_id, gas)
@@ -36,8 +38,9 @@ lines AS (
 ),
 replayed AS (
     SELECT device_id, gas, step, day + step AS forecast_day, n_days, position, {clipped("unclipped")} AS value
-    FROM (SELECT *, CASE WHEN base + trend * step > 0 THEN base + trend * step ELSE 0 END AS unclipped FROM lines, steps)
-        LEFT JOIN measure_limits ON measure = gas
+    FROM (
+        SELECT *, CASE WHEN base + trend * step > 0 THEN base + trend * step ELSE 0 END AS unclipped FROM lines, steps
+    ) LEFT JOIN measure_limits ON measure = gas
 )"""
 
 TRENDS = f"""{REPLAYED},
@@ -106,7 +109,8 @@ pairs AS (
 paths AS (
     SELECT device_id, gas, 0 AS step, max(day) AS last_day, {_LINE}, arg_max(filled_value, day) AS prediction
     FROM pairs GROUP BY device_id, gas
-    UNION ALL SELECT * REPLACE (step + 1 AS step, intercept + slope * prediction AS prediction) FROM paths WHERE step < 4
+    UNION ALL
+    SELECT * REPLACE (step + 1 AS step, intercept + slope * prediction AS prediction) FROM paths WHERE step < 4
 )
 SELECT device_id, gas, step, last_day + step AS forecast_day, slope, intercept, {clipped("prediction")} AS value
 FROM paths LEFT JOIN measure_limits ON measure = gas WHERE step > 0"""

@@ -19,6 +19,8 @@ from motecast.sources.tables import read_limits, read_table
 # Plans never ask the clock, so that a call can be repeated. The command line passes the present time.
 DEFAULT_RUN_TIME = datetime(2024, 3, 6, 12, tzinfo=UTC)
 
+HISTORY_DAYS = "CAST(n_days AS BIGINT) AS history_days"
+
 
 def run_day(run_time: datetime) -> date:
     """The UTC day of a run."""
@@ -53,7 +55,7 @@ class Fleet:
 
     @cached_property
     def items(self) -> DataFrame:
-        """Every item of the feed, parsed and judged."""
+        """Every item of the feed, parsed and classified."""
         return parse_items(self.table("raw_readings"))
 
     @cached_property
@@ -71,6 +73,14 @@ class Fleet:
         """The stored days, clipped to the limits."""
         return clip_days(self.days, self.limits)
 
+    def items_of(self, store: Store, ingested: bool) -> DataFrame:
+        """The items. If they are ``ingested``, they come from the store, which reads only the days asked for."""
+        if not ingested:
+            return self.items
+        if not store.items.exists():
+            raise FileNotFoundError(f"no items have been ingested under {store.root}")
+        return store.items.read()
+
     def current_days(self, store: Store) -> DataFrame:
         """The store's cumulative table once a run has started it, and until then the stored days of the input."""
         return store.history.read().drop("origin") if store.history.exists() else self.days

@@ -118,4 +118,6 @@ def series_of(days: str) -> str:
 
 SERIES = f"{STORED}, {series_of('stored')}"
 
-TRAININGS = f"trainings AS (SELECT device_id, max({time_of('trained_at')}) AS last_trained FROM training_log GROUP BY 1)"
+TRAININGS = f"""trainings AS (
+    SELECT device_id, max({time_of("trained_at")}) AS last_trained FROM training_log GROUP BY device_id
+)"""

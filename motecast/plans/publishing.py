@@ -6,19 +6,23 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from motecast.forecasting.metrics import published_accuracy
-from motecast.forecasting.trend import series_summaries, trend_forecasts
+from motecast.forecasting.trend import trend_forecasts
 from motecast.jobs.publish import publish_dashboard, publish_sheets
 from motecast.operators import dashboard, documents, published
-from motecast.operators.series import gas_values
+from motecast.operators.series import gas_values, series_arrays
 from motecast.plans.inputs import DEFAULT_RUN_TIME, Fleet, open_store, run_day
 from motecast.sources.tables import read_table
 
 
 def _trend_sheets(fleet: Fleet, run_time: datetime) -> DataFrame:
-    forecasts = trend_forecasts(series_summaries(fleet.history, fleet.devices), fleet.limits, run_day(run_time))
+    forecasts = trend_forecasts(series_arrays(fleet.history, devices=fleet.devices), fleet.limits, run_day(run_time))
     return documents.forecast_sheets(forecasts, fleet.devices)
 
 
+def _stations(fleet: Fleet) -> DataFrame:
+    return dashboard.station_status(fleet.devices, fleet.table("forecast_rows"), fleet.table("station_documents"))
+
+
 def device_documents_build(spark: SparkSession, data_dir: str, *, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
     """The JSON document of each station's trend forecast, as its dashboard page reads it."""
     built = documents.with_documents(_trend_sheets(Fleet(spark, data_dir), run_time), run_time)
@@ -58,11 +62,17 @@ def station_dashboard_job(
     spark: SparkSession, data_dir: str, *, run_time: datetime = DEFAULT_RUN_TIME, output: str | None = None
 ) -> DataFrame:
     """Write the fleet dashboard from the stations' published files, and return its stations."""
-    fleet = Fleet(spark, data_dir)
-    stations = dashboard.station_status(fleet.devices, fleet.table("forecast_rows"), fleet.table("station_documents"))
+    stations = _stations(Fleet(spark, data_dir))
     return dashboard.dashboard_rows(stations, publish_dashboard(stations, open_store(spark, output), run_time))
 
 
+def fleet_dashboard_pages(spark: SparkSession, data_dir: str, *, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
+    """The fleet dashboard's JSON pages themselves, for a caller that serves them from somewhere else."""
+    stations = _stations(Fleet(spark, data_dir))
+    totals = dashboard.count_stations(stations)
+    return dashboard.dashboard_pages(dashboard.dashboard_rows(stations, totals), totals, run_time)
+
+
 def published_forecast_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """All published forecast files as one long table, with their values capped to the plausible range."""
     fleet = Fleet(spark, data_dir)

@@ -88,14 +88,14 @@ stations AS (
         device_id IN (SELECT device_id FROM station_documents) AS json_exists
     FROM devices
 ),
-judged AS (SELECT *, csv_exists AND json_exists AS succeeded FROM stations)
+rated AS (SELECT *, csv_exists AND json_exists AS succeeded FROM stations)
 SELECT device_id, {STATION_NAME} AS station_name, csv_file, csv_exists, json_exists,
     CASE WHEN succeeded THEN 'success' ELSE 'failed' END AS status, 4 * succeeded::INT AS forecast_days,
     CASE WHEN succeeded AND document IS NOT NULL THEN coalesce(dates, []) END AS dates,
     CASE WHEN succeeded AND document IS NOT NULL THEN coalesce(gas_list, []) END AS gases,
     count(*) OVER () AS total_stations, count(*) FILTER (succeeded) OVER () AS successful_stations,
     count(*) FILTER (NOT succeeded) OVER () AS failed_stations
-FROM judged LEFT JOIN documents USING (device_id) LEFT JOIN gas_lists USING (device_id)"""
+FROM rated LEFT JOIN documents USING (device_id) LEFT JOIN gas_lists USING (device_id)"""
 
 PUBLISH_NAME_CLASHES = """SELECT device_id, replace(device_id, '-', '_') AS suffix,
     'forecast_' || suffix || '.csv' AS csv_name, 'forecast_' || suffix || '.json' AS json_name,

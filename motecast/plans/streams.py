@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from motecast.forecasting.horizon import by_step
 from motecast.jobs.history import adopt_history
-from motecast.plans.inputs import DEFAULT_RUN_TIME, Fleet, open_store
+from motecast.plans.inputs import DEFAULT_RUN_TIME, HISTORY_DAYS, Fleet, open_store
 from motecast.sources.tables import stream_table
 from motecast.streaming import aggregates, readings
 
@@ -67,4 +67,4 @@ def stream_forecast_refresh(spark: SparkSession, data_dir: str, *, output: str |
     fleet = Fleet(spark, data_dir)
     job = aggregates.ForecastRefresh(open_store(spark, output), fleet.days, fleet.limits)
     forecasts = job.catch_up(stream_table(spark, data_dir, "raw_readings"))
-    return by_step(forecasts, "CAST(n_days AS BIGINT) AS history_days")
+    return by_step(forecasts, HISTORY_DAYS)

@@ -1,4 +1,4 @@
-"""Declared schemas of the inputs, as DDL text. Nothing in the library infers a schema."""
+"""Declared schemas of the inputs and the main tables, as DDL text. Nothing in the library infers a schema."""
 
 from motecast.measures import ATTRIBUTES, GASES, MEASURES, TEXT_ATTRIBUTES
 
@@ -26,6 +26,7 @@ STATION_DOCUMENT = (
 READINGS = f"device_id string, ts timestamp_ltz, day date, {MEASURE_FIELDS}"
 DAYS = f"device_id string, day date, {MEASURE_FIELDS}, sample_count bigint"
 DAYS_WITH_SUMS = DAYS + "".join(f", {measure}_sum double" for measure in MEASURES)
+FORECASTS = "device_id string, gas string, n_days int, last_day date, method string, forecast array<double>"
 
 INPUT_TABLES = {
     "raw_readings": f"device_id string, received_at string, payload {PAYLOAD}",

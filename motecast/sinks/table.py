@@ -52,10 +52,14 @@ class Table:
         newest = changes.selectExpr("*", f"{age} AS commit_age").where("commit_age = 1").drop("commit", "commit_age")
         return newest.unionByName(settled.join(changes.select(*self.key), self.key, "left_anti"))
 
-    def written(self, tag: str) -> DataFrame | None:
-        """The rows committed under ``tag``, or None if that step hasn't finished."""
+    def has(self, tag: str) -> bool:
+        """Whether the step named ``tag`` has finished its write."""
+        return self.commits.find(tag) is not None
+
+    def written(self, tag: str) -> DataFrame:
+        """The rows committed under ``tag``; none if that step hasn't finished."""
         commit = self.commits.find(tag)
-        return self._scan([commit]).drop("commit") if commit else None
+        return self._scan([commit] if commit else []).drop("commit")
 
     def replace(self, rows: DataFrame, tag: str = "") -> DataFrame:
         """Make ``rows`` the table's whole content."""

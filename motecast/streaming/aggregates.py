@@ -10,7 +10,7 @@ from datetime import datetime, time, timedelta
 from pyspark.sql import DataFrame
 
 from motecast import schemas
-from motecast.forecasting.trend import series_summaries, trend_forecasts
+from motecast.forecasting.trend import trend_forecasts
 from motecast.functions.limits import Limits
 from motecast.functions.literals import as_utc, date_literal, time_literal
 from motecast.jobs.store import Store
@@ -18,6 +18,7 @@ from motecast.operators.daily import DEVICE_DAY, LOOK_BACK_DAYS, daily_averages
 from motecast.operators.frames import aggregate, with_columns
 from motecast.operators.history import clip_days, overlay_days, unstored_days
 from motecast.operators.particles import quality_counters
+from motecast.operators.series import series_arrays
 from motecast.streaming.base import StreamJob
 from motecast.streaming.closing import last_closed_day
 
@@ -71,13 +72,12 @@ class ForecastRefresh(DailyAverages):
         super().__init__(store)
         self.stored = stored
         self.limits = limits
-        schema = "device_id string, gas string, n_days int, last_day date, forecast array<double>"
-        self.forecasts = store.table(f"streams/{self.name}/forecasts", schema, key=["device_id"])
+        self.forecasts = store.table(f"streams/{self.name}/forecasts", schemas.FORECASTS, key=["device_id"])
 
     def write_batch(self, batch: DataFrame, tag: str) -> None:
         touched = self.days.upsert(batch).select("device_id").distinct()
         days = overlay_days(*[each.join(touched, "device_id", "left_semi") for each in (self.days.read(), self.stored)])
-        self.forecasts.upsert(trend_forecasts(series_summaries(clip_days(days, self.limits)), self.limits))
+        self.forecasts.upsert(trend_forecasts(series_arrays(clip_days(days, self.limits)), self.limits))
 
     def result(self) -> DataFrame:
         return self.forecasts.read()

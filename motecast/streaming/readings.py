@@ -74,7 +74,7 @@ class LateReadingSplit(StreamJob):
         if not self.counted.exists():
             self.counted.upsert(merge_daily_sums(daily_sums(batch)), tag)
             return
-        if self.counted.written(tag) is not None:
+        if self.counted.has(tag):
             return
         # The counted days decide what is late, so they are committed last: a replay splits the same way.
         earlier = self.counted.read()
@@ -86,7 +86,9 @@ class LateReadingSplit(StreamJob):
             self.counted.upsert(merge_daily_sums(touched.select(*fresh.columns).unionByName(fresh)), tag)
 
     def result(self) -> DataFrame:
-        counted = self.counted.read().selectExpr(*DEVICE_DAY, "sample_count AS n", "pm25_sum AS pm25", "false AS is_late")
+        counted = self.counted.read().selectExpr(
+            *DEVICE_DAY, "sample_count AS n", "pm25_sum AS pm25", "false AS is_late"
+        )
         late = self.late.read().selectExpr(*DEVICE_DAY, "1L AS n", "pm25", "true AS is_late")
         return aggregate(
             counted.unionByName(late),

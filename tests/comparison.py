@@ -61,7 +61,10 @@ def _is_close(left, right, tolerance: float) -> bool:
 def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     """Both hold the same rows in any order. ``expected`` may also be a list of tuples."""
     found = rows_of(actual)
-    wanted = sorted((_plain(list(row)) for row in expected), key=_order) if isinstance(expected, list) else rows_of(expected)
+    if isinstance(expected, list):
+        wanted = sorted((_plain(list(row)) for row in expected), key=_order)
+    else:
+        wanted = rows_of(expected)
     differing = [(a, b) for a, b in zip(found, wanted) if not _is_close(a, b, tolerance)]
     assert not differing, f"{len(differing)} rows differ, the first being {differing[0]}"
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
