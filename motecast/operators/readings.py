@@ -33,20 +33,21 @@ def parse_items(raw: DataFrame) -> DataFrame:
     """
     # Reaching into the nested payload costs more than parsing, so each text is fetched once, up front.
     texts = {f"{measure}_text": f"payload.m.{attribute}.n" for measure, attribute in ATTRIBUTES.items()}
+    flat = with_columns(raw, has_payload="payload.m IS NOT NULL", **texts)
     parsed = with_columns(
-        computed_once(with_columns(raw, **texts), "ts", parse_time("received_at")),
+        computed_once(flat, "ts", parse_time("received_at")),
         day=f"coalesce({utc_day('ts')}, {parse_iso_date('left(ltrim(received_at), 10)')})",
         **{measure: f"try_cast({measure}_text AS DOUBLE)" for measure in MEASURES},
     )
     all_read = " AND ".join(f"({measure}_text IS NULL OR {is_finite(measure)})" for measure in MEASURES)
     outcome = f"""CASE
-        WHEN payload.m IS NULL THEN 'no_payload'
+        WHEN NOT has_payload THEN 'no_payload'
         WHEN received_at IS NULL OR received_at = '' THEN 'no_time'
         WHEN ts IS NULL THEN 'bad_time'
         WHEN {all_read} AND {has_only_number_characters(*texts)} THEN 'valid'
         ELSE 'bad_number'
     END"""
-    return computed_once(parsed, "outcome", outcome).drop(*texts)
+    return computed_once(parsed, "outcome", outcome).drop("has_payload", *texts)
 
 
 def sent_readings(items: DataFrame) -> DataFrame:

@@ -6,19 +6,18 @@ A file per device would mean millions of tiny files, and file names can't tell `
 are adjacent and in order, and looking one device up reads one file.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from motecast import schemas
+from motecast import filesystem, schemas
 from motecast.functions.literals import text_literal
 from motecast.measures import FORECAST_FILE_LAYOUT
 from motecast.session import concurrently, shuffle_partitions
 from motecast.sinks.commits import Commits
 from motecast.sources.tables import empty_table
 
-_BUCKET_COLUMNS = ("buckets", "bucket")
 _BUCKET_FIELDS = "buckets int, bucket int"
 
 # Standard CSV quoting, with the white space around a value kept.
@@ -31,28 +30,32 @@ _CSV_OPTIONS = {
 }
 
 
-def _in_buckets(rows: DataFrame, *order: str) -> DataFrame:
+def _write_buckets(
+    rows: DataFrame, path: str, columns: Sequence[str], order: Sequence[str], file_format: str, **options
+) -> None:
     # The bucket number is the partition number that hashing gives, so each task writes one file.
+    # The count goes into the path: as a constant partition column it would make the writer sort anew.
     count = shuffle_partitions(rows.sparkSession)
-    return (
+    lines = (
         rows.repartition(count, "device_id")
-        .selectExpr("*", f"{count} AS buckets", f"pmod(hash(device_id), {count}) AS bucket")
-        .sortWithinPartitions(*_BUCKET_COLUMNS, "device_id", *order)
+        .selectExpr("*", f"pmod(hash(device_id), {count}) AS bucket")
+        .sortWithinPartitions("bucket", "device_id", *order)
+        .selectExpr(*columns, "bucket")
     )
+    lines.write.save(f"{path}/buckets={count}", file_format, partitionBy="bucket", **options)
 
 
 def _of_device(rows: DataFrame, device_id: str | None) -> DataFrame:
     if device_id is not None:
         wanted = text_literal(device_id)
         rows = rows.where(f"bucket = pmod(hash({wanted}), buckets) AND device_id = {wanted}")
-    return rows.drop(*_BUCKET_COLUMNS)
+    return rows.drop("buckets", "bucket")
 
 
 def write_csv(rows: DataFrame, path: str, layout: Mapping[str, str], order_by: str) -> None:
     """Write the columns of ``layout`` under their headings, followed by the device id."""
     columns = [f"{name} AS `{heading}`" for name, heading in layout.items()]
-    lines = _in_buckets(rows, order_by).selectExpr(*columns, "device_id", *_BUCKET_COLUMNS)
-    lines.write.partitionBy(*_BUCKET_COLUMNS).options(**_CSV_OPTIONS).csv(path)
+    _write_buckets(rows, path, [*columns, "device_id"], [order_by], "csv", **_CSV_OPTIONS)
 
 
 def read_csv(spark: SparkSession, path: str, fields: str, device_id: str | None = None) -> DataFrame:
@@ -72,11 +75,13 @@ def read_csv_headings(spark: SparkSession, path: str) -> list[str]:
 
 def write_documents(documents: DataFrame, path: str) -> None:
     """Write each device's ``document`` as one line of JSON."""
-    _in_buckets(documents).select("document", *_BUCKET_COLUMNS).write.partitionBy(*_BUCKET_COLUMNS).text(path)
+    _write_buckets(documents, path, ["document"], [], "text")
 
 
 def read_documents(spark: SparkSession, path: str, device_id: str | None = None) -> DataFrame:
     """Read what ``write_documents`` wrote as ``device_id``, ``modified_at`` and ``body``."""
+    if not filesystem.has_match(spark, f"{path}/buckets=*/bucket=*"):
+        return empty_table(spark, schemas.INPUT_TABLES["station_documents"])
     documents = (
         spark.read.schema(f"body string, {_BUCKET_FIELDS}")
         .text(path)

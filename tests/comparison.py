@@ -78,8 +78,16 @@ def _kind(data_type: pa.DataType):
     return [_kind(data_type.value_type)] if pa.types.is_list(data_type) else str(data_type)
 
 
-def assert_matches_sql(actual: DataFrame, sql: str, data_dir) -> None:
+def assert_matches_sql(found: pa.Table, sql: str, data_dir) -> None:
     """The result has the columns, types and rows of the statement."""
-    found, wanted = actual.toArrow(), run_sql(sql, data_dir)
+    wanted = run_sql(sql, data_dir)
     assert _kind(pa.struct(found.schema)) == _kind(pa.struct(wanted.schema)), f"{found.schema} is not {wanted.schema}"
     assert_same_rows(found, wanted)
+
+
+def error_against_last_value(predictions: DataFrame, vectors: DataFrame) -> float:
+    """The mean standardised error of hold-out predictions, as a share of that of repeating the day before."""
+    previous = "filled[CAST(array_position(days, target_day) AS INT) - 2]"
+    scored = predictions.join(vectors.where("value_sd > 0"), ["device_id", "gas"])
+    ratio = f"avg(abs(predicted - actual) / value_sd) / avg(abs({previous} - actual) / value_sd)"
+    return scored.selectExpr(ratio).first()[0]
