@@ -2,38 +2,43 @@
 
 from pyspark.sql import DataFrame
 
-from motecast.functions.numbers import TOLERANCE
-from motecast.operators.frames import aggregate
+from motecast.functions.limits import Limits
+from motecast.functions.numbers import TOLERANCE, finite_or_null
+from motecast.operators.daily import DEVICE_DAY
+from motecast.operators.frames import aggregate, select_by_gas
 from motecast.operators.series import SERIES
 
-_MEAN_SQUARED_ERROR = "avg((predicted - actual) * (predicted - actual))"
-MAE = "avg(abs(predicted - actual))"
-RMSE = f"sqrt({_MEAN_SQUARED_ERROR})"
-BIAS = "avg(predicted - actual)"
-R2 = f"1 - try_divide({_MEAN_SQUARED_ERROR}, var_pop(actual))"
+_R2 = "1 - try_divide(avg(pow(predicted - actual, 2)), var_pop(actual))"
 
 HOLDOUT_METRICS = "device_id string, gas string, n_test int, mae double, rmse double, r2 double"
 
 
+def error_aggregates(error: str = "predicted - actual") -> dict[str, str]:
+    """The aggregates ``mae``, ``rmse`` and ``bias`` of an error."""
+    return {"mae": f"avg(abs({error}))", "rmse": f"sqrt(avg(({error}) * ({error})))", "bias": f"avg({error})"}
+
+
 def holdout_metrics(predictions: DataFrame) -> DataFrame:
     """MAE, RMSE and R2 per series. Where the actuals don't vary, R2 is 1 for a perfect prediction and else 0."""
-    r2 = f"IF(stddev_pop(actual) < {TOLERANCE}, IF({RMSE} < {TOLERANCE}, 1D, 0D), {R2})"
+    mae, rmse, _ = error_aggregates().values()
+    r2 = f"IF(stddev_pop(actual) < {TOLERANCE}, IF({rmse} < {TOLERANCE}, 1D, 0D), {_R2})"
     return aggregate(
-        predictions, SERIES, "CAST(count(*) AS INT) AS n_test", f"{MAE} AS mae", f"{RMSE} AS rmse", f"{r2} AS r2"
+        predictions, SERIES, "CAST(count(*) AS INT) AS n_test", f"{mae} AS mae", f"{rmse} AS rmse", f"{r2} AS r2"
     )
 
 
-def published_accuracy(published: DataFrame, series: DataFrame) -> DataFrame:
-    """Score published forecast values against the values stored since, by gas and days ahead."""
-    actuals = series.where("value IS NOT NULL").selectExpr(*SERIES, "day AS forecast_day", "value AS actual")
-    pairs = published.withColumnRenamed("value", "predicted").join(actuals, [*SERIES, "forecast_day"])
+def published_accuracy(lines: DataFrame, history: DataFrame, limits: Limits) -> DataFrame:
+    """Score the clipped values of ``published_lines`` against the days stored since, by gas and days ahead."""
+    pairs = select_by_gas(
+        lines.withColumnRenamed("forecast_day", "day").join(history, DEVICE_DAY),
+        ["device_id", "step"],
+        lambda gas: {"predicted": limits.clip(gas, finite_or_null(f"forecasted_{gas}")), "actual": gas},
+    ).where("predicted IS NOT NULL AND actual IS NOT NULL")
     return aggregate(
         pairs,
         ["gas", "step"],
         "count(*) AS n_pairs",
         "count(DISTINCT device_id) AS n_devices",
-        f"{MAE} AS mae",
-        f"{RMSE} AS rmse",
-        f"{BIAS} AS bias",
-        f"IF(min(actual) = max(actual), NULL, {R2}) AS r2",
+        *[f"{value} AS {name}" for name, value in error_aggregates().items()],
+        f"IF(min(actual) = max(actual), NULL, {_R2}) AS r2",
     )

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
-from motecast.operators.features import IS_CONSTANT, IS_LONG_ENOUGH, MAX_WINDOW_ROWS
+from motecast.operators.features import IS_LEARNABLE, MAX_WINDOW_ROWS
 from motecast.operators.frames import aggregate
 
 PENALTY = 0.001
@@ -24,7 +24,7 @@ _SERIES_PER_MATRIX = 128
 
 def training_series(vectors: DataFrame, features: Sequence[str]) -> DataFrame:
     """The series that a pooled model learns from, with just the columns that ``sample_matrix`` needs."""
-    learnable = vectors.where(f"{IS_LONG_ENOUGH} AND NOT {IS_CONSTANT}")
+    learnable = vectors.where(IS_LEARNABLE)
     return learnable.selectExpr("gas", "window_rows", "n_train", "n_fit", *[f"z_{name}" for name in features])
 
 

@@ -8,7 +8,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
 from motecast.functions.numbers import TOLERANCE
-from motecast.operators.features import IS_CONSTANT, IS_LONG_ENOUGH
+from motecast.operators.features import IS_LEARNABLE
 from motecast.operators.series import SERIES
 
 PENALTIES = (0.001, 0.01, 0.1, 1.0, 10.0)
@@ -64,6 +64,6 @@ def tune_series_ridge(vectors: DataFrame) -> DataFrame:
 
     Among equally good penalties the largest wins, and the model is not refitted on the validation tail.
     """
-    series = vectors.where(f"{IS_LONG_ENOUGH} AND NOT {IS_CONSTANT}")
+    series = vectors.where(IS_LEARNABLE)
     needed = series.selectExpr(*SERIES, "n_days", "window_rows", "n_fit", "n_train", "z_value")
     return needed.mapInArrow(_tune_batches, _MODELS)

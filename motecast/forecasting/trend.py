@@ -5,12 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from motecast.forecasting.horizon import STEPS
-from motecast.forecasting.metrics import BIAS, MAE, RMSE
+from motecast.forecasting.metrics import error_aggregates
 from motecast.functions.limits import Limits
 from motecast.functions.literals import date_literal
 from motecast.functions.numbers import array_sum
-from motecast.measures import FORECAST_DAYS
-from motecast.operators.frames import aggregate, select_by_gas, with_columns
+from motecast.measures import FORECAST_DAYS, GASES
+from motecast.operators.frames import aggregate_by_gas, with_columns
 from motecast.operators.history import DEVICE_DAYS
 from motecast.operators.series import SERIES, gas_days
 
@@ -19,9 +19,9 @@ NOISE_SHARE = 0.05
 DEFAULT_SEED = 42
 
 
-def _trend_value(limits: Limits, noise: str = "0D") -> str:
+def _trend_value(base: str, trend: str, noise: str = "0D") -> str:
     # ``greatest`` skips a null, so a series without a trend is forecast as 0.
-    return limits.clip_gas(f"greatest(0D, base + trend * step + {noise})")
+    return f"greatest(0D, {base} + {trend} * step + {noise})"
 
 
 def _noise(seed: int) -> str:
@@ -50,7 +50,7 @@ def trend_forecasts(
         trend=f"(get(value, n_days - 1) - get(value, n_days - {rows})) / {rows}",
     )
     noise = "0D" if noise_seed is None else _noise(noise_seed)
-    value = f"IF(n_days = 0, {limits.default_forecast()}, {_trend_value(limits, 'draw')})"
+    value = f"IF(n_days = 0, {limits.default_forecast()}, {limits.clip_gas(_trend_value('base', 'trend', 'draw'))})"
     return with_columns(
         with_columns(lines.drop("recent"), noise=f"transform({STEPS}, step -> {noise})"),
         method="IF(n_days = 0, 'default', 'trend')",
@@ -65,25 +65,16 @@ def trend_backtest(history: DataFrame, limits: Limits) -> DataFrame:
     A day within the horizon is at most ``FORECAST_DAYS`` rows ahead, so looking ahead replaces a self-join.
     """
     recent = f"OVER ({DEVICE_DAYS} ROWS {TREND_ROWS - 1} PRECEDING)"
-    ahead = range(1, FORECAST_DAYS + 1)
-    steps = {f"step{rows}": f"datediff(lead(day, {rows}) OVER ({DEVICE_DAYS}), day)" for rows in ahead}
-    origins = select_by_gas(
-        with_columns(gas_days(history), n_recent=f"count(*) {recent}", **steps),
-        ["device_id", *steps],
-        lambda gas: {
-            "base": f"avg({gas}) {recent}",
-            "trend": f"({gas} - first({gas}) {recent}) / n_recent",
-            **{f"actual{rows}": f"lead({gas}, {rows}) OVER ({DEVICE_DAYS})" for rows in ahead},
-        },
-    )
-    later_days = ", ".join(f"step{rows}, actual{rows}" for rows in ahead)
-    pairs = origins.selectExpr(*SERIES, "base", "trend", f"stack({FORECAST_DAYS}, {later_days}) AS (step, actual)")
-    scored = pairs.where(f"step <= {FORECAST_DAYS} AND actual IS NOT NULL")
-    return aggregate(
-        with_columns(scored, predicted=_trend_value(limits)),
-        [*SERIES, "step"],
-        "count(*) AS n_scored",
-        f"{MAE} AS mae",
-        f"{RMSE} AS rmse",
-        f"{BIAS} AS bias",
+    lines = {f"{gas}_base": f"avg({gas}) {recent}" for gas in GASES}
+    lines |= {f"{gas}_trend": f"({gas} - first({gas}) {recent}) / n_recent" for gas in GASES}
+    later_rows = [f"lead(present, {rows}) OVER ({DEVICE_DAYS})" for rows in range(1, FORECAST_DAYS + 1)]
+    days = with_columns(gas_days(history), n_recent=f"count(*) {recent}", present=f"struct(day, {', '.join(GASES)})")
+    origins = with_columns(days, later=f"array({', '.join(later_rows)})", **lines)
+    pairs = with_columns(with_columns(origins, later="explode(later)"), step="datediff(later.day, day)")
+    errors = {gas: f"{limits.clip(gas, _trend_value(f'{gas}_base', f'{gas}_trend'))} - later.{gas}" for gas in GASES}
+    scores = aggregate_by_gas(
+        with_columns(pairs.where(f"step <= {FORECAST_DAYS}"), **errors),
+        ["device_id", "step"],
+        lambda gas: {"n_scored": f"count({gas})", **error_aggregates(gas)},
     )
+    return scores.where("n_scored > 0").selectExpr(*SERIES, "step", "n_scored", "mae", "rmse", "bias")

@@ -5,7 +5,8 @@ def parse_object(text: str, schema: str) -> str:
     """One well-formed JSON object as a struct of ``schema``; null for any other text.
 
     Names are case-sensitive. A field that is missing or has the wrong shape is null and leaves
-    its neighbours alone, which ``from_json`` can't tell apart from a cut-off text.
+    its neighbours alone, which ``from_json`` can't tell apart from a cut-off text. Spark counts
+    an object that repeats a key as malformed, unless ``spark.sql.variant.allowDuplicateKeys`` is set.
 
     Spark's parsers stop after the first value and ignore what trails it. So the text is parsed as
     the first element of an array whose second and last element is the text's own hash: the parser

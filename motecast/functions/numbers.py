@@ -3,10 +3,12 @@
 # Differences below this are floating-point noise: a spread under it is none, a gap under it a tie.
 TOLERANCE = 1e-9
 
+_INFINITY = "CAST('inf' AS DOUBLE)"
+
 
 def is_finite(number: str) -> str:
     """Whether a double is neither null, NaN nor infinite. Never null."""
-    return f"coalesce(abs({number}) < CAST('inf' AS DOUBLE), false)"
+    return f"coalesce(abs({number}) < {_INFINITY}, false)"
 
 
 def all_finite(numbers: str) -> str:
@@ -30,7 +32,8 @@ def has_only_number_characters(*texts: str) -> str:
 
 def parse_number(text: str) -> str:
     """Finite decimal text, with optional sign, exponent and surrounding spaces, as a double; else null."""
-    return f"IF({has_only_number_characters(text)}, {finite_or_null(f'try_cast({text} AS DOUBLE)')}, NULL)"
+    number = f"try_cast(IF({has_only_number_characters(text)}, {text}, NULL) AS DOUBLE)"
+    return f"nullif(nullif({number}, {_INFINITY}), -{_INFINITY})"
 
 
 def to_hundredths(number: str) -> str:

@@ -5,14 +5,15 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from motecast.functions.literals import as_utc, date_literal, text_array, text_literal, time_literal
+from motecast.functions.literals import as_utc, text_array, text_literal, time_literal
 from motecast.jobs.store import Store
 from motecast.measures import DAILY_FILE_LAYOUT
 from motecast.operators import particles
 from motecast.operators.archive import compare_with_daily_layout
 from motecast.operators.feed_quality import as_daily_file_rows, missing_fields
+from motecast.operators.readings import received_from_day, received_since, valid_readings
 from motecast.session import cached, concurrently
-from motecast.sinks.exports import read_csv_headings, write_csv
+from motecast.sinks.exports import read_csv_headings, write_unsorted_csv
 from motecast.sinks.scratch import checkpoint
 
 INSPECTED_PERIOD = timedelta(hours=24)
@@ -27,13 +28,12 @@ _PARTICLE_REPORTS = {
 
 
 def diagnose_particles(
-    readings: DataFrame, store: Store, device_id: str | None = None, start_day: date | None = None
+    items: DataFrame, store: Store, device_id: str | None = None, start_day: date | None = None
 ) -> DataFrame:
     """Write the five particle reports, optionally for one device or from one day on, and return the statistics."""
     if device_id is not None:
-        readings = readings.where(f"device_id = {text_literal(device_id)}")
-    if start_day is not None:
-        readings = readings.where(f"day >= {date_literal(start_day)}")
+        items = items.where(f"device_id = {text_literal(device_id)}")
+    readings = valid_readings(received_from_day(items, start_day) if start_day else items)
     with cached(readings.selectExpr("device_id", "ts", "pm25", "pm10", "temperature")) as narrow:
         # Fill the cache first, or each of the parallel reports would parse the feed itself.
         narrow.count()
@@ -43,9 +43,8 @@ def diagnose_particles(
 
 def _export_and_check_layout(rows: DataFrame, store: Store) -> None:
     layout = DAILY_FILE_LAYOUT | {"payload_day": "timestamp"}
-    export = store.inspection_csv.add("replace", partial(write_csv, rows, layout=layout, order_by="ts"))
-    headings = text_array(read_csv_headings(store.spark, export.path))
-    header = store.spark.sql(f"SELECT CAST({headings} AS array<string>) AS header").where("size(header) > 0")
+    export = store.inspection_csv.add("replace", partial(write_unsorted_csv, rows, layout=layout))
+    header = store.spark.sql(f"SELECT {text_array(read_csv_headings(store.spark, export.path))} AS header")
     store.save_report("inspection_layout", compare_with_daily_layout(header))
 
 
@@ -55,7 +54,8 @@ def inspect_feed(items: DataFrame, store: Store, run_time: datetime) -> DataFram
     Two reports go with the CSV: the period's items by the fields they lack, and how the written
     header differs from the daily layout.
     """
-    period = checkpoint(items.where(f"ts > {time_literal(as_utc(run_time) - INSPECTED_PERIOD)}"))
+    start = as_utc(run_time) - INSPECTED_PERIOD
+    period = checkpoint(received_since(items, start).where(f"ts > {time_literal(start)}"))
     rows = as_daily_file_rows(period)
     concurrently(
         store.spark,

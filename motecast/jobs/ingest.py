@@ -10,30 +10,29 @@ from motecast.operators.sketches import daily_particle_sketches
 from motecast.sinks.table import Table
 
 
-def _load(table: Table, rows: DataFrame, delivery: str) -> DataFrame:
+def _load(table: Table, rows: DataFrame, delivery: str) -> None:
     if delivery:
         table.append(rows, tag=delivery)
     else:
         table.replace(rows)
-    return table.read()
 
 
-def ingest_items(raw: DataFrame, store: Store, delivery: str = "") -> DataFrame:
+def ingest_items(raw: DataFrame, store: Store, delivery: str = "") -> None:
     """Store every item: valid ones as flat readings, rejected ones as they came, under their reason.
 
     ``raw`` is the whole feed and replaces the table, unless ``delivery`` names it as one more part,
-    which is then added once. Nothing is shuffled. Returns the whole table.
+    which is then added once. Nothing is shuffled.
     """
     originals = {name: f"IF({IS_VALID}, NULL, {name})" for name in ("received_at", "payload")}
-    return _load(store.items, with_columns(as_readings(parse_items(raw)), **originals), delivery)
+    _load(store.items, with_columns(as_readings(parse_items(raw)), **originals), delivery)
 
 
-def ingest_dump_lines(lines: DataFrame, store: Store, delivery: str = "") -> DataFrame:
+def ingest_dump_lines(lines: DataFrame, store: Store, delivery: str = "") -> None:
     """Store every dump line: valid ones as flat readings, others with their place, text and reason.
 
-    ``delivery`` works as for ``ingest_items``. Returns the whole table.
+    ``delivery`` works as for ``ingest_items``.
     """
-    return _load(store.dump_lines, parse_dump_lines(lines), delivery)
+    _load(store.dump_lines, parse_dump_lines(lines), delivery)
 
 
 def summarise_particles(readings: DataFrame, store: Store) -> DataFrame:

@@ -10,7 +10,7 @@ from motecast.functions.times import second_of_day
 from motecast.measures import MEASURES
 from motecast.operators.frames import aggregate, aggregate_by_measure, registered_only, with_columns
 from motecast.operators.ranking import top_per_group
-from motecast.operators.readings import IS_VALID, received_since, sent_readings
+from motecast.operators.readings import IS_VALID, received_from_day, received_since, sent_readings
 
 DEVICE_DAY = ["device_id", "day"]
 DAY_VALUES = (*MEASURES, "sample_count")
@@ -93,7 +93,7 @@ def scan_run_day(items: DataFrame, devices: DataFrame, run_day: date) -> DataFra
     ``source`` says which. The week is aggregated first, so the choice looks at seven rows per device.
     """
     today = date_literal(run_day)
-    week = daily_tallies(items.where(f"day BETWEEN {date_literal(_look_back_start(run_day))} AND {today}"))
+    week = daily_tallies(received_from_day(items, _look_back_start(run_day)).where(f"day <= {today}"))
     source = f"IF(max(day) OVER (PARTITION BY device_id) = {today}, 'run_day', 'look_back')"
     return with_columns(registered_only(week, devices), source=source).where(f"source = 'look_back' OR day = {today}")
 

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from motecast.functions.literals import struct_of, text_literal
-from motecast.functions.numbers import TOLERANCE, array_sum
+from motecast.functions.numbers import TOLERANCE, array_sum, is_finite
 from motecast.operators.frames import aggregate, computed_once, with_columns
 from motecast.operators.series import FEATURES, HAS_VALUES, SERIES, series_arrays
 
@@ -17,7 +17,8 @@ MIN_MODEL_DAYS = 14
 MAX_WINDOW_ROWS = 30
 
 IS_LONG_ENOUGH = f"n_days >= {MIN_MODEL_DAYS}"
-IS_CONSTANT = "value_sd = 0"
+# A constant series has nothing to teach, and one whose spread overflows would spoil a shared model.
+IS_LEARNABLE = f"{IS_LONG_ENOUGH} AND value_sd > 0 AND {is_finite('value_sd')}"
 WINDOW_ROWS = f"least({MAX_WINDOW_ROWS}, CAST(n_days DIV 3 AS INT))"
 
 
@@ -33,7 +34,7 @@ def standardise(feature: str, entry: str) -> str:
 
 def restore(z: str) -> str:
     """A standardised prediction in the series' own units. For a constant series that is the constant."""
-    return f"IF({IS_CONSTANT}, value_mean, {z} * value_sd + value_mean)"
+    return f"IF(value_sd = 0, value_mean, {z} * value_sd + value_mean)"
 
 
 def with_split(series: DataFrame) -> DataFrame:

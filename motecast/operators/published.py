@@ -12,10 +12,14 @@ from motecast.operators.ranking import number_rows
 _FILE = ["device_id", "written_at"]
 
 
-def published_values(forecast_rows: DataFrame, limits: Limits) -> DataFrame:
-    """One row per file, line and gas with a finite value, as published and as capped. Repeated rows count once."""
+def published_lines(forecast_rows: DataFrame) -> DataFrame:
+    """Each file's distinct lines, with their ``step`` in the file and their ``forecast_day``, null if unreadable."""
     numbered = number_rows(forecast_rows.distinct(), _FILE, "line_no", block="line_no DIV 65536", name="step")
-    lines = with_columns(numbered, step="CAST(step AS INT)", forecast_day=parse_iso_date("date_text"))
+    return with_columns(numbered, step="CAST(step AS INT)", forecast_day=parse_iso_date("date_text"))
+
+
+def published_values(lines: DataFrame, limits: Limits) -> DataFrame:
+    """One row for each finite value of ``published_lines``, as published and as capped."""
 
     def columns(gas: str) -> dict[str, str]:
         value = f"forecasted_{gas}"

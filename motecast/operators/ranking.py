@@ -27,10 +27,12 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: str, block: str, na
     """Number all rows of each group from 1, in the column ``name``.
 
     ``block`` cuts a group into consecutive runs of bounded size, within which ``order`` applies.
-    Each block is numbered on its own, after the rows of the blocks before it.
+    Each block is numbered on its own, after the rows of the blocks before it. Keys and blocks
+    must not be null.
     """
     group = ", ".join(keys)
-    blocks = with_columns(rows, block=block)
+    # With the null filter that the join would add to one side on both, they share any earlier shuffle.
+    blocks = with_columns(rows, block=block).where(" AND ".join(f"{key} IS NOT NULL" for key in [*keys, "block"]))
     offsets = (
         aggregate(blocks, [*keys, "block"], "count(*) AS n")
         .selectExpr(*keys, "block", f"sum(n) OVER (PARTITION BY {group} ORDER BY block) - n AS rows_before")

@@ -1,6 +1,6 @@
 """From raw typed items to validated, flat readings."""
 
-from datetime import datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 
@@ -68,9 +68,19 @@ def valid_readings(items: DataFrame) -> DataFrame:
     return sent_readings(items).selectExpr("device_id", "ts", "day", *measures)
 
 
+def received_from_day(items: DataFrame, first_day: date) -> DataFrame:
+    """The items of ``first_day`` and later.
+
+    On ingested items this prunes partitions. On the raw feed, where a text's own date is at most
+    a day off its UTC day, the comparison of texts drops older rows before they are parsed.
+    """
+    may_be_recent = rf"btrim(received_at, ' \t\r\n') >= '{first_day - timedelta(days=1)}'"
+    return items.where(f"day >= {date_literal(first_day)} AND (received_at IS NULL OR {may_be_recent})")
+
+
 def received_since(items: DataFrame, start: datetime) -> DataFrame:
-    """The items received at or after ``start``. The test on ``day`` prunes a table partitioned by it."""
-    return items.where(f"day >= {date_literal(as_utc(start).date())} AND ts >= {time_literal(start)}")
+    """The items received at or after ``start``."""
+    return received_from_day(items, as_utc(start).date()).where(f"ts >= {time_literal(start)}")
 
 
 def newest_readings(readings: DataFrame, count: int = NEWEST_READINGS) -> DataFrame:

@@ -42,11 +42,6 @@ def _with_length(days: DataFrame) -> DataFrame:
     return with_columns(days, n_days=f"CAST(count(*) OVER ({whole_series}) AS INT)")
 
 
-def gas_values(history: DataFrame) -> DataFrame:
-    """One row per device, day and gas, with its ``value``."""
-    return select_by_gas(history, DEVICE_DAY, lambda gas: {"value": gas})
-
-
 def gas_series(history: DataFrame) -> DataFrame:
     """One row per device, gas and day, with its ``position`` in the series and the series' length."""
     numbered = with_columns(_with_length(gas_days(history)), position=f"row_number() OVER ({DEVICE_DAYS})")

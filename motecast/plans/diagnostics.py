@@ -8,7 +8,6 @@ from motecast.jobs.diagnostics import diagnose_particles
 from motecast.jobs.ingest import summarise_particles
 from motecast.operators import fleet as fleet_views
 from motecast.operators import particles, sketches, statistics
-from motecast.operators.readings import valid_readings
 from motecast.plans.inputs import DEFAULT_RUN_TIME, Fleet, open_store
 
 
@@ -23,8 +22,7 @@ def pm_diagnostics_job(
 ) -> DataFrame:
     """Write all particle reports, and return each device's exact statistics and warnings."""
     store = open_store(spark, output)
-    readings = valid_readings(Fleet(spark, data_dir).items_of(store, ingested))
-    return diagnose_particles(readings, store, device_id, start_day)
+    return diagnose_particles(Fleet(spark, data_dir).items_of(store, ingested), store, device_id, start_day)
 
 
 def pm25_band_histogram(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,8 +19,9 @@ def receipt_time_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def readings_ingest(spark: SparkSession, data_dir: str, *, output: str | None = None, delivery: str = "") -> DataFrame:
     """Load the feed into flat readings and rejected items, and return the readings."""
-    items = ingest_items(read_table(spark, data_dir, "raw_readings"), open_store(spark, output), delivery)
-    return items.where(readings.IS_VALID).selectExpr("device_id", "ts", "day", "date_text", *MEASURES)
+    store = open_store(spark, output)
+    ingest_items(read_table(spark, data_dir, "raw_readings"), store, delivery)
+    return store.items.read().where(readings.IS_VALID).selectExpr("device_id", "ts", "day", "date_text", *MEASURES)
 
 
 def reading_outcome_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,8 +58,9 @@ def feed_inspection_job(
 
 def export_ingest(spark: SparkSession, data_dir: str, *, output: str | None = None, delivery: str = "") -> DataFrame:
     """Load typed-JSON dump files, and return every line with its outcome and reading."""
-    lines = ingest_dump_lines(read_table(spark, data_dir, "export_lines"), open_store(spark, output), delivery)
-    return lines.drop("day", "line_text")
+    store = open_store(spark, output)
+    ingest_dump_lines(read_table(spark, data_dir, "export_lines"), store, delivery)
+    return store.dump_lines.read().drop("day", "line_text")
 
 
 def payload_attribute_census(spark: SparkSession, data_dir: str) -> DataFrame:

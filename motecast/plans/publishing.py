@@ -9,7 +9,7 @@ from motecast.forecasting.metrics import published_accuracy
 from motecast.forecasting.trend import trend_forecasts
 from motecast.jobs.publish import publish_dashboard, publish_sheets
 from motecast.operators import dashboard, documents, published
-from motecast.operators.series import gas_values, series_arrays
+from motecast.operators.series import series_arrays
 from motecast.plans.inputs import DEFAULT_RUN_TIME, Fleet, open_store, run_day
 from motecast.sources.tables import read_table
 
@@ -76,14 +76,13 @@ def fleet_dashboard_pages(spark: SparkSession, data_dir: str, *, run_time: datet
 def published_forecast_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """All published forecast files as one long table, with their values capped to the plausible range."""
     fleet = Fleet(spark, data_dir)
-    return published.published_values(fleet.table("forecast_rows"), fleet.limits)
+    return published.published_values(published.published_lines(fleet.table("forecast_rows")), fleet.limits)
 
 
 def published_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the published forecasts matched the days stored since, by gas and days ahead."""
     fleet = Fleet(spark, data_dir)
-    forecasts = published.published_values(fleet.table("forecast_rows"), fleet.limits)
-    return published_accuracy(forecasts, gas_values(fleet.history))
+    return published_accuracy(published.published_lines(fleet.table("forecast_rows")), fleet.history, fleet.limits)
 
 
 def station_documents_read(spark: SparkSession, data_dir: str) -> DataFrame:

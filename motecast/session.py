@@ -13,6 +13,14 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A full run generates more classes than the default of 100, and would compile them again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # The running aggregates keep a row per device and day, which belongs on disk and not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 
@@ -24,8 +32,8 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The degree of parallelism that the cluster is configured for."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The number of partitions that the session is configured for, and at least one per core of the cluster."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
 @contextmanager

@@ -10,6 +10,7 @@ from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from motecast import filesystem, schemas
 from motecast.functions.literals import text_literal
@@ -52,25 +53,43 @@ def _of_device(rows: DataFrame, device_id: str | None) -> DataFrame:
     return rows.drop("buckets", "bucket")
 
 
+def _headed(layout: Mapping[str, str]) -> list[str]:
+    return [*(f"{name} AS `{heading}`" for name, heading in layout.items()), "device_id"]
+
+
 def write_csv(rows: DataFrame, path: str, layout: Mapping[str, str], order_by: str) -> None:
     """Write the columns of ``layout`` under their headings, followed by the device id."""
-    columns = [f"{name} AS `{heading}`" for name, heading in layout.items()]
-    _write_buckets(rows, path, [*columns, "device_id"], [order_by], "csv", **_CSV_OPTIONS)
+    _write_buckets(rows, path, _headed(layout), [order_by], "csv", **_CSV_OPTIONS)
+
 
+def write_unsorted_csv(rows: DataFrame, path: str, layout: Mapping[str, str]) -> None:
+    """Like ``write_csv``, but without buckets: for single readings, of which one device may have too many."""
+    rows.selectExpr(*_headed(layout)).write.options(**_CSV_OPTIONS).csv(path)
 
-def read_csv(spark: SparkSession, path: str, fields: str, device_id: str | None = None) -> DataFrame:
-    """Read what ``write_csv`` wrote as ``fields``, ``device_id`` and ``line_order``, which rises along a file."""
-    reader = spark.read.schema(f"{fields}, written_id string, {_BUCKET_FIELDS}")
+
+def read_csv(
+    spark: SparkSession, path: str, layout: Mapping[str, str], fields: str, device_id: str | None = None
+) -> DataFrame:
+    """Read what ``write_csv`` wrote as ``device_id``, ``fields`` and ``line_order``, which rises along a file.
+
+    A file whose header isn't that of ``layout`` is an error.
+    """
+    headed = [f"`{layout[field.name]}` {field.dataType.simpleString()}" for field in StructType.fromDDL(fields)]
+    reader = spark.read.schema(f"{', '.join(headed)}, device_id string, {_BUCKET_FIELDS}")
     # In multi-line mode a quoted id may hold a line end, and a file is read in one piece, in order.
-    lines = reader.options(multiLine=True, **_CSV_OPTIONS).csv(path)
-    identified = lines.selectExpr("coalesce(written_id, '') AS device_id", "* EXCEPT (written_id)")
-    return _of_device(identified, device_id).selectExpr("*", "monotonically_increasing_id() AS line_order")
+    lines = reader.options(multiLine=True, enforceSchema=False, **_CSV_OPTIONS).csv(path)
+    named = lines.selectExpr(
+        "coalesce(device_id, '') AS device_id",
+        *[f"`{heading}` AS {name}" for name, heading in layout.items()],
+        "buckets",
+        "bucket",
+    )
+    return _of_device(named, device_id).selectExpr("*", "monotonically_increasing_id() AS line_order")
 
 
 def read_csv_headings(spark: SparkSession, path: str) -> list[str]:
-    """The headings that ``write_csv`` wrote; none if there was no row to write."""
-    header = spark.read.text(path).where("_metadata.file_block_start = 0").first()
-    return header.value.split(",") if header else []
+    """The headings of the CSV files at ``path``."""
+    return spark.read.options(multiLine=True, recursiveFileLookup=True, **_CSV_OPTIONS).csv(path).columns
 
 
 def write_documents(documents: DataFrame, path: str) -> None:
@@ -118,7 +137,7 @@ class Publication:
         fields = f"date_text string, {schemas.FORECAST_FIELDS}"
         if not (live := self.commits.live()):
             return empty_table(self.spark, f"device_id string, {fields}")
-        return read_csv(self.spark, f"{live[-1].path}/csv", fields, device_id).drop("line_order")
+        return read_csv(self.spark, f"{live[-1].path}/csv", FORECAST_FILE_LAYOUT, fields, device_id).drop("line_order")
 
     def documents(self, device_id: str | None = None) -> DataFrame:
         """The JSON documents of the present release, of all devices or of one."""

@@ -1,12 +1,12 @@
 """Streams that route or merge single readings.
 
 Their memory is as large as the feed, so it is kept in their own tables and not in Spark's state
-store. A batch reads only the days or devices that it touches, and commits under its tag.
+store. A batch reads only the days or devices that it touches.
 """
 
 from pyspark.sql import DataFrame
 
-from motecast import schemas
+from motecast import filesystem, schemas
 from motecast.functions.literals import date_literal
 from motecast.jobs.ingest import ingest_dump_lines
 from motecast.jobs.store import Store
@@ -15,11 +15,10 @@ from motecast.operators.dumps import dump_file_summary
 from motecast.operators.frames import aggregate
 from motecast.operators.sessions import merge_sessions, session_pieces
 from motecast.session import cached
+from motecast.sources.tables import empty_table
 from motecast.streaming.base import StreamJob
 from motecast.streaming.closing import last_closed_day
 
-_BY_DAY_AND_DEVICE = {"partition_by": ["day"], "sort_by": ["device_id", "ts"]}
-
 
 class DumpIngest(StreamJob):
     """Loads dump lines as they arrive. One commit puts each line into the readings or into quarantine."""
@@ -37,27 +36,38 @@ class DumpIngest(StreamJob):
 
 
 class DistinctReadings(StreamJob):
-    """Appends each reading once, however late a repeat of it comes."""
+    """Appends each reading once, however late a repeat of it comes.
+
+    A batch is compared with the stored readings of its own days only. That comparison also drops
+    whatever a stopped attempt had written, so a plain Parquet folder needs no commits here.
+    """
 
     name = "distinct_readings"
 
     def __init__(self, store: Store):
         super().__init__(store)
-        self.readings = store.table(f"streams/{self.name}/readings", schemas.READINGS, **_BY_DAY_AND_DEVICE)
+        self.path = f"{store.root}/streams/{self.name}/readings"
 
     def write_batch(self, batch: DataFrame, tag: str) -> None:
-        if not self.readings.exists():
-            self.readings.append(batch.distinct(), tag)
+        if not filesystem.exists(self.store.spark, self.path):
+            self._append(batch.distinct())
             return
         with cached(batch.distinct()) as arrived:
-            # At most one value per calendar day, and as literals they prune the table's partitions.
-            days = [date_literal(row.day) for row in arrived.select("day").distinct().collect()]
-            if days:
-                known = self.readings.read().where(f"day IN ({', '.join(days)})")
-                self.readings.append(arrived.join(known, arrived.columns, "left_anti"), tag)
+            days = [row.day for row in arrived.select("day").distinct().collect()]
+            known = self._read(*[f"{self.path}/day={day}" for day in days])
+            self._append(arrived.join(known, arrived.columns, "left_anti"))
 
     def result(self) -> DataFrame:
-        return self.readings.read().drop("day")
+        return self._read(self.path).drop("day")
+
+    def _append(self, readings: DataFrame) -> None:
+        readings.sortWithinPartitions("day", "device_id").write.parquet(self.path, mode="append", partitionBy="day")
+
+    def _read(self, *folders: str) -> DataFrame:
+        spark = self.store.spark
+        if not (present := [folder for folder in folders if filesystem.exists(spark, folder)]):
+            return empty_table(spark, schemas.READINGS)
+        return spark.read.schema(schemas.READINGS).option("basePath", self.path).parquet(*present)
 
 
 class LateReadingSplit(StreamJob):
@@ -68,7 +78,7 @@ class LateReadingSplit(StreamJob):
     def __init__(self, store: Store):
         super().__init__(store)
         self.counted = store.table(f"streams/{self.name}/days", schemas.DAYS_WITH_SUMS, key=DEVICE_DAY)
-        self.late = store.table(f"streams/{self.name}/late_readings", schemas.READINGS, **_BY_DAY_AND_DEVICE)
+        self.late = store.table(f"streams/{self.name}/late_readings", schemas.READINGS, partition_by=["day"])
 
     def write_batch(self, batch: DataFrame, tag: str) -> None:
         if not self.counted.exists():

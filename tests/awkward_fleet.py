@@ -88,7 +88,7 @@ def _history_files() -> list[dict]:
     header = ",".join(DAILY_FILE_LAYOUT.values())
     bodies = [
         ("no-days", f"{header}\n01-01-2024,1,2,3,4,5,6,7,8,9,10,11,12.5\n\n01-01-2024,9\n02-01-2024,900"),
-        ("no-days", '\ufeffNotes,DATE,PM2.5,PM2.5,pm10\r\n"a, ""b""",02-01-2024,"6.00E-05",7,8,9\r\n,03-01-2024, 4 \r\n'),
+        ("no-days", '\ufeffNote,DATE,PM2.5,PM2.5,co\r\n"a, ""b""",02-01-2024,"6.00E-05",7,8,9\r\n,03-01-2024, 4 \r\n'),
         ("no-days", "DATE,PM2.5\nyesterday,1\n"),
         ("days-2", "DATE,PM10,timestamp\n01-01-2020,NaN,2024-03-05\n02-01-2020,1f,2023-05-05\n03-01-2020,3,\n"),
         ("archived-only", "PM2.5,DATE\n1,01-01-2024\n"),

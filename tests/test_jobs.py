@@ -33,8 +33,8 @@ def test_ingest_keeps_every_item_once(spark, awkward, store):
 
 def test_named_deliveries_add_up_and_count_once(store):
     for delivery in ("monday", "tuesday", "monday"):
-        table = ingest_items(frame("raw_readings", [item(delivery, RUN_TIME)]), store, delivery)
-    assert_same_rows(table.select("device_id"), [("monday",), ("tuesday",)])
+        ingest_items(frame("raw_readings", [item(delivery, RUN_TIME)]), store, delivery)
+    assert_same_rows(store.items.read().select("device_id"), [("monday",), ("tuesday",)])
 
 
 def test_dump_ingest_keeps_the_text_of_unusable_lines(spark, awkward, store):

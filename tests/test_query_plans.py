@@ -75,6 +75,7 @@ def test_repeated_lines_are_dropped_before_they_are_shuffled(large, awkward, cap
 
 def test_a_daily_run_over_ingested_items_reads_only_its_week(spark, awkward, store, capsys):
     fleet = Fleet(spark, str(awkward))
-    items = ingest_items(fleet.table("raw_readings"), store)
+    ingest_items(fleet.table("raw_readings"), store)
+    items = store.items.read()
     for scan in (scan_run_day(items, fleet.devices, RUN_DAY), scan_last_week(items, fleet.devices, RUN_TIME)):
         assert re.search(r"PartitionFilters: \[[^\]]*day#\d+ >= 2024-02-2[89]", plan_of(scan, capsys))

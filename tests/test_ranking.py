@@ -94,7 +94,8 @@ def test_device_quantiles(rows, readings):
 def test_weekly_quantiles_from_daily_sketches(rows, readings):
     silent_day = RUN_TIME.date() - timedelta(days=4)
     rows = [row for row in rows if row["day"] != silent_day]
-    weeks = sketches.trailing_quantiles(sketches.daily_particle_sketches(readings.where(f"day != '{silent_day}'"))).collect()
+    summaries = sketches.daily_particle_sketches(readings.where(f"day != '{silent_day}'"))
+    weeks = sketches.trailing_quantiles(summaries).collect()
     assert len(weeks) == 2 * len({row["day"] for row in rows})
     for week in weeks:
         values = [row[week.measure] for row in rows if 0 <= (week.day - row["day"]).days < 7]

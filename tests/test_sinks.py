@@ -71,13 +71,13 @@ def test_a_tag_cannot_leave_the_table_folder(table):
 def test_csv_keeps_ids_and_numbers_exactly_and_a_device_is_in_one_file(spark, tmp_path):
     ids = [*ODD_IDS, "tab\there", "return\r", "both\r\nends", "\ufeffmark", '"', ","]
     written = [(device, part, value) for device in ids for part, value in enumerate([0.1 + 0.2, None, -6e-05])]
-    path = str(tmp_path / "csv")
+    path, layout, fields = str(tmp_path / "csv"), {"part": "Part", "value": "PM2.5"}, "part int, value double"
     lines = rows(*reversed(written)).withColumnRenamed("key", "device_id")
-    exports.write_csv(lines, path, {"part": "Part", "value": "PM2.5"}, order_by="part")
+    exports.write_csv(lines, path, layout, order_by="part")
 
-    assert_same_rows(exports.read_csv(spark, path, "part int, value double").drop("line_order"), written, tolerance=0)
+    assert_same_rows(exports.read_csv(spark, path, layout, fields).drop("line_order"), written, tolerance=0)
     for device in ("a-1", "", 'say "hi", it\'s\\'):
-        found = exports.read_csv(spark, path, "part int, value double", device).orderBy("line_order").collect()
+        found = exports.read_csv(spark, path, layout, fields, device).orderBy("line_order").collect()
         assert [(row.device_id, row.part) for row in found] == [(device, 0), (device, 1), (device, 2)]
 
     seen = []

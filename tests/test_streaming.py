@@ -9,7 +9,7 @@ from motecast.functions.limits import STANDARD_LIMITS
 from motecast.plans import streams
 from motecast.sources.tables import stream_table
 from motecast.streaming.aggregates import ForecastRefresh
-from motecast.streaming.readings import LateReadingSplit, ReportingSessions
+from motecast.streaming.readings import DistinctReadings, LateReadingSplit, ReportingSessions
 from tests.awkward_fleet import awkward_tables
 from tests.builders import RUN_DAY, RUN_TIME, add_file, day_rows, days_of, item, write_fleet
 from tests.comparison import assert_matches_sql, assert_same_rows, sql_of
@@ -21,7 +21,6 @@ CASES = [
     (streams.stream_history_append, "raw_readings", "history"),
     (streams.stream_quality_counters, "raw_readings", "counters"),
     (streams.stream_export_ingest, "export_lines", "dump_lines"),
-    (streams.stream_distinct_readings, "raw_readings", "readings"),
     (streams.stream_device_status, "raw_readings", "latest"),
     (streams.stream_reporting_sessions, "raw_readings", "sessions"),
     (streams.stream_forecast_refresh, "raw_readings", "forecasts"),
@@ -45,6 +44,23 @@ def test_the_result_depends_on_neither_order_nor_batches_nor_stops(spark, tmp_pa
     assert_matches_sql(plan(spark, str(folder), output=store.root).toArrow(), sql_of(plan.__name__), folder)
 
 
+def test_repeats_are_recognised_after_a_batch_that_was_only_half_written(spark, tmp_path, store):
+    class Interrupted(DistinctReadings):
+        def write_batch(self, batch, tag):
+            super().write_batch(batch.where("pm10 < 20"), tag)
+            raise OSError("made-up stop")
+
+    rows = awkward_tables()["raw_readings"]
+    folder = write_fleet(tmp_path / "fleet", raw_readings=rows[::3])
+    streams.stream_distinct_readings(spark, str(folder), output=store.root)
+    add_file(folder, "raw_readings", rows)
+    with pytest.raises(Exception, match="made-up stop"):
+        Interrupted(store).catch_up(stream_table(spark, str(folder), "raw_readings"))
+    add_file(folder, "raw_readings", [item("unregistered", " 2024-03-06 09:00:00", pm25="-0.0e0"), *rows[::2]])
+    result = streams.stream_distinct_readings(spark, str(folder), output=store.root)
+    assert_matches_sql(result.toArrow(), sql_of("stream_distinct_readings"), folder)
+
+
 def test_a_day_is_added_once_it_is_closed_and_corrected_afterwards(spark, tmp_path, store):
     folder = write_fleet(tmp_path / "fleet")
 
