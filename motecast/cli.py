@@ -1,4 +1,4 @@
-"""The command line: one command per plan, and two that create the input tables from files."""
+"""The command line: one command per plan, and three that move data in from files and out to them."""
 
 import argparse
 import inspect
@@ -8,7 +8,8 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import SparkSession
 
-from motecast.jobs.migrate import FileNames, import_dumps, import_station_files
+from motecast.jobs.migrate import FileNames, export_station_files, import_dumps, import_station_files
+from motecast.jobs.store import Store
 from motecast.plans.catalog import PLANS, Plan
 from motecast.session import build_session
 from motecast.sources.files import read_devices, read_dump_lines
@@ -54,6 +55,10 @@ def _import_dumps(spark: SparkSession, arguments: argparse.Namespace) -> None:
     import_dumps(read_dump_lines(spark, arguments.source), arguments.data)
 
 
+def _export_station_files(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    export_station_files(Store(spark, arguments.output or arguments.data), arguments.target)
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands. Each sets ``run`` to the function that carries it out."""
     parser = argparse.ArgumentParser(prog="motecast", description="Analytics for a fleet of air sensors.")
@@ -81,6 +86,10 @@ def build_parser() -> argparse.ArgumentParser:
 
     command = add_command("import_dumps", "Create input tables from typed-JSON dump files.", _import_dumps)
     command.add_argument("--source", required=True, help="file, folder or pattern of the dumps")
+
+    command = add_command("export_station_files", "Write each station's own files.", _export_station_files)
+    command.add_argument("--output", help="folder that the jobs wrote to; default the data folder")
+    command.add_argument("--target", required=True, help="absolute path or URI for the stations' folders")
     return parser
 
 

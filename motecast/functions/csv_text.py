@@ -8,6 +8,11 @@ def lines_of(body: str) -> str:
     return rf"split(regexp_replace({body}, r'^\x{{FEFF}}', ''), r'\r?\n')"
 
 
+def first_line(body: str) -> str:
+    """The first of ``lines_of``, without splitting the rest."""
+    return rf"regexp_extract({body}, r'(?s)^\x{{FEFF}}?(.*?)(?:\r?\n|\z)')"
+
+
 def line_count(body: str) -> str:
     """The number of a file's lines, counting a last one without a line end; 0 for null."""
     line_ends = rf"octet_length({body}) - octet_length(replace({body}, '\n', ''))"

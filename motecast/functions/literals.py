@@ -9,6 +9,11 @@ def as_utc(moment: datetime) -> datetime:
     return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
+def utc_date(moment: datetime) -> date:
+    """The UTC day of an instant."""
+    return as_utc(moment).date()
+
+
 def text_literal(text: str) -> str:
     """A string literal."""
     escaped = text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024")

@@ -2,13 +2,17 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from motecast import schemas
+from motecast.forecasting.kinds import ModelKind
+from motecast.forecasting.metrics import HOLDOUT_METRICS
 from motecast.forecasting.pooled_ridge import COEFFICIENTS
 from motecast.functions.literals import as_utc
 from motecast.operators.daily import DEVICE_DAY
+from motecast.operators.series import SERIES
 from motecast.sinks.commits import Commits
 from motecast.sinks.exports import Publication
 from motecast.sinks.table import Table
@@ -30,6 +34,15 @@ def run_tag(job: str, run_time: datetime) -> str:
     return f"{job}-{as_utc(run_time):%Y%m%dT%H%M%S.%f}"
 
 
+class ModelTables(NamedTuple):
+    """The tables of one kind of model."""
+
+    models: Table
+    training_log: Table
+    forecasts: Table  # those of the last run, with what its later steps need
+    holdout_metrics: Table
+
+
 class Store:
     """The tables under ``root``, a folder on any file system that all executors reach.
 
@@ -38,7 +51,7 @@ class Store:
 
     def __init__(self, spark: SparkSession, root: str, destinations: Sequence[str] = ()):
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.root = str(root).rstrip("/")
 
         # Valid and rejected rows are partitions of one table, so one pass writes both and one commit shows both.
         by_outcome_and_day = {"partition_by": ["outcome", "day"], "sort_by": ["device_id", "ts"]}
@@ -65,6 +78,17 @@ class Store:
         """The table ``name`` under the root."""
         return Table(self.spark, f"{self.root}/{name}", schema, **layout)
 
+    def model_tables(self, kind: ModelKind) -> ModelTables:
+        """The tables in the folder of one kind of model."""
+        models = f"device_id string, gas string, saved_at timestamp_ltz, {kind.schema}"
+        forecasts = f"{schemas.FORECASTS}, retrain boolean, new_model struct<{kind.schema}>"
+        return ModelTables(
+            models=self.table(f"{kind.name}/models", models, key=SERIES),
+            training_log=self.table(f"{kind.name}/training_log", schemas.INPUT_TABLES["training_log"]),
+            forecasts=self.table(f"{kind.name}/forecasts", forecasts, key=SERIES),
+            holdout_metrics=self.table(f"{kind.name}/holdout_metrics", HOLDOUT_METRICS, key=SERIES),
+        )
+
     def save_report(self, name: str, rows: DataFrame, tag: str = "") -> DataFrame:
         """Write ``rows`` as the present version of a report, sorted by device if they have one, and read them back."""
         by_device = ["device_id"] if "device_id" in rows.columns else []

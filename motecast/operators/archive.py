@@ -4,7 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from motecast.functions.csv_text import cells_of, lines_of
+from motecast.functions.csv_text import cells_of, first_line, lines_of
 from motecast.functions.literals import text_array, text_literal
 from motecast.functions.numbers import parse_number
 from motecast.functions.times import parse_file_date, parse_iso_date
@@ -33,7 +33,7 @@ def compare_with_daily_layout(headers: DataFrame) -> DataFrame:
 
 def schema_check(files: DataFrame) -> DataFrame:
     """Compare every archived file's header with the present daily layout."""
-    header = f"coalesce(split(nullif({lines_of('body')}[0], ''), ','), array()) AS header"
+    header = f"coalesce(split(nullif({first_line('body')}, ''), ','), array()) AS header"
     return compare_with_daily_layout(files.selectExpr("file_path", "device_id", header))
 
 

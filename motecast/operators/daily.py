@@ -4,7 +4,7 @@ from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 
-from motecast.functions.literals import as_utc, date_literal
+from motecast.functions.literals import as_utc, date_literal, utc_date
 from motecast.functions.numbers import to_hundredths
 from motecast.functions.times import second_of_day
 from motecast.measures import MEASURES
@@ -150,7 +150,7 @@ def update_report(marked: DataFrame, devices: DataFrame, stored: DataFrame) -> D
 def scan_last_week(items: DataFrame, devices: DataFrame, run_time: datetime) -> DataFrame:
     """The daily tallies of what registered devices sent from seven times 24 hours before the run on."""
     tallies = daily_tallies(received_since(items, as_utc(run_time) - timedelta(days=LOOK_BACK_DAYS)))
-    return with_columns(registered_only(tallies, devices), is_today=f"day = {date_literal(as_utc(run_time).date())}")
+    return with_columns(registered_only(tallies, devices), is_today=f"day = {date_literal(utc_date(run_time))}")
 
 
 def latest_days(last_week: DataFrame, count: int = REFRESHED_DAYS) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from motecast.functions.limits import Limits
 from motecast.functions.literals import date_literal
 from motecast.functions.numbers import finite_or_null
-from motecast.functions.times import parse_file_date
+from motecast.functions.times import file_date_text, parse_file_date
 from motecast.measures import MEASURES
 from motecast.operators.daily import DAY_VALUES, DEVICE_DAY
 from motecast.operators.frames import aggregate, aggregate_by_measure, computed_once, spread_by_device, with_columns
@@ -28,6 +28,12 @@ def stored_days(lines: DataFrame) -> DataFrame:
     return first_per_group(dated, DEVICE_DAY, "line_no").selectExpr(*DEVICE_DAY, *measures, "sample_count")
 
 
+def as_daily_lines(days: DataFrame) -> DataFrame:
+    """Stored days as lines of daily files again, with a ``line_no`` that rises in calendar order."""
+    line_no, date_text = "CAST(unix_date(day) AS BIGINT)", file_date_text("day")
+    return days.selectExpr("device_id", f"{line_no} AS line_no", f"{date_text} AS date_text", *DAY_VALUES)
+
+
 def unstored_days(fresh: DataFrame, stored: DataFrame) -> DataFrame:
     """The rows of ``fresh`` whose device and day ``stored`` lacks."""
     return fresh.join(stored.select(*DEVICE_DAY), DEVICE_DAY, "left_anti")

@@ -4,7 +4,7 @@ from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 
-from motecast.functions.literals import as_utc, date_literal, time_literal
+from motecast.functions.literals import date_literal, time_literal, utc_date
 from motecast.functions.numbers import has_only_number_characters, is_finite
 from motecast.functions.times import file_date_text, parse_iso_date, parse_time, utc_day
 from motecast.measures import ATTRIBUTES, MEASURES
@@ -80,7 +80,7 @@ def received_from_day(items: DataFrame, first_day: date) -> DataFrame:
 
 def received_since(items: DataFrame, start: datetime) -> DataFrame:
     """The items received at or after ``start``."""
-    return received_from_day(items, as_utc(start).date()).where(f"ts >= {time_literal(start)}")
+    return received_from_day(items, utc_date(start)).where(f"ts >= {time_literal(start)}")
 
 
 def newest_readings(readings: DataFrame, count: int = NEWEST_READINGS) -> DataFrame:

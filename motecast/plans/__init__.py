@@ -2,7 +2,7 @@
 
 A plan wires input tables to operators or to a job and returns the result. ``run_time`` is the
 moment that the run stands for. Plans that write take ``output``, the folder that keeps their state
-from run to run; without it they start afresh under ``spark.checkpoint.dir``.
+from run to run; without it they write to a new folder under ``spark.checkpoint.dir``.
 
 Beside each module lies ``<module>_sql``, which states the same results in plain SQL for DuckDB.
 The tests compare the two.

@@ -4,9 +4,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from motecast.functions.literals import utc_date
 from motecast.jobs.history import adopt_history, refresh_latest_days, update_history
 from motecast.operators import daily
-from motecast.plans.inputs import DEFAULT_RUN_TIME, Fleet, open_store, run_day
+from motecast.plans.inputs import DEFAULT_RUN_TIME, Fleet
 from motecast.sinks.scratch import checkpoint
 
 
@@ -23,13 +24,13 @@ def daily_averages_skip_missing(spark: SparkSession, data_dir: str) -> DataFrame
 def daily_coverage(spark: SparkSession, data_dir: str, *, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
     """Each device-day's share of the expected 8,640 readings, silent days of the last week included."""
     fleet = Fleet(spark, data_dir)
-    return daily.daily_coverage(fleet.readings, fleet.devices, run_day(run_time))
+    return daily.daily_coverage(fleet.readings, fleet.devices, utc_date(run_time))
 
 
 def day_scan_with_fallback(spark: SparkSession, data_dir: str, *, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
     """The days that a daily update looks at for each device: the run day, or else the last week."""
     fleet = Fleet(spark, data_dir)
-    scanned = daily.scan_run_day(fleet.items, fleet.devices, run_day(run_time))
+    scanned = daily.scan_run_day(fleet.items, fleet.devices, utc_date(run_time))
     return scanned.selectExpr("device_id", "day AS scan_day", "source", "n_items")
 
 
@@ -42,16 +43,16 @@ def daily_update_job(
     ingested: bool = False,
 ) -> DataFrame:
     """The daily run: add each device's new days to the cumulative table, and return that table."""
-    fleet, store = Fleet(spark, data_dir), open_store(spark, output)
-    adopt_history(fleet.days, store)
-    update_history(fleet.items_of(store, ingested), fleet.devices, store, run_day(run_time))
-    return store.history.read()
+    fleet = Fleet(spark, data_dir, output, ingested=ingested)
+    adopt_history(fleet.days, fleet.store)
+    update_history(fleet.items, fleet.devices, fleet.store, utc_date(run_time))
+    return fleet.store.history.read()
 
 
 def daily_update_report(spark: SparkSession, data_dir: str, *, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
     """What the daily run finds and adds for each device, and whether it succeeds. No table is changed."""
     fleet = Fleet(spark, data_dir)
-    marked = daily.mark_new_days(daily.scan_run_day(fleet.items, fleet.devices, run_day(run_time)), fleet.days)
+    marked = daily.mark_new_days(daily.scan_run_day(fleet.items, fleet.devices, utc_date(run_time)), fleet.days)
     counts = marked.selectExpr("device_id", "day", "source", "n_items", "sample_count", "is_new")
     return daily.update_report(checkpoint(counts), fleet.devices, fleet.days)
 
@@ -65,5 +66,5 @@ def recent_refresh_job(
     ingested: bool = False,
 ) -> DataFrame:
     """Recompute each device's four newest days, today's partial one included, into a table of their own."""
-    fleet, store = Fleet(spark, data_dir), open_store(spark, output)
-    return refresh_latest_days(daily.scan_last_week(fleet.items_of(store, ingested), fleet.devices, run_time), store)
+    fleet = Fleet(spark, data_dir, output, ingested=ingested)
+    return refresh_latest_days(daily.scan_last_week(fleet.items, fleet.devices, run_time), fleet.store)

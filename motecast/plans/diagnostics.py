@@ -8,7 +8,7 @@ from motecast.jobs.diagnostics import diagnose_particles
 from motecast.jobs.ingest import summarise_particles
 from motecast.operators import fleet as fleet_views
 from motecast.operators import particles, sketches, statistics
-from motecast.plans.inputs import DEFAULT_RUN_TIME, Fleet, open_store
+from motecast.plans.inputs import DEFAULT_RUN_TIME, Fleet
 
 
 def pm_diagnostics_job(
@@ -21,8 +21,8 @@ def pm_diagnostics_job(
     ingested: bool = False,
 ) -> DataFrame:
     """Write all particle reports, and return each device's exact statistics and warnings."""
-    store = open_store(spark, output)
-    return diagnose_particles(Fleet(spark, data_dir).items_of(store, ingested), store, device_id, start_day)
+    fleet = Fleet(spark, data_dir, output, ingested=ingested)
+    return diagnose_particles(fleet.items, fleet.store, device_id, start_day)
 
 
 def pm25_band_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +57,8 @@ def approx_device_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_weekly_pm_quantiles(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Store a small summary of each day's particle readings, and estimate every trailing week's percentiles."""
-    return sketches.trailing_quantiles(summarise_particles(Fleet(spark, data_dir).readings, open_store(spark, output)))
+    fleet = Fleet(spark, data_dir, output)
+    return sketches.trailing_quantiles(summarise_particles(fleet.readings, fleet.store))
 
 
 def approx_daily_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,21 +70,21 @@ def device_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One line per device, registered or not, on its feed, history backlog and training."""
     fleet = Fleet(spark, data_dir)
     return fleet_views.device_health(
-        fleet.devices, fleet.items, fleet.table("daily_history"), fleet.table("training_log"), fleet.limits
+        fleet.devices, fleet.items, fleet.daily_lines, fleet.training_log, fleet.limits
     )
 
 
 def file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number, size and age of each device's archives and documents."""
     fleet = Fleet(spark, data_dir)
-    return fleet_views.file_inventory(fleet.devices, fleet.table("history_files"), fleet.table("station_documents"))
+    return fleet_views.file_inventory(fleet.devices, fleet.table("history_files"), fleet.documents)
 
 
 def output_freshness_job(spark: SparkSession, data_dir: str, *, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
     """When each registered device was last trained, and how old and complete its published outputs are."""
     fleet = Fleet(spark, data_dir)
-    tables = [fleet.table(name) for name in ("training_log", "forecast_rows", "station_documents")]
-    return fleet_views.output_freshness(fleet.devices, *tables, run_time)
+    outputs = fleet.training_log, fleet.forecast_rows, fleet.documents
+    return fleet_views.output_freshness(fleet.devices, *outputs, run_time)
 
 
 def fleet_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,20 +8,20 @@ from motecast.jobs.diagnostics import inspect_feed
 from motecast.jobs.ingest import ingest_dump_lines, ingest_items
 from motecast.measures import MEASURES
 from motecast.operators import dumps, feed_quality, readings
-from motecast.plans.inputs import DEFAULT_RUN_TIME, Fleet, open_store
-from motecast.sources.tables import read_table
+from motecast.plans.inputs import DEFAULT_RUN_TIME, Fleet
 
 
 def receipt_time_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every item's receipt text as a UTC time and day, or nulls."""
-    return readings.receipt_times(read_table(spark, data_dir, "raw_readings"))
+    return readings.receipt_times(Fleet(spark, data_dir).table("raw_readings"))
 
 
 def readings_ingest(spark: SparkSession, data_dir: str, *, output: str | None = None, delivery: str = "") -> DataFrame:
     """Load the feed into flat readings and rejected items, and return the readings."""
-    store = open_store(spark, output)
-    ingest_items(read_table(spark, data_dir, "raw_readings"), store, delivery)
-    return store.items.read().where(readings.IS_VALID).selectExpr("device_id", "ts", "day", "date_text", *MEASURES)
+    fleet = Fleet(spark, data_dir, output)
+    ingest_items(fleet.table("raw_readings"), fleet.store, delivery)
+    valid = fleet.store.items.read().where(readings.IS_VALID)
+    return valid.selectExpr("device_id", "ts", "day", "date_text", *MEASURES)
 
 
 def reading_outcome_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +36,7 @@ def newest_readings_per_device(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def required_fields_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device's items, counted by the required payload fields that they lack."""
-    return feed_quality.missing_fields(read_table(spark, data_dir, "raw_readings"))
+    return feed_quality.missing_fields(Fleet(spark, data_dir).table("raw_readings"))
 
 
 def payload_date_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,16 +53,17 @@ def feed_inspection_job(
     spark: SparkSession, data_dir: str, *, run_time: datetime = DEFAULT_RUN_TIME, output: str | None = None
 ) -> DataFrame:
     """Write the last 24 hours of readings as CSV in the daily file's layout, with reports on what doesn't fit."""
-    return inspect_feed(Fleet(spark, data_dir).items, open_store(spark, output), run_time)
+    fleet = Fleet(spark, data_dir, output)
+    return inspect_feed(fleet.items, fleet.store, run_time)
 
 
 def export_ingest(spark: SparkSession, data_dir: str, *, output: str | None = None, delivery: str = "") -> DataFrame:
     """Load typed-JSON dump files, and return every line with its outcome and reading."""
-    store = open_store(spark, output)
-    ingest_dump_lines(read_table(spark, data_dir, "export_lines"), store, delivery)
-    return store.dump_lines.read().drop("day", "line_text")
+    fleet = Fleet(spark, data_dir, output)
+    ingest_dump_lines(fleet.table("export_lines"), fleet.store, delivery)
+    return fleet.store.dump_lines.read().drop("day", "line_text")
 
 
 def payload_attribute_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every attribute and type tag in the dump files, expected or not, which shows schema drift."""
-    return dumps.attribute_census(read_table(spark, data_dir, "export_lines"))
+    return dumps.attribute_census(Fleet(spark, data_dir).table("export_lines"))

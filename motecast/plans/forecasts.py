@@ -8,24 +8,25 @@ from motecast.forecasting import autoregression, planning, trend
 from motecast.forecasting.horizon import by_step
 from motecast.forecasting.linear import LINEAR
 from motecast.forecasting.metrics import holdout_metrics
+from motecast.functions.literals import utc_date
 from motecast.operators.features import with_model_inputs
 from motecast.operators.frames import registered_only
 from motecast.operators.series import FEATURES, VALUE_ONLY, series_arrays
-from motecast.plans.inputs import DEFAULT_RUN_TIME, Fleet, run_day
+from motecast.plans.inputs import DEFAULT_RUN_TIME, Fleet
 
 
 def retrain_decision(spark: SparkSession, data_dir: str, *, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
     """Which devices are due for training: those never trained, or not for four days."""
     fleet = Fleet(spark, data_dir)
-    return planning.with_retrain_decision(fleet.devices.select("device_id"), fleet.table("training_log"), run_time)
+    return planning.with_retrain_decision(fleet.devices.select("device_id"), fleet.training_log, run_time)
 
 
 def forecast_method_plan(spark: SparkSession, data_dir: str, *, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
     """For each registered device and gas, whether a run would use the default, the trend, a saved or a new model."""
     fleet = Fleet(spark, data_dir)
     series = registered_only(series_arrays(fleet.days, devices=fleet.devices), fleet.devices)
-    decided = planning.with_retrain_decision(series, fleet.table("training_log"), run_time)
-    plan = planning.method_plan(decided, LINEAR, fleet.table("saved_models"))
+    decided = planning.with_retrain_decision(series, fleet.training_log, run_time)
+    plan = planning.method_plan(decided, LINEAR, fleet.saved_models)
     return plan.selectExpr("device_id", "gas", "n_days", "retrain", "model_usable", "method", "window_rows")
 
 
@@ -33,7 +34,7 @@ def trend_forecast(spark: SparkSession, data_dir: str, *, run_time: datetime = D
     """Four days for every device and gas from the last week's level and trend, or from defaults."""
     fleet = Fleet(spark, data_dir)
     series = series_arrays(fleet.history, devices=fleet.devices)
-    return by_step(trend.trend_forecasts(series, fleet.limits, run_day(run_time)), "method")
+    return by_step(trend.trend_forecasts(series, fleet.limits, utc_date(run_time)), "method")
 
 
 def trend_forecast_with_noise(spark: SparkSession, data_dir: str, *, seed: int = trend.DEFAULT_SEED) -> DataFrame:
@@ -52,7 +53,7 @@ def trend_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 def saved_model_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four days for every series that has a usable stored model."""
     fleet = Fleet(spark, data_dir)
-    return by_step(planning.saved_model_forecasts(fleet.vectors(), LINEAR, fleet.table("saved_models"), fleet.limits))
+    return by_step(planning.saved_model_forecasts(fleet.vectors(), LINEAR, fleet.saved_models, fleet.limits))
 
 
 def forecast_fallback_cascade(
@@ -61,8 +62,8 @@ def forecast_fallback_cascade(
     """A full forecast for every registered device without training: saved model, else trend, else default."""
     fleet = Fleet(spark, data_dir)
     series = registered_only(series_arrays(fleet.history, FEATURES, fleet.devices), fleet.devices)
-    plan = planning.plan_without_training(with_model_inputs(series), LINEAR, fleet.table("saved_models"))
-    return by_step(planning.planned_forecasts(plan, LINEAR, fleet.limits, run_day(run_time)), "method")
+    plan = planning.plan_without_training(with_model_inputs(series), LINEAR, fleet.saved_models)
+    return by_step(planning.planned_forecasts(plan, LINEAR, fleet.limits, utc_date(run_time)), "method")
 
 
 def ar1_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,10 +4,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from motecast.functions.literals import utc_date
 from motecast.jobs.history import adopt_history, backfill_history, export_history, read_history_export, upsert_history
 from motecast.operators import archive, history
 from motecast.operators.daily import daily_averages
-from motecast.plans.inputs import DEFAULT_RUN_TIME, Fleet, open_store, run_day
+from motecast.plans.inputs import DEFAULT_RUN_TIME, Fleet
 
 
 def history_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,17 +18,17 @@ def history_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_backfill(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Catch up after missed runs by adding every day that has readings and isn't stored."""
-    fleet, store = Fleet(spark, data_dir), open_store(spark, output)
-    adopt_history(fleet.days, store)
-    backfill_history(daily_averages(fleet.readings), store)
-    return store.history.read()
+    fleet = Fleet(spark, data_dir, output)
+    adopt_history(fleet.days, fleet.store)
+    backfill_history(daily_averages(fleet.readings), fleet.store)
+    return fleet.store.history.read()
 
 
 def history_upsert(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Repair partial days by storing every day that has readings, in place of what was stored."""
-    fleet, store = Fleet(spark, data_dir), open_store(spark, output)
-    adopt_history(fleet.days, store)
-    return upsert_history(daily_averages(fleet.readings), store)
+    fleet = Fleet(spark, data_dir, output)
+    adopt_history(fleet.days, fleet.store)
+    return upsert_history(daily_averages(fleet.readings), fleet.store)
 
 
 def frozen_day_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,20 +39,20 @@ def frozen_day_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_csv_export(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Export the stored days as daily CSV files, and return the lines as read back."""
-    store = open_store(spark, output)
-    export_history(Fleet(spark, data_dir).current_days(store), store)
-    return read_history_export(store)
+    fleet = Fleet(spark, data_dir, output)
+    export_history(fleet.days, fleet.store)
+    return read_history_export(fleet.store)
 
 
 def history_recent_entries(spark: SparkSession, data_dir: str, *, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
     """Each device's five newest stored days, with today's marked."""
-    return history.recent_entries(Fleet(spark, data_dir).days, run_day(run_time))
+    return history.recent_entries(Fleet(spark, data_dir).days, utc_date(run_time))
 
 
 def history_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and date range of each device's daily file, and whether its dates are sound and sorted."""
     fleet = Fleet(spark, data_dir)
-    return history.file_shapes(fleet.table("daily_history"), fleet.devices)
+    return history.file_shapes(fleet.daily_lines, fleet.devices)
 
 
 def history_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,15 +80,16 @@ def history_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_files_import(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Load archived files of every layout into one typed table, matching columns by name."""
-    lines = archive.import_files(Fleet(spark, data_dir).table("history_files"))
-    return open_store(spark, output).archive_lines.replace(lines)
+    fleet = Fleet(spark, data_dir, output)
+    lines = archive.import_files(fleet.table("history_files"))
+    return fleet.store.archive_lines.replace(lines)
 
 
 def history_archive_merge(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Write the stored days, extended by the days that only the archives have."""
-    fleet, store = Fleet(spark, data_dir), open_store(spark, output)
-    merged = archive.merge_archive(fleet.current_days(store), archive.import_files(fleet.table("history_files")))
-    return store.extended_history.replace(merged)
+    fleet = Fleet(spark, data_dir, output)
+    merged = archive.merge_archive(fleet.days, archive.import_files(fleet.table("history_files")))
+    return fleet.store.extended_history.replace(merged)
 
 
 def history_source_fallback(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,20 +1,21 @@
-"""What the plans share: the views of a data folder that most of them start from, and their output folder."""
+"""What the plans share: the present state of a fleet, and the place that they write to."""
 
 from collections.abc import Sequence
-from datetime import UTC, date, datetime
+from datetime import UTC, datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from motecast.forecasting.linear import LINEAR
 from motecast.functions.limits import Limits
-from motecast.functions.literals import as_utc
 from motecast.jobs.store import Store
 from motecast.operators.features import series_vectors
-from motecast.operators.history import clip_days, stored_days
+from motecast.operators.history import as_daily_lines, clip_days, stored_days
 from motecast.operators.readings import parse_items, valid_readings
 from motecast.operators.series import FEATURES
 from motecast.sinks.scratch import new_folder
-from motecast.sources.tables import read_limits, read_table
+from motecast.sinks.table import Table
+from motecast.sources.tables import read_limits, read_table, stream_table
 
 # Plans never ask the clock, so that a call can be repeated. The command line passes the present time.
 DEFAULT_RUN_TIME = datetime(2024, 3, 6, 12, tzinfo=UTC)
@@ -22,27 +23,41 @@ DEFAULT_RUN_TIME = datetime(2024, 3, 6, 12, tzinfo=UTC)
 HISTORY_DAYS = "CAST(n_days AS BIGINT) AS history_days"
 
 
-def run_day(run_time: datetime) -> date:
-    """The UTC day of a run."""
-    return as_utc(run_time).date()
-
-
-def open_store(spark: SparkSession, output: str | None, destinations: Sequence[str] = ()) -> Store:
-    """The store at ``output``, or a new one in the cluster's shared folder."""
-    return Store(spark, output or new_folder(spark, "run"), destinations)
-
-
 class Fleet:
-    """The input tables under ``data_dir``."""
-
-    def __init__(self, spark: SparkSession, data_dir: str):
+    """The input tables under ``data_dir``, brought up to date by what jobs have written since.
+
+    That is looked for in ``output`` or, without one, in ``data_dir`` itself. So if the jobs write
+    to the data folder, every report sees their days, models and publications.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        output: str | None = None,
+        destinations: Sequence[str] = (),
+        ingested: bool = False,
+    ):
         self.spark = spark
         self.data_dir = data_dir
+        self.output = output
+        self.destinations = destinations
+        self.ingested = ingested
+        self._written = Store(spark, output or data_dir, destinations)
+
+    @cached_property
+    def store(self) -> Store:
+        """Where this run writes: ``output``, or else a new folder on the cluster's shared storage."""
+        return Store(self.spark, self.output or new_folder(self.spark, "run"), self.destinations)
 
     def table(self, name: str) -> DataFrame:
         """An input table as it is."""
         return read_table(self.spark, self.data_dir, name)
 
+    def stream(self, name: str = "raw_readings") -> DataFrame:
+        """An input table as a stream."""
+        return stream_table(self.spark, self.data_dir, name)
+
     @cached_property
     def devices(self) -> DataFrame:
         """The registered devices."""
@@ -55,36 +70,58 @@ class Fleet:
 
     @cached_property
     def items(self) -> DataFrame:
-        """Every item of the feed, parsed and classified."""
-        return parse_items(self.table("raw_readings"))
+        """Every item, parsed and classified: from the feed, or from the table of ``ingested`` ones."""
+        if not self.ingested:
+            return parse_items(self.table("raw_readings"))
+        if not self._written.items.exists():
+            raise FileNotFoundError(f"no items have been ingested under {self._written.root}")
+        return self._written.items.read()
 
     @cached_property
     def readings(self) -> DataFrame:
         """The valid readings."""
         return valid_readings(self.items)
 
+    @cached_property
+    def daily_lines(self) -> DataFrame:
+        """The lines of the daily files."""
+        return as_daily_lines(self.days) if self._written.history.exists() else self.table("daily_history")
+
     @cached_property
     def days(self) -> DataFrame:
         """The stored days, unclipped."""
-        return stored_days(self.table("daily_history"))
+        history = self._written.history
+        return history.read().drop("origin") if history.exists() else stored_days(self.table("daily_history"))
 
     @cached_property
     def history(self) -> DataFrame:
         """The stored days, clipped to the limits."""
         return clip_days(self.days, self.limits)
 
-    def items_of(self, store: Store, ingested: bool) -> DataFrame:
-        """The items. If they are ``ingested``, they come from the store, which reads only the days asked for."""
-        if not ingested:
-            return self.items
-        if not store.items.exists():
-            raise FileNotFoundError(f"no items have been ingested under {store.root}")
-        return store.items.read()
-
-    def current_days(self, store: Store) -> DataFrame:
-        """The store's cumulative table once a run has started it, and until then the stored days of the input."""
-        return store.history.read().drop("origin") if store.history.exists() else self.days
-
     def vectors(self, features: Sequence[str] = FEATURES) -> DataFrame:
         """The model inputs, one row per series."""
         return series_vectors(self.history, features)
+
+    @cached_property
+    def saved_models(self) -> DataFrame:
+        """The stored linear models."""
+        return self._written_or_input(self._written.model_tables(LINEAR).models, "saved_models")
+
+    @cached_property
+    def training_log(self) -> DataFrame:
+        """The times at which linear models were trained."""
+        return self._written_or_input(self._written.model_tables(LINEAR).training_log, "training_log")
+
+    @cached_property
+    def forecast_rows(self) -> DataFrame:
+        """The lines of all published forecast files, past releases included."""
+        return self.table("forecast_rows").unionByName(self._written.publications[0].lines_of_all_releases())
+
+    @cached_property
+    def documents(self) -> DataFrame:
+        """The stations' present documents."""
+        publication = self._written.publications[0]
+        return publication.documents() if publication.exists() else self.table("station_documents")
+
+    def _written_or_input(self, written: Table, name: str) -> DataFrame:
+        return written.read() if written.exists() else self.table(name)

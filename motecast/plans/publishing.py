@@ -7,20 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from motecast.forecasting.metrics import published_accuracy
 from motecast.forecasting.trend import trend_forecasts
+from motecast.functions.literals import utc_date
 from motecast.jobs.publish import publish_dashboard, publish_sheets
 from motecast.operators import dashboard, documents, published
 from motecast.operators.series import series_arrays
-from motecast.plans.inputs import DEFAULT_RUN_TIME, Fleet, open_store, run_day
-from motecast.sources.tables import read_table
+from motecast.plans.inputs import DEFAULT_RUN_TIME, Fleet
 
 
 def _trend_sheets(fleet: Fleet, run_time: datetime) -> DataFrame:
-    forecasts = trend_forecasts(series_arrays(fleet.history, devices=fleet.devices), fleet.limits, run_day(run_time))
+    forecasts = trend_forecasts(series_arrays(fleet.history, devices=fleet.devices), fleet.limits, utc_date(run_time))
     return documents.forecast_sheets(forecasts, fleet.devices)
 
 
 def _stations(fleet: Fleet) -> DataFrame:
-    return dashboard.station_status(fleet.devices, fleet.table("forecast_rows"), fleet.table("station_documents"))
+    return dashboard.station_status(fleet.devices, fleet.forecast_rows, fleet.documents)
 
 
 def device_documents_build(spark: SparkSession, data_dir: str, *, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
@@ -38,9 +38,9 @@ def forecast_publish_job(
     destinations: Sequence[str] = (),
 ) -> DataFrame:
     """Publish every station's trend forecast as CSV and JSON, and return the CSV lines as read back."""
-    store = open_store(spark, output, destinations)
-    publish_sheets(_trend_sheets(Fleet(spark, data_dir), run_time), store, run_time)
-    return store.publications[0].lines()
+    fleet = Fleet(spark, data_dir, output, destinations)
+    publish_sheets(_trend_sheets(fleet, run_time), fleet.store, run_time)
+    return fleet.store.publications[0].lines().drop("written_at", "line_no")
 
 
 def forecast_republish_job(
@@ -52,9 +52,9 @@ def forecast_republish_job(
     destinations: Sequence[str] = (),
 ) -> DataFrame:
     """Publish each device's newest forecast file again, now with JSON, and return the JSON's gases as read back."""
-    store = open_store(spark, output, destinations)
-    publish_sheets(published.newest_files(read_table(spark, data_dir, "forecast_rows")), store, run_time)
-    gases = documents.document_gases(store.publications[0].documents())
+    fleet = Fleet(spark, data_dir, output, destinations)
+    publish_sheets(published.newest_files(fleet.forecast_rows), fleet.store, run_time)
+    gases = documents.document_gases(fleet.store.publications[0].documents())
     return gases.selectExpr("device_id", "gas", "forecast_days", "dates", "forecast_values", "unit")
 
 
@@ -62,8 +62,9 @@ def station_dashboard_job(
     spark: SparkSession, data_dir: str, *, run_time: datetime = DEFAULT_RUN_TIME, output: str | None = None
 ) -> DataFrame:
     """Write the fleet dashboard from the stations' published files, and return its stations."""
-    stations = _stations(Fleet(spark, data_dir))
-    return dashboard.dashboard_rows(stations, publish_dashboard(stations, open_store(spark, output), run_time))
+    fleet = Fleet(spark, data_dir, output)
+    stations = _stations(fleet)
+    return dashboard.dashboard_rows(stations, publish_dashboard(stations, fleet.store, run_time))
 
 
 def fleet_dashboard_pages(spark: SparkSession, data_dir: str, *, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
@@ -76,25 +77,25 @@ def fleet_dashboard_pages(spark: SparkSession, data_dir: str, *, run_time: datet
 def published_forecast_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """All published forecast files as one long table, with their values capped to the plausible range."""
     fleet = Fleet(spark, data_dir)
-    return published.published_values(published.published_lines(fleet.table("forecast_rows")), fleet.limits)
+    return published.published_values(published.published_lines(fleet.forecast_rows), fleet.limits)
 
 
 def published_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the published forecasts matched the days stored since, by gas and days ahead."""
     fleet = Fleet(spark, data_dir)
-    return published_accuracy(published.published_lines(fleet.table("forecast_rows")), fleet.history, fleet.limits)
+    return published_accuracy(published.published_lines(fleet.forecast_rows), fleet.history, fleet.limits)
 
 
 def station_documents_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecast values in the stations' published documents, of the old and the new form."""
-    return documents.document_values(read_table(spark, data_dir, "station_documents"))
+    return documents.document_values(Fleet(spark, data_dir).documents)
 
 
 def station_document_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is wrong with each published document, if anything."""
-    return documents.document_check(read_table(spark, data_dir, "station_documents"))
+    return documents.document_check(Fleet(spark, data_dir).documents)
 
 
 def publish_name_clashes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device's file names, and the devices that would overwrite them in a flat folder."""
-    return documents.name_clashes(read_table(spark, data_dir, "devices"))
+    return documents.name_clashes(Fleet(spark, data_dir).table("devices"))

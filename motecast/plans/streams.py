@@ -6,65 +6,71 @@ from pyspark.sql import DataFrame, SparkSession
 
 from motecast.forecasting.horizon import by_step
 from motecast.jobs.history import adopt_history
-from motecast.plans.inputs import DEFAULT_RUN_TIME, HISTORY_DAYS, Fleet, open_store
-from motecast.sources.tables import stream_table
+from motecast.plans.inputs import DEFAULT_RUN_TIME, HISTORY_DAYS, Fleet
 from motecast.streaming import aggregates, readings
 
 
 def stream_daily_averages(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Keep the daily averages current as readings arrive, the open day included."""
-    job = aggregates.DailyAverages(open_store(spark, output))
-    return job.catch_up(stream_table(spark, data_dir, "raw_readings"))
+    fleet = Fleet(spark, data_dir, output)
+    job = aggregates.DailyAverages(fleet.store)
+    return job.catch_up(fleet.stream())
 
 
 def stream_history_append(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Add days to the cumulative table only once they are over, so that no partial day is frozen."""
-    store = open_store(spark, output)
-    adopt_history(Fleet(spark, data_dir).days, store)
-    return aggregates.HistoryAppend(store).catch_up(stream_table(spark, data_dir, "raw_readings"))
+    fleet = Fleet(spark, data_dir, output)
+    adopt_history(fleet.days, fleet.store)
+    return aggregates.HistoryAppend(fleet.store).catch_up(fleet.stream())
 
 
 def stream_late_reading_split(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Finalise each day after a day's grace, and keep the readings that come later in a side table."""
-    job = readings.LateReadingSplit(open_store(spark, output))
-    return job.catch_up(stream_table(spark, data_dir, "raw_readings"))
+    fleet = Fleet(spark, data_dir, output)
+    job = readings.LateReadingSplit(fleet.store)
+    return job.catch_up(fleet.stream())
 
 
 def stream_quality_counters(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Keep running counts of very high, inconsistent and out-of-range readings per device and day."""
-    job = aggregates.QualityCounters(open_store(spark, output), Fleet(spark, data_dir).limits)
-    return job.catch_up(stream_table(spark, data_dir, "raw_readings"))
+    fleet = Fleet(spark, data_dir, output)
+    job = aggregates.QualityCounters(fleet.store, fleet.limits)
+    return job.catch_up(fleet.stream())
 
 
 def stream_export_ingest(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Load dump files as they arrive, and count each file's loaded and quarantined lines."""
-    job = readings.DumpIngest(open_store(spark, output))
-    return job.catch_up(stream_table(spark, data_dir, "export_lines"))
+    fleet = Fleet(spark, data_dir, output)
+    job = readings.DumpIngest(fleet.store)
+    return job.catch_up(fleet.stream("export_lines"))
 
 
 def stream_distinct_readings(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Keep a table that holds each reading once, however often the feed delivers it."""
-    job = readings.DistinctReadings(open_store(spark, output))
-    return job.catch_up(stream_table(spark, data_dir, "raw_readings"))
+    fleet = Fleet(spark, data_dir, output)
+    job = readings.DistinctReadings(fleet.store)
+    return job.catch_up(fleet.stream())
 
 
 def stream_device_status(
     spark: SparkSession, data_dir: str, *, run_time: datetime = DEFAULT_RUN_TIME, output: str | None = None
 ) -> DataFrame:
     """Keep each station's latest reading, and show which stations have gone quiet."""
-    job = aggregates.DeviceStatus(open_store(spark, output), Fleet(spark, data_dir).devices, run_time)
-    return job.catch_up(stream_table(spark, data_dir, "raw_readings"))
+    fleet = Fleet(spark, data_dir, output)
+    job = aggregates.DeviceStatus(fleet.store, fleet.devices, run_time)
+    return job.catch_up(fleet.stream())
 
 
 def stream_reporting_sessions(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Track each device's unbroken spells of reporting, which show the outages behind incomplete days."""
-    job = readings.ReportingSessions(open_store(spark, output))
-    return job.catch_up(stream_table(spark, data_dir, "raw_readings"))
+    fleet = Fleet(spark, data_dir, output)
+    job = readings.ReportingSessions(fleet.store)
+    return job.catch_up(fleet.stream())
 
 
 def stream_forecast_refresh(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Renew a device's trend forecast whenever new readings change its daily averages."""
-    fleet = Fleet(spark, data_dir)
-    job = aggregates.ForecastRefresh(open_store(spark, output), fleet.days, fleet.limits)
-    forecasts = job.catch_up(stream_table(spark, data_dir, "raw_readings"))
+    fleet = Fleet(spark, data_dir, output)
+    job = aggregates.ForecastRefresh(fleet.store, fleet.days, fleet.limits)
+    forecasts = job.catch_up(fleet.stream())
     return by_step(forecasts, HISTORY_DAYS)

@@ -60,6 +60,10 @@ class Commits:
         """The complete commit with this tag, if there is one."""
         return next((each for each in self._attempts() if each.tag == tag and self._is_complete(each)), None)
 
+    def complete(self) -> list[Commit]:
+        """All complete commits that are still there, oldest first."""
+        return list(filter(self._is_complete, self._attempts()))
+
     def live(self) -> list[Commit]:
         """The commits that make up the present content, oldest first: the last replacement and all after it."""
         live = []

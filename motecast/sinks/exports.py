@@ -16,7 +16,7 @@ from motecast import filesystem, schemas
 from motecast.functions.literals import text_literal
 from motecast.measures import FORECAST_FILE_LAYOUT
 from motecast.session import concurrently, shuffle_partitions
-from motecast.sinks.commits import Commits
+from motecast.sinks.commits import Commit, Commits
 from motecast.sources.tables import empty_table
 
 _BUCKET_FIELDS = "buckets int, bucket int"
@@ -68,23 +68,31 @@ def write_unsorted_csv(rows: DataFrame, path: str, layout: Mapping[str, str]) ->
 
 
 def read_csv(
-    spark: SparkSession, path: str, layout: Mapping[str, str], fields: str, device_id: str | None = None
+    spark: SparkSession,
+    root: str,
+    paths: Sequence[str],
+    layout: Mapping[str, str],
+    fields: str,
+    device_id: str | None = None,
 ) -> DataFrame:
-    """Read what ``write_csv`` wrote as ``device_id``, ``fields`` and ``line_order``, which rises along a file.
+    """Read what ``write_csv`` wrote to ``paths``, which lie under ``root``. A header unlike ``layout`` is an error.
 
-    A file whose header isn't that of ``layout`` is an error.
+    The columns are ``device_id``, ``written_at``, ``line_no``, which rises along a file, and ``fields``.
     """
     headed = [f"`{layout[field.name]}` {field.dataType.simpleString()}" for field in StructType.fromDDL(fields)]
     reader = spark.read.schema(f"{', '.join(headed)}, device_id string, {_BUCKET_FIELDS}")
     # In multi-line mode a quoted id may hold a line end, and a file is read in one piece, in order.
-    lines = reader.options(multiLine=True, enforceSchema=False, **_CSV_OPTIONS).csv(path)
+    lines = reader.options(basePath=root, multiLine=True, enforceSchema=False, **_CSV_OPTIONS).csv(list(paths))
     named = lines.selectExpr(
         "coalesce(device_id, '') AS device_id",
+        "_metadata.file_modification_time AS written_at",
         *[f"`{heading}` AS {name}" for name, heading in layout.items()],
         "buckets",
         "bucket",
     )
-    return _of_device(named, device_id).selectExpr("*", "monotonically_increasing_id() AS line_order")
+    return _of_device(named, device_id).selectExpr(
+        "device_id", "written_at", "monotonically_increasing_id() AS line_no", *layout
+    )
 
 
 def read_csv_headings(spark: SparkSession, path: str) -> list[str]:
@@ -126,21 +134,33 @@ class Publication:
         def write(path: str) -> None:
             concurrently(
                 self.spark,
-                partial(write_csv, lines, f"{path}/csv", FORECAST_FILE_LAYOUT, "line_no"),
-                partial(write_documents, documents, f"{path}/json"),
+                partial(write_csv, lines, f"{path}/format=csv", FORECAST_FILE_LAYOUT, "line_no"),
+                partial(write_documents, documents, f"{path}/format=json"),
             )
 
         self.commits.add("replace", write, tag)
 
+    def exists(self) -> bool:
+        """Whether anything was ever released."""
+        return bool(self.commits.live())
+
     def lines(self, device_id: str | None = None) -> DataFrame:
-        """The wide CSV lines of the present release, of all devices or of one."""
-        fields = f"date_text string, {schemas.FORECAST_FIELDS}"
-        if not (live := self.commits.live()):
-            return empty_table(self.spark, f"device_id string, {fields}")
-        return read_csv(self.spark, f"{live[-1].path}/csv", FORECAST_FILE_LAYOUT, fields, device_id).drop("line_order")
+        """The wide CSV lines of the present release, of all devices or of one, as ``forecast_rows``."""
+        return self._lines_of(self.commits.live(), device_id)
+
+    def lines_of_all_releases(self) -> DataFrame:
+        """The wide CSV lines of every release that hasn't been expired, as ``forecast_rows``."""
+        return self._lines_of(self.commits.complete())
 
     def documents(self, device_id: str | None = None) -> DataFrame:
-        """The JSON documents of the present release, of all devices or of one."""
-        if not (live := self.commits.live()):
+        """The JSON documents of the present release, of all devices or of one, as ``station_documents``."""
+        if not self.exists():
             return empty_table(self.spark, schemas.INPUT_TABLES["station_documents"])
-        return read_documents(self.spark, f"{live[-1].path}/json", device_id)
+        return read_documents(self.spark, f"{self.commits.newest().path}/format=json", device_id)
+
+    def _lines_of(self, releases: Sequence[Commit], device_id: str | None = None) -> DataFrame:
+        if not releases:
+            return empty_table(self.spark, schemas.INPUT_TABLES["forecast_rows"])
+        paths = [f"{release.path}/format=csv" for release in releases]
+        fields = f"date_text string, {schemas.FORECAST_FIELDS}"
+        return read_csv(self.spark, self.commits.path, paths, FORECAST_FILE_LAYOUT, fields, device_id)

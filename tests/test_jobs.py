@@ -107,7 +107,7 @@ def test_both_destinations_get_the_same_numbers_as_csv_and_json(spark, awkward,
     assert_matches_sql(lines.toArrow(), sql_of("forecast_publish_job"), awkward)
     built = publishing.device_documents_build(spark, str(awkward)).select("device_id", "document")
     for release in store.publications:
-        assert rows_of(release.lines()) == rows_of(lines)
+        assert rows_of(release.lines().select(*lines.columns)) == rows_of(lines)
         assert rows_of(release.documents().drop("modified_at")) == rows_of(built)
     assert [row.device_id for row in store.publications[1].documents("a_1").collect()] == ["a_1"]
 

@@ -75,9 +75,10 @@ def test_csv_keeps_ids_and_numbers_exactly_and_a_device_is_in_one_file(spark, tm
     lines = rows(*reversed(written)).withColumnRenamed("key", "device_id")
     exports.write_csv(lines, path, layout, order_by="part")
 
-    assert_same_rows(exports.read_csv(spark, path, layout, fields).drop("line_order"), written, tolerance=0)
+    read_back = exports.read_csv(spark, path, [path], layout, fields)
+    assert_same_rows(read_back.select(*lines.columns), written, tolerance=0)
     for device in ("a-1", "", 'say "hi", it\'s\\'):
-        found = exports.read_csv(spark, path, layout, fields, device).orderBy("line_order").collect()
+        found = exports.read_csv(spark, path, [path], layout, fields, device).orderBy("line_no").collect()
         assert [(row.device_id, row.part) for row in found] == [(device, 0), (device, 1), (device, 2)]
 
     seen = []
