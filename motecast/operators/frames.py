@@ -45,6 +45,25 @@ def registered_only(rows: DataFrame, devices: DataFrame) -> DataFrame:
     return rows.join(devices.select("device_id"), "device_id", "left_semi")
 
 
+def join_by_frequency(rows: DataFrame, per_key: DataFrame, counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join ``rows`` to a table with one row per key, spreading the rows of hot keys over all partitions.
+
+    ``counts`` gives each key's number of rows as ``n``. Adaptive execution splits by bytes and
+    overlooks copies of one row, which compress to nothing. A key is hot if it has more than one
+    partition's share of the rows, so fewer keys are broadcast than there are partitions.
+    """
+    parts = shuffle_partitions(rows.sparkSession)
+    share = counts.selectExpr(f"sum(n) / {parts}").scalar()
+    hot = F.broadcast(counts.where(F.col("n") > share).selectExpr(*keys, f"{parts} AS n_salts"))
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        return side.join(hot, list(keys), "left").selectExpr(*side.columns, f"{salt} AS salt")
+
+    spread = salted(rows, "pmod(spark_partition_id(), coalesce(n_salts, 1))")
+    repeated = salted(per_key, "explode(sequence(0, coalesce(n_salts, 1) - 1))")
+    return spread.join(repeated, [*keys, "salt"]).drop("salt")
+
+
 def _side_by_side(measures: Sequence[str], columns_of: ColumnsOf) -> list[str]:
     return [f"{value} AS {each}__{name}" for each in measures for name, value in columns_of(each).items()]
 

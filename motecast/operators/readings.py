@@ -8,7 +8,7 @@ from motecast.functions.literals import date_literal, time_literal, utc_date
 from motecast.functions.numbers import has_only_number_characters, is_finite
 from motecast.functions.times import file_date_text, parse_iso_date, parse_time, utc_day
 from motecast.measures import ATTRIBUTES, MEASURES
-from motecast.operators.frames import aggregate, computed_once, with_columns
+from motecast.operators.frames import aggregate, computed_once, join_by_frequency, with_columns
 from motecast.operators.ranking import values_at_ranks
 
 # The date on the device's own clock, with hyphens; null if it sent none.
@@ -85,8 +85,9 @@ def received_since(items: DataFrame, start: datetime) -> DataFrame:
 
 def newest_readings(readings: DataFrame, count: int = NEWEST_READINGS) -> DataFrame:
     """Each device's ``count`` newest readings. Equal times share a ``recency`` and stay or go together."""
-    moments = aggregate(readings, ["device_id", "ts"], "count(*) AS n")
-    newest = values_at_ranks(
-        moments, ["device_id"], "ts", "unix_seconds(ts) DIV 300", f"total - {count} + 1", "total"
-    ).selectExpr("device_id", "ts", "CAST(total - below - n + 1 AS INT) AS recency")
-    return readings.join(newest, ["device_id", "ts"]).selectExpr("device_id", "ts", "recency", *MEASURES)
+    moment = ["device_id", "ts"]
+    # With the null filter that the joins would add to some uses of the counts on all, they share one scan.
+    counts = aggregate(readings.where("device_id IS NOT NULL AND ts IS NOT NULL"), moment, "count(*) AS n")
+    newest = values_at_ranks(counts, ["device_id"], "ts", "unix_seconds(ts) DIV 300", f"total - {count - 1}", "total")
+    recencies = newest.selectExpr(*moment, "CAST(total - below - n + 1 AS INT) AS recency")
+    return join_by_frequency(readings, recencies, counts, moment).selectExpr(*moment, "recency", *MEASURES)

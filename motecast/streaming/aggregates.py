@@ -20,7 +20,7 @@ from motecast.operators.history import clip_days, overlay_days, unstored_days
 from motecast.operators.particles import quality_counters
 from motecast.operators.series import series_arrays
 from motecast.streaming.base import StreamJob
-from motecast.streaming.closing import last_closed_day
+from motecast.streaming.closing import ClosedDays, closed_by, day_range
 
 
 class DailyAverages(StreamJob):
@@ -51,13 +51,24 @@ class HistoryAppend(DailyAverages):
 
     name = "history_append"
 
+    def __init__(self, store: Store):
+        super().__init__(store)
+        self.closed = ClosedDays(store, self.name)
+
     def write_batch(self, batch: DataFrame, tag: str) -> None:
         changed = self.days.upsert(batch)
-        days, history = self.days.read(), self.store.history.read()
-        corrected = changed.join(history.where("origin = 'added'"), DEVICE_DAY, "left_semi")
-        closed = days.where(f"day <= {date_literal(last_closed_day(days))}")
-        finished = unstored_days(closed, history).unionByName(corrected)
+        first_day, last_day = day_range(changed)
+        closed_before = self.closed.newest()
+        closed_now = max(closed_before, closed_by(last_day))
+        if closed_now == closed_before and first_day > closed_before:
+            return
+        was_closed = f"day <= {date_literal(closed_before)}"
+        just_closed = self.days.read().where(f"NOT {was_closed} AND day <= {date_literal(closed_now)}")
+        earliest = date_literal(min(first_day, closed_before))
+        protected = self.store.history.read().where(f"origin != 'added' AND day >= {earliest}")
+        finished = unstored_days(changed.where(was_closed).unionByName(just_closed), protected)
         self.store.history.upsert(with_columns(finished, origin="'added'"))
+        self.closed.move_to(closed_now)
 
     def result(self) -> DataFrame:
         return self.store.history.read()

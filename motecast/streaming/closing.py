@@ -4,14 +4,38 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
+from motecast.jobs.store import Store
+from motecast.sources.tables import small_table
+
 GRACE_DAYS = 1
+NO_DAY = date.min  # lies before every day
+
+
+def day_range(rows: DataFrame) -> tuple[date, date]:
+    """The first and last ``day`` of ``rows``; without rows, a range that holds no day."""
+    first, last = rows.selectExpr("min(day)", "max(day)").first()
+    return first or date.max, last or NO_DAY
+
 
+def closed_by(reading_day: date) -> date:
+    """The newest day that a reading closes. The feed is the clock: a day closes a whole day after its end."""
+    return reading_day - min(timedelta(days=GRACE_DAYS + 1), reading_day - NO_DAY)
 
-def last_closed_day(seen: DataFrame) -> date:
-    """The newest day whose grace period has ended, judging by the newest ``day`` with a reading in ``seen``.
 
-    The feed is the clock: a day closes when a reading arrives from at least a whole day after its end.
-    Before any has closed, the result lies before every day.
+class ClosedDays:
+    """The newest day that a stream has closed.
+
+    A batch moves it as its very last write, so a replay that still has work to do sees the old one.
     """
-    newest = seen.selectExpr("max(day)").first()[0] or date.min
-    return newest - min(timedelta(days=GRACE_DAYS + 1), newest - date.min)
+
+    def __init__(self, store: Store, stream_name: str):
+        self.table = store.table(f"streams/{stream_name}/closed", "day date")
+
+    def newest(self) -> date:
+        """The day as of the batches so far."""
+        return self.table.read().first().day if self.table.exists() else NO_DAY
+
+    def move_to(self, day: date) -> None:
+        """Close all days up to ``day``. A closed day never opens again."""
+        if day > self.newest():
+            self.table.replace(small_table(self.table.spark, [(day,)], self.table.schema))

@@ -17,7 +17,7 @@ from motecast.operators.sessions import merge_sessions, session_pieces
 from motecast.session import cached
 from motecast.sources.tables import empty_table
 from motecast.streaming.base import StreamJob
-from motecast.streaming.closing import last_closed_day
+from motecast.streaming.closing import NO_DAY, ClosedDays, closed_by, day_range
 
 
 class DumpIngest(StreamJob):
@@ -79,21 +79,22 @@ class LateReadingSplit(StreamJob):
         super().__init__(store)
         self.counted = store.table(f"streams/{self.name}/days", schemas.DAYS_WITH_SUMS, key=DEVICE_DAY)
         self.late = store.table(f"streams/{self.name}/late_readings", schemas.READINGS, partition_by=["day"])
+        self.closed = ClosedDays(store, self.name)
 
     def write_batch(self, batch: DataFrame, tag: str) -> None:
-        if not self.counted.exists():
-            self.counted.upsert(merge_daily_sums(daily_sums(batch)), tag)
-            return
-        if self.counted.has(tag):
-            return
-        # The counted days decide what is late, so they are committed last: a replay splits the same way.
-        earlier = self.counted.read()
-        is_closed = f"day <= {date_literal(last_closed_day(earlier))}"
-        with cached(batch) as readings:
-            self.late.append(readings.where(is_closed), tag)
-            fresh = daily_sums(readings.where(f"NOT {is_closed}"))
-            touched = earlier.where(f"NOT {is_closed}").join(fresh, DEVICE_DAY, "left_semi")
-            self.counted.upsert(merge_daily_sums(touched.select(*fresh.columns).unionByName(fresh)), tag)
+        closed = self.closed.newest()
+        if closed == NO_DAY:
+            written = self._count(batch, "true", tag)
+        else:
+            with cached(batch) as readings:
+                self.late.append(readings.where(f"day <= {date_literal(closed)}"), tag)
+                written = self._count(readings, f"day > {date_literal(closed)}", tag)
+        self.closed.move_to(closed_by(day_range(written)[1]))
+
+    def _count(self, readings: DataFrame, is_open: str, tag: str) -> DataFrame:
+        with cached(daily_sums(readings.where(is_open))) as fresh:
+            touched = self.counted.read().where(is_open).join(fresh, DEVICE_DAY, "left_semi")
+            return self.counted.upsert(merge_daily_sums(touched.select(*fresh.columns).unionByName(fresh)), tag)
 
     def result(self) -> DataFrame:
         counted = self.counted.read().selectExpr(
