@@ -23,6 +23,7 @@ _OPTIONS = {
     "delivery": {"help": "name of this part of the feed, which is then added once; default: replace the table"},
     "device_id": {"help": "only this device"},
     "start_day": {"type": date.fromisoformat, "help": "only readings from this UTC day on"},
+    "max_late_days": {"type": int, "help": "ignore readings of days further behind the newest; bounds the state"},
     "seed": {"type": int, "help": "seed of all random draws"},
     "trend_noise": {"action": "store_true", "help": "vary trend forecasts by five percent of their level"},
     "force_retrain": {"action": "store_true", "help": "treat every device as due for training"},

@@ -58,6 +58,11 @@ def utc_day(ts: str) -> str:
     return f"date_from_unix_date(CAST(floor(unix_seconds({ts}) / 86400) AS INT))"
 
 
+def utc_midnight(day: str) -> str:
+    """The instant at which a UTC date begins."""
+    return f"timestamp_seconds(unix_date({day}) * 86400L)"
+
+
 def second_of_day(ts: str) -> str:
     """The whole seconds since the last UTC midnight."""
     return f"pmod(unix_seconds({ts}), 86400)"

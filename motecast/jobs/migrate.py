@@ -69,7 +69,7 @@ def _csv_files(lines: DataFrame, layout: Mapping[str, str], file_name: str) -> D
 
 def export_station_files(store: Store, folder: str) -> None:
     """Give every station a folder with its ``daily.csv``, ``forecast.csv`` and ``forecast.json`` as they are now."""
-    release = store.publications[0]
+    release = store.publication
     daily = _csv_files(as_daily_lines(store.history.read()), DAILY_FILE_LAYOUT, "daily.csv")
     forecasts = _csv_files(release.lines(), FORECAST_FILE_LAYOUT, "forecast.csv")
     documents = release.documents().selectExpr("device_id", "body", "'forecast.json' AS file_name")

@@ -71,6 +71,7 @@ class Store:
 
         destinations = destinations or [f"{self.root}/published/devices", f"{self.root}/published/latest"]
         self.publications = [Publication(spark, path) for path in destinations]
+        self.publication = self.publications[0]  # the one that is read back
         self.dashboard = Commits(spark, f"{self.root}/dashboard")
         self.run_log = self.table("run_log", _RUN_LOG)
 

@@ -66,20 +66,19 @@ def holdout_split(days: DataFrame) -> DataFrame:
 
 
 def _with_scalers(arrays: DataFrame, features: Sequence[str]) -> DataFrame:
-    def each(suffix: str, expression: str) -> dict[str, str]:
-        return {f"{name}_{suffix}": expression.format(f=name) for name in features}
-
-    known = with_columns(arrays, **each("known", "array_compact({f})"))
-    means = with_columns(
-        known,
-        **each("mean", f"try_divide({array_sum('{f}_known')}, size({{f}}_known))"),
-        **each("holes", "n_days - size({f}_known)"),
-    )
-    # A filled entry equals the mean, so it counts as a row but adds no deviation.
-    squares = "aggregate({f}_known, 0D, (total, x) -> total + (x - {f}_mean) * (x - {f}_mean))"
-    spreads = with_columns(means, **each("sd", f"sqrt(try_divide({squares}, n_days))"))
-    scalers = with_columns(spreads, **each("sd", f"IF({{f}}_sd < {TOLERANCE}, 0D, {{f}}_sd)"))
-    return computed_once(scalers.drop(*each("known", "")), "value_sd", "value_sd")
+    known, means, spreads, deviations = {}, {}, {}, {}
+    for name in features:
+        entries, mean, sd = f"{name}_known", f"{name}_mean", f"{name}_sd"
+        known[entries] = f"array_compact({name})"
+        means[mean] = f"try_divide({array_sum(entries)}, size({entries}))"
+        means[f"{name}_holes"] = f"n_days - size({entries})"
+        # A filled entry equals the mean, so it counts as a row but adds no deviation.
+        squares = f"aggregate({entries}, 0D, (total, x) -> total + (x - {mean}) * (x - {mean}))"
+        spreads[sd] = f"sqrt(try_divide({squares}, n_days))"
+        deviations[sd] = f"IF({sd} < {TOLERANCE}, 0D, {sd})"
+    for columns in (known, means, spreads, deviations):
+        arrays = with_columns(arrays, **columns)
+    return computed_once(arrays.drop(*known), "value_sd", "value_sd")
 
 
 def with_model_inputs(arrays: DataFrame) -> DataFrame:

@@ -115,12 +115,12 @@ class Fleet:
     @cached_property
     def forecast_rows(self) -> DataFrame:
         """The lines of all published forecast files, past releases included."""
-        return self.table("forecast_rows").unionByName(self._written.publications[0].lines_of_all_releases())
+        return self.table("forecast_rows").unionByName(self._written.publication.lines_of_all_releases())
 
     @cached_property
     def documents(self) -> DataFrame:
         """The stations' present documents."""
-        publication = self._written.publications[0]
+        publication = self._written.publication
         return publication.documents() if publication.exists() else self.table("station_documents")
 
     def _written_or_input(self, written: Table, name: str) -> DataFrame:

@@ -40,7 +40,7 @@ def forecast_publish_job(
     """Publish every station's trend forecast as CSV and JSON, and return the CSV lines as read back."""
     fleet = Fleet(spark, data_dir, output, destinations)
     publish_sheets(_trend_sheets(fleet, run_time), fleet.store, run_time)
-    return fleet.store.publications[0].lines().drop("written_at", "line_no")
+    return fleet.store.publication.lines().drop("written_at", "line_no")
 
 
 def forecast_republish_job(
@@ -54,7 +54,7 @@ def forecast_republish_job(
     """Publish each device's newest forecast file again, now with JSON, and return the JSON's gases as read back."""
     fleet = Fleet(spark, data_dir, output, destinations)
     publish_sheets(published.newest_files(fleet.forecast_rows), fleet.store, run_time)
-    gases = documents.document_gases(fleet.store.publications[0].documents())
+    gases = documents.document_gases(fleet.store.publication.documents())
     return gases.selectExpr("device_id", "gas", "forecast_days", "dates", "forecast_values", "unit")
 
 
@@ -98,4 +98,4 @@ def station_document_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_name_clashes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device's file names, and the devices that would overwrite them in a flat folder."""
-    return documents.name_clashes(Fleet(spark, data_dir).table("devices"))
+    return documents.name_clashes(Fleet(spark, data_dir).devices)

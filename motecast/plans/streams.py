@@ -10,46 +10,47 @@ from motecast.plans.inputs import DEFAULT_RUN_TIME, HISTORY_DAYS, Fleet
 from motecast.streaming import aggregates, readings
 
 
-def stream_daily_averages(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def stream_daily_averages(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, max_late_days: int | None = None
+) -> DataFrame:
     """Keep the daily averages current as readings arrive, the open day included."""
     fleet = Fleet(spark, data_dir, output)
-    job = aggregates.DailyAverages(fleet.store)
-    return job.catch_up(fleet.stream())
+    return aggregates.DailyAverages(fleet.store, max_late_days).catch_up(fleet.stream())
 
 
-def stream_history_append(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def stream_history_append(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, max_late_days: int | None = None
+) -> DataFrame:
     """Add days to the cumulative table only once they are over, so that no partial day is frozen."""
     fleet = Fleet(spark, data_dir, output)
     adopt_history(fleet.days, fleet.store)
-    return aggregates.HistoryAppend(fleet.store).catch_up(fleet.stream())
+    return aggregates.HistoryAppend(fleet.store, max_late_days).catch_up(fleet.stream())
 
 
 def stream_late_reading_split(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Finalise each day after a day's grace, and keep the readings that come later in a side table."""
     fleet = Fleet(spark, data_dir, output)
-    job = readings.LateReadingSplit(fleet.store)
-    return job.catch_up(fleet.stream())
+    return readings.LateReadingSplit(fleet.store).catch_up(fleet.stream())
 
 
-def stream_quality_counters(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def stream_quality_counters(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, max_late_days: int | None = None
+) -> DataFrame:
     """Keep running counts of very high, inconsistent and out-of-range readings per device and day."""
     fleet = Fleet(spark, data_dir, output)
-    job = aggregates.QualityCounters(fleet.store, fleet.limits)
-    return job.catch_up(fleet.stream())
+    return aggregates.QualityCounters(fleet.store, fleet.limits, max_late_days).catch_up(fleet.stream())
 
 
 def stream_export_ingest(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Load dump files as they arrive, and count each file's loaded and quarantined lines."""
     fleet = Fleet(spark, data_dir, output)
-    job = readings.DumpIngest(fleet.store)
-    return job.catch_up(fleet.stream("export_lines"))
+    return readings.DumpIngest(fleet.store).catch_up(fleet.stream("export_lines"))
 
 
 def stream_distinct_readings(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Keep a table that holds each reading once, however often the feed delivers it."""
     fleet = Fleet(spark, data_dir, output)
-    job = readings.DistinctReadings(fleet.store)
-    return job.catch_up(fleet.stream())
+    return readings.DistinctReadings(fleet.store).catch_up(fleet.stream())
 
 
 def stream_device_status(
@@ -57,20 +58,20 @@ def stream_device_status(
 ) -> DataFrame:
     """Keep each station's latest reading, and show which stations have gone quiet."""
     fleet = Fleet(spark, data_dir, output)
-    job = aggregates.DeviceStatus(fleet.store, fleet.devices, run_time)
-    return job.catch_up(fleet.stream())
+    return aggregates.DeviceStatus(fleet.store, fleet.devices, run_time).catch_up(fleet.stream())
 
 
 def stream_reporting_sessions(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Track each device's unbroken spells of reporting, which show the outages behind incomplete days."""
     fleet = Fleet(spark, data_dir, output)
-    job = readings.ReportingSessions(fleet.store)
-    return job.catch_up(fleet.stream())
+    return readings.ReportingSessions(fleet.store).catch_up(fleet.stream())
 
 
-def stream_forecast_refresh(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def stream_forecast_refresh(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, max_late_days: int | None = None
+) -> DataFrame:
     """Renew a device's trend forecast whenever new readings change its daily averages."""
     fleet = Fleet(spark, data_dir, output)
-    job = aggregates.ForecastRefresh(fleet.store, fleet.days, fleet.limits)
+    job = aggregates.ForecastRefresh(fleet.store, fleet.days, fleet.limits, max_late_days)
     forecasts = job.catch_up(fleet.stream())
     return by_step(forecasts, HISTORY_DAYS)

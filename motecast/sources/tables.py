@@ -45,7 +45,9 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     if filesystem.is_file(spark, path):
         # A file stream accepts a folder or a pattern, but no plain file name.
         path = f"{data_dir}/{{{name}.parquet}}"
-    return spark.readStream.schema(INPUT_TABLES[name]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    # By default Spark would skip a new file whose modification time is a week behind the newest one.
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    return reader.schema(INPUT_TABLES[name]).parquet(path)
 
 
 def read_limits(spark: SparkSession, data_dir: str) -> Limits:

@@ -5,6 +5,7 @@ rows that it changed. Those are upserted, which gives the same table when repeat
 no tag, because the state of a replayed batch is committed only if the batch is really consumed.
 """
 
+from abc import abstractmethod
 from datetime import datetime, time, timedelta
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,7 @@ from motecast import schemas
 from motecast.forecasting.trend import trend_forecasts
 from motecast.functions.limits import Limits
 from motecast.functions.literals import as_utc, date_literal, time_literal
+from motecast.functions.times import utc_day, utc_midnight
 from motecast.jobs.store import Store
 from motecast.operators.daily import DEVICE_DAY, LOOK_BACK_DAYS, daily_averages
 from motecast.operators.frames import aggregate, with_columns
@@ -23,18 +25,33 @@ from motecast.streaming.base import StreamJob
 from motecast.streaming.closing import ClosedDays, closed_by, day_range
 
 
-class DailyAverages(StreamJob):
-    """Keeps every device's daily averages current, the open day and late readings included."""
+class DailyAggregate(StreamJob):
+    """Keeps a table with one row per device and day current, the open day included.
+
+    By default a reading counts however late it is, and the state grows like the table itself. With
+    ``max_late_days``, a watermark bounds the state: a day that lies further behind the newest one
+    keeps its row in the table, but takes no more readings.
+    """
 
-    name = "daily_averages"
     output_mode = "update"
+    schema: str
 
-    def __init__(self, store: Store):
+    def __init__(self, store: Store, max_late_days: int | None = None):
         super().__init__(store)
-        self.days = store.table(f"streams/{self.name}/days", schemas.DAYS, key=DEVICE_DAY)
+        self.max_late_days = max_late_days
+        self.days = self.table("days", self.schema, key=DEVICE_DAY)
+
+    @abstractmethod
+    def summarise(self, readings: DataFrame) -> DataFrame:
+        """The aggregation by ``device_id`` and ``day``."""
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return daily_averages(super().transform(stream))
+        readings = super().transform(stream)
+        if self.max_late_days is None:
+            return self.summarise(readings)
+        # A watermark needs a timestamp among the keys, so the day stands as its midnight meanwhile.
+        timed = with_columns(readings, day=utc_midnight("day")).withWatermark("day", f"{self.max_late_days + 1} days")
+        return with_columns(self.summarise(timed), day=utc_day("day"))
 
     def write_batch(self, batch: DataFrame, tag: str) -> None:
         self.days.upsert(batch)
@@ -43,6 +60,33 @@ class DailyAverages(StreamJob):
         return self.days.read()
 
 
+class DailyAverages(DailyAggregate):
+    """Keeps every device's daily averages."""
+
+    name = "daily_averages"
+    schema = schemas.DAYS
+
+    def summarise(self, readings: DataFrame) -> DataFrame:
+        return daily_averages(readings)
+
+
+class QualityCounters(DailyAggregate):
+    """Keeps the counts of very high, inconsistent and out-of-range readings."""
+
+    name = "quality_counters"
+    schema = (
+        "device_id string, day date, n_readings bigint, pm25_over_150 bigint, pm25_over_200 bigint, "
+        "pm10_over_200 bigint, pm25_above_pm10 bigint, n_out_of_range bigint"
+    )
+
+    def __init__(self, store: Store, limits: Limits, max_late_days: int | None = None):
+        super().__init__(store, max_late_days)
+        self.limits = limits
+
+    def summarise(self, readings: DataFrame) -> DataFrame:
+        return quality_counters(readings, self.limits)
+
+
 class HistoryAppend(DailyAverages):
     """Adds days to the cumulative table once they are closed, and corrects them if readings still come.
 
@@ -51,9 +95,9 @@ class HistoryAppend(DailyAverages):
 
     name = "history_append"
 
-    def __init__(self, store: Store):
-        super().__init__(store)
-        self.closed = ClosedDays(store, self.name)
+    def __init__(self, store: Store, max_late_days: int | None = None):
+        super().__init__(store, max_late_days)
+        self.closed = ClosedDays(self.table("closed", ClosedDays.schema))
 
     def write_batch(self, batch: DataFrame, tag: str) -> None:
         changed = self.days.upsert(batch)
@@ -79,11 +123,11 @@ class ForecastRefresh(DailyAverages):
 
     name = "forecast_refresh"
 
-    def __init__(self, store: Store, stored: DataFrame, limits: Limits):
-        super().__init__(store)
+    def __init__(self, store: Store, stored: DataFrame, limits: Limits, max_late_days: int | None = None):
+        super().__init__(store, max_late_days)
         self.stored = stored
         self.limits = limits
-        self.forecasts = store.table(f"streams/{self.name}/forecasts", schemas.FORECASTS, key=["device_id"])
+        self.forecasts = self.table("forecasts", schemas.FORECASTS, key=["device_id"])
 
     def write_batch(self, batch: DataFrame, tag: str) -> None:
         touched = self.days.upsert(batch).select("device_id").distinct()
@@ -94,31 +138,6 @@ class ForecastRefresh(DailyAverages):
         return self.forecasts.read()
 
 
-class QualityCounters(StreamJob):
-    """Keeps the counts of very high, inconsistent and out-of-range readings per device and day."""
-
-    name = "quality_counters"
-    output_mode = "update"
-
-    def __init__(self, store: Store, limits: Limits):
-        super().__init__(store)
-        self.limits = limits
-        schema = (
-            "device_id string, day date, n_readings bigint, pm25_over_150 bigint, pm25_over_200 bigint, "
-            "pm10_over_200 bigint, pm25_above_pm10 bigint, n_out_of_range bigint"
-        )
-        self.counters = store.table(f"streams/{self.name}/counters", schema, key=DEVICE_DAY)
-
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return quality_counters(super().transform(stream), self.limits)
-
-    def write_batch(self, batch: DataFrame, tag: str) -> None:
-        self.counters.upsert(batch)
-
-    def result(self) -> DataFrame:
-        return self.counters.read()
-
-
 class DeviceStatus(StreamJob):
     """Keeps each device's latest reading. The result shows which of ``devices`` have gone quiet by ``run_time``."""
 
@@ -130,7 +149,7 @@ class DeviceStatus(StreamJob):
         self.devices = devices
         self.run_time = as_utc(run_time)
         schema = "device_id string, n_readings bigint, last_ts timestamp_ltz, pm25 double, temperature double"
-        self.latest = store.table(f"streams/{self.name}/latest", schema, key=["device_id"])
+        self.latest = self.table("latest", schema, key=["device_id"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
         latest = "max(struct(ts AS last_ts, pm25, temperature)) AS latest"

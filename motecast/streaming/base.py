@@ -1,12 +1,14 @@
 """What all streaming jobs share."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from motecast.jobs.store import Store
 from motecast.operators.readings import parse_items, valid_readings
+from motecast.sinks.table import Table
 
 
 class StreamJob(ABC):
@@ -18,6 +20,10 @@ class StreamJob(ABC):
     def __init__(self, store: Store):
         self.store = store
 
+    def table(self, name: str, schema: str, **layout: Sequence[str]) -> Table:
+        """A table in this job's own folder of the store."""
+        return self.store.table(f"streams/{self.name}/{name}", schema, **layout)
+
     def transform(self, stream: DataFrame) -> DataFrame:
         """What the batches hold; unless overridden, the valid readings of a stream of raw items."""
         return valid_readings(parse_items(stream))

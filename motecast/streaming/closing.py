@@ -4,7 +4,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
-from motecast.jobs.store import Store
+from motecast.sinks.table import Table
 from motecast.sources.tables import small_table
 
 GRACE_DAYS = 1
@@ -28,8 +28,10 @@ class ClosedDays:
     A batch moves it as its very last write, so a replay that still has work to do sees the old one.
     """
 
-    def __init__(self, store: Store, stream_name: str):
-        self.table = store.table(f"streams/{stream_name}/closed", "day date")
+    schema = "day date"
+
+    def __init__(self, table: Table):
+        self.table = table
 
     def newest(self) -> date:
         """The day as of the batches so far."""
@@ -38,4 +40,4 @@ class ClosedDays:
     def move_to(self, day: date) -> None:
         """Close all days up to ``day``. A closed day never opens again."""
         if day > self.newest():
-            self.table.replace(small_table(self.table.spark, [(day,)], self.table.schema))
+            self.table.replace(small_table(self.table.spark, [(day,)], self.schema))

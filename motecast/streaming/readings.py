@@ -77,9 +77,9 @@ class LateReadingSplit(StreamJob):
 
     def __init__(self, store: Store):
         super().__init__(store)
-        self.counted = store.table(f"streams/{self.name}/days", schemas.DAYS_WITH_SUMS, key=DEVICE_DAY)
-        self.late = store.table(f"streams/{self.name}/late_readings", schemas.READINGS, partition_by=["day"])
-        self.closed = ClosedDays(store, self.name)
+        self.counted = self.table("days", schemas.DAYS_WITH_SUMS, key=DEVICE_DAY)
+        self.late = self.table("late_readings", schemas.READINGS, partition_by=["day"])
+        self.closed = ClosedDays(self.table("closed", ClosedDays.schema))
 
     def write_batch(self, batch: DataFrame, tag: str) -> None:
         closed = self.closed.newest()
@@ -121,7 +121,7 @@ class ReportingSessions(StreamJob):
     def __init__(self, store: Store):
         super().__init__(store)
         schema = "device_id string, first_ts timestamp_ltz, last_ts timestamp_ltz, n_readings bigint, pm25_sum double"
-        self.sessions = store.table(f"streams/{self.name}/sessions", schema, key=["device_id"])
+        self.sessions = self.table("sessions", schema, key=["device_id"])
 
     def write_batch(self, batch: DataFrame, tag: str) -> None:
         with cached(session_pieces(batch)) as pieces:

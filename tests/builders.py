@@ -41,11 +41,13 @@ def frame(schema: str, rows: list[dict]) -> DataFrame:
     return SparkSession.active().createDataFrame(arrow_table(schema, rows))
 
 
-def add_file(folder: Path, table: str, rows: list[dict]) -> None:
-    """Add one more Parquet file to an input table."""
+def add_file(folder: Path, table: str, rows: list[dict]) -> Path:
+    """Add one more Parquet file to an input table, and return it."""
     path = folder / f"{table}.parquet"
     path.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(table, rows), path / f"part-{len(list(path.iterdir()))}.parquet")
+    file = path / f"part-{len(list(path.iterdir()))}.parquet"
+    pq.write_table(arrow_table(table, rows), file)
+    return file
 
 
 def write_fleet(folder: Path, **tables: list[dict]) -> Path:

@@ -1,5 +1,6 @@
 """The streaming jobs over several batches in a hostile order, with a stop and a restart in between."""
 
+import os
 import random
 from datetime import timedelta
 
@@ -19,7 +20,7 @@ from tests.stops import stopped_while_writing
 CASES = [
     (streams.stream_daily_averages, "raw_readings", "days"),
     (streams.stream_history_append, "raw_readings", "history"),
-    (streams.stream_quality_counters, "raw_readings", "counters"),
+    (streams.stream_quality_counters, "raw_readings", "days"),
     (streams.stream_export_ingest, "export_lines", "dump_lines"),
     (streams.stream_device_status, "raw_readings", "latest"),
     (streams.stream_reporting_sessions, "raw_readings", "sessions"),
@@ -61,6 +62,18 @@ def test_repeats_are_recognised_after_a_batch_that_was_only_half_written(spark,
     assert_matches_sql(result.toArrow(), sql_of("stream_distinct_readings"), folder)
 
 
+@pytest.mark.parametrize(("max_late_days", "counts"), [(None, [2, 2, 1]), (2, [1, 2, 1])])
+def test_readings_count_however_late_unless_the_state_is_bounded(spark, tmp_path, store, max_late_days, counts):
+    def catch_up():
+        return streams.stream_daily_averages(spark, str(tmp_path), output=store.root, max_late_days=max_late_days)
+
+    late = [item("n", RUN_TIME - timedelta(days=days)) for days in (3, 2)]
+    add_file(tmp_path, "raw_readings", [*late, item("n", RUN_TIME)])
+    catch_up()
+    os.utime(add_file(tmp_path, "raw_readings", late), (0, 0))
+    assert [row.sample_count for row in catch_up().orderBy("day").collect()] == counts
+
+
 def test_a_day_is_added_once_it_is_closed_and_corrected_afterwards(spark, tmp_path, store):
     folder = write_fleet(tmp_path / "fleet")
 
