@@ -8,6 +8,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # No result depends on these settings, nor on the session's time zone or ANSI mode.
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -28,12 +30,41 @@ RECOMMENDED_SETTINGS = {
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings. Without ``master``, spark-submit decides."""
     builder = SparkSession.builder.appName("motecast").config(map=RECOMMENDED_SETTINGS | (settings or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    spark.conf.set(_SHUFFLE_PARTITIONS, shuffle_partitions(spark))
+    return spark
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether the session runs its tasks in its own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of partitions that the session is configured for, and at least one per core of the cluster."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    """The number of partitions that the session is configured for, and at least one per core.
+
+    Spark's default of 200 is meant for clusters, so it isn't applied to a single machine.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if is_single_machine(spark) and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
+        return cores
+    return max(int(spark.conf.get(_SHUFFLE_PARTITIONS)), cores)
+
+
+@contextmanager
+def pinned_partitions(spark: SparkSession) -> Iterator[None]:
+    """Within the block, give a session that sets no number of shuffle partitions that of ``shuffle_partitions``.
+
+    A stream keeps the number that it starts with for its state, and can't merge small partitions.
+    """
+    if spark.conf.get(_SHUFFLE_PARTITIONS, None) is not None:
+        yield
+        return
+    spark.conf.set(_SHUFFLE_PARTITIONS, shuffle_partitions(spark))
+    try:
+        yield
+    finally:
+        spark.conf.unset(_SHUFFLE_PARTITIONS)
 
 
 @contextmanager

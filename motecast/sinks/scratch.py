@@ -5,13 +5,15 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from motecast.session import is_single_machine
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may go without the setting."""
     context = spark.sparkContext
     if configured := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return configured.rstrip("/")
-    if context.master != "local" and not context.master.startswith("local["):
+    if not is_single_machine(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="motecast-"))
     return context.getCheckpointDir()

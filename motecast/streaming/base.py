@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from motecast.jobs.store import Store
 from motecast.operators.readings import parse_items, valid_readings
+from motecast.session import pinned_partitions
 from motecast.sinks.table import Table
 
 
@@ -39,14 +40,15 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run at the interval ``every``, such as ``1 minute``; without it, work off what has arrived and stop."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
+        writer = (
             self.transform(stream)
             .writeStream.outputMode(self.output_mode)
             .foreachBatch(lambda batch, number: self.write_batch(batch, f"{self.name}-{number}"))
             .option("checkpointLocation", f"{self.store.root}/checkpoints/{self.name}")
             .trigger(**trigger)
-            .start()
         )
+        with pinned_partitions(stream.sparkSession):
+            return writer.start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Work off what has arrived since the last run, and return the result."""
