@@ -2,7 +2,7 @@
 
 import importlib.util
 import math
-from datetime import datetime
+from datetime import date, datetime
 
 import duckdb
 import pyarrow as pa
@@ -29,19 +29,25 @@ def run_sql(sql: str, data_dir) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
+def _is_vector(values) -> bool:
+    return set(map(type, values)) == {float}
+
+
 def _plain(value):
     if isinstance(value, datetime):
         return value.replace(tzinfo=None) - value.utcoffset() if value.tzinfo else value
     if isinstance(value, dict):
         return tuple(map(_plain, value.values()))
-    return tuple(map(_plain, value)) if isinstance(value, list) else value
+    if isinstance(value, list):
+        return tuple(value if _is_vector(value) else map(_plain, value))
+    return value
 
 
-def _order(value):
-    """A sort key under which rows that differ only by floating-point noise stay in step."""
-    if isinstance(value, tuple):
-        return (1, [_order(each) for each in sorted(value, key=lambda each: isinstance(each, float | tuple))])
-    return (0, 0) if value is None else (1, value)
+def _order(row: tuple):
+    """A sort key that looks at floats last, so that rows which differ only by noise stay in step."""
+    exact = [str(value) for value in row if isinstance(value, str | date)]
+    whole = [value for value in row if isinstance(value, int)]
+    return exact, whole, [value for value in row if isinstance(value, float)], [value is None for value in row]
 
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
@@ -52,6 +58,8 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
 
 def _is_close(left, right, tolerance: float) -> bool:
     if isinstance(left, tuple) and isinstance(right, tuple):
+        if len(left) == len(right) and _is_vector(left) and _is_vector(right) and math.dist(left, right) <= tolerance:
+            return True
         return len(left) == len(right) and all(_is_close(a, b, tolerance) for a, b in zip(left, right))
     if isinstance(left, float) and isinstance(right, float | int):
         return math.isclose(left, right, rel_tol=tolerance, abs_tol=tolerance)
