@@ -1,14 +1,31 @@
 """The corpus operators with their production settings, each over the whole tables of a data folder."""
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motecast.llm import decontamination, mixing, simhash_dedup, substring_dedup
+from motecast.llm import (
+    decontamination,
+    embedding_dedup,
+    html_extraction,
+    language_id,
+    mixing,
+    quality,
+    simhash_dedup,
+    substring_dedup,
+    token_shards,
+    toxicity,
+)
+from motecast.llm.vocabulary import load_vocabulary
+from motecast.sinks.scratch import new_folder
 
 SIMHASH_SHINGLE_WORDS = 4
 SIMHASH_MAX_DISTANCE = 4
 MIX_WEIGHTS = (5, 2, 1)
 MIX_SETTINGS = mixing.MixSettings(budget=1.5, max_repeats=2.0)
+TOXIC_SCORE = 0.7
+VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -16,12 +33,28 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def _held_out(n_folds: int, fold: int) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold).alias("held_out")
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article of every web page, without its site's template."""
+    return html_extraction.extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+
+
 def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove the passages of 20 words or more that occur earlier in the corpus, and digest what is left."""
     cleaned = substring_dedup.remove_repeats(read_corpus_table(spark, data_dir, "documents"), window=20)
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every document's language. A quarter of the documents is held out of training, to measure by."""
+    documents, held_out = read_corpus_table(spark, data_dir, "documents"), _held_out(4, 2)
+    labelled = language_id.identify_languages(documents, language_id.fit_languages(documents.where(~held_out)))
+    return labelled.select("doc_id", held_out, "lang_pred", "score", F.size("spans").alias("n_spans"))
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document its SimHash and the smallest id in its group of near copies."""
     documents = read_corpus_table(spark, data_dir, "documents")
@@ -29,6 +62,35 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.selectExpr("doc_id", "lower(lpad(hex(fingerprint), 16, '0')) AS fingerprint", "component_id")
 
 
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's quality. Documents have no URL, so the source is the host and the language its section."""
+    documents, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    scored = quality.classify_quality(documents, labels, host=F.col("source"), path=F.col("lang"))
+    rounded = (F.round(name, 6).alias(name) for name in ("score", "evidence", "host_rate", "prior"))
+    return scored.select("doc_id", "keep", *rounded)
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the embeddings that a chain of cosines of 0.9 or more connects."""
+    return embedding_dedup.near_duplicate_vectors(read_corpus_table(spark, data_dir, "embeddings"))
+
+
+def shard_documents(documents: DataFrame, output: str | None = None, vocabulary_file: str | None = None) -> DataFrame:
+    """Write documents as token shards and return their index, whose column ``file`` has the folder as metadata.
+
+    Without ``output`` the shards go to a new folder under ``spark.checkpoint.dir``. Without
+    ``vocabulary_file``, ``VOCABULARY_FILE`` is taken from the folder that ``TOKENIZER_DIR`` names.
+    """
+    spark = documents.sparkSession
+    vocabulary = load_vocabulary(spark, vocabulary_file or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
+    return token_shards.write_token_shards(documents, vocabulary, output or new_folder(spark, "token-shards"))
+
+
+def training_shards(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write all documents as token shards in training order, and return one row per sequence."""
+    return shard_documents(read_corpus_table(spark, data_dir, "documents"), output)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say how many words of each document go into a mix of one and a half times the corpus."""
     documents = read_corpus_table(spark, data_dir, "documents")
@@ -36,6 +98,17 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix.documents.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's toxicity. A third of the labels is held out of training, to measure by.
+
+    ``predicted`` uses one threshold for all languages, and ``rejected`` the calibrated ones.
+    """
+    documents, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out, predicted = _held_out(3, 1), (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted")
+    scored = toxicity.classify_toxicity(documents, labels.where(~held_out))
+    return scored.select("doc_id", held_out, "score", predicted, "threshold", "rejected")
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say for every document whether it contains a benchmark item, and which one it matches best."""
     documents, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
