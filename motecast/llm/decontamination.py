@@ -121,6 +121,7 @@ def _window_shingles(documents: DataFrame, items: DataFrame, settings: MatchSett
         .selectExpr("document", "words", "n_words", "explode(sequence(low, high)) AS start")
         .selectExpr(*_WINDOW, "slice(words, start + 1, n_words) AS words")
         .repartition(shuffle_partitions(documents.sparkSession), *_WINDOW)
+        .distinct()
         .withColumn("width", F.least("n_words", F.lit(settings.shingle_words)))
     )
     weights = broadcast_if_small(items.select("shingle", "weight").distinct(), settings.max_broadcast_rows)
