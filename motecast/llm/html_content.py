@@ -148,9 +148,13 @@ def own_text(nodes: list[Node]) -> str:
 
 def without_template(nodes: list[Node], n_pages: Mapping[int, int], host_pages: int, rule: TemplateRule) -> list[Node]:
     """Delete the subtrees that recur. ``n_pages`` gives, by digest, how many of the host's pages have a subtree."""
+
+    def recurs(node: Node, prose: bool) -> bool:
+        return rule.applies(n_pages.get(node.digest, 0), host_pages, prose)
+
+    # Only once the fixed template is gone does the bulk of the text show where the article is.
+    nodes = _without(nodes, lambda node: recurs(node, prose=True))
     size = _totals(nodes, _unlinked_size)
-    prose = _under(nodes, lambda node: _is_article(node) or node.tag in PROSE)
+    prose = _under(nodes, lambda node: _is_article(node) or node.tag in PROSE or not node.tag)
     prose |= _above(node for node in nodes if node.tag == "h1" or _is_article(node) or 2 * size[node] > size[nodes[0]])
-    return _without(
-        nodes, lambda node: rule.applies(n_pages.get(node.digest, 0), host_pages, node in prose or not node.tag)
-    )
+    return _without(nodes, lambda node: node not in prose and recurs(node, prose=False))
