@@ -108,7 +108,7 @@ class _TreeBuilder:
 def parse(page: str, seed: int = 0) -> list[Node]:
     """The nodes of a page in document order, the root first. Any string is accepted, however broken or deep."""
     builder = _TreeBuilder()
-    for text, tag, closes, attributes in _tokens(page.removeprefix("﻿")):
+    for text, tag, closes, attributes in _tokens(page.removeprefix("\ufeff")):
         if text:
             builder.add_text(text)
         if closes:
