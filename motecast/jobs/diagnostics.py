@@ -18,14 +18,6 @@ from motecast.sinks.scratch import checkpoint
 
 INSPECTED_PERIOD = timedelta(hours=24)
 
-_PARTICLE_REPORTS = {
-    "particle_statistics": particles.particle_statistics,
-    "pm25_bands": particles.band_histogram,
-    "first_last_readings": particles.first_and_last_readings,
-    "pm25_outliers": particles.outlier_listing,
-    "pm_ratios": particles.ratio_check,
-}
-
 
 def diagnose_particles(
     items: DataFrame, store: Store, device_id: str | None = None, start_day: date | None = None
@@ -35,10 +27,16 @@ def diagnose_particles(
         items = items.where(f"device_id = {text_literal(device_id)}")
     readings = valid_readings(received_from_day(items, start_day) if start_day else items)
     with cached(readings.selectExpr("device_id", "ts", "pm25", "pm10", "temperature")) as narrow:
-        # Fill the cache first, or each of the parallel reports would parse the feed itself.
-        narrow.count()
-        reports = [partial(store.save_report, name, report(narrow)) for name, report in _PARTICLE_REPORTS.items()]
-        return concurrently(store.spark, *reports)[0]
+        # This one aggregation serves three reports, and fills the cache for the medians and the two listings.
+        figures = checkpoint(particles.particle_figures(narrow))
+        reports = {
+            "particle_statistics": particles.particle_statistics(narrow, figures),
+            "pm25_bands": particles.band_histogram(narrow, figures),
+            "pm_ratios": particles.ratio_check(narrow, figures),
+            "first_last_readings": particles.first_and_last_readings(narrow),
+            "pm25_outliers": particles.outlier_listing(narrow),
+        }
+        return concurrently(store.spark, *[partial(store.save_report, *report) for report in reports.items()])[0]
 
 
 def _export_and_check_layout(rows: DataFrame, store: Store) -> None:

@@ -33,17 +33,47 @@ _PM_RATIO = ratio_or_zero("pm25", "pm10")
 _VERY_HIGH_COUNTS = [f"count_if({size} > {VERY_HIGH}) AS {size}_over_{VERY_HIGH}" for size in PARTICLES]
 
 
-def particle_statistics(readings: DataFrame) -> DataFrame:
-    """Per device: exact statistics of both particle sizes, very high readings, and a hint at wrong units."""
+def _band_counts() -> str:
+    bounds = list(PM25_BANDS.values())
+    bands = [
+        struct_of(
+            {
+                "band": text_literal(band),
+                "lower_bound": str(lower),
+                "n_readings": f"count_if(pm25 >= {lower}" + (f" AND pm25 < {upper})" if upper else ")"),
+            }
+        )
+        for band, lower, upper in zip_longest(PM25_BANDS, bounds, bounds[1:])
+    ]
+    return f"array({', '.join(bands)})"
+
+
+def particle_figures(readings: DataFrame) -> DataFrame:
+    """Per device, the moments, bands and ratios behind three reports. Spark computes only those that are used."""
     functions = {"mean": "avg", "min": "min", "max": "max", "sd": "stddev_pop"}
-    moments = [f"{function}({size}) AS {size}_{name}" for size in PARTICLES for name, function in functions.items()]
-    figures = aggregate(readings, ["device_id"], "count(*) AS n_readings", *moments, *_VERY_HIGH_COUNTS)
+    return aggregate(
+        readings,
+        ["device_id"],
+        "count(*) AS n_readings",
+        *[f"{function}({size}) AS {size}_{name}" for size in PARTICLES for name, function in functions.items()],
+        *_VERY_HIGH_COUNTS,
+        f"{_band_counts()} AS bands",
+        "count_if(pm25 > pm10) AS n_higher",
+        f"avg({_PM_RATIO}) AS mean_ratio",
+    )
+
+
+def particle_statistics(readings: DataFrame, figures: DataFrame | None = None) -> DataFrame:
+    """Per device: exact statistics of both particle sizes, very high readings, and a hint at wrong units.
+
+    Here and in the other reports, ``figures`` are the readings' ``particle_figures`` if they are at hand.
+    """
     middles = aggregate(
         medians(value_counts(readings, ["device_id"], PARTICLES), ["device_id"]),
         ["device_id"],
         *[f"max(median) FILTER (WHERE measure = '{size}') AS {size}_median" for size in PARTICLES],
     )
-    return figures.join(middles, "device_id").selectExpr(
+    return (figures or particle_figures(readings)).join(middles, "device_id").selectExpr(
         "device_id",
         "n_readings",
         *[f"{size}_{name}" for size in PARTICLES for name in ("mean", "min", "max", "median", "sd")],
@@ -52,21 +82,9 @@ def particle_statistics(readings: DataFrame) -> DataFrame:
     )
 
 
-def band_histogram(readings: DataFrame) -> DataFrame:
+def band_histogram(readings: DataFrame, figures: DataFrame | None = None) -> DataFrame:
     """How each device's PM2.5 readings spread over the health bands. Negative values lie in no band."""
-    bounds = list(PM25_BANDS.values())
-    bands = [
-        struct_of(
-            {
-                "band": text_literal(band),
-                "lower_bound": str(lower),
-                "n_readings": f"count_if(pm25 >= {lower}" + (f" AND pm25 < {upper})" if upper else ")"),
-            }
-        )
-        for band, lower, upper in zip_longest(PM25_BANDS, bounds, bounds[1:])
-    ]
-    counted = aggregate(readings, ["device_id"], "count(*) AS total", f"array({', '.join(bands)}) AS bands")
-    rows = counted.selectExpr("device_id", "total", "inline(bands)")
+    rows = (figures or particle_figures(readings)).selectExpr("device_id", "n_readings AS total", "inline(bands)")
     return with_columns(rows, percent="100 * n_readings / total").drop("total")
 
 
@@ -95,17 +113,15 @@ def first_and_last_readings(readings: DataFrame, count: int = LISTED_READINGS) -
     )
 
 
-def ratio_check(readings: DataFrame) -> DataFrame:
+def ratio_check(readings: DataFrame, figures: DataFrame | None = None) -> DataFrame:
     """Warn about devices whose PM2.5, which is a part of PM10, exceeds it too often."""
-    n_higher = "count_if(pm25 > pm10)"
-    return aggregate(
-        readings,
-        ["device_id"],
-        "count(*) AS n_readings",
-        f"{n_higher} AS n_higher",
-        f"100 * {n_higher} / count(*) AS percent_higher",
-        f"100 * {n_higher} > {SUSPECT_PERCENT_HIGHER} * count(*) AS warning",
-        f"avg({_PM_RATIO}) AS mean_ratio",
+    return (figures or particle_figures(readings)).selectExpr(
+        "device_id",
+        "n_readings",
+        "n_higher",
+        "100 * n_higher / n_readings AS percent_higher",
+        f"100 * n_higher > {SUSPECT_PERCENT_HIGHER} * n_readings AS warning",
+        "mean_ratio",
     )
 
 

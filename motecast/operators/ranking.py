@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from motecast.operators.frames import aggregate, with_columns
-from motecast.session import shuffle_partitions
 
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: str, count: int, place: str = "place") -> DataFrame:
@@ -47,25 +46,26 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: str, block: str, na
 def group_ends(rows: DataFrame, keys: Sequence[str], order: str, count: int) -> DataFrame:
     """The first and last ``count`` rows of each group, with their ``position`` in it and its size ``n_rows``.
 
+    ``order`` lists columns, all ascending.
     Each group is first split by input partition, which also splits copies of one row. The ends of
-    the whole are among the ends of its parts, so only those meet in the second step.
+    the whole are among the ends of its parts, and Spark finds those before anything is shuffled.
+    Sorted rows are numbered through, so the two ends of a part also tell its size.
     """
-    group = ", ".join(keys)
-    parts = shuffle_partitions(rows.sparkSession)
+    group, part = ", ".join(keys), ", ".join([*keys, "part"])
+    ordered = rows.sortWithinPartitions(*keys, *order.split(", "))
+    numbered = with_columns(ordered, part="spark_partition_id()", number="monotonically_increasing_id()")
+    from_both_ends = with_columns(numbered, direction="explode(array(1, -1))")
     part_ends = (
-        with_columns(rows, part=f"pmod(spark_partition_id(), {parts})")
-        .selectExpr(
-            "*",
-            f"row_number() OVER (PARTITION BY {group}, part ORDER BY {order}) AS in_part",
-            f"count(*) OVER (PARTITION BY {group}, part) AS part_rows",
-        )
-        .where(f"in_part <= {count} OR in_part > part_rows - {count}")
+        top_per_group(from_both_ends, [*keys, "part", "direction"], "number * direction", count, "from_end")
+        .repartition(*keys)
+        .selectExpr("*", f"max(number) OVER (PARTITION BY {part}) - min(number) OVER (PARTITION BY {part}) + 1 AS size")
+        .where(f"direction = 1 OR from_end <= size - {count}")
     )
     ends = part_ends.selectExpr(
         *rows.columns,
         f"row_number() OVER (PARTITION BY {group} ORDER BY {order}) AS among_ends",
         f"count(*) OVER (PARTITION BY {group}) AS n_ends",
-        f"sum(IF(in_part = 1, part_rows, 0)) OVER (PARTITION BY {group}) AS n_rows",
+        f"sum(IF(direction = 1 AND from_end = 1, size, 0)) OVER (PARTITION BY {group}) AS n_rows",
     ).where(f"among_ends <= {count} OR among_ends > n_ends - {count}")
     position = f"IF(among_ends <= {count}, among_ends, n_rows - n_ends + among_ends)"
     return ends.selectExpr(*rows.columns, f"{position} AS position", "n_rows")

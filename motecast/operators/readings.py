@@ -3,6 +3,7 @@
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from motecast.functions.literals import date_literal, time_literal, utc_date
 from motecast.functions.numbers import has_only_number_characters, is_finite
@@ -10,12 +11,15 @@ from motecast.functions.times import file_date_text, parse_iso_date, parse_time,
 from motecast.measures import ATTRIBUTES, MEASURES
 from motecast.operators.frames import aggregate, computed_once, join_by_frequency, with_columns
 from motecast.operators.ranking import values_at_ranks
+from motecast.sinks.scratch import checkpoint
 
 # The date on the device's own clock, with hyphens; null if it sent none.
 PAYLOAD_DATE = "nullif(replace(payload.m.date.s, ':', '-'), '')"
 IS_VALID = "outcome = 'valid'"
 NEWEST_READINGS = 5000
 
+_CUT_OFF_SLOTS = 1 << 20
+
 
 def receipt_times(raw: DataFrame) -> DataFrame:
     """Each item's receipt time as an instant and a UTC day, both null if the text is unreadable."""
@@ -72,10 +76,14 @@ def received_from_day(items: DataFrame, first_day: date) -> DataFrame:
     """The items of ``first_day`` and later.
 
     On ingested items this prunes partitions. On the raw feed, where a text's own date is at most
-    a day off its UTC day, the comparison of texts drops older rows before they are parsed.
+    a day off its UTC day, comparisons of texts drop older rows before they are parsed. Parquet can
+    evaluate the plain one, which also lets through any text with unusual leading white space.
     """
-    may_be_recent = rf"btrim(received_at, ' \t\r\n') >= '{first_day - timedelta(days=1)}'"
-    return items.where(f"day >= {date_literal(first_day)} AND (received_at IS NULL OR {may_be_recent})")
+    earliest = first_day - timedelta(days=1)
+    plain = f"received_at >= '{earliest}' OR received_at >= ' {earliest}' AND received_at < '!' OR received_at < ' !'"
+    trimmed = rf"btrim(received_at, ' \t\r\n') >= '{earliest}'"
+    may_be_recent = f"(received_at IS NULL OR {plain}) AND ({trimmed}) IS NOT FALSE"
+    return items.where(f"{may_be_recent} AND day >= {date_literal(first_day)}")
 
 
 def received_since(items: DataFrame, start: datetime) -> DataFrame:
@@ -84,10 +92,17 @@ def received_since(items: DataFrame, start: datetime) -> DataFrame:
 
 
 def newest_readings(readings: DataFrame, count: int = NEWEST_READINGS) -> DataFrame:
-    """Each device's ``count`` newest readings. Equal times share a ``recency`` and stay or go together."""
-    moment = ["device_id", "ts"]
+    """Each device's ``count`` newest readings. Equal times share a ``recency`` and stay or go together.
+
+    The times are ranked first, without the measures. Each device's cut-off then drops the older
+    readings where they are read. Devices are hashed to a fixed number of slots, which bounds that
+    broadcast; devices in one slot share the earliest of their cut-offs.
+    """
+    moment, slot = ["device_id", "ts"], f"pmod(xxhash64(device_id), {_CUT_OFF_SLOTS})"
     # With the null filter that the joins would add to some uses of the counts on all, they share one scan.
     counts = aggregate(readings.where("device_id IS NOT NULL AND ts IS NOT NULL"), moment, "count(*) AS n")
     newest = values_at_ranks(counts, ["device_id"], "ts", "unix_seconds(ts) DIV 300", f"total - {count - 1}", "total")
-    recencies = newest.selectExpr(*moment, "CAST(total - below - n + 1 AS INT) AS recency")
-    return join_by_frequency(readings, recencies, counts, moment).selectExpr(*moment, "recency", *MEASURES)
+    recencies = checkpoint(newest.selectExpr(*moment, "n", "CAST(total - below - n + 1 AS INT) AS recency"))
+    cut_offs = F.broadcast(aggregate(recencies, [f"{slot} AS slot"], "min(ts) AS cut_off"))
+    survivors = with_columns(readings, slot=slot).join(cut_offs, "slot").where("ts >= cut_off").drop("slot", "cut_off")
+    return join_by_frequency(survivors, recencies, recencies, moment).selectExpr(*moment, "recency", *MEASURES)
