@@ -18,6 +18,12 @@ def parse_object(text: str, schema: str) -> str:
     return f"IF({is_sealed}, try_variant_get({parsed}, '$[0]', 'struct<{schema}>'), NULL)"
 
 
+def is_well_formed(text: str) -> str:
+    """Whether a text is exactly one JSON value. Unlike ``parse_object``, this accepts repeated keys."""
+    seal, strict = f"CAST(hash({text}) AS STRING)", "'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'"
+    return f"get(from_json(concat('[', {text}, ',', {seal}, ']'), 'array<string>', map({strict})), 1) <=> {seal}"
+
+
 def object_text(struct: str) -> str:
     """A struct as one line of JSON. Null fields are left out; null array elements stay."""
     return f"to_json({struct}, map('ignoreNullFields', 'true'))"

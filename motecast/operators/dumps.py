@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 
 from motecast import schemas
-from motecast.functions.json_text import parse_object
-from motecast.functions.literals import text_array
+from motecast.functions.json_text import is_well_formed, parse_object
+from motecast.functions.literals import struct_of, text_array
 from motecast.measures import ATTRIBUTES, MEASURES, TEXT_ATTRIBUTES
 from motecast.operators.frames import aggregate, computed_once, with_columns
 from motecast.operators.readings import IS_VALID, as_readings, parse_items
@@ -65,13 +65,26 @@ def dump_file_summary(parsed_lines: DataFrame) -> DataFrame:
     )
 
 
+def _attribute_tags(lines: DataFrame) -> DataFrame:
+    """A row per line, ``attribute`` and ``type_tag``. A line that repeats a key takes a second, slower parser."""
+
+    def listing(device_id: str, attributes: str, tags: str) -> str:
+        pairs = f"transform(coalesce({tags}(entry.value), array()), tag -> struct(entry.key AS attribute, tag))"
+        every_pair = f"array_distinct(flatten(transform(map_entries({attributes}), entry -> {pairs})))"
+        return struct_of({"device_id": device_id, "pairs": every_pair})
+
+    usual = listing("item.device_id.S", "item.payload.M", "map_keys")
+    as_texts = "from_json(line_text, 'payload struct<M map<string, string>>').payload.M"
+    repeating = listing("from_json(line_text, 'device_id struct<S string>').device_id.S", as_texts, "json_object_keys")
+    found = f"CASE WHEN item IS NOT NULL THEN {usual} WHEN {is_well_formed('line_text')} THEN {repeating} END"
+    items = computed_once(lines, "item", parse_object("line_text", _ITEM_WITH_ANY_ATTRIBUTES))
+    listed = computed_once(items, "found", found)
+    return listed.selectExpr("found.device_id", "inline(found.pairs) AS (attribute, type_tag)")
+
+
 def attribute_census(lines: DataFrame) -> DataFrame:
     """Every payload attribute and type tag in the dumps, with the items and devices that use it."""
-    tags = (
-        computed_once(lines, "item", parse_object("line_text", _ITEM_WITH_ANY_ATTRIBUTES))
-        .selectExpr("item.device_id.S AS device_id", "explode(item.payload.M) AS (attribute, typed_value)")
-        .selectExpr("device_id", "attribute", "explode(map_keys(typed_value)) AS type_tag")
-    )
+    tags = _attribute_tags(lines)
     by_device = aggregate(tags, ["attribute", "type_tag", "device_id"], "count(*) AS n_items")
     census = aggregate(by_device, ["attribute", "type_tag"], "sum(n_items) AS n_items", "count(device_id) AS n_devices")
     expected = f"""type_tag = 'S' AND array_contains({text_array(TEXT_ATTRIBUTES)}, attribute)
