@@ -1,29 +1,40 @@
-"""The command line: one command per plan, and three that move data in from files and out to them."""
+"""The command line: one command per plan, three that move data in from files and out, and one for upkeep."""
 
 import argparse
 import inspect
+import json
 from collections.abc import Sequence
 from dataclasses import fields
 from datetime import UTC, date, datetime
 
 from pyspark.sql import SparkSession
 
-from motecast.jobs.migrate import FileNames, export_station_files, import_dumps, import_station_files
+from motecast.forecasting.linear import LINEAR
+from motecast.forecasting.recurrent import NetworkSettings, RecurrentModels
+from motecast.jobs.migrate import FileNames, import_dumps, import_station_files
+from motecast.jobs.publish import refresh_station_files
 from motecast.jobs.store import Store
 from motecast.plans.catalog import PLANS, Plan
 from motecast.session import build_session
 from motecast.sources.files import read_devices, read_dump_lines
 
+
+def _network_settings(text: str) -> NetworkSettings:
+    return NetworkSettings(**json.loads(text))
+
+
 # How each keyword argument of a plan is given on the command line.
 _OPTIONS = {
     "run_time": {"type": datetime.fromisoformat, "help": "ISO date or time, UTC unless it has an offset; default now"},
     "output": {"help": "folder that keeps the job's tables from run to run", "required": True},
     "destinations": {"nargs": "+", "help": "folders to publish to; default two under the output folder"},
     "ingested": {"action": "store_true", "help": "read only the days needed, from what readings_ingest has loaded"},
-    "delivery": {"help": "name of this part of the feed, which is then added once; default: replace the table"},
+    "delivery": {"help": "Parquet file or folder of further rows, added once; default: reload the whole table"},
     "device_id": {"help": "only this device"},
     "start_day": {"type": date.fromisoformat, "help": "only readings from this UTC day on"},
-    "max_late_days": {"type": int, "help": "ignore readings of days further behind the newest; bounds the state"},
+    "network": {"type": _network_settings, "help": 'recurrent networks as JSON, such as {} or {"units": [64, 32]}'},
+    "use_archive": {"action": "store_true", "help": "forecast devices without stored days from their archived files"},
+    "station_folder": {"help": "folder for each station's latest files and the dashboard, at fixed addresses"},
     "seed": {"type": int, "help": "seed of all random draws"},
     "trend_noise": {"action": "store_true", "help": "vary trend forecasts by five percent of their level"},
     "force_retrain": {"action": "store_true", "help": "treat every device as due for training"},
@@ -57,7 +68,11 @@ def _import_dumps(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _export_station_files(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    export_station_files(Store(spark, arguments.output or arguments.data), arguments.target)
+    refresh_station_files(Store(spark, arguments.output or arguments.data), arguments.target, with_history=True)
+
+
+def _compact_tables(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    Store(spark, arguments.output or arguments.data).compact([LINEAR, RecurrentModels(NetworkSettings())])
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -90,7 +105,10 @@ def build_parser() -> argparse.ArgumentParser:
 
     command = add_command("export_station_files", "Write each station's own files.", _export_station_files)
     command.add_argument("--output", help="folder that the jobs wrote to; default the data folder")
-    command.add_argument("--target", required=True, help="absolute path or URI for the stations' folders")
+    command.add_argument("--target", required=True, help="folder for the stations' files")
+
+    command = add_command("compact_tables", "Merge the commits that runs have added to the tables.", _compact_tables)
+    command.add_argument("--output", help="folder that the jobs wrote to; default the data folder")
     return parser
 
 

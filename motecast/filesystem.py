@@ -47,3 +47,12 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file; fail if it is there already."""
     system, location = _locate(spark, path)
     system.create(location, False).close()
+
+
+def create_temporary_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder that is removed when the application ends; fail if it is there already."""
+    system, location = _locate(spark, path)
+    if system.exists(location):
+        raise FileExistsError(path)
+    system.mkdirs(location)
+    system.deleteOnExit(location)

@@ -18,13 +18,12 @@ def error_aggregates(error: str = "predicted - actual") -> dict[str, str]:
     return {"mae": f"avg(abs({error}))", "rmse": f"sqrt(avg(({error}) * ({error})))", "bias": f"avg({error})"}
 
 
-def holdout_metrics(predictions: DataFrame) -> DataFrame:
+def holdout_metrics(predictions: DataFrame, *more_aggregates: str) -> DataFrame:
     """MAE, RMSE and R2 per series. Where the actuals don't vary, R2 is 1 for a perfect prediction and else 0."""
     mae, rmse, _ = error_aggregates().values()
     r2 = f"IF(stddev_pop(actual) < {TOLERANCE}, IF({rmse} < {TOLERANCE}, 1D, 0D), {_R2})"
-    return aggregate(
-        predictions, SERIES, "CAST(count(*) AS INT) AS n_test", f"{mae} AS mae", f"{rmse} AS rmse", f"{r2} AS r2"
-    )
+    scores = "CAST(count(*) AS INT) AS n_test", f"{mae} AS mae", f"{rmse} AS rmse", f"{r2} AS r2"
+    return aggregate(predictions, SERIES, *scores, *more_aggregates)
 
 
 def published_accuracy(lines: DataFrame, history: DataFrame, limits: Limits) -> DataFrame:

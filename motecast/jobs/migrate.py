@@ -1,19 +1,13 @@
-"""Moving between tables and per-station files: in, once, and out, for readers that need fixed addresses."""
+"""Moving a fleet from per-station files and dumps into the input tables."""
 
-from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from motecast.functions.literals import text_literal
-from motecast.jobs.store import Store
-from motecast.measures import DAILY_FILE_LAYOUT, FORECAST_FILE_LAYOUT
 from motecast.operators.documents import FILE_SUFFIX
 from motecast.operators.dumps import dump_items
-from motecast.operators.frames import aggregate, with_columns
-from motecast.operators.history import as_daily_lines
 from motecast.operators.ranking import first_per_group
-from motecast.sinks.station_files import write_station_files
 from motecast.sources import files
 
 
@@ -57,20 +51,3 @@ def import_dumps(lines: DataFrame, data_dir: str) -> None:
     stored = lines.sparkSession.read.schema(lines.schema).parquet(f"{data_dir}/export_lines.parquet")
     items = dump_items(stored).where("device_id != ''").select("device_id", "received_at", "payload")
     items.write.parquet(f"{data_dir}/raw_readings.parquet")
-
-
-def _csv_files(lines: DataFrame, layout: Mapping[str, str], file_name: str) -> DataFrame:
-    """Each device's ``lines``, at most one per calendar day, as the text of one CSV file."""
-    line = f"""to_csv(struct({", ".join(layout)}), map('escape', '"'))"""
-    texts = f"sort_array(collect_list(struct(line_no, {line} AS text))).text"
-    body = rf"concat_ws('\n', {text_literal(','.join(layout.values()))}, {texts}, '')"
-    return with_columns(aggregate(lines, ["device_id"], f"{body} AS body"), file_name=text_literal(file_name))
-
-
-def export_station_files(store: Store, folder: str) -> None:
-    """Give every station a folder with its ``daily.csv``, ``forecast.csv`` and ``forecast.json`` as they are now."""
-    release = store.publication
-    daily = _csv_files(as_daily_lines(store.history.read()), DAILY_FILE_LAYOUT, "daily.csv")
-    forecasts = _csv_files(release.lines(), FORECAST_FILE_LAYOUT, "forecast.csv")
-    documents = release.documents().selectExpr("device_id", "body", "'forecast.json' AS file_name")
-    write_station_files(daily.unionByName(forecasts).unionByName(documents), folder)

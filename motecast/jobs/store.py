@@ -14,11 +14,11 @@ from motecast.functions.literals import as_utc
 from motecast.operators.daily import DEVICE_DAY
 from motecast.operators.series import SERIES
 from motecast.sinks.commits import Commits
-from motecast.sinks.exports import Publication
+from motecast.sinks.exports import Dashboard, Publication
+from motecast.sinks.history import History
 from motecast.sinks.table import Table
 
 _ITEMS = f"{schemas.READINGS}, date_text string, outcome string, received_at string, payload {schemas.PAYLOAD}"
-_DUMP_LINES = f"file_path string, line_no bigint, outcome string, {schemas.READINGS}, line_text string"
 _DAILY_SCANS = f"{schemas.DAYS}, source string, n_items bigint, n_rejected bigint, is_new boolean"
 _ARCHIVED_VALUES = f"{schemas.MEASURE_FIELDS}, sample_count double"
 _ARCHIVE_LINES = f"file_path string, line_no int, device_id string, day date, {_ARCHIVED_VALUES}"
@@ -56,10 +56,10 @@ class Store:
         # Valid and rejected rows are partitions of one table, so one pass writes both and one commit shows both.
         by_outcome_and_day = {"partition_by": ["outcome", "day"], "sort_by": ["device_id", "ts"]}
         self.items = self.table("items", _ITEMS, **by_outcome_and_day)
-        self.dump_lines = self.table("dump_lines", _DUMP_LINES, **by_outcome_and_day)
+        self.dump_lines = self.table("dump_lines", schemas.DUMP_LINES, **by_outcome_and_day)
         self.sketches = self.table("particle_sketches", _SKETCHES, key=["day", "measure"])
 
-        self.history = self.table("history", f"{schemas.DAYS}, origin string", key=DEVICE_DAY)
+        self.history = History(spark, f"{self.root}/history")
         self.daily_scans = self.table("daily_scans", _DAILY_SCANS, key=DEVICE_DAY)
         self.latest_days = self.table("latest_days", f"{schemas.DAYS}, is_today boolean", key=["device_id"])
         self.archive_lines = self.table("archive_lines", _ARCHIVE_LINES, sort_by=DEVICE_DAY)
@@ -72,7 +72,7 @@ class Store:
         destinations = destinations or [f"{self.root}/published/devices", f"{self.root}/published/latest"]
         self.publications = [Publication(spark, path) for path in destinations]
         self.publication = self.publications[0]  # the one that is read back
-        self.dashboard = Commits(spark, f"{self.root}/dashboard")
+        self.dashboard = Dashboard(spark, f"{self.root}/dashboard")
         self.run_log = self.table("run_log", _RUN_LOG)
 
     def table(self, name: str, schema: str, **layout: Sequence[str]) -> Table:
@@ -83,13 +83,21 @@ class Store:
         """The tables in the folder of one kind of model."""
         models = f"device_id string, gas string, saved_at timestamp_ltz, {kind.schema}"
         forecasts = f"{schemas.FORECASTS}, retrain boolean, new_model struct<{kind.schema}>"
+        metrics = f"{HOLDOUT_METRICS}, holdout_predicted array<double>"
         return ModelTables(
             models=self.table(f"{kind.name}/models", models, key=SERIES),
             training_log=self.table(f"{kind.name}/training_log", schemas.INPUT_TABLES["training_log"]),
             forecasts=self.table(f"{kind.name}/forecasts", forecasts, key=SERIES),
-            holdout_metrics=self.table(f"{kind.name}/holdout_metrics", HOLDOUT_METRICS, key=SERIES),
+            holdout_metrics=self.table(f"{kind.name}/holdout_metrics", metrics, key=SERIES),
         )
 
+    def compact(self, kinds: Sequence[ModelKind]) -> None:
+        """Merge the commits of the tables that runs keep adding to, so that reading them stays cheap."""
+        of_models = [table for kind in kinds for table in self.model_tables(kind)[:2]]
+        for table in (self.history, self.latest_days, self.sketches, *of_models):
+            if table.exists():
+                table.compact()
+
     def save_report(self, name: str, rows: DataFrame, tag: str = "") -> DataFrame:
         """Write ``rows`` as the present version of a report, sorted by device if they have one, and read them back."""
         by_device = ["device_id"] if "device_id" in rows.columns else []

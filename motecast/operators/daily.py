@@ -63,7 +63,7 @@ def daily_averages_of_sent(items: DataFrame) -> DataFrame:
     ).drop("total")
 
 
-def _look_back_start(run_day: date) -> date:
+def look_back_start(run_day: date) -> date:
     return run_day - timedelta(days=LOOK_BACK_DAYS - 1)
 
 
@@ -76,7 +76,7 @@ def daily_coverage(readings: DataFrame, devices: DataFrame, run_day: date) -> Da
     words = aggregate(
         slots, [*DEVICE_DAY, "slot DIV 64 AS word"], "count(*) AS n", "bit_or(shiftleft(1L, slot % 64)) AS bits"
     )
-    last_week = f"sequence({date_literal(_look_back_start(run_day))}, {date_literal(run_day)})"
+    last_week = f"sequence({date_literal(look_back_start(run_day))}, {date_literal(run_day)})"
     expected = devices.selectExpr("device_id", f"explode({last_week}) AS day", "0L AS n", "0L AS bits")
     return aggregate(
         words.drop("word").unionByName(expected),
@@ -93,7 +93,7 @@ def scan_run_day(items: DataFrame, devices: DataFrame, run_day: date) -> DataFra
     ``source`` says which. The week is aggregated first, so the choice looks at seven rows per device.
     """
     today = date_literal(run_day)
-    week = daily_tallies(received_from_day(items, _look_back_start(run_day)).where(f"day <= {today}"))
+    week = daily_tallies(received_from_day(items, look_back_start(run_day)).where(f"day <= {today}"))
     source = f"IF(max(day) OVER (PARTITION BY device_id) = {today}, 'run_day', 'look_back')"
     return with_columns(registered_only(week, devices), source=source).where(f"source = 'look_back' OR day = {today}")
 

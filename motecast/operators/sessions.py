@@ -1,5 +1,7 @@
 """Reporting sessions: the spells in which a device never pauses for more than five minutes."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from motecast.operators.frames import aggregate, with_columns
@@ -14,7 +16,7 @@ def session_pieces(readings: DataFrame) -> DataFrame:
     """
     pieces = aggregate(
         readings,
-        ["device_id", f"floor(unix_seconds(ts) / {MAX_PAUSE_SECONDS}) AS slot"],
+        ["device_id", "day", f"floor(unix_seconds(ts) / {MAX_PAUSE_SECONDS}) AS slot"],
         "min(ts) AS first_ts",
         "max(ts) AS last_ts",
         "count(*) AS n_readings",
@@ -23,15 +25,15 @@ def session_pieces(readings: DataFrame) -> DataFrame:
     return pieces.drop("slot")
 
 
-def merge_sessions(pieces: DataFrame) -> DataFrame:
+def merge_sessions(pieces: DataFrame, within: Sequence[str] = ("device_id",)) -> DataFrame:
     """Join pieces, or sessions merged earlier, wherever they overlap or the pause between them is short enough."""
-    in_order = "PARTITION BY device_id ORDER BY first_ts, last_ts"
+    in_order = f"PARTITION BY {', '.join(within)} ORDER BY first_ts, last_ts"
     reached = f"max(last_ts) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     starts_session = f"unix_micros(first_ts) - unix_micros({reached}) > {MAX_PAUSE_SECONDS} * 1000000"
     marked = with_columns(pieces, starts_session=starts_session)
     sessions = aggregate(
         with_columns(marked, session=f"count_if(starts_session) OVER ({in_order})"),
-        ["device_id", "session"],
+        [*within, "session"],
         "min(first_ts) AS first_ts",
         "max(last_ts) AS last_ts",
         "sum(n_readings) AS n_readings",

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from motecast.functions.literals import utc_date
-from motecast.jobs.history import adopt_history, refresh_latest_days, update_history
+from motecast.jobs.history import adopt_history, refresh_latest_days, update_history, with_origins
 from motecast.operators import daily
 from motecast.plans.inputs import DEFAULT_RUN_TIME, Fleet
 from motecast.sinks.scratch import checkpoint
@@ -45,8 +45,8 @@ def daily_update_job(
     """The daily run: add each device's new days to the cumulative table, and return that table."""
     fleet = Fleet(spark, data_dir, output, ingested=ingested)
     adopt_history(fleet.days, fleet.store)
-    update_history(fleet.items, fleet.devices, fleet.store, utc_date(run_time))
-    return fleet.store.history.read()
+    before = fleet.store.history.read()
+    return with_origins(before, update_history(fleet.items, fleet.devices, fleet.store, utc_date(run_time)))
 
 
 def daily_update_report(spark: SparkSession, data_dir: str, *, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:

@@ -19,7 +19,8 @@ def receipt_time_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 def readings_ingest(spark: SparkSession, data_dir: str, *, output: str | None = None, delivery: str = "") -> DataFrame:
     """Load the feed into flat readings and rejected items, and return the readings."""
     fleet = Fleet(spark, data_dir, output)
-    ingest_items(fleet.table("raw_readings"), fleet.store, delivery)
+    raw, name = fleet.delivered("raw_readings", delivery)
+    ingest_items(raw, fleet.store, name)
     valid = fleet.store.items.read().where(readings.IS_VALID)
     return valid.selectExpr("device_id", "ts", "day", "date_text", *MEASURES)
 
@@ -60,7 +61,8 @@ def feed_inspection_job(
 def export_ingest(spark: SparkSession, data_dir: str, *, output: str | None = None, delivery: str = "") -> DataFrame:
     """Load typed-JSON dump files, and return every line with its outcome and reading."""
     fleet = Fleet(spark, data_dir, output)
-    ingest_dump_lines(fleet.table("export_lines"), fleet.store, delivery)
+    lines, name = fleet.delivered("export_lines", delivery)
+    ingest_dump_lines(lines, fleet.store, name)
     return fleet.store.dump_lines.read().drop("day", "line_text")
 
 

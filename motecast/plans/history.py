@@ -5,9 +5,18 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from motecast.functions.literals import utc_date
-from motecast.jobs.history import adopt_history, backfill_history, export_history, read_history_export, upsert_history
+from motecast.jobs.history import (
+    adopt_history,
+    backfill_history,
+    export_history,
+    read_history_export,
+    rebuild_history,
+    upsert_history,
+    with_origins,
+)
 from motecast.operators import archive, history
 from motecast.operators.daily import daily_averages
+from motecast.operators.dumps import parse_dump_lines
 from motecast.plans.inputs import DEFAULT_RUN_TIME, Fleet
 
 
@@ -20,8 +29,8 @@ def history_backfill(spark: SparkSession, data_dir: str, *, output: str | None =
     """Catch up after missed runs by adding every day that has readings and isn't stored."""
     fleet = Fleet(spark, data_dir, output)
     adopt_history(fleet.days, fleet.store)
-    backfill_history(daily_averages(fleet.readings), fleet.store)
-    return fleet.store.history.read()
+    before = fleet.store.history.read()
+    return with_origins(before, backfill_history(daily_averages(fleet.readings), fleet.store))
 
 
 def history_upsert(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
@@ -31,6 +40,13 @@ def history_upsert(spark: SparkSession, data_dir: str, *, output: str | None = N
     return upsert_history(daily_averages(fleet.readings), fleet.store)
 
 
+def history_rebuild_job(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+    """Rebuild a lost or damaged cumulative table from the feed, the dump files and the archived daily files."""
+    fleet = Fleet(spark, data_dir, output)
+    dump_lines = parse_dump_lines(fleet.table("export_lines"))
+    return rebuild_history(fleet.items, dump_lines, fleet.archived_lines, fleet.store)
+
+
 def frozen_day_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored days next to their readings: how many they missed and how far their PM2.5 is off."""
     fleet = Fleet(spark, data_dir)
@@ -81,19 +97,17 @@ def history_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_files_import(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Load archived files of every layout into one typed table, matching columns by name."""
     fleet = Fleet(spark, data_dir, output)
-    lines = archive.import_files(fleet.table("history_files"))
-    return fleet.store.archive_lines.replace(lines)
+    return fleet.store.archive_lines.replace(fleet.archived_lines)
 
 
 def history_archive_merge(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Write the stored days, extended by the days that only the archives have."""
     fleet = Fleet(spark, data_dir, output)
-    merged = archive.merge_archive(fleet.days, archive.import_files(fleet.table("history_files")))
-    return fleet.store.extended_history.replace(merged)
+    return fleet.store.extended_history.replace(archive.merge_archive(fleet.days, fleet.archived_lines))
 
 
 def history_source_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each registered device's clipped history, from the daily table or else from its newest archive."""
     fleet = Fleet(spark, data_dir)
-    archived = archive.import_files(fleet.table("history_files"))
-    return history.clip_days(archive.first_available_history(fleet.days, archived, fleet.devices), fleet.limits)
+    days = archive.first_available_history(fleet.days, fleet.archived_lines, fleet.devices)
+    return history.clip_days(days, fleet.limits)

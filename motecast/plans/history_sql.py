@@ -1,8 +1,10 @@
 """The results of ``plans.history`` in SQL."""
 
 from motecast.measures import DAILY_FILE_LAYOUT, LABELS
+from motecast.plans.feed_sql import EXPORT_INGEST
 from motecast.plans.inputs_sql import (
     CLIPPED_MEASURES,
+    DAILY_MEANS,
     MEASURE_LIST,
     N_OUTSIDE,
     READINGS,
@@ -130,6 +132,22 @@ SELECT device_id, day, file_path, {MEASURE_LIST}, sample_count
 FROM archived ANTI JOIN stored USING (device_id, day) WHERE day IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY device_id, day ORDER BY modified_at DESC, file_path DESC, line_no) = 1"""
 
+HISTORY_REBUILD_JOB = f"""WITH {READINGS}, {_ARCHIVED},
+dumped AS ({EXPORT_INGEST}),
+remaining AS (
+    SELECT device_id, day, {MEASURE_LIST} FROM readings
+    UNION ALL
+    SELECT device_id, ts::DATE, {MEASURE_LIST} FROM dumped ANTI JOIN readings USING (device_id, ts)
+    WHERE outcome = 'valid'
+),
+measured AS (SELECT device_id, day, {DAILY_MEANS} FROM remaining GROUP BY device_id, day)
+SELECT device_id, day, 'readings' AS source, NULL AS file_path, {MEASURE_LIST}, sample_count::DOUBLE AS sample_count
+FROM measured
+UNION ALL
+SELECT device_id, day, 'archive', file_path, {MEASURE_LIST}, sample_count
+FROM archived ANTI JOIN measured USING (device_id, day) WHERE day IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY device_id, day ORDER BY modified_at DESC, file_path DESC, line_no) = 1"""
+
 HISTORY_SOURCE_FALLBACK = f"""WITH {STORED}, {_ARCHIVED}, {WIDE_LIMITS},
 chosen AS (
     SELECT first(file_path ORDER BY modified_at DESC, file_path DESC) AS file_path

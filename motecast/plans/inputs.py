@@ -3,13 +3,17 @@
 from collections.abc import Sequence
 from datetime import UTC, datetime
 from functools import cached_property
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 
+from motecast import filesystem, schemas
 from motecast.forecasting.linear import LINEAR
 from motecast.functions.limits import Limits
 from motecast.jobs.store import Store
+from motecast.operators.archive import import_files
 from motecast.operators.features import series_vectors
+from motecast.operators.frames import spread_by_device
 from motecast.operators.history import as_daily_lines, clip_days, stored_days
 from motecast.operators.readings import parse_items, valid_readings
 from motecast.operators.series import FEATURES
@@ -54,6 +58,19 @@ class Fleet:
         """An input table as it is."""
         return read_table(self.spark, self.data_dir, name)
 
+    def delivered(self, name: str, delivery: str) -> tuple[DataFrame, str]:
+        """The rows to load and the name that makes the load happen once: of a ``delivery``, else of the whole table.
+
+        A delivery is a Parquet file or folder of its own. One inside the input table is refused,
+        since a load of the whole table may already have covered it.
+        """
+        if not delivery:
+            return self.table(name), ""
+        path, table = (filesystem.qualified(self.spark, each) for each in (delivery, f"{self.data_dir}/{name}.parquet"))
+        if f"{path}/".startswith(f"{table}/"):
+            raise ValueError(f"a delivery must lie outside {table}")
+        return self.spark.read.schema(schemas.INPUT_TABLES[name]).parquet(path), sha256(path.encode()).hexdigest()[:32]
+
     def stream(self, name: str = "raw_readings") -> DataFrame:
         """An input table as a stream."""
         return stream_table(self.spark, self.data_dir, name)
@@ -91,12 +108,22 @@ class Fleet:
     def days(self) -> DataFrame:
         """The stored days, unclipped."""
         history = self._written.history
-        return history.read().drop("origin") if history.exists() else stored_days(self.table("daily_history"))
+        return history.read() if history.exists() else stored_days(self.table("daily_history"))
+
+    @cached_property
+    def days_by_device(self) -> DataFrame:
+        """The same days for work on whole series: one shuffle by device serves that work and drops repeated lines."""
+        return self.days if self._written.history.exists() else stored_days(spread_by_device(self.daily_lines))
 
     @cached_property
     def history(self) -> DataFrame:
         """The stored days, clipped to the limits."""
-        return clip_days(self.days, self.limits)
+        return clip_days(self.days_by_device, self.limits)
+
+    @cached_property
+    def archived_lines(self) -> DataFrame:
+        """The typed lines of the archived daily files."""
+        return import_files(self.table("history_files"))
 
     def vectors(self, features: Sequence[str] = FEATURES) -> DataFrame:
         """The model inputs, one row per series."""

@@ -53,7 +53,7 @@ def forecast_republish_job(
 ) -> DataFrame:
     """Publish each device's newest forecast file again, now with JSON, and return the JSON's gases as read back."""
     fleet = Fleet(spark, data_dir, output, destinations)
-    publish_sheets(published.newest_files(fleet.forecast_rows), fleet.store, run_time)
+    publish_sheets(published.newest_files(fleet.forecast_rows), fleet.store, run_time, is_new=False)
     gases = documents.document_gases(fleet.store.publication.documents())
     return gases.selectExpr("device_id", "gas", "forecast_days", "dates", "forecast_values", "unit")
 
@@ -68,7 +68,7 @@ def station_dashboard_job(
 
 
 def fleet_dashboard_pages(spark: SparkSession, data_dir: str, *, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
-    """The fleet dashboard's JSON pages themselves, for a caller that serves them from somewhere else."""
+    """The fleet dashboard as JSON pages of about 500 stations, for a caller that serves it to browsers."""
     stations = _stations(Fleet(spark, data_dir))
     totals = dashboard.count_stations(stations)
     return dashboard.dashboard_pages(dashboard.dashboard_rows(stations, totals), totals, run_time)

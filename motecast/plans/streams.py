@@ -10,21 +10,17 @@ from motecast.plans.inputs import DEFAULT_RUN_TIME, HISTORY_DAYS, Fleet
 from motecast.streaming import aggregates, readings
 
 
-def stream_daily_averages(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, max_late_days: int | None = None
-) -> DataFrame:
+def stream_daily_averages(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Keep the daily averages current as readings arrive, the open day included."""
     fleet = Fleet(spark, data_dir, output)
-    return aggregates.DailyAverages(fleet.store, max_late_days).catch_up(fleet.stream())
+    return aggregates.DailyAverages(fleet.store).catch_up(fleet.stream())
 
 
-def stream_history_append(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, max_late_days: int | None = None
-) -> DataFrame:
+def stream_history_append(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Add days to the cumulative table only once they are over, so that no partial day is frozen."""
     fleet = Fleet(spark, data_dir, output)
     adopt_history(fleet.days, fleet.store)
-    return aggregates.HistoryAppend(fleet.store, max_late_days).catch_up(fleet.stream())
+    return aggregates.HistoryAppend(fleet.store).catch_up(fleet.stream())
 
 
 def stream_late_reading_split(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
@@ -33,12 +29,10 @@ def stream_late_reading_split(spark: SparkSession, data_dir: str, *, output: str
     return readings.LateReadingSplit(fleet.store).catch_up(fleet.stream())
 
 
-def stream_quality_counters(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, max_late_days: int | None = None
-) -> DataFrame:
+def stream_quality_counters(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Keep running counts of very high, inconsistent and out-of-range readings per device and day."""
     fleet = Fleet(spark, data_dir, output)
-    return aggregates.QualityCounters(fleet.store, fleet.limits, max_late_days).catch_up(fleet.stream())
+    return aggregates.QualityCounters(fleet.store, fleet.limits).catch_up(fleet.stream())
 
 
 def stream_export_ingest(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
@@ -67,11 +61,9 @@ def stream_reporting_sessions(spark: SparkSession, data_dir: str, *, output: str
     return readings.ReportingSessions(fleet.store).catch_up(fleet.stream())
 
 
-def stream_forecast_refresh(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, max_late_days: int | None = None
-) -> DataFrame:
+def stream_forecast_refresh(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Renew a device's trend forecast whenever new readings change its daily averages."""
     fleet = Fleet(spark, data_dir, output)
-    job = aggregates.ForecastRefresh(fleet.store, fleet.days, fleet.limits, max_late_days)
+    job = aggregates.ForecastRefresh(fleet.store, fleet.days, fleet.limits)
     forecasts = job.catch_up(fleet.stream())
     return by_step(forecasts, HISTORY_DAYS)

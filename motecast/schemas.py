@@ -24,6 +24,7 @@ STATION_DOCUMENT = (
 )
 
 READINGS = f"device_id string, ts timestamp_ltz, day date, {MEASURE_FIELDS}"
+DUMP_LINES = f"file_path string, line_no bigint, outcome string, {READINGS}, line_text string"
 DAYS = f"device_id string, day date, {MEASURE_FIELDS}, sample_count bigint"
 DAYS_WITH_SUMS = DAYS + "".join(f", {measure}_sum double" for measure in MEASURES)
 FORECASTS = "device_id string, gas string, n_days int, last_day date, method string, forecast array<double>"

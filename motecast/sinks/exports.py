@@ -7,19 +7,22 @@ are adjacent and in order, and looking one device up reads one file.
 """
 
 from collections.abc import Mapping, Sequence
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from motecast import filesystem, schemas
-from motecast.functions.literals import text_literal
+from motecast.functions.literals import as_utc, lookup, text_literal, time_literal
 from motecast.measures import FORECAST_FILE_LAYOUT
 from motecast.session import concurrently, shuffle_partitions
 from motecast.sinks.commits import Commit, Commits
-from motecast.sources.tables import empty_table
+from motecast.sources.tables import empty_table, small_table
 
 _BUCKET_FIELDS = "buckets int, bucket int"
+_COMMIT_OF_FILE = "substring_index(substring_index(_metadata.file_path, '/commit=', -1), '/', 1)"
+_RUN_TIME_MARKER = "_RUN_TIME-%Y%m%dT%H%M%S.%f"
 
 # Standard CSV quoting, with the white space around a value kept.
 _CSV_OPTIONS = {
@@ -74,6 +77,7 @@ def read_csv(
     layout: Mapping[str, str],
     fields: str,
     device_id: str | None = None,
+    written_at: str = "_metadata.file_modification_time",
 ) -> DataFrame:
     """Read what ``write_csv`` wrote to ``paths``, which lie under ``root``. A header unlike ``layout`` is an error.
 
@@ -85,7 +89,7 @@ def read_csv(
     lines = reader.options(basePath=root, multiLine=True, enforceSchema=False, **_CSV_OPTIONS).csv(list(paths))
     named = lines.selectExpr(
         "coalesce(device_id, '') AS device_id",
-        "_metadata.file_modification_time AS written_at",
+        f"{written_at} AS written_at",
         *[f"`{heading}` AS {name}" for name, heading in layout.items()],
         "buckets",
         "bucket",
@@ -128,8 +132,11 @@ class Publication:
         self.spark = spark
         self.commits = Commits(spark, path)
 
-    def replace(self, lines: DataFrame, documents: DataFrame, tag: str = "") -> None:
-        """Release wide forecast ``lines`` and JSON ``documents`` in place of the earlier ones."""
+    def replace(self, lines: DataFrame, documents: DataFrame, made_at: datetime | None, tag: str = "") -> None:
+        """Release wide forecast ``lines`` and JSON ``documents`` in place of the earlier ones.
+
+        ``made_at`` is the time of the run that made the forecasts, or None if they were published before.
+        """
 
         def write(path: str) -> None:
             concurrently(
@@ -137,6 +144,8 @@ class Publication:
                 partial(write_csv, lines, f"{path}/format=csv", FORECAST_FILE_LAYOUT, "line_no"),
                 partial(write_documents, documents, f"{path}/format=json"),
             )
+            if made_at:
+                filesystem.touch(self.spark, f"{path}/{as_utc(made_at):{_RUN_TIME_MARKER}}")
 
         self.commits.add("replace", write, tag)
 
@@ -146,11 +155,16 @@ class Publication:
 
     def lines(self, device_id: str | None = None) -> DataFrame:
         """The wide CSV lines of the present release, of all devices or of one, as ``forecast_rows``."""
-        return self._lines_of(self.commits.live(), device_id)
+        return self._lines_of({self._made_at(release): release for release in self.commits.live()}, device_id)
 
     def lines_of_all_releases(self) -> DataFrame:
-        """The wide CSV lines of every release that hasn't been expired, as ``forecast_rows``."""
-        return self._lines_of(self.commits.complete())
+        """The wide CSV lines of every run whose release hasn't been expired, as ``forecast_rows``.
+
+        Each forecast appears once, with its original time: a repeated run counts by its last
+        release, and a re-publication adds nothing.
+        """
+        by_run = {self._made_at(release): release for release in self.commits.complete()}
+        return self._lines_of({made_at: release for made_at, release in by_run.items() if made_at})
 
     def documents(self, device_id: str | None = None) -> DataFrame:
         """The JSON documents of the present release, of all devices or of one, as ``station_documents``."""
@@ -158,9 +172,47 @@ class Publication:
             return empty_table(self.spark, schemas.INPUT_TABLES["station_documents"])
         return read_documents(self.spark, f"{self.commits.newest().path}/format=json", device_id)
 
-    def _lines_of(self, releases: Sequence[Commit], device_id: str | None = None) -> DataFrame:
+    def _made_at(self, release: Commit) -> datetime | None:
+        markers = [name for name in filesystem.list_names(self.spark, release.path) if name.startswith("_RUN_TIME")]
+        return datetime.strptime(markers[0], _RUN_TIME_MARKER) if markers else None
+
+    def _lines_of(self, releases: Mapping[datetime | None, Commit], device_id: str | None = None) -> DataFrame:
         if not releases:
             return empty_table(self.spark, schemas.INPUT_TABLES["forecast_rows"])
-        paths = [f"{release.path}/format=csv" for release in releases]
+        paths = [f"{release.path}/format=csv" for release in releases.values()]
+        times = {each.path.rpartition("=")[2]: time_literal(made_at) for made_at, each in releases.items() if made_at}
+        written_at = lookup(_COMMIT_OF_FILE, times) if times else "CAST(NULL AS TIMESTAMP_LTZ)"
         fields = f"date_text string, {schemas.FORECAST_FIELDS}"
-        return read_csv(self.spark, self.commits.path, paths, FORECAST_FILE_LAYOUT, fields, device_id)
+        return read_csv(self.spark, self.commits.path, paths, FORECAST_FILE_LAYOUT, fields, device_id, written_at)
+
+
+class Dashboard:
+    """The fleet dashboard: one JSON line per station under ``stations``, and one with the totals under ``summary``."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.commits = Commits(spark, path)
+
+    def replace(self, stations: DataFrame, summary: str, tag: str = "") -> None:
+        """Write each station's ``document`` and the ``summary`` in place of the earlier ones."""
+
+        def write(path: str) -> None:
+            concurrently(
+                self.spark,
+                partial(write_documents, stations, f"{path}/stations"),
+                partial(small_table(self.spark, [(summary,)], "body string").write.text, f"{path}/summary"),
+            )
+
+        self.commits.add("replace", write, tag)
+
+    def exists(self) -> bool:
+        """Whether a dashboard was ever written."""
+        return bool(self.commits.live())
+
+    def stations(self, device_id: str | None = None) -> DataFrame:
+        """``device_id``, ``modified_at`` and the JSON ``body`` of all stations, or of one."""
+        return read_documents(self.spark, f"{self.commits.newest().path}/stations", device_id)
+
+    def summary(self) -> DataFrame:
+        """One row, whose ``body`` has the totals, the run time and the format version."""
+        return self.spark.read.text(f"{self.commits.newest().path}/summary").toDF("body")

@@ -1,21 +1,27 @@
 """Working folders on the storage that the whole cluster shares."""
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from motecast import filesystem
 from motecast.session import is_single_machine
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may go without the setting."""
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Without the setting, it is a new folder on Spark's default file system that lasts as long as
+    the application. A cluster whose default file system is each machine's own disk gets an error.
+    """
     context = spark.sparkContext
     if configured := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return configured.rstrip("/")
-    if not is_single_machine(spark):
+    folder = filesystem.qualified(spark, f"/tmp/motecast-{uuid.uuid4().hex}")
+    if folder.startswith("file:") and not is_single_machine(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="motecast-"))
+    filesystem.create_temporary_folder(spark, folder)
+    context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 

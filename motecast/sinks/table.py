@@ -8,8 +8,6 @@ from pyspark.sql.types import StructType
 from motecast.sinks.commits import Commit, Commits, Mode
 from motecast.sources.tables import empty_table
 
-MAX_UNMERGED_UPSERTS = 16
-
 
 class Table:
     """A table whose every change is one commit, so a change costs its own size and not the table's.
@@ -73,10 +71,7 @@ class Table:
         """Add ``rows`` in place of all earlier rows that share a key with one of them."""
         if not self.key:
             raise ValueError(f"{self.commits.path} has no key to upsert on")
-        written = self._commit("upsert", rows, tag)
-        if sum(commit.mode == "upsert" for commit in self.commits.live()) > MAX_UNMERGED_UPSERTS:
-            self.compact()
-        return written
+        return self._commit("upsert", rows, tag)
 
     def start_from(self, rows: DataFrame) -> None:
         """Create the table with ``rows`` unless it exists."""
@@ -84,7 +79,7 @@ class Table:
             self.replace(rows)
 
     def compact(self) -> None:
-        """Rewrite the present rows as one commit, which makes reading them a plain scan again."""
+        """Rewrite the present rows as one commit, which makes reading them a plain scan again. No write does this."""
         self.replace(self.read())
 
     def _commit(self, mode: Mode, rows: DataFrame, tag: str) -> DataFrame:

@@ -22,8 +22,7 @@ def open_folder(qualified_path: str) -> tuple[FileSystem, str]:
 @contextmanager
 def replacing(system: FileSystem, path: str) -> Iterator[NativeFile]:
     """Write under a hidden name and rename at the end, so that a reader sees the old file or the whole new one."""
-    folder, _, name = path.rpartition("/")
-    draft = f"{folder}/.{name}.{uuid.uuid4().hex}.tmp"
+    draft = f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}.tmp"
     with system.open_output_stream(draft, compression=None) as file:
         yield file
     system.move(draft, path)

@@ -37,17 +37,15 @@ def read_station_files(spark: SparkSession, folder: str, devices: DataFrame, fil
     neither does one whose file has no bytes.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    named = files.selectExpr("*", "substring_index(path, '/', -1) AS name")
-    owners = devices.selectExpr("device_id", f"substring_index({file_name}, '/', -1) AS name", f"{file_name} AS ending")
-    return (
-        named.join(owners, "name")
-        .where("endswith(path, concat('/', ending))")
-        .selectExpr(
-            "path AS file_path",
-            "device_id",
-            "modificationTime AS modified_at",
-            "make_valid_utf8(CAST(content AS STRING)) AS body",
-        )
+    # Matching every ending of a path keeps the key selective even if all stations use one file name.
+    endings = "transform(sequence(1, size(split(path, '/'))), depth -> substring_index(path, '/', -depth))"
+    listed = files.selectExpr("path", f"explode({endings}) AS ending")
+    owners = listed.join(devices.selectExpr("device_id", f"{file_name} AS ending"), "ending")
+    return files.join(owners, "path").selectExpr(
+        "path AS file_path",
+        "device_id",
+        "modificationTime AS modified_at",
+        "make_valid_utf8(CAST(content AS STRING)) AS body",
     )
 
 

@@ -2,6 +2,6 @@
 
 Each job is a class with ``start``, which takes a stream, and ``result``, which reads what the job
 has written so far. Checkpoints lie beside the tables in the job's ``Store``, and every write is
-safe to replay, so a restart loses no reading and counts none twice. No job uses a watermark
-unless it is asked to, because that drops readings which come days late without a trace.
+safe to replay, so a restart loses no reading and counts none twice. No job uses a watermark,
+because that drops readings which come days late without a trace.
 """

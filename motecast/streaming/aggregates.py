@@ -1,63 +1,54 @@
 """Running aggregates of the feed, and the tables that follow from them.
 
 Spark's state store keeps one small row per device or device-day, and each batch hands on only the
-rows that it changed. Those are upserted, which gives the same table when repeated. The writes carry
-no tag, because the state of a replayed batch is committed only if the batch is really consumed.
+rows that it changed. Those are merged into the days, or the buckets of devices, that they belong to.
 """
 
 from abc import abstractmethod
-from datetime import datetime, time, timedelta
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame
 
 from motecast import schemas
-from motecast.forecasting.trend import trend_forecasts
+from motecast.forecasting.trend import TREND_ROWS, trend_forecasts
 from motecast.functions.limits import Limits
 from motecast.functions.literals import as_utc, date_literal, time_literal
-from motecast.functions.times import utc_day, utc_midnight
 from motecast.jobs.store import Store
+from motecast.measures import GASES
 from motecast.operators.daily import DEVICE_DAY, LOOK_BACK_DAYS, daily_averages
-from motecast.operators.frames import aggregate, with_columns
-from motecast.operators.history import clip_days, overlay_days, unstored_days
+from motecast.operators.frames import aggregate, select_by_gas, with_columns
+from motecast.operators.history import unstored_days
 from motecast.operators.particles import quality_counters
-from motecast.operators.series import series_arrays
-from motecast.streaming.base import StreamJob
-from motecast.streaming.closing import ClosedDays, closed_by, day_range
+from motecast.session import cached
+from motecast.streaming.base import MergingJob
+from motecast.streaming.closing import first_open_day
 
+_DEVICE_BUCKET = "pmod(hash(device_id), 32)"
 
-class DailyAggregate(StreamJob):
-    """Keeps a table with one row per device and day current, the open day included.
 
-    By default a reading counts however late it is, and the state grows like the table itself. With
-    ``max_late_days``, a watermark bounds the state: a day that lies further behind the newest one
-    keeps its row in the table, but takes no more readings.
-    """
+class DailyAggregate(MergingJob):
+    """Keeps a table with one row per device and day current, the open day included. No reading is too late."""
 
     output_mode = "update"
     schema: str
 
-    def __init__(self, store: Store, max_late_days: int | None = None):
+    def __init__(self, store: Store):
         super().__init__(store)
-        self.max_late_days = max_late_days
-        self.days = self.table("days", self.schema, key=DEVICE_DAY)
+        self.days = self.table("days", self.schema)
 
     @abstractmethod
     def summarise(self, readings: DataFrame) -> DataFrame:
         """The aggregation by ``device_id`` and ``day``."""
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        readings = super().transform(stream)
-        if self.max_late_days is None:
-            return self.summarise(readings)
-        # A watermark needs a timestamp among the keys, so the day stands as its midnight meanwhile.
-        timed = with_columns(readings, day=utc_midnight("day")).withWatermark("day", f"{self.max_late_days + 1} days")
-        return with_columns(self.summarise(timed), day=utc_day("day"))
+        return self.summarise(super().transform(stream))
 
-    def write_batch(self, batch: DataFrame, tag: str) -> None:
-        self.days.upsert(batch)
+    def write_batch(self, batch: DataFrame, number: int) -> None:
+        with cached(batch) as changed:
+            self.days.upsert(changed, DEVICE_DAY, number)
 
     def result(self) -> DataFrame:
-        return self.days.read()
+        return self.days.latest()
 
 
 class DailyAverages(DailyAggregate):
@@ -79,8 +70,8 @@ class QualityCounters(DailyAggregate):
         "pm10_over_200 bigint, pm25_above_pm10 bigint, n_out_of_range bigint"
     )
 
-    def __init__(self, store: Store, limits: Limits, max_late_days: int | None = None):
-        super().__init__(store, max_late_days)
+    def __init__(self, store: Store, limits: Limits):
+        super().__init__(store)
         self.limits = limits
 
     def summarise(self, readings: DataFrame) -> DataFrame:
@@ -90,55 +81,83 @@ class QualityCounters(DailyAggregate):
 class HistoryAppend(DailyAverages):
     """Adds days to the cumulative table once they are closed, and corrects them if readings still come.
 
-    Days that the table was started from never change.
+    It corrects only its own days. One that any other job has stored, before or since, never changes.
     """
 
     name = "history_append"
 
-    def __init__(self, store: Store, max_late_days: int | None = None):
-        super().__init__(store, max_late_days)
-        self.closed = ClosedDays(self.table("closed", ClosedDays.schema))
-
-    def write_batch(self, batch: DataFrame, tag: str) -> None:
-        changed = self.days.upsert(batch)
-        first_day, last_day = day_range(changed)
-        closed_before = self.closed.newest()
-        closed_now = max(closed_before, closed_by(last_day))
-        if closed_now == closed_before and first_day > closed_before:
-            return
-        was_closed = f"day <= {date_literal(closed_before)}"
-        just_closed = self.days.read().where(f"NOT {was_closed} AND day <= {date_literal(closed_now)}")
-        earliest = date_literal(min(first_day, closed_before))
-        protected = self.store.history.read().where(f"origin != 'added' AND day >= {earliest}")
-        finished = unstored_days(changed.where(was_closed).unionByName(just_closed), protected)
-        self.store.history.upsert(with_columns(finished, origin="'added'"))
-        self.closed.move_to(closed_now)
+    def write_batch(self, batch: DataFrame, number: int) -> None:
+        with cached(batch) as changed:
+            touched = self.days.upsert(changed, DEVICE_DAY, number)
+            was_open, is_open = (first_open_day(self.days, before) for before in (number, number + 1))
+            just_closed = [day for day in map(date.fromisoformat, self.days.partitions()) if was_open <= day < is_open]
+            if due := just_closed + [day for day in touched if day < was_open]:
+                finished = changed.where(f"day < {date_literal(was_open)}").unionByName(self.days.latest(just_closed))
+                foreign = self.store.history.with_writers(since=min(due)).where(f"writer != '{self.name}'")
+                self.store.history.upsert(unstored_days(finished, foreign), self.name)
 
     def result(self) -> DataFrame:
-        return self.store.history.read()
+        origin = f"IF(writer = '{self.name}', 'added', 'stored')"
+        return with_columns(self.store.history.with_writers(), origin=origin).drop("writer")
+
 
+def _calendars(days: DataFrame) -> DataFrame:
+    """Per device, all that its trend forecast depends on: its ``days``, and the gases of the ``recent`` ones."""
+    newest_first = f"sort_array(collect_list(struct(day, {', '.join(GASES)})), false)"
+    recent = f"slice({newest_first}, 1, {TREND_ROWS}) AS recent"
+    return with_columns(aggregate(days, ["device_id"], "collect_list(day) AS days", recent), bucket=_DEVICE_BUCKET)
 
-class ForecastRefresh(DailyAverages):
-    """Renews the trend forecasts of the devices that a batch touches. Streamed days replace ``stored`` ones."""
+
+class ForecastRefresh(MergingJob):
+    """Renews the trend forecasts of the devices that a batch touches. Streamed days replace ``stored`` ones.
+
+    The stored days are read once, by the first batch.
+    """
 
     name = "forecast_refresh"
+    output_mode = "update"
 
-    def __init__(self, store: Store, stored: DataFrame, limits: Limits, max_late_days: int | None = None):
-        super().__init__(store, max_late_days)
+    def __init__(self, store: Store, stored: DataFrame, limits: Limits):
+        super().__init__(store)
         self.stored = stored
         self.limits = limits
-        self.forecasts = self.table("forecasts", schemas.FORECASTS, key=["device_id"])
+        recent = f"recent array<struct<day date, {', '.join(f'{gas} double' for gas in GASES)}>>"
+        self.calendars = self.table("calendars", f"device_id string, days array<date>, {recent}, bucket int", "bucket")
+        self.forecasts = self.table("forecasts", f"{schemas.FORECASTS}, bucket int", "bucket")
 
-    def write_batch(self, batch: DataFrame, tag: str) -> None:
-        touched = self.days.upsert(batch).select("device_id").distinct()
-        days = overlay_days(*[each.join(touched, "device_id", "left_semi") for each in (self.days.read(), self.stored)])
-        self.forecasts.upsert(trend_forecasts(series_arrays(clip_days(days, self.limits)), self.limits))
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return daily_averages(super().transform(stream))
+
+    def write_batch(self, batch: DataFrame, number: int) -> None:
+        if number == 0:
+            self.calendars.write(_calendars(self.stored), -1)
+        with cached(_calendars(batch)) as fresh, cached(self._merged(fresh, number)) as calendars:
+            self.calendars.upsert(calendars, ["device_id"], number)
+            self.forecasts.upsert(self._forecast(calendars), ["device_id"], number)
+
+    def _merged(self, fresh: DataFrame, number: int) -> DataFrame:
+        earlier = self.calendars.latest(self.calendars.touched_by(fresh), before=number)
+        both = fresh.join(earlier.selectExpr("device_id", "struct(days, recent) AS earlier"), "device_id", "left")
+        unchanged = "filter(coalesce(earlier.recent, array()), entry -> NOT array_contains(days, entry.day))"
+        return with_columns(
+            both,
+            days="sort_array(array_union(days, coalesce(earlier.days, array())))",
+            recent=f"slice(sort_array(concat(recent, {unchanged}), false), 1, {TREND_ROWS})",
+        ).drop("earlier")
+
+    def _forecast(self, calendars: DataFrame) -> DataFrame:
+        series = select_by_gas(
+            with_columns(calendars, n_days="size(recent)", all_days="size(days)", last_day="array_max(days)"),
+            ["device_id", "bucket", "n_days", "all_days", "last_day"],
+            lambda gas: {"value": f"transform(reverse(recent.{gas}), x -> {self.limits.clip(gas, 'x')})"},
+        )
+        return with_columns(trend_forecasts(series, self.limits), n_days="all_days")
 
     def result(self) -> DataFrame:
-        return self.forecasts.read()
+        return self.forecasts.latest().drop("bucket")
 
 
-class DeviceStatus(StreamJob):
+class DeviceStatus(MergingJob):
     """Keeps each device's latest reading. The result shows which of ``devices`` have gone quiet by ``run_time``."""
 
     name = "device_status"
@@ -148,16 +167,17 @@ class DeviceStatus(StreamJob):
         super().__init__(store)
         self.devices = devices
         self.run_time = as_utc(run_time)
-        schema = "device_id string, n_readings bigint, last_ts timestamp_ltz, pm25 double, temperature double"
-        self.latest = self.table("latest", schema, key=["device_id"])
+        reading = "last_ts timestamp_ltz, pm25 double, temperature double"
+        self.readings = self.table("latest", f"device_id string, n_readings bigint, {reading}, bucket int", "bucket")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         latest = "max(struct(ts AS last_ts, pm25, temperature)) AS latest"
         by_device = aggregate(super().transform(stream), ["device_id"], "count(*) AS n_readings", latest)
         return by_device.selectExpr("device_id", "n_readings", "latest.*")
 
-    def write_batch(self, batch: DataFrame, tag: str) -> None:
-        self.latest.upsert(batch)
+    def write_batch(self, batch: DataFrame, number: int) -> None:
+        with cached(with_columns(batch, bucket=_DEVICE_BUCKET)) as changed:
+            self.readings.upsert(changed, ["device_id"], number)
 
     def result(self) -> DataFrame:
         status = f"""CASE
@@ -166,5 +186,5 @@ class DeviceStatus(StreamJob):
             WHEN last_ts >= {time_literal(self.run_time - timedelta(days=LOOK_BACK_DAYS))} THEN 'recent'
             ELSE 'silent'
         END"""
-        registered = self.devices.select("device_id").join(self.latest.read(), "device_id", "left")
+        registered = self.devices.select("device_id").join(self.readings.latest().drop("bucket"), "device_id", "left")
         return with_columns(registered, n_readings="coalesce(n_readings, 0)", status=status)

@@ -1,37 +1,28 @@
 """What all streaming jobs share."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from motecast.jobs.store import Store
 from motecast.operators.readings import parse_items, valid_readings
 from motecast.session import pinned_partitions
-from motecast.sinks.table import Table
+from motecast.sinks.batch_folders import BatchFolders
 
 
 class StreamJob(ABC):
-    """A transformation of a stream whose batches are written to tables of a store."""
+    """A stream that is written to its own ``folder`` of a store."""
 
     name: str
-    output_mode = "append"
 
     def __init__(self, store: Store):
         self.store = store
-
-    def table(self, name: str, schema: str, **layout: Sequence[str]) -> Table:
-        """A table in this job's own folder of the store."""
-        return self.store.table(f"streams/{self.name}/{name}", schema, **layout)
-
-    def transform(self, stream: DataFrame) -> DataFrame:
-        """What the batches hold; unless overridden, the valid readings of a stream of raw items."""
-        return valid_readings(parse_items(stream))
+        self.folder = f"{store.root}/streams/{self.name}"
 
     @abstractmethod
-    def write_batch(self, batch: DataFrame, tag: str) -> None:
-        """Write one batch. After a stop it comes again, with the same rows and the same ``tag``."""
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        """The job's transformation and sink."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -40,17 +31,32 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run at the interval ``every``, such as ``1 minute``; without it, work off what has arrived and stop."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = (
-            self.transform(stream)
-            .writeStream.outputMode(self.output_mode)
-            .foreachBatch(lambda batch, number: self.write_batch(batch, f"{self.name}-{number}"))
-            .option("checkpointLocation", f"{self.store.root}/checkpoints/{self.name}")
-            .trigger(**trigger)
-        )
+        writer = self.writer(stream).option("checkpointLocation", f"{self.store.root}/checkpoints/{self.name}")
         with pinned_partitions(stream.sparkSession):
-            return writer.start()
+            return writer.trigger(**trigger).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Work off what has arrived since the last run, and return the result."""
         self.start(stream).awaitTermination()
         return self.result()
+
+
+class MergingJob(StreamJob):
+    """A stream whose batches are merged with what earlier batches wrote."""
+
+    output_mode = "append"
+
+    def table(self, name: str, schema: str, partition: str = "day") -> BatchFolders:
+        """A table in this job's folder."""
+        return BatchFolders(self.store.spark, f"{self.folder}/{name}", schema, partition)
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        """What the batches hold; unless overridden, the valid readings of a stream of raw items."""
+        return valid_readings(parse_items(stream))
+
+    @abstractmethod
+    def write_batch(self, batch: DataFrame, number: int) -> None:
+        """Write one batch. After a stop it comes again, with the same rows and the same ``number``."""
+
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        return self.transform(stream).writeStream.outputMode(self.output_mode).foreachBatch(self.write_batch)

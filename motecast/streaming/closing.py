@@ -1,43 +1,17 @@
-"""When a day counts as finished."""
+"""When a day counts as finished. The feed is the clock: a day closes a whole day after its end."""
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
-
-from motecast.sinks.table import Table
-from motecast.sources.tables import small_table
+from motecast.sinks.batch_folders import BatchFolders
 
 GRACE_DAYS = 1
-NO_DAY = date.min  # lies before every day
-
-
-def day_range(rows: DataFrame) -> tuple[date, date]:
-    """The first and last ``day`` of ``rows``; without rows, a range that holds no day."""
-    first, last = rows.selectExpr("min(day)", "max(day)").first()
-    return first or date.max, last or NO_DAY
-
-
-def closed_by(reading_day: date) -> date:
-    """The newest day that a reading closes. The feed is the clock: a day closes a whole day after its end."""
-    return reading_day - min(timedelta(days=GRACE_DAYS + 1), reading_day - NO_DAY)
 
 
-class ClosedDays:
-    """The newest day that a stream has closed.
+def first_open_day(days: BatchFolders, before: int) -> date:
+    """The earliest day that the batches ``before`` a given one left open, going by the days that they wrote.
 
-    A batch moves it as its very last write, so a replay that still has work to do sees the old one.
+    A batch's own writes never change the answer, so it is the same in a replay.
     """
-
-    schema = "day date"
-
-    def __init__(self, table: Table):
-        self.table = table
-
-    def newest(self) -> date:
-        """The day as of the batches so far."""
-        return self.table.read().first().day if self.table.exists() else NO_DAY
-
-    def move_to(self, day: date) -> None:
-        """Close all days up to ``day``. A closed day never opens again."""
-        if day > self.newest():
-            self.table.replace(small_table(self.table.spark, [(day,)], self.schema))
+    written = (day for day in reversed(days.partitions()) if days.version(day, before) is not None)
+    newest = next(map(date.fromisoformat, written), date.min)
+    return newest - min(timedelta(days=GRACE_DAYS), newest - date.min)

@@ -1,106 +1,99 @@
 """Streams that route or merge single readings.
 
 Their memory is as large as the feed, so it is kept in their own tables and not in Spark's state
-store. A batch reads only the days or devices that it touches.
+store. A batch reads only the days or hours that it touches.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter
 
 from motecast import filesystem, schemas
 from motecast.functions.literals import date_literal
-from motecast.jobs.ingest import ingest_dump_lines
 from motecast.jobs.store import Store
+from motecast.measures import MEASURES
 from motecast.operators.daily import DEVICE_DAY, daily_sums, merge_daily_sums
-from motecast.operators.dumps import dump_file_summary
-from motecast.operators.frames import aggregate
+from motecast.operators.dumps import dump_file_summary, parse_dump_lines
+from motecast.operators.frames import aggregate, with_columns
 from motecast.operators.sessions import merge_sessions, session_pieces
 from motecast.session import cached
 from motecast.sources.tables import empty_table
-from motecast.streaming.base import StreamJob
-from motecast.streaming.closing import NO_DAY, ClosedDays, closed_by, day_range
+from motecast.streaming.base import MergingJob, StreamJob
+from motecast.streaming.closing import first_open_day
 
 
 class DumpIngest(StreamJob):
-    """Loads dump lines as they arrive. One commit puts each line into the readings or into quarantine."""
+    """Loads dump lines as they arrive. Spark's file sink puts each line once into the readings or into quarantine."""
 
     name = "dump_ingest"
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return stream
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        lines = parse_dump_lines(stream).writeStream.format("parquet").partitionBy("outcome", "day")
+        return lines.option("path", self.folder)
 
-    def write_batch(self, batch: DataFrame, tag: str) -> None:
-        ingest_dump_lines(batch, self.store, delivery=tag)
+    def lines(self) -> DataFrame:
+        """All lines so far, partitioned by ``outcome`` and ``day``."""
+        if not filesystem.exists(self.store.spark, self.folder):
+            return empty_table(self.store.spark, schemas.DUMP_LINES)
+        return self.store.spark.read.schema(schemas.DUMP_LINES).parquet(self.folder)
 
     def result(self) -> DataFrame:
-        return dump_file_summary(self.store.dump_lines.read())
+        return dump_file_summary(self.lines())
 
 
-class DistinctReadings(StreamJob):
+class DistinctReadings(MergingJob):
     """Appends each reading once, however late a repeat of it comes.
 
-    A batch is compared with the stored readings of its own days only. That comparison also drops
-    whatever a stopped attempt had written, so a plain Parquet folder needs no commits here.
+    The table is partitioned by hour, and within each of its hours a batch reads only the span of
+    time that it holds. That comparison also drops whatever a stopped attempt had written.
     """
 
     name = "distinct_readings"
-
-    def __init__(self, store: Store):
-        super().__init__(store)
-        self.path = f"{store.root}/streams/{self.name}/readings"
-
-    def write_batch(self, batch: DataFrame, tag: str) -> None:
-        if not filesystem.exists(self.store.spark, self.path):
-            self._append(batch.distinct())
-            return
-        with cached(batch.distinct()) as arrived:
-            days = [row.day for row in arrived.select("day").distinct().collect()]
-            known = self._read(*[f"{self.path}/day={day}" for day in days])
-            self._append(arrived.join(known, arrived.columns, "left_anti"))
+    schema = f"{schemas.READINGS}, micros bigint, hour bigint"
+
+    def write_batch(self, batch: DataFrame, number: int) -> None:
+        # The time is also kept as a number, because Parquet can't skip row groups by Spark's default timestamps.
+        timed = with_columns(batch.distinct(), micros="unix_micros(ts)", hour="floor(unix_seconds(ts) / 3600)")
+        with cached(timed) as arrived:
+            spans = aggregate(arrived, ["hour"], "min(micros)", "max(micros)").collect()
+            known = self._read(*[f"{self.folder}/hour={hour}" for hour, _, _ in spans])
+            in_span = [f"micros >= {first} AND micros <= {last}" for _, first, last in spans]
+            new = arrived.join(known.where(" OR ".join(in_span) or "false"), arrived.columns, "left_anti")
+            ordered = new.hint("rebalance", "hour").sortWithinPartitions("hour", "ts")
+            ordered.write.parquet(self.folder, mode="append", partitionBy="hour")
 
     def result(self) -> DataFrame:
-        return self._read(self.path).drop("day")
-
-    def _append(self, readings: DataFrame) -> None:
-        readings.sortWithinPartitions("day", "device_id").write.parquet(self.path, mode="append", partitionBy="day")
+        return self._read(self.folder).select("device_id", "ts", *MEASURES)
 
     def _read(self, *folders: str) -> DataFrame:
         spark = self.store.spark
         if not (present := [folder for folder in folders if filesystem.exists(spark, folder)]):
-            return empty_table(spark, schemas.READINGS)
-        return spark.read.schema(schemas.READINGS).option("basePath", self.path).parquet(*present)
+            return empty_table(spark, self.schema)
+        return spark.read.schema(self.schema).option("basePath", self.folder).parquet(*present)
 
 
-class LateReadingSplit(StreamJob):
+class LateReadingSplit(MergingJob):
     """Averages readings until their day closes, and sends those that come after that to a side table."""
 
     name = "late_reading_split"
 
     def __init__(self, store: Store):
         super().__init__(store)
-        self.counted = self.table("days", schemas.DAYS_WITH_SUMS, key=DEVICE_DAY)
-        self.late = self.table("late_readings", schemas.READINGS, partition_by=["day"])
-        self.closed = ClosedDays(self.table("closed", ClosedDays.schema))
-
-    def write_batch(self, batch: DataFrame, tag: str) -> None:
-        closed = self.closed.newest()
-        if closed == NO_DAY:
-            written = self._count(batch, "true", tag)
-        else:
-            with cached(batch) as readings:
-                self.late.append(readings.where(f"day <= {date_literal(closed)}"), tag)
-                written = self._count(readings, f"day > {date_literal(closed)}", tag)
-        self.closed.move_to(closed_by(day_range(written)[1]))
-
-    def _count(self, readings: DataFrame, is_open: str, tag: str) -> DataFrame:
-        with cached(daily_sums(readings.where(is_open))) as fresh:
-            touched = self.counted.read().where(is_open).join(fresh, DEVICE_DAY, "left_semi")
-            return self.counted.upsert(merge_daily_sums(touched.select(*fresh.columns).unionByName(fresh)), tag)
+        self.counted = self.table("days", schemas.DAYS_WITH_SUMS)
+        self.late = self.table("late_readings", schemas.READINGS)
+
+    def write_batch(self, batch: DataFrame, number: int) -> None:
+        is_late = f"day < {date_literal(first_open_day(self.counted, before=number))}"
+        with cached(batch) as readings:
+            self.late.write(readings.where(is_late), number)
+            in_time = readings.where(f"NOT {is_late}")
+            fresh, earlier = daily_sums(in_time), self.counted.latest(self.counted.touched_by(in_time), before=number)
+            self.counted.write(merge_daily_sums(fresh.unionByName(earlier.select(*fresh.columns))), number)
 
     def result(self) -> DataFrame:
-        counted = self.counted.read().selectExpr(
+        counted = self.counted.latest().selectExpr(
             *DEVICE_DAY, "sample_count AS n", "pm25_sum AS pm25", "false AS is_late"
         )
-        late = self.late.read().selectExpr(*DEVICE_DAY, "1L AS n", "pm25", "true AS is_late")
+        late = self.late.everything().selectExpr(*DEVICE_DAY, "1L AS n", "pm25", "true AS is_late")
         return aggregate(
             counted.unionByName(late),
             DEVICE_DAY,
@@ -113,20 +106,24 @@ class LateReadingSplit(StreamJob):
         )
 
 
-class ReportingSessions(StreamJob):
-    """Keeps each device's unbroken spells of reporting. A late reading may join two of them."""
+class ReportingSessions(MergingJob):
+    """Keeps each device's unbroken spells of reporting. A late reading may join two of them.
+
+    They are stored cut at midnight, so that a batch rewrites only its own days, and joined again when read.
+    """
 
     name = "reporting_sessions"
 
     def __init__(self, store: Store):
         super().__init__(store)
-        schema = "device_id string, first_ts timestamp_ltz, last_ts timestamp_ltz, n_readings bigint, pm25_sum double"
-        self.sessions = self.table("sessions", schema, key=["device_id"])
+        figures = "first_ts timestamp_ltz, last_ts timestamp_ltz, n_readings bigint, pm25_sum double"
+        self.sessions = self.table("sessions", f"device_id string, day date, {figures}")
 
-    def write_batch(self, batch: DataFrame, tag: str) -> None:
+    def write_batch(self, batch: DataFrame, number: int) -> None:
         with cached(session_pieces(batch)) as pieces:
-            touched = self.sessions.read().join(pieces, "device_id", "left_semi")
-            self.sessions.upsert(merge_sessions(touched.unionByName(pieces)), tag)
+            earlier = self.sessions.latest(self.sessions.touched_by(pieces), before=number)
+            self.sessions.write(merge_sessions(pieces.unionByName(earlier), DEVICE_DAY), number)
 
     def result(self) -> DataFrame:
-        return self.sessions.read().selectExpr("* EXCEPT (pm25_sum)", "pm25_sum / n_readings AS mean_pm25")
+        sessions = merge_sessions(self.sessions.latest())
+        return sessions.selectExpr("* EXCEPT (pm25_sum)", "pm25_sum / n_readings AS mean_pm25")

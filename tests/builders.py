@@ -1,4 +1,4 @@
-"""Building small inputs. All devices and values in the tests are made up."""
+"""Building small inputs. The devices and values built here are made up."""
 
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path

@@ -28,7 +28,9 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_data() -> Path:
-    """The folder that holds the sample fleets sf0.001, sf0.01 and sf0.1."""
+    """The folder that holds the sample fleets sf0.001, sf0.01 and sf0.1. Without it, their tests are skipped."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -1,9 +1,12 @@
 """Stopping a job in the middle of a write, as a lost cluster would."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from itertools import count
 
 import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from motecast import filesystem
 
@@ -23,3 +26,29 @@ def stopped_while_writing(table: str, after_commit: bool = False) -> Iterator[No
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="made-up stop"):
         patch.setattr(filesystem, "touch", fail_for_table)
         yield
+
+
+def stop_after_each_write(run_stream: Callable[[], object]) -> int:
+    """Stop a stream after its first write, restart and stop it after its second, and so on until it gets through.
+
+    Writing Parquet and marking a commit both count. Returns the number of stops.
+    """
+    for n_stops in count():
+        writes = count()
+
+        def stopping(write):
+            def write_then_stop(*arguments, **options):
+                write(*arguments, **options)
+                if next(writes) == n_stops:
+                    raise OSError("made-up stop")
+
+            return write_then_stop
+
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(DataFrameWriter, "parquet", stopping(DataFrameWriter.parquet))
+            patch.setattr(filesystem, "touch", stopping(filesystem.touch))
+            try:
+                run_stream()
+                return n_stops
+            except (StreamingQueryException, OSError) as error:
+                assert "made-up stop" in str(error)

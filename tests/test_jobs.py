@@ -11,7 +11,7 @@ from motecast.jobs import history as history_jobs
 from motecast.jobs.ingest import ingest_items
 from motecast.operators.daily import scan_last_week
 from motecast.plans import daily, diagnostics, feed, publishing
-from tests.builders import RUN_DAY, RUN_TIME, day_rows, days_of, devices_of, frame, item, items_of
+from tests.builders import RUN_DAY, RUN_TIME, day_rows, days_of, devices_of, frame, item, items_of, write_fleet
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_of, sql_of
 from tests.stops import stopped_while_writing
 
@@ -124,14 +124,25 @@ def test_both_destinations_get_the_same_numbers_as_csv_and_json(spark, awkward,
 def test_a_new_dashboard_replaces_the_last(spark, awkward, store):
     for run_time in (RUN_TIME - timedelta(days=1), RUN_TIME):
         stations = publishing.station_dashboard_job(spark, str(awkward), run_time=run_time, output=store.root)
-    (written,) = spark.read.text(store.dashboard.newest().path).collect()
-    assert [written.value] == [row.document for row in publishing.fleet_dashboard_pages(spark, str(awkward)).collect()]
-    page = json.loads(written.value)
+    (paged,) = publishing.fleet_dashboard_pages(spark, str(awkward)).collect()
+    written = {row.device_id: json.loads(row.body) for row in store.dashboard.stations().collect()}
+    page = json.loads(paged.document)
+    assert json.loads(store.dashboard.summary().first().body) | {"page": 0, "pages": 1, "stations": written} == page
     assert (page["updated_at"], page["format_version"]) == ("2024-03-06T12:00:00", "1")
     statuses = [(device, station["status"]) for device, station in page["stations"].items()]
     assert statuses == rows_of(stations.select("device_id", "status"))
 
 
+@pytest.mark.parametrize("n_stations", [3, 1200])
+def test_the_dashboard_has_one_layout_at_every_size_and_a_station_is_found_by_its_id(spark, tmp_path, store, n_stations):
+    folder = write_fleet(tmp_path / "fleet", devices=[{"device_id": f"n{n}"} for n in range(n_stations)])
+    publishing.station_dashboard_job(spark, str(folder), output=store.root)
+    assert json.loads(store.dashboard.summary().first().body)["total_stations"] == n_stations
+    assert store.dashboard.stations().count() == n_stations
+    (station,) = store.dashboard.stations("n2").selectExpr("body", "input_file_name() AS file").collect()
+    assert json.loads(station.body)["station_name"] == "Station-n2" and "/stations/buckets=" in station.file
+
+
 def test_particle_diagnostics_can_be_narrowed(spark, awkward, store):
     narrowed = {"device_id": "silent", "start_day": RUN_DAY - timedelta(days=4)}
     result = diagnostics.pm_diagnostics_job(spark, str(awkward), output=store.root, **narrowed)

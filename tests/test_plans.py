@@ -1,5 +1,6 @@
 """Every plan against its SQL statement, on a sample fleet and an awkward one, and every plan on empty tables."""
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -13,9 +14,10 @@ CASES = [(name, fleet) for fleet in ("sample", "awkward") for name in WITH_SQL]
 
 
 @pytest.fixture(scope="module")
-def folders(sample_data, awkward, tmp_path_factory):
+def folders(request, awkward, tmp_path_factory):
     empty = write_fleet(tmp_path_factory.mktemp("empty"), measure_limits=[])
-    return {"sample": sample_data / "sf0.01", "awkward": awkward, "empty": empty}
+    sample = {"sample": request.getfixturevalue("sample_data") / "sf0.01"} if "TEST_DATA_DIR" in os.environ else {}
+    return {"awkward": awkward, "empty": empty, **sample}
 
 
 @pytest.fixture(scope="module")
@@ -27,12 +29,14 @@ def results(request, spark, folders):
 
     selected = [test.callspec.params for test in request.session.items if test.module is request.module]
     pool = ThreadPoolExecutor(4)
-    yield {(case["name"], case["fleet"]): pool.submit(run, **case) for case in selected}
+    yield {(case["name"], case["fleet"]): pool.submit(run, **case) for case in selected if case["fleet"] in folders}
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize(("name", "fleet"), CASES)
 def test_plan(results, folders, name, fleet):
+    if fleet not in folders:
+        pytest.skip("TEST_DATA_DIR is not set")
     result = results[name, fleet].result()
     if fleet != "empty":
         assert_matches_sql(result, sql_of(name), folders[fleet])

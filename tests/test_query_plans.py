@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from motecast.jobs.history import adopt_history
 from motecast.jobs.ingest import ingest_items
 from motecast.operators.daily import scan_last_week, scan_run_day
 from motecast.plans.catalog import PLANS
@@ -20,11 +21,11 @@ SHUFFLES = {
     "fleet_measure_statistics": 7,
     "device_health_report": 4,
     "history_gaps": 3,
-    "lag_windows": 2,
+    "lag_windows": 1,
     "trend_forecast": 2,
-    "trend_backtest": 2,
-    "ar1_holdout_metrics": 2,
-    "saved_model_forecast": 3,
+    "trend_backtest": 1,
+    "ar1_holdout_metrics": 1,
+    "saved_model_forecast": 2,
     "forecast_fallback_cascade": 4,
     "device_documents_build": 3,
 }
@@ -79,3 +80,27 @@ def test_a_daily_run_over_ingested_items_reads_only_its_week(spark, awkward, sto
     items = store.items.read()
     for scan in (scan_run_day(items, fleet.devices, RUN_DAY), scan_last_week(items, fleet.devices, RUN_TIME)):
         assert re.search(r"PartitionFilters: \[[^\]]*day#\d+ >= 2024-02-2[89]", plan_of(scan, capsys))
+
+
+def test_a_daily_run_pushes_its_week_into_the_feed_and_reads_few_files_of_the_history(large, awkward, tmp_path, capsys):
+    fleet = Fleet(large, str(awkward), str(tmp_path))
+    plan = plan_of(scan_run_day(fleet.items, fleet.devices, RUN_DAY), capsys)
+    assert re.search(r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(received_at,2024-02-28\)", plan)
+
+    history = fleet.store.history
+    adopt_history(fleet.days, fleet.store)
+    files = history.read().selectExpr("device_id", "trunc(day, 'month') AS month", "input_file_name()").distinct()
+    assert files.groupBy("device_id", "month").count().where("count > 1").isEmpty()
+    history.upsert(fleet.days.limit(1), "test")
+    plan = plan_of(history.read(since=RUN_DAY), capsys)
+    assert len(re.findall(r"PartitionFilters: \[[^\]]*month#\d+ >= 2024-03-01", plan)) == plan.count("FileScan") > 1
+
+
+def test_first_and_last_readings_are_found_before_the_shuffle(large, awkward, capsys):
+    plan = plan_of(PLANS["first_last_readings"](large, str(awkward)), capsys)
+    assert re.match(r".*\n.*WindowGroupLimit .* 10, Partial", plan.rpartition("- Exchange ")[2])
+
+
+def test_old_readings_are_cut_off_before_their_measures_move(large, awkward, capsys):
+    plan = plan_of(PLANS["newest_readings_per_device"](large, str(awkward)), capsys)
+    assert ">= cut_off" in plan.partition("raw_readings.parquet")[0].rpartition("- Exchange ")[2]

@@ -6,8 +6,10 @@ from types import SimpleNamespace
 
 import pytest
 
+from motecast import filesystem
 from motecast.sinks import exports, scratch
-from motecast.sinks import table as tables
+from motecast.sinks.batch_folders import BatchFolders
+from motecast.sinks.whole_files import open_folder, replacing
 from tests.awkward_fleet import ODD_IDS
 from tests.builders import frame
 from tests.comparison import assert_same_rows
@@ -53,16 +55,35 @@ def test_a_stopped_write_is_invisible_and_a_tagged_one_happens_once(table):
     assert_same_rows(table.read(), [("a", 1, 1.0), ("b", 1, 2.0)])
 
 
-def test_many_upserts_are_compacted_without_deleting_anything(table, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_UNMERGED_UPSERTS", 2)
+def test_upserts_are_compacted_on_request_without_deleting_anything(table):
     for number in range(3):
         table.upsert(rows(("a", 1, number), (f"k{number}", 1, 0)), tag=f"batch-{number}")
+    table.compact()
     assert [commit.mode for commit in table.commits.live()] == ["replace"]
     assert [Path(commit.path).exists() for commit in table.commits.superseded()] == [True] * 3
     assert table.has("batch-2")
     assert_same_rows(table.read().drop("part"), [("a", 2.0), ("k0", 0.0), ("k1", 0.0), ("k2", 0.0)])
 
 
+def test_a_batch_sees_only_earlier_batches_and_replaces_its_own_folders(spark, tmp_path):
+    folders = BatchFolders(spark, str(tmp_path), "device_id string, part int, value double", "part")
+    batches = [(0, [("a", 1, 0.0), ("b", 1, 0.0), ("c", 2, 0.0)]), (1, [("a", 1, 1.0)]), (7, [("lost", 1, 7.0)])]
+    for number, changed in [*batches, (7, [("b", 1, 7.0)])]:
+        folders.upsert(rows(*changed).withColumnRenamed("key", "device_id"), ["device_id"], number)
+    assert_same_rows(folders.latest(), [("a", 1, 1.0), ("b", 1, 7.0), ("c", 2, 0.0)])
+    assert_same_rows(folders.latest([1, 9], before=7), [("a", 1, 1.0), ("b", 1, 0.0)])
+    assert folders.superseded() == [f"{tmp_path}/part=1/batch=0"]
+
+
+def test_a_stop_leaves_a_named_file_as_it_was(tmp_path):
+    (tmp_path / "file").write_bytes(b"old")
+    system, root = open_folder(f"file:{tmp_path}")
+    with pytest.raises(OSError, match="made-up stop"), replacing(system, f"{root}/file") as file:
+        file.write(b"half")
+        raise OSError("made-up stop")
+    assert (tmp_path / "file").read_bytes() == b"old"
+
+
 def test_a_tag_cannot_leave_the_table_folder(table):
     with pytest.raises(ValueError, match="tag"):
         table.append(rows(), tag="../elsewhere")
@@ -95,7 +116,8 @@ def test_working_folders_lie_in_the_configured_checkpoint_folder(spark):
     assert scratch.new_folder(spark, "run").startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
-def test_a_cluster_must_name_its_shared_folder():
+def test_a_cluster_must_name_its_shared_folder(monkeypatch):
+    monkeypatch.setattr(filesystem, "qualified", lambda _, path: f"file:{path}")
     # A made-up session that has only what the check looks at.
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

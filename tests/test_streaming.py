@@ -3,48 +3,97 @@
 import os
 import random
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameReader
 
 from motecast.functions.limits import STANDARD_LIMITS
+from motecast.jobs.store import Store
 from motecast.plans import streams
 from motecast.sources.tables import stream_table
-from motecast.streaming.aggregates import ForecastRefresh
+from motecast.streaming.aggregates import DeviceStatus, ForecastRefresh, HistoryAppend, QualityCounters
 from motecast.streaming.readings import DistinctReadings, LateReadingSplit, ReportingSessions
 from tests.awkward_fleet import awkward_tables
-from tests.builders import RUN_DAY, RUN_TIME, add_file, day_rows, days_of, item, write_fleet
+from tests.builders import RUN_DAY, RUN_TIME, add_file, day_rows, days_of, devices_of, item, write_fleet
 from tests.comparison import assert_matches_sql, assert_same_rows, sql_of
-from tests.stops import stopped_while_writing
-
-# Each plan, its source, and the table that it writes last.
-CASES = [
-    (streams.stream_daily_averages, "raw_readings", "days"),
-    (streams.stream_history_append, "raw_readings", "history"),
-    (streams.stream_quality_counters, "raw_readings", "days"),
-    (streams.stream_export_ingest, "export_lines", "dump_lines"),
-    (streams.stream_device_status, "raw_readings", "latest"),
-    (streams.stream_reporting_sessions, "raw_readings", "sessions"),
-    (streams.stream_forecast_refresh, "raw_readings", "forecasts"),
-]
-
-
-@pytest.mark.parametrize(("plan", "source", "last_table"), CASES, ids=[case[0].__name__ for case in CASES])
-def test_the_result_depends_on_neither_order_nor_batches_nor_stops(spark, tmp_path, store, plan, source, last_table):
-    tables = awkward_tables()
+from tests.stops import stop_after_each_write
+
+# Each plan, and the least number of writes in one of its batches. Spark's own sink does those of the dumps.
+WRITES = {
+    streams.stream_daily_averages: 1,
+    streams.stream_history_append: 3,
+    streams.stream_quality_counters: 1,
+    streams.stream_export_ingest: 0,
+    streams.stream_distinct_readings: 1,
+    streams.stream_device_status: 1,
+    streams.stream_reporting_sessions: 1,
+    streams.stream_forecast_refresh: 2,
+}
+
+
+def forget_last_batch(store: Store) -> None:
+    """Leave the checkpoint as a stop would that came after the sink had finished and before Spark noted it."""
+    (commits,) = Path(store.root).glob("checkpoints/*/commits")
+    last = max(commits.glob("[0-9]*"), key=lambda file: int(file.name))
+    for file in (last, last.with_name(f".{last.name}.crc")):
+        file.unlink()
+
+
+@pytest.mark.parametrize("plan", WRITES, ids=lambda plan: plan.__name__)
+def test_the_result_depends_on_neither_order_nor_batches_nor_stops(spark, tmp_path, store, plan):
+    tables, source = awkward_tables(), "raw_readings" if WRITES[plan] else "export_lines"
     rows = random.Random(5).sample(tables[source], len(tables[source]))
-    folder = write_fleet(tmp_path / "fleet", **tables | {source: rows[0::3]})
-    plan(spark, str(folder), output=store.root)
-
-    add_file(folder, source, rows[1::3])
-    with stopped_while_writing(last_table):
-        plan(spark, str(folder), output=store.root)
-    with stopped_while_writing(last_table, after_commit=True):
-        plan(spark, str(folder), output=store.root)
+    folder = write_fleet(tmp_path / "fleet", **tables | {source: []})
+    for part in (rows[0::3], rows[1::3]):
+        add_file(folder, source, part)
+        assert stop_after_each_write(lambda: plan(spark, str(folder), output=store.root)) >= WRITES[plan]
+        if not WRITES[plan]:
+            forget_last_batch(store)
 
     add_file(folder, source, rows[2::3])
     assert_matches_sql(plan(spark, str(folder), output=store.root).toArrow(), sql_of(plan.__name__), folder)
 
 
+def test_the_fortieth_batch_costs_what_an_early_one_does(spark, tmp_path, monkeypatch):
+    session, read, costs = spark.newSession(), [], {}
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    for day in range(40):
+        rows = [item(f"n{n}", RUN_TIME + timedelta(days=day - back, seconds=back), pm25=n) for n in (1, 2) for back in (0, 1)]
+        os.utime(add_file(tmp_path, "raw_readings", rows), (day, day))
+    store, stored = Store(session, str(tmp_path / "output")), session.createDataFrame(days_of().toArrow())
+    jobs = [job(store) for job in (HistoryAppend, DistinctReadings, LateReadingSplit, ReportingSessions)]
+    jobs += [QualityCounters(store, STANDARD_LIMITS), ForecastRefresh(store, stored, STANDARD_LIMITS)]
+    jobs += [DeviceStatus(store, devices_of(), RUN_TIME)]
+
+    def size(*folders: str) -> int:
+        return sum(file.stat().st_size for folder in folders for file in Path(folder).rglob("*.parquet"))
+
+    def counting_read(reader, *paths, parquet=DataFrameReader.parquet):
+        read.extend(paths)
+        return parquet(reader, *paths)
+
+    def measured(job, write_batch):
+        def measure(batch, number):
+            if number not in (9, 39):
+                return write_batch(batch, number)
+            n_read, size_before = len(read), size(job.folder)
+            write_batch(batch, number)
+            own = [path for path in read[n_read:] if path.startswith(job.folder)]
+            costs[job.name, number] = size(*own), size(job.folder) - size_before
+
+        return measure
+
+    monkeypatch.setattr(DataFrameReader, "parquet", counting_read)
+    for job in jobs:
+        job.write_batch = measured(job, job.write_batch)
+    for query in [job.start(stream_table(session, str(tmp_path), "raw_readings", files_per_batch=1)) for job in jobs]:
+        query.awaitTermination()
+    for job in jobs:
+        assert min(costs[job.name, 9]) > 0 and costs[job.name, 39] == pytest.approx(costs[job.name, 9], rel=0.05)
+    assert max(len(list(day.iterdir())) for day in Path(store.root).glob("streams/*/*/day=*")) == 2
+
+
 def test_repeats_are_recognised_after_a_batch_that_was_only_half_written(spark, tmp_path, store):
     class Interrupted(DistinctReadings):
         def write_batch(self, batch, tag):
@@ -62,16 +111,15 @@ def test_repeats_are_recognised_after_a_batch_that_was_only_half_written(spark,
     assert_matches_sql(result.toArrow(), sql_of("stream_distinct_readings"), folder)
 
 
-@pytest.mark.parametrize(("max_late_days", "counts"), [(None, [2, 2, 1]), (2, [1, 2, 1])])
-def test_readings_count_however_late_unless_the_state_is_bounded(spark, tmp_path, store, max_late_days, counts):
+def test_readings_count_however_late(spark, tmp_path, store):
     def catch_up():
-        return streams.stream_daily_averages(spark, str(tmp_path), output=store.root, max_late_days=max_late_days)
+        return streams.stream_daily_averages(spark, str(tmp_path), output=store.root)
 
     late = [item("n", RUN_TIME - timedelta(days=days)) for days in (3, 2)]
     add_file(tmp_path, "raw_readings", [*late, item("n", RUN_TIME)])
     catch_up()
     os.utime(add_file(tmp_path, "raw_readings", late), (0, 0))
-    assert [row.sample_count for row in catch_up().orderBy("day").collect()] == counts
+    assert [row.sample_count for row in catch_up().orderBy("day").collect()] == [2, 2, 1]
 
 
 def test_a_day_is_added_once_it_is_closed_and_corrected_afterwards(spark, tmp_path, store):
@@ -91,13 +139,11 @@ def test_late_readings_go_to_the_side_table_and_leave_closed_days_alone(spark, t
 
     def catch_up(*rows):
         add_file(tmp_path, "raw_readings", list(rows))
-        return job.catch_up(stream_table(spark, str(tmp_path), "raw_readings"))
+        assert stop_after_each_write(lambda: job.catch_up(stream_table(spark, str(tmp_path), "raw_readings"))) == 2
+        return job.result()
 
     catch_up(item("n", closed, pm25=1), item("n", still_open, pm25=2), item("clock", RUN_TIME, pm25=4))
-    with stopped_while_writing("days"):
-        catch_up(item("n", closed, pm25=8), item("n", still_open, pm25=16), item("clock", "2024-03-09", pm25=32))
-    with stopped_while_writing("days", after_commit=True):
-        catch_up()
+    catch_up(item("n", closed, pm25=8), item("n", still_open, pm25=16), item("clock", "2024-03-09", pm25=32))
     expected = [
         ("n", closed.date(), 2, 9.0, 1, 1.0, 1, 8.0),
         ("n", still_open.date(), 3, 82.0, 2, 18.0, 1, 64.0),
@@ -105,7 +151,8 @@ def test_late_readings_go_to_the_side_table_and_leave_closed_days_alone(spark, t
         ("clock", RUN_DAY + timedelta(days=3), 1, 32.0, 1, 32.0, 0, 0.0),
     ]
     assert_same_rows(catch_up(item("n", still_open, pm25=64), item("n", closed, pm25="?")), expected)
-    assert_same_rows(job.counted.read().where("device_id = 'n'").select("pm25", "sample_count"), [(1.0, 1), (9.0, 2)])
+    counted = job.counted.latest().where("device_id = 'n'")
+    assert_same_rows(counted.select("pm25", "sample_count"), [(1.0, 1), (9.0, 2)])
 
 
 def test_a_late_reading_joins_two_sessions_across_exactly_five_minutes(spark, tmp_path, store):
@@ -128,7 +175,7 @@ def test_a_running_refresh_rewrites_only_the_devices_that_a_batch_touches(spark,
         query.processAllAvailable()
     finally:
         query.stop()
-    rewritten = spark.read.parquet(job.forecasts.commits.newest().path)
+    rewritten = spark.read.parquet(f"{job.forecasts.path}/*/batch=1")
     assert {row.device_id for row in rewritten.collect()} == {"b"}
     current = job.result().where("gas = 'pm25'").select("device_id", "n_days", "forecast")
     assert_same_rows(current, [("a", 2, [1.0] * 4), ("b", 1, [(1 + 5) / 2] * 4)])
