@@ -5,7 +5,7 @@ from collections import Counter
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 
-from motecast.llm.html_tree import PROSE, Node
+from motecast.llm.html_tree import HEADINGS, PROSE, Node
 
 # How pages label what surrounds an article: by tag, by ARIA role, and by a word in a class or id.
 _CHROME_TAGS = frozenset("nav aside footer dialog menu".split())
@@ -87,6 +87,14 @@ def _is_main(node: Node) -> bool:
     return node.tag == "main" or node.attributes.get("role") == "main"
 
 
+def _names_of(node: Node) -> set[str]:
+    """The tag, and the words in the class and the id. A heading's id only repeats its text."""
+    if not node.attributes:
+        return {node.tag}
+    labels = f"{node.attributes.get('class', '')} {'' if node.tag in HEADINGS else node.attributes.get('id', '')}"
+    return {node.tag, *_NAME.findall(_DESCRIPTIVE_CLASS.sub("", labels))}
+
+
 def _without_chrome(nodes: list[Node]) -> list[Node]:
     """Drop what the page itself labels as surroundings, unless the label is on a wrapper of the whole page."""
     size = _totals(nodes, _unlinked_size)
@@ -97,8 +105,7 @@ def _without_chrome(nodes: list[Node]) -> list[Node]:
     def is_chrome(node: Node) -> bool:
         if node.tag in _CHROME_TAGS or node.attributes.get("role") in _CHROME_ROLES:
             return True
-        labels = f"{node.attributes.get('class', '')} {node.attributes.get('id', '')}"
-        names = {node.tag, *_NAME.findall(_DESCRIPTIVE_CLASS.sub("", labels))} if node.attributes else {node.tag}
+        names = _names_of(node)
         if node.tag != "form" and names.isdisjoint(_CHROME_WORDS):
             heads_article = node in in_content or not names.isdisjoint(("article", "post", "entry"))
             return not names.isdisjoint(_HEADER_WORDS) and not heads_article

@@ -12,8 +12,8 @@ import xxhash
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _RAW_TEXT = frozenset("script style title textarea noscript iframe noembed noframes".split())
 _UNREAD = frozenset("template svg select button object canvas audio video datalist".split())
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-PROSE = _HEADINGS | set("p pre blockquote ul ol li dl dt dd table thead tbody tfoot tr td th caption".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+PROSE = HEADINGS | set("p pre blockquote ul ol li dl dt dd table thead tbody tfoot tr td th caption".split())
 _BLOCKS = PROSE | set(
     "div section article main header footer nav aside form figure figcaption fieldset legend details summary "
     "address center dialog menu hgroup".split()
@@ -33,6 +33,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+# Eight digits already lie beyond Unicode, and Python refuses to read thousands of them.
+_ENDLESS_NUMBER = re.compile(r"&#0*(\d{1,8})\d*")
 
 
 @dataclass(eq=False)
@@ -70,7 +72,7 @@ class _TreeBuilder:
 
     def add_text(self, text: str) -> None:
         if not self.open[-1].unread:
-            self.pieces.append(html.unescape(text))
+            self.pieces.append(html.unescape(_ENDLESS_NUMBER.sub(r"&#\1", text)) if "&" in text else text)
             self.n_linked += self.in_link and len(self.pieces[-1].strip())
 
     def end_line(self) -> None:
@@ -96,7 +98,7 @@ class _TreeBuilder:
 
     def end(self, tag: str) -> None:
         self.in_link &= tag != "a" and tag not in _BLOCKS
-        if tag in _HEADINGS and self.open[-1].tag in _HEADINGS:
+        if tag in HEADINGS and self.open[-1].tag in HEADINGS:
             tag = self.open[-1].tag
         if tag in _BLOCKS and not self.open[-1].unread:
             self.end_line()

@@ -20,15 +20,15 @@ CASES = {
     "<p>a  &amp;\n b&nbsp;&#x1F600;<b>c</b>d &lt;i&gt;<p>e<br>f": "a & b \U0001f600cd <i>\ne\nf",
     "<title>t</title><style>p{}</style><SCRIPT>if (a<b) w('</p>')</SCRIPT><!-- <p>no --><p title='a>b'>1 < 2": "1 < 2",
     "<ul><li>a<li>b<ul><li>c</ul></ul><table><tr><td>d<td>e<tr><td>f</table>g": "a\nb\nc\nd\ne\nf\ng",
-    "<p>a<span hidden>b</span> c<svg><text>d</text></svg><button>e</button></p><div style='display: none'>f</div>": "a c",
+    "<p>a<span hidden>b</span> c<svg><text>d</text></svg><button>e</button></p><p style='display: none'>f": "a c",
+    f"<h2 id=side-effects>a &#{'0' * 5000}98; &#{'9' * 5000};": "a b \N{REPLACEMENT CHARACTER}",
     "<header><h1>Site</h1></header><nav>m</nav><article><header><h1>T</h1></header><p>long text</p><aside>s</aside>"
     "<div class='ad-slot'>x</div><form>f</form><footer>e</footer></article><p>outside": "T\nlong text",
     "<main><p>text</p><section id=comments><article>a far longer comment</article></section></main>": "text",
-    "<form><div class='page has-sidebar'><h1>T</h1><p>the text</p></div><div class=sidebar>s</div></form>": "T\nthe text",
-    "<div><a href=/>Home</a> | <a href=/n>News</a></div><div><p>See <a href=/x>this long link</a></p><p>and more text</p>": (
-        "See this long link\nand more text"
-    ),
-    "<div>unmarked banner</div><div><h1>T</h1><div><p>the long article text</p></div></div>": "T\nthe long article text",
+    "<form><div class='page has-sidebar'><h1>T</h1><p>the text</p></div><div class=sidebar>s</div>": "T\nthe text",
+    "<div><a href=/>Home</a> | <a href=/n>News</a></div><div><p>See <a href=/x>this long link</a></p>"
+    "<p>and more text</p>": "See this long link\nand more text",
+    "<div>unmarked banner</div><div><h1>T</h1><div><p>the long article</p></div></div>": "T\nthe long article",
     "<div class='reading download'>kept</div></div></p><p>cut off <a href='x": "kept\ncut off",
 }
 
@@ -38,7 +38,7 @@ def pages_of(*rows):
     return with_clashes(frame("page_id bigint, url string, html string", listed))
 
 
-@pytest.mark.parametrize("page", CASES)
+@pytest.mark.parametrize("page", CASES, ids=lambda page: page[:30])
 def test_a_page_on_its_own(page):
     assert own_text(parse(page)) == CASES[page]
 
@@ -86,7 +86,8 @@ def test_hosts_and_sections(spark):
         "/only/path": (None, "only"),
         None: (None, None),
     }
-    found = pages_of(*[(0, url) for url in wanted]).select("url", host_of("url").alias("a"), section_of("url").alias("b"))
+    pages = pages_of(*[(0, url) for url in wanted])
+    found = pages.select("url", host_of("url").alias("a"), section_of("url").alias("b"))
     assert_same_rows(found, [(url, *parts) for url, parts in wanted.items()])
 
 
