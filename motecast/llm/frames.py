@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from motecast import filesystem
 from motecast.session import shuffle_partitions
 from motecast.sinks.scratch import new_folder
 
@@ -16,16 +17,18 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Write ``rows`` to a new table in the shared folder and read them back.
 
-    The table outlives any executor, so the shuffle files that fed it are released at once.
+    The table outlives any executor, so the shuffle files that fed it are released at once. It is
+    removed when the application ends.
     """
     spark = rows.sparkSession
-    path, cleanup = new_folder(spark, purpose), spark.conf.get(_SHUFFLE_CLEANUP)
+    folder, cleanup = new_folder(spark, purpose), spark.conf.get(_SHUFFLE_CLEANUP)
+    filesystem.create_temporary_folder(spark, folder)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        rows.write.parquet(path, compression="zstd")
+        rows.write.parquet(f"{folder}/rows", compression="zstd")
     finally:
         spark.conf.set(_SHUFFLE_CLEANUP, cleanup)
-    return spark.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
 def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
