@@ -80,13 +80,14 @@ def _sort_keys(batches: Iterator[pa.RecordBatch], n_passes: int, seed: int) -> I
 
 
 def _places(nodes: DataFrame, settings: ProjectionSettings) -> DataFrame:
-    """For each ``node``, its ``places``: per pass its rank, its run, and the first and last rank of its window."""
+    """For each ``node``, its ``places``: per pass its rank, and the first and last rank of its window."""
     n_nodes = nodes.count()
     keys = nodes.selectExpr("node", "xxhash64(embedding) AS tie", "dimensions", "embedding").mapInArrow(
         partial(_sort_keys, n_passes=settings.n_passes(n_nodes), seed=settings.seed),
         "node long, tie long, dimensions int, pass_no long, key long",
     )
-    ranked = with_offsets(materialize(keys, "keys"), ["pass_no", "dimensions"], ["key", "tie", "node"], F.lit(1), "rank")
+    keys = materialize(keys, "projection-keys")
+    ranked = with_offsets(keys, ["pass_no", "dimensions"], ["key", "tie", "node"], F.lit(1), "rank")
     ranked = ranked.withColumn("run", F.shiftright("key", _KEY_BITS - settings.run_bits(n_nodes)))
     low, high = F.greatest(F.col("rank") - settings.window, F.lit(0)), F.col("rank") + settings.window
     if settings.whole_runs:
@@ -127,12 +128,13 @@ def _links(nodes: DataFrame, settings: ProjectionSettings) -> DataFrame:
     """Edges (``node``, ``other``) that span the links, each with a part of the node's ``n_links``."""
     size = settings.window * settings.segment_windows
     placed = nodes.join(_places(nodes, settings), "node").selectExpr("*", "inline(places)")
-    facing = placed.selectExpr("*", f"rank DIV {size} AS segment", f"explode(sequence(low DIV {size}, high DIV {size}))")
+    reached = f"explode(sequence(low DIV {size}, high DIV {size})) AS reached"
+    facing = placed.selectExpr("*", f"rank DIV {size} AS segment", reached)
     cells = facing.selectExpr(
         "pass_no",
         "dimensions",
-        "least(segment, col) AS lower",
-        "greatest(segment, col) AS upper",
+        "least(segment, reached) AS lower",
+        "greatest(segment, reached) AS upper",
         *("segment", "rank", "node", "copies", "embedding"),
         "slice(places.rank, 1, pass_no + 1) AS ranks",
         "transform(slice(places, 1, pass_no + 1), place -> place.high - place.rank) AS reaches",
@@ -151,12 +153,11 @@ def near_duplicate_vectors(embeddings: DataFrame, settings: ProjectionSettings =
     component, link with nothing; nor do vectors of different lengths link. Equal vectors, repeated
     rows included, always link, and are searched once. A null id counts as the largest. No rows give none.
     """
-    usable = F.expr(
-        "(forall(embedding, x -> abs(x) < double('inf')) AND exists(embedding, x -> x != 0)) IS TRUE"
-    )
+    usable = F.expr("(forall(embedding, x -> abs(x) < double('inf')) AND exists(embedding, x -> x != 0)) IS TRUE")
     given = embeddings.select(F.col("vec_id").cast("long"), "embedding")
     rows = salted(given.where(usable), "vec_id")
-    distinct = rows.groupBy("embedding").agg(F.min("vec_id").alias("first_member"), F.count("*").alias("copies"), salts())
+    members = F.min("vec_id").alias("first_member"), F.count("*").alias("copies")
+    distinct = rows.groupBy("embedding").agg(*members, salts())
     numbered = distinct.withColumns({"node": F.monotonically_increasing_id(), "dimensions": F.size("embedding")})
     nodes = materialize(numbered, "distinct-vectors")
 

@@ -74,7 +74,8 @@ class QualityModel:
 
 def fit_quality_model(texts: pa.Array, targets: np.ndarray, penalty: float = 1.0) -> QualityModel:
     """Fit by Newton's method with a ridge penalty. Without both classes, all evidence is 0."""
-    features = np.vstack([shape_features(texts[part]) for part in text_slices(texts)] or [shape_features(pa.array([""]))])
+    parts = [texts[part] for part in text_slices(texts)] or [pa.array([""])]
+    features = np.vstack([shape_features(part) for part in parts])
     knots, scales = np.quantile(features, [0, *_KNOTS, 1], axis=0), np.maximum(features.std(axis=0), 0.01)
     model = QualityModel(knots, scales, np.zeros(1 + knots[1:].size))
     if 0 < targets.sum() < len(targets):

@@ -15,7 +15,8 @@ from tests.llm.corpora import SYLLABLES, documents_of, odd_rows, prose
 @pytest.fixture(scope="module")
 def model(spark):
     # The word "ok" is equally common in all three languages.
-    rows = [(n, " ok ".join(prose((n, k), 9, lang) for k in range(8)), lang) for n, lang in enumerate([*SYLLABLES] * 15)]
+    languages = [*SYLLABLES] * 15
+    rows = [(n, " ok ".join(prose((n, k), 9, lang) for k in range(8)), lang) for n, lang in enumerate(languages)]
     return fit_languages(documents_of(*rows, *odd_rows()))
 
 
@@ -50,8 +51,9 @@ def test_odd_rows(model):
 
 
 def test_nothing_to_learn_from_or_to_label(spark, model):
-    assert_same_rows(identify_languages(documents_of((1, "text")), fit_languages(documents_of())), [(1, "und", 0.0, [])])
-    assert identify_languages(documents_of((1, "text")), fit_languages(documents_of((1, "42", "ka")))).first()[1] == "ka"
+    one = documents_of((1, "text"))
+    assert_same_rows(identify_languages(one, fit_languages(documents_of())), [(1, "und", 0.0, [])])
+    assert identify_languages(one, fit_languages(documents_of((1, "42", "ka")))).first()[1] == "ka"
     assert identify_languages(documents_of(), model).isEmpty()
 
 

@@ -14,7 +14,7 @@ from tests.llm.corpora import documents_of, odd_rows, prose
 
 SETTINGS = MixSettings(budget=1.5, max_repeats=2, block_words=10, min_blocks=1, blocks_per_shard=40)
 SIZES = {"Z": 100, "a": 1000, "b": 1000, "é": 200, "Ａ": 1000, "\U0001f600": 300, None: 400}
-ROWS = [(1000 * k + n, prose(n, 25), "ka", source) for k, source in enumerate(SIZES) for n in range(SIZES[source] // 25)]
+ROWS = [(1000 * k + n, prose(n, 25), "ka", name) for k, name in enumerate(SIZES) for n in range(SIZES[name] // 25)]
 
 
 def shared_out(sizes: dict) -> dict:
@@ -68,7 +68,8 @@ def test_the_excerpts_fill_every_block_and_add_up_to_what_is_taken(mix):
 
 def test_only_the_seed_changes_the_choice(mix):
     def again(settings):
-        return rows_of(plan_mix(documents_of(*ROWS[::-1]).repartition(5), cycling_weights([5, 2, 1]), settings).documents)
+        reordered = documents_of(*ROWS[::-1]).repartition(5)
+        return rows_of(plan_mix(reordered, cycling_weights([5, 2, 1]), settings).documents)
 
     assert again(SETTINGS) == rows_of(mix.documents) != again(replace(SETTINGS, seed=1))
 
@@ -86,7 +87,8 @@ def test_odd_rows_and_tiny_or_wordless_sources(spark):
 
 
 def test_whole_copies_with_a_source_left_out_and_too_little_supply(spark):
-    documents = documents_of((1, "a b", "ka", "in"), (None, "c", "ka", "in"), (2, "d e", "ka", "out"), (3, None, "ka", "in"))
+    rows = (1, "a b", "ka", "in"), (None, "c", "ka", "in"), (2, "d e", "ka", "out"), (3, None, "ka", "in")
+    documents = documents_of(*rows)
     mixed = mix_documents(documents, F.when(F.col("source") == "in", 1), MixSettings(budget=9, max_repeats=3))
     assert mixed.dtypes == documents.dtypes
     assert_same_rows(mixed.select("doc_id", "text"), [(1, "a b"), (None, "c")] * 3)
@@ -94,7 +96,8 @@ def test_whole_copies_with_a_source_left_out_and_too_little_supply(spark):
 
 @pytest.mark.parametrize("rows", [[], [(1, None, None, None)]])
 def test_no_words(spark, rows):
-    assert_same_rows(plan_mix(documents_of(*rows), F.lit(1)).documents.select("target", "taken"), [(0.0, 0)] * len(rows))
+    documents = plan_mix(documents_of(*rows), F.lit(1)).documents
+    assert_same_rows(documents.select("target", "taken"), [(0.0, 0)] * len(rows))
 
 
 def test_the_plan(spark, sample_data):

@@ -20,7 +20,8 @@ def write_corpus(folder: Path, rows: list[tuple]) -> str:
     labels = [{"doc_id": row[0], "toxic": int(row in TOXIC)} for row in CLEAN[:90] + TOXIC[:20]]
     documents_of(*rows).write.parquet(str(folder / "documents.parquet"))
     frame("doc_id bigint, toxic int", labels).write.parquet(str(folder / "labels.parquet"))
-    frame("item_id bigint, text string", [{"item_id": 1, "text": ITEM}]).write.parquet(str(folder / "benchmark.parquet"))
+    items = [{"item_id": 1, "text": ITEM}]
+    frame("item_id bigint, text string", items).write.parquet(str(folder / "benchmark.parquet"))
     return str(folder)
 
 

@@ -21,7 +21,8 @@ def brute_force(rows: list[tuple], window: int) -> list[tuple]:
         for phrase, place in windows(*text):
             first[phrase] = min(first.get(phrase, place), place)
     for doc_id, words in texts:
-        gone = {place[1] + n for phrase, place in windows(doc_id, words) if first[phrase] < place for n in range(window)}
+        starts = [place[1] for phrase, place in windows(doc_id, words) if first[phrase] < place]
+        gone = {start + n for start in starts for n in range(window)}
         kept = b" ".join(word for at, word in enumerate(words) if at not in gone)
         results.append((doc_id, len(words), len(gone), kept.decode()))
     return results
