@@ -35,7 +35,7 @@ class BatchFolders:
         writer.parquet(self.path, mode="overwrite")
 
     def upsert(self, rows: DataFrame, key: Sequence[str], batch: int) -> list:
-        """Renew the partitions of ``rows``, with those in place of earlier rows of their key, and return these partitions.
+        """Put ``rows`` in place of earlier rows with their key, and return the partitions that this renewed.
 
         ``rows`` is read more than once.
         """

@@ -134,7 +134,7 @@ def test_a_new_dashboard_replaces_the_last(spark, awkward, store):
 
 
 @pytest.mark.parametrize("n_stations", [3, 1200])
-def test_the_dashboard_has_one_layout_at_every_size_and_a_station_is_found_by_its_id(spark, tmp_path, store, n_stations):
+def test_the_dashboard_has_one_layout_at_every_size_and_finds_a_station_by_id(spark, tmp_path, store, n_stations):
     folder = write_fleet(tmp_path / "fleet", devices=[{"device_id": f"n{n}"} for n in range(n_stations)])
     publishing.station_dashboard_job(spark, str(folder), output=store.root)
     assert json.loads(store.dashboard.summary().first().body)["total_stations"] == n_stations

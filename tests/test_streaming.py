@@ -59,7 +59,8 @@ def test_the_fortieth_batch_costs_what_an_early_one_does(spark, tmp_path, monkey
     session, read, costs = spark.newSession(), [], {}
     session.conf.set("spark.sql.shuffle.partitions", "1")
     for day in range(40):
-        rows = [item(f"n{n}", RUN_TIME + timedelta(days=day - back, seconds=back), pm25=n) for n in (1, 2) for back in (0, 1)]
+        moments = [RUN_TIME + timedelta(days=day - back, seconds=back) for back in (0, 1)]
+        rows = [item(f"n{n}", moment, pm25=n) for n in (1, 2) for moment in moments]
         os.utime(add_file(tmp_path, "raw_readings", rows), (day, day))
     store, stored = Store(session, str(tmp_path / "output")), session.createDataFrame(days_of().toArrow())
     jobs = [job(store) for job in (HistoryAppend, DistinctReadings, LateReadingSplit, ReportingSessions)]
