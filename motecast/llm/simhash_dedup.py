@@ -105,6 +105,8 @@ def group_fingerprints(
     nodes = materialize(rows.groupBy("node").agg(F.min("member").alias("first_member"), salts()), "fingerprint-nodes")
     pairs = _tile_pairs(nodes, HammingIndex(max_distance, n_segments), tile_size)
     links = pairs.mapInArrow(partial(_verify, max_distance=max_distance), "node long, other long")
+    # A retried task may span its links by another forest, so no shuffle may take parts of two attempts.
+    links = materialize(links, "fingerprint-links")
     return join_salted(rows, with_leaders(nodes, links), ["node"]).selectExpr(
         "member.doc_id",
         "member.text_hash",
