@@ -2,7 +2,7 @@
 
 The model: a host's rate of good documents is drawn around the global rate, each of its paths'
 rates around the host's, and a document is good at its path's rate. A classifier gives evidence on
-each document. Its soft verdicts, summed by path and host over the whole corpus, show how much hosts
+each document. Its probabilities, summed by path and host over the whole corpus, show how much hosts
 and paths really differ, and so how far a sparse site is shrunk towards its parent. A document's
 prior is its path's posterior from all *other* documents, and its own evidence updates that.
 """
@@ -52,9 +52,9 @@ def shrink_by_site(evidence: DataFrame, base_rate: float, keep: Sequence[str] =
 
     ``base_rate`` is the share of good documents that is assumed before any is seen.
     """
-    verdict = F.expr(f"1 / (1 + exp(-evidence - {log(base_rate / (1 - base_rate))}D)) AS good")
+    chance = F.expr(f"1 / (1 + exp(-evidence - {log(base_rate / (1 - base_rate))}D)) AS good")
     site = F.struct("host").alias("host_key"), F.struct("path").alias("path_key")
-    rows = salted(evidence.select(*keep, "evidence", *site, verdict), *keep)
+    rows = salted(evidence.select(*keep, "evidence", *site, chance), *keep)
     sums = [F.count("*").alias("path_n"), F.sum("good").alias("path_good"), F.expr("sum(good * good) AS squares")]
     paths = materialize(rows.groupBy("host_key", "path_key").agg(*sums, salts()), "path-sums")
     by_host = F.sum("path_n").alias("host_n"), F.sum("path_good").alias("host_good")

@@ -43,9 +43,9 @@ def test_an_undecided_document_follows_its_path_then_its_host_then_the_corpus(sp
 def test_pooling_estimates_sparse_hosts_better_than_their_own_means_or_the_global_one(spark):
     rng = np.random.default_rng(0)
     rates = rng.beta(3, 3, 400)
-    verdicts = rng.random((400, 7)) < rates[:, None]
-    found = shrunk([(f"h{host}", "", 20.0 if good else -20.0) for (host, _), good in np.ndenumerate(verdicts)])
-    others = verdicts[:, 1:].sum(axis=1)
+    outcomes = rng.random((400, 7)) < rates[:, None]
+    found = shrunk([(f"h{host}", "", 20.0 if good else -20.0) for (host, _), good in np.ndenumerate(outcomes)])
+    others = outcomes[:, 1:].sum(axis=1)
     pooled = np.array([row.host_rate for row in found[::7]])
     assert pooled == pytest.approx((others + 3) / 12, abs=0.06)
     assert np.std(pooled - rates) < 0.8 * min(np.std(others / 6 - rates), np.std(rates))
