@@ -5,6 +5,7 @@ letter n-grams, and for the lexicons that list it. Learnt transition weights say
 language follows another. Forward-backward gives each word's probabilities in its whole text.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -44,16 +45,21 @@ def forward_backward(scores: np.ndarray, sizes: np.ndarray, transitions: np.ndar
     evidence = np.empty(scores.shape)
     evidence[place] = np.exp(scores - scores.max(axis=1, keepdims=True))
     moves, ones = np.exp(transitions), np.ones((len(transitions), 1))
-    steps = [(slice(a, a + c - b), slice(b, c)) for a, b, c in zip(*(borders[i:].tolist() for i in range(3)))]
+    edges = borders.tolist()
+
+    def steps(positions: range) -> Iterator[tuple[slice, slice]]:
+        """For each position, the words before those at it, and these."""
+        for at in positions:
+            yield slice(edges[at - 1], edges[at - 1] + edges[at + 1] - edges[at]), slice(edges[at], edges[at + 1])
 
     # Both messages include the word's own evidence; ``prior`` is what the words before it expect.
     forward, backward, prior = evidence.copy(), evidence, np.ones(scores.shape)
-    for before, here in steps:
+    for before, here in steps(range(1, len(alive))):
         np.dot(forward[before], moves, out=prior[here])
         message = forward[here]
         message *= prior[here]
         message /= message.dot(ones)
-    for before, here in reversed(steps):
+    for before, here in steps(range(len(alive) - 1, 0, -1)):
         message = backward[before]
         message *= backward[here].dot(moves.T)
         message /= message.dot(ones)

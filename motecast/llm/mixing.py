@@ -65,7 +65,12 @@ def cycling_weights(weights: Sequence[float]) -> Column:
 
 
 def _with_targets(sources: DataFrame, settings: MixSettings) -> DataFrame:
-    """Share out the budget. Sources run dry in the order of supply per weight, so one pass finds the final rate."""
+    """Share out the budget by weight, again and again among the sources whose supply isn't used up.
+
+    That needs no loop. Sources run dry in the order of their supply per weight. Each row supposes
+    that just those before it do, and computes the words per unit of weight that are then left for
+    the rest. A wrong guess always gives too little, so the greatest rate is the true one.
+    """
     everything = "OVER ()"
     rest = "OVER (ORDER BY try_divide(supply, weight) DESC, source_key ROWS UNBOUNDED PRECEDING)"
     steps = {
