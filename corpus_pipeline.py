@@ -2,7 +2,8 @@
 
     spark-submit --conf spark.checkpoint.dir=<shared folder> corpus_pipeline.py <data folder> <shard folder>
 
-Each stage works on all that the one before it kept, and all but the last return documents.
+Each stage works on all that the one before it kept, and all but the last return documents with
+all their columns, whatever these are named. Texts count whole, however long, and no rows give none.
 """
 
 import argparse
@@ -15,27 +16,42 @@ from motecast.session import build_session
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn from all labels, and drop the documents that score at or above their language's threshold."""
+    """Learn from all labels, and drop the documents that score at or above their language's threshold.
+
+    Null and empty texts are scored as texts without words. Equal rows stay or go together, with or without an id.
+    """
     return toxicity.drop_toxic(docs, plans.read_corpus_table(spark, sf_dir, "labels"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id in each group of copies and near copies."""
+    """Keep the document with the smallest id in each group of copies and near copies.
+
+    Null and empty texts form one group. A null id counts as the largest, and a repeated row stays only once.
+    """
     return simhash_dedup.drop_near_duplicates(docs, plans.SIMHASH_SHINGLE_WORDS, plans.SIMHASH_MAX_DISTANCE)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain a benchmark item."""
+    """Drop the documents that contain a benchmark item.
+
+    Null and empty texts contain none. Equal rows stay or go together, with or without an id.
+    """
     return decontamination.decontaminate(docs, plans.read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring the sources to their target weights: each document is left out, kept, or kept twice."""
+    """Bring the sources to their target weights: each document is left out, kept, or kept twice.
+
+    Null is a source like any other, and texts without words are left out. A fixed seed settles all ties.
+    """
     return mixing.mix_documents(docs, mixing.cycling_weights(plans.MIX_WEIGHTS), plans.MIX_SETTINGS)
 
 
 def write_shards(spark: SparkSession, docs: DataFrame, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Write the token shards, by default under ``spark.checkpoint.dir``, and return one row per sequence."""
+    """Write the token shards, by default under ``spark.checkpoint.dir``, and return one row per sequence.
+
+    Null and empty texts add no tokens. A repeated row is written each time, and a null id is listed as null.
+    """
     return plans.shard_documents(docs, output)
 
 
