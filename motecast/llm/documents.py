@@ -58,5 +58,7 @@ def map_texts(documents: DataFrame, keep: Sequence[Column | str], kernel: TextKe
             for part in text_slices(batch["text"]):
                 *kept, texts = batch[part].columns
                 yield pa.record_batch([*kept, *kernel(texts)], schema=arrow_schema)
+        # The worker stays alive, perhaps idle beside stages that need all of the executor's memory.
+        pa.default_memory_pool().release_unused()
 
     return inputs.mapInArrow(run, schema)

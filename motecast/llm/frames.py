@@ -11,23 +11,27 @@ from motecast.sinks.scratch import new_folder
 
 MAX_BROADCAST_ROWS = 1_000_000
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# What holds while a working table is written.
+_WHILE_WRITING = {
+    # The table outlives any executor, so the shuffle files that fed it can be released at once.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Arrow batches lie outside the heap, and both the JVM and Python keep the memory of their largest one.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write ``rows`` to a new table in the shared folder and read them back.
-
-    The table outlives any executor, so the shuffle files that fed it are released at once. It is
-    removed when the application ends.
-    """
+    """Write ``rows`` to a new table in the shared folder, which goes when the application ends, and read them back."""
     spark = rows.sparkSession
-    folder, cleanup = new_folder(spark, purpose), spark.conf.get(_SHUFFLE_CLEANUP)
+    folder, before = new_folder(spark, purpose), {name: spark.conf.get(name) for name in _WHILE_WRITING}
     filesystem.create_temporary_folder(spark, folder)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
+        for name, value in _WHILE_WRITING.items():
+            spark.conf.set(name, value)
         rows.write.parquet(f"{folder}/rows", compression="zstd")
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, cleanup)
+        for name, value in before.items():
+            spark.conf.set(name, value)
     return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
