@@ -11,8 +11,9 @@ import numpy as np
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
-# The usual split pattern of byte-level BPE, which rank files don't carry.
-BYTE_BPE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The usual split pattern of byte-level BPE, which rank files don't carry. Grouping the alternatives
+# that need no look-ahead lets tiktoken hand them to its fast engine in one piece.
+BYTE_BPE_PATTERN = r"""(?:'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"""
 
 # BPE can take quadratic time or overflow its stack on an unbroken run, so these are encoded in parts.
 _LONGEST_RUN = 10_000
