@@ -155,7 +155,9 @@ def write_token_shards(
     def slot_of(part: pa.Array, number: pa.Array) -> pa.Array:
         return pa.array(order.slots(firsts[np.asarray(part)] + np.asarray(number)))
 
-    slotted = sequences.select(slot_of("part", "number").alias("slot"), "n_tokens", "doc_ids", "tokens")
+    # Without this mark, the optimizer would evaluate the function once more for each wave's filter.
+    slot = slot_of.asNondeterministic()("part", "number")
+    slotted = sequences.select(slot.alias("slot"), "n_tokens", "doc_ids", "tokens")
     n_shards, indexes = ceil(order.size / per_shard), []
     wave_shards = max(ceil(n_shards / settings.waves), 1)
     for first_shard in range(0, max(n_shards, 1), wave_shards):
