@@ -158,6 +158,7 @@ def write_token_shards(
     # Without this mark, the optimizer would evaluate the function once more for each wave's filter.
     slot = slot_of.asNondeterministic()("part", "number")
     slotted = sequences.select(slot.alias("slot"), "n_tokens", "doc_ids", "tokens")
+    write = partial(_write, folder=folder, per_shard=per_shard)
     n_shards, indexes = ceil(order.size / per_shard), []
     wave_shards = max(ceil(n_shards / settings.waves), 1)
     for first_shard in range(0, max(n_shards, 1), wave_shards):
@@ -165,8 +166,7 @@ def write_token_shards(
         n_ranges, shard = min(wave_shards, n_parts), f"(slot DIV {per_shard} - {first_shard})"
         wave = slotted.where(f"{shard} BETWEEN 0 AND {wave_shards - 1}")
         wave = wave.repartitionById(n_ranges, F.expr(f"int({shard} * {n_ranges} DIV {wave_shards})"))
-        index = wave.sortWithinPartitions("slot").mapInArrow(partial(_write, folder=folder, per_shard=per_shard), _INDEX)
-        indexes.append(materialize(index, "shard-index"))
+        indexes.append(materialize(wave.sortWithinPartitions("slot").mapInArrow(write, _INDEX), "shard-index"))
 
     described = {"vocabulary": vocabulary.name, "end_id": vocabulary.end_id, "dtype": vocabulary.dtype.str}
     with replacing(system, f"{root}/{MANIFEST}") as file:
