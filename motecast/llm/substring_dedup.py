@@ -50,12 +50,14 @@ def _window_hashes(word_hashes: np.ndarray, length: int) -> np.ndarray:
 
 def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct rows of a matrix in ascending order, and the place of each row among them."""
-    order = np.argsort(keys[:, 0]) if keys.shape[1] == 1 else np.lexsort(keys.T[::-1])
-    ordered, is_new = keys[order], np.ones(len(keys), bool)
-    is_new[1:] = (ordered[1:] != ordered[:-1]).any(axis=1)
-    numbers = np.empty(len(keys), np.int64)
+    order, is_new = np.argsort(keys[:, 0]), np.ones(len(keys), bool)
+    is_new[1:] = np.diff(keys[order, 0]) != 0
+    distinct, numbers = keys.take(order[is_new], axis=0), np.empty(len(keys), np.int64)
     numbers[order] = np.cumsum(is_new) - 1
-    return ordered[is_new], numbers
+    # Sorting by one column is many times faster, and is enough unless two hashes collide in it.
+    if keys.shape[1] > 1 and not np.array_equal(distinct.take(numbers, axis=0), keys):
+        return np.unique(keys, axis=0, return_inverse=True)
+    return distinct, numbers
 
 
 def _lowest(numbers: np.ndarray, values: np.ndarray, n_keys: int) -> np.ndarray:
