@@ -1,7 +1,6 @@
 """Ready-made tokenizers behind one interface: rank files of tiktoken, and files of tokenizers and sentencepiece."""
 
 import base64
-import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from pathlib import Path
@@ -16,8 +15,7 @@ from pyspark.sql import SparkSession
 BYTE_BPE_PATTERN = r"""(?:'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"""
 
 # BPE can take quadratic time or overflow its stack on an unbroken run, so these are encoded in parts.
-_LONGEST_RUN = 10_000
-_ENDLESS_RUN = re.compile(rf"(?<!\S)\S{{{_LONGEST_RUN},}}|(?<!\s)\s{{{_LONGEST_RUN},}}")
+_PART_CHARACTERS = 10_000
 
 
 @dataclass(frozen=True)
@@ -37,8 +35,8 @@ class Vocabulary:
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a whole text, followed by ``end_id``. The names of special tokens are ordinary text."""
-        runs = _ENDLESS_RUN.finditer(text) if len(text) > _LONGEST_RUN else ()
-        cuts = [cut for run in runs for cut in range(run.start() + _LONGEST_RUN, run.end(), _LONGEST_RUN)]
+        borders = range(_PART_CHARACTERS, len(text), _PART_CHARACTERS)
+        cuts = [cut for cut in borders if len(text[cut - _PART_CHARACTERS : cut].split(maxsplit=1)) < 2]
         parts = [self.encode_with(self.tokenizer.value, text[a:b]) for a, b in zip([0, *cuts], [*cuts, len(text)])]
         return np.concatenate([*parts, [self.end_id]], dtype=self.dtype, casting="unsafe")
 
