@@ -3,10 +3,11 @@
 import random
 
 import duckdb
+import numpy as np
 import pytest
 
 from motecast.llm import plans, plans_sql
-from motecast.llm.substring_dedup import longest_repeats, remove_repeats, repeated_passages
+from motecast.llm.substring_dedup import _distinct, longest_repeats, remove_repeats, repeated_passages
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import documents_of, odd_rows, prose
 
@@ -62,6 +63,11 @@ def test_doubling_goes_on_until_no_passage_survives(spark):
     assert_same_rows(found, [(2, 5), (3, 5), (4, 20), (5, 20)])
 
 
+def test_hashes_that_collide_in_their_first_half_stay_apart():
+    distinct, numbers = _distinct(np.array([[7, 2], [7, 1], [3, 9], [7, 2]], np.uint64))
+    assert (distinct.tolist(), numbers.tolist()) == ([[3, 9], [7, 1], [7, 2]], [2, 1, 0, 2])
+
+
 def test_no_rows_and_no_repeats(spark):
     assert remove_repeats(documents_of()).isEmpty()
     assert repeated_passages(documents_of((1, prose(1, 50)))).isEmpty()
