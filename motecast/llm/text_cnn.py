@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from motecast.llm.arrays import offsets_of, owners_of, ranges, sum_by
+from motecast.llm.arrays import offsets_of, ranges, sum_by
 from motecast.llm.learning import Adagrad, balancing_weights, sigmoid
 from motecast.llm.words import Words, hash_strings, split_letters
 
@@ -137,11 +137,13 @@ def _seed_table(network: TextCnn, words: Words, hashes: np.ndarray, targets: np.
     very long to come upon the few words that matter.
     """
     features, feature_no = np.unique(hashes, return_inverse=True)
-    occurrences = np.sort(feature_no.reshape(hashes.shape)[words.codes].T * len(targets) + owners_of(words.sizes), None)
-    feature, text = np.divmod(occurrences[np.diff(occurrences, prepend=-1) > 0], len(targets))
-    n_texts = np.bincount(feature, minlength=len(features))
-    # The lower Wilson bound, at three standard errors, on the share of class 1 among the texts with the feature.
-    hits, z = np.bincount(feature, targets[text], len(features)), 3.0
+    n_texts, hits = np.zeros((2, len(features)))
+    for codes, target in zip(np.split(words.codes, offsets_of(words.sizes)[1:-1]), targets):
+        present = np.unique(feature_no.reshape(hashes.shape)[codes])
+        n_texts[present] += 1
+        hits[present] += target
+    # The lower Wilson bound, at z standard errors, on the share of class 1 among the texts with the feature.
+    z = 3.0
     share = (hits + z**2 / 2 - z * np.sqrt(hits * (1 - hits / n_texts) + z**2 / 4)) / (n_texts + z**2)
     evidence = np.maximum(share - targets.mean(), 0) / (1 - targets.mean())
 
@@ -161,6 +163,8 @@ def fit_text_cnn(texts: pa.Array, targets: np.ndarray, settings: CnnSettings = C
         return network
     words = split_letters(texts)
     hashes, starts = _hashes(words, settings), offsets_of(words.sizes)
+    # Splitting took ten times the size of the texts, which Arrow would otherwise keep for good.
+    pa.default_memory_pool().release_unused()
     _seed_table(network, words, hashes, targets)
     rows, weights = network.rows_of(hashes), balancing_weights(targets) / settings.batch_size
     random = np.random.default_rng(settings.seed)
