@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from motecast.llm.documents import drop_listed, identity
 from motecast.llm.frames import MAX_BROADCAST_ROWS, broadcast_if_small, materialize, with_group_values
 from motecast.llm.hamming import BITS, HammingIndex
+from motecast.operators.frames import computed_once
 from motecast.session import shuffle_partitions
 
 # Weights are whole numbers, so that their sums don't depend on the order of the rows.
@@ -61,10 +62,10 @@ def _shingles(rows: DataFrame, keep: Sequence[str], start: str, n_words: str) ->
 
 def _fingerprints(masses: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``total`` mass and the SimHash of each group: a bit is set if over half of the mass has it set."""
-    votes = [F.expr(f"sum(mass * getbit(shingle, {bit})) AS votes_{bit}") for bit in range(BITS)]
-    bits = " | ".join(f"shiftleft(bigint(2 * votes_{bit} > total), {bit})" for bit in range(BITS))
-    counted = masses.groupBy(*keys).agg(F.sum("mass").alias("total"), *votes)
-    return counted.selectExpr(*keys, "total", f"{bits} AS fingerprint")
+    votes = F.array(*(F.expr(f"sum(mass * getbit(shingle, {bit}))") for bit in reversed(range(BITS))))
+    counted = masses.groupBy(*keys).agg(F.sum("mass").alias("total"), votes.alias("votes"))
+    bits = "aggregate(votes, 0L, (bits, vote) -> shiftleft(bits, 1) | bigint(2 * vote > total))"
+    return computed_once(counted, "fingerprint", bits).drop("votes")
 
 
 def _item_shingles(benchmark: DataFrame, settings: MatchSettings) -> DataFrame:
