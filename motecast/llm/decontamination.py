@@ -62,10 +62,12 @@ def _shingles(rows: DataFrame, keep: Sequence[str], start: str, n_words: str) ->
 
 def _fingerprints(masses: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``total`` mass and the SimHash of each group: a bit is set if over half of the mass has it set."""
-    votes = F.array(*(F.expr(f"sum(mass * getbit(shingle, {bit}))") for bit in reversed(range(BITS))))
-    counted = masses.groupBy(*keys).agg(F.sum("mass").alias("total"), votes.alias("votes"))
-    bits = "aggregate(votes, 0L, (bits, vote) -> shiftleft(bits, 1) | bigint(2 * vote > total))"
-    return computed_once(counted, "fingerprint", bits).drop("votes")
+    # A group is as small as an item. Looping over it avoids the very large generated code of 64 separate sums.
+    parts = F.collect_list(F.struct("shingle", "mass")).alias("parts")
+    listed = masses.groupBy(*keys).agg(F.sum("mass").alias("total"), parts)
+    vote = "aggregate(parts, 0L, (vote, part) -> if(getbit(part.shingle, bit) = 1, vote + part.mass, vote))"
+    bits = f"aggregate(sequence({BITS - 1}, 0), 0L, (bits, bit) -> shiftleft(bits, 1) | bigint(2 * {vote} > total))"
+    return computed_once(listed, "fingerprint", bits).drop("parts")
 
 
 def _item_shingles(benchmark: DataFrame, settings: MatchSettings) -> DataFrame:
