@@ -3,16 +3,18 @@
 In each pass a vector's *key* is its concatenated random-hyperplane bits. The vectors are ordered
 by key, and each is compared with a bounded window of its neighbours in that order. Where more
 vectors than a window holds agree in the key's leading bits, the window stretches over that whole
-run, so a large group of near copies loses no link. The verified links of all passes are united.
+*run*, so a large group of near copies loses no link. The verified links of all passes are united.
 
-The order is cut into segments, and a task compares at most two of them, so even a run of a third
-of all vectors is spread over the cluster. No pair leaves its task: a pair is counted in the first
-pass that brings it together, and the task returns counts per vector and a spanning forest.
+The order is cut between runs into *segments*, which tasks sort and search on their own. A run too
+long for one task is dealt into *tiles*, and a task compares two of them, so even a run of a third
+of all vectors is spread over the cluster. The pairs of a run never leave their task: each is counted
+in the first pass that puts it in one run, and the task returns counts per vector and a spanning
+forest. A task can tell that pass from the two vectors, so the passes need nothing from each other.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import reduce
+from itertools import batched
 from math import acos, ceil, log, log2, pi
 
 import numpy as np
@@ -22,10 +24,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from motecast.llm.components import unite, with_leaders
-from motecast.llm.frames import join_salted, materialize, salted, salts, with_group_values, with_offsets
+from motecast.llm.frames import MAX_BROADCAST_ROWS, join_salted, materialize, salted, salts, with_group_values
 
 _KEY_BITS = 48
 _ROWS_AT_A_TIME = 256
+_NO_PASS = -1
+
+_RUN = ["pass_no", "dimensions", "run"]
+_CELL = ["pass_no", "dimensions", "segment", "lower", "upper"]
+_LINKS = "node long, other long, n_links long, is_pair boolean"
 
 
 @dataclass(frozen=True)
@@ -34,6 +41,7 @@ class ProjectionSettings:
 
     Counting the links of a group of g near copies takes about g * g / 2 comparisons. With
     ``whole_runs`` off, windows never stretch: the cost is linear, and ``n_links`` is a lower bound.
+    The shuffle holds ``passes_at_a_time`` copies of the vectors; that and ``max_broadcast_rows`` change only the cost.
     """
 
     min_cosine: float = 0.9
@@ -42,10 +50,14 @@ class ProjectionSettings:
     segment_windows: int = 8
     whole_runs: bool = True
     seed: int = 0
+    passes_at_a_time: int = 3
+    max_broadcast_rows: int = MAX_BROADCAST_ROWS
 
     def __post_init__(self) -> None:
-        if not (0 < self.min_cosine <= 1 and 0 < self.recall < 1 and min(self.window, self.segment_windows) > 0):
-            raise ValueError("the cosine and the recall must lie between 0 and 1, and windows must not be empty")
+        if not (0 < self.min_cosine <= 1 and 0 < self.recall < 1):
+            raise ValueError("the cosine and the recall must lie between 0 and 1")
+        if min(self.window, self.segment_windows, self.passes_at_a_time) < 1:
+            raise ValueError("windows, segments and groups of passes must not be empty")
 
     def run_bits(self, n_vectors: int) -> int:
         """The number of leading bits at which a run of unrelated vectors just fits in a window."""
@@ -57,91 +69,116 @@ class ProjectionSettings:
         return ceil(log(1 - self.recall) / log(miss)) if miss else 1
 
 
-def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return np.asarray(pc.list_flatten(lists)).reshape(len(lists), -1)
+class _Hyperplanes:
+    """The random hashes of all passes. Each task draws the planes that it needs from the seed."""
+
+    def __init__(self, settings: ProjectionSettings, n_vectors: int) -> None:
+        self.n_passes, self.run_bits = settings.n_passes(n_vectors), settings.run_bits(n_vectors)
+        self._seed, self._drawn = settings.seed, {}
+
+    def keys(self, vectors: np.ndarray, pass_no: int, n_bits: int = _KEY_BITS) -> np.ndarray:
+        """The leading ``n_bits`` of each vector's key."""
+        name = self._seed, vectors.shape[1], pass_no
+        if name not in self._drawn:
+            self._drawn[name] = np.random.default_rng(name).normal(size=(_KEY_BITS, vectors.shape[1]))
+        return (vectors @ self._drawn[name][:n_bits].T > 0) @ (1 << np.arange(n_bits)[::-1])
+
+    def runs(self, vectors: np.ndarray, pass_no: int) -> np.ndarray:
+        """The run of each vector."""
+        return self.keys(vectors, pass_no, self.run_bits)
+
+    def first_shared_pass(self, vectors: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """For each pair of rows, the first pass that puts both in one run."""
+        first, waiting = np.full(len(left), _NO_PASS), np.arange(len(left))
+        for pass_no in range(self.n_passes):
+            if not len(waiting):
+                break
+            paired, runs = np.zeros(len(vectors), bool), np.zeros(len(vectors), np.int64)
+            paired[left] = paired[right] = True
+            runs[paired] = self.runs(vectors[paired], pass_no)
+            apart = runs[left] != runs[right]
+            first[waiting[~apart]] = pass_no
+            waiting, left, right = waiting[apart], left[apart], right[apart]
+        return first
 
 
 def _unit_vectors(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    vectors = _matrix(lists).astype(np.float64)
+    vectors = np.asarray(pc.list_flatten(lists)).reshape(len(lists), -1).astype(np.float64)
     # Scaling by a power of two is exact, and keeps the squares from overflowing or vanishing.
     vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _sort_keys(batches: Iterator[pa.RecordBatch], n_passes: int, seed: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for dimensions in batch["dimensions"].unique().to_pylist():
-            part = batch.filter(pc.equal(batch["dimensions"], dimensions))
-            vectors, named = _unit_vectors(part["embedding"]), part.drop_columns("embedding")
-            for pass_no in range(n_passes):
-                planes = np.random.default_rng([seed, dimensions, pass_no]).normal(size=(dimensions, _KEY_BITS))
-                keys = (vectors @ planes > 0) @ (1 << np.arange(_KEY_BITS))
-                yield named.append_column("pass_no", pa.repeat(pass_no, len(part))).append_column("key", pa.array(keys))
-
-
-def _places(nodes: DataFrame, settings: ProjectionSettings) -> DataFrame:
-    """For each ``node``, its ``places``: per pass its rank, and the first and last rank of its window."""
-    n_nodes = nodes.count()
-    keys = nodes.selectExpr("node", "xxhash64(embedding) AS tie", "dimensions", "embedding").mapInArrow(
-        partial(_sort_keys, n_passes=settings.n_passes(n_nodes), seed=settings.seed),
-        "node long, tie long, dimensions int, pass_no long, key long",
-    )
-    keys = materialize(keys, "projection-keys")
-    ranked = with_offsets(keys, ["pass_no", "dimensions"], ["key", "tie", "node"], F.lit(1), "rank")
-    ranked = ranked.withColumn("run", F.shiftright("key", _KEY_BITS - settings.run_bits(n_nodes)))
-    low, high = F.greatest(F.col("rank") - settings.window, F.lit(0)), F.col("rank") + settings.window
+def _in_runs(nodes: DataFrame, planes: _Hyperplanes, passes: tuple[int, ...]) -> DataFrame:
+    """Each node once for each of some consecutive passes, with its ``run``."""
+
+    @F.arrow_udf("array<long>")
+    def runs_of(embeddings: pa.Array) -> pa.Array:
+        sizes, runs = np.asarray(pc.list_value_length(embeddings)), np.empty((len(embeddings), len(passes)), np.int64)
+        for size in np.unique(sizes):
+            vectors = _unit_vectors(embeddings.filter(sizes == size))
+            runs[sizes == size] = np.stack([planes.runs(vectors, pass_no) for pass_no in passes], axis=1)
+        return pa.ListArray.from_arrays(np.arange(0, runs.size + 1, len(passes)), runs.ravel())
+
+    placed = nodes.select("*", F.posexplode(runs_of("embedding")).alias("pass_no", "run"))
+    return placed.withColumn("pass_no", F.col("pass_no") + passes[0])
+
+
+def _cells(placed: DataFrame, settings: ProjectionSettings) -> DataFrame:
+    """Put each node in the *cells* that search it: its segment, or every pair of tiles that includes its own."""
+    n_tiles = F.ceil(F.count("*") / (settings.window * settings.segment_windows)).alias("n_tiles")
+    crowded = materialize(placed.groupBy(*_RUN).agg(n_tiles).where("n_tiles > 1"), "crowded-runs")
+    if crowded.count() <= settings.max_broadcast_rows:
+        placed = placed.join(F.broadcast(crowded), _RUN, "left").fillna(1, "n_tiles")
+    else:
+        placed = with_group_values(placed, _RUN, "node", n_tiles)
+    tiled = placed.withColumn("tile", F.pmod(F.xxhash64("tie", "pass_no"), "n_tiles"))
+    facing = tiled.withColumn("facing", F.expr("explode(sequence(0, n_tiles - 1))" if settings.whole_runs else "tile"))
+    segment = f"if(n_tiles > 1, -1 - run, run DIV {settings.segment_windows}) AS segment"
+    cells = facing.selectExpr("*", segment, "least(tile, facing) AS lower", "greatest(tile, facing) AS upper")
+    return cells.drop("n_tiles", "facing")
+
+
+def _compare(cell: pa.Table, planes: _Hyperplanes, settings: ProjectionSettings) -> pa.Table:
+    """Sort a cell and verify the pairs in its windows; of two tiles, the pairs with one vector in each."""
+    pass_no, vectors = cell["pass_no"][0].as_py(), _unit_vectors(cell["embedding"])
+    order = np.lexsort([cell["tie"], planes.keys(vectors, pass_no), cell["run"], cell["tile"]])
+    nodes, copies, runs, tiles = (cell[name].to_numpy()[order] for name in ("node", "copies", "run", "tile"))
+    vectors, ends = vectors[order], np.arange(len(cell)) + settings.window + 1
     if settings.whole_runs:
-        ends = F.min("rank").alias("run_first"), F.max("rank").alias("run_last")
-        ranked = ranked.withColumn("stretch", F.floor(F.col("rank") / settings.window))
-        ranked = with_group_values(ranked, ["pass_no", "dimensions", "run"], "stretch", *ends)
-        low, high = F.least(low, "run_first"), F.greatest(high, "run_last")
-    place = F.struct("pass_no", "rank", low.alias("low"), high.alias("high"))
-    return ranked.groupBy("node").agg(F.sort_array(F.collect_list(place)).alias("places"))
-
-
-def _compare(cell: pa.Table, settings: ProjectionSettings) -> pa.Table:
-    """Verify the pairs that start in a cell's lower segment and end in its upper one."""
-    cell = cell.sort_by("rank")
-    pass_no, lower, upper = (cell[name][0].as_py() for name in ("pass_no", "lower", "upper"))
-    vectors, copies, segment = _unit_vectors(cell["embedding"]), cell["copies"].to_numpy(), cell["segment"].to_numpy()
-    ranks, reach = _matrix(cell["ranks"]).T, _matrix(cell["reaches"]).T
-    n_lower, first_upper = np.searchsorted(segment, lower, "right"), np.searchsorted(segment, upper)
-    n_links, roots = np.zeros(len(cell), np.int64), np.arange(len(cell))
+        ends = np.maximum(ends, np.searchsorted(runs, runs, "right"))
+    n_lower, first_upper = np.searchsorted(tiles, tiles[0], "right"), np.searchsorted(tiles, tiles[-1])
+    n_links, roots, found = np.zeros(len(cell), np.int64), np.arange(len(cell)), []
+
+    def report(rows: np.ndarray, others: np.ndarray, counts: np.ndarray, is_pair: bool) -> None:
+        columns = nodes[rows], nodes[others], counts, np.full(len(rows), is_pair)
+        found.append(pa.table(list(columns), ["node", "other", "n_links", "is_pair"]))
+
     for start in range(0, n_lower, _ROWS_AT_A_TIME):
         stop, first = min(start + _ROWS_AT_A_TIME, n_lower), max(start, first_upper)
-        last = np.searchsorted(ranks[pass_no], ranks[pass_no, stop - 1] + reach[pass_no, stop - 1], "right")
-        left, right = np.nonzero(vectors[start:stop] @ vectors[first:last].T >= settings.min_cosine)
-        left, right = left + start, right + first
-        left, right = left[left < right], right[left < right]
-        for each in range(pass_no + 1):
-            gap = ranks[each, right] - ranks[each, left]
-            together = (gap <= reach[each, left]) & (-gap <= reach[each, right])
-            is_ours = together == (each == pass_no)
-            left, right = left[is_ours], right[is_ours]
-        np.add.at(n_links, np.concatenate([left, right]), copies[np.concatenate([right, left])])
-        unite(roots, left, right)
-    nodes = cell["node"].to_numpy()
-    return pa.table({"node": nodes, "other": nodes[roots], "n_links": n_links}).filter(n_links > 0)
+        left, right = np.nonzero(vectors[start:stop] @ vectors[first : ends[stop - 1]].T >= settings.min_cosine)
+        pairs = np.stack([left + start, right + first])
+        pairs = pairs.compress((pairs[0] < pairs[1]) & (pairs[1] < ends[pairs[0]]), axis=1)
+        owner = planes.first_shared_pass(vectors, *pairs) if settings.whole_runs else np.full(pairs.shape[1], _NO_PASS)
+        ours, loose = pairs[:, owner == pass_no], pairs[:, owner == _NO_PASS]
+        np.add.at(n_links, ours.ravel(), copies[ours[::-1].ravel()])
+        unite(roots, *ours)
+        report(loose.ravel(), loose[::-1].ravel(), copies[loose[::-1].ravel()], True)
+    linked = np.flatnonzero(n_links)
+    report(linked, roots[linked], n_links[linked], False)
+    return pa.concat_tables(found).combine_chunks()
 
 
 def _links(nodes: DataFrame, settings: ProjectionSettings) -> DataFrame:
     """Edges (``node``, ``other``) that span the links, each with a part of the node's ``n_links``."""
-    size = settings.window * settings.segment_windows
-    placed = nodes.join(_places(nodes, settings), "node").selectExpr("*", "inline(places)")
-    reached = f"explode(sequence(low DIV {size}, high DIV {size})) AS reached"
-    facing = placed.selectExpr("*", f"rank DIV {size} AS segment", reached)
-    cells = facing.selectExpr(
-        "pass_no",
-        "dimensions",
-        "least(segment, reached) AS lower",
-        "greatest(segment, reached) AS upper",
-        *("segment", "rank", "node", "copies", "embedding"),
-        "slice(places.rank, 1, pass_no + 1) AS ranks",
-        "transform(slice(places, 1, pass_no + 1), place -> place.high - place.rank) AS reaches",
-    )
-    by_cell = cells.groupBy("pass_no", "dimensions", "lower", "upper")
-    found = by_cell.applyInArrow(lambda cell: _compare(cell, settings), "node long, other long, n_links long")
-    return materialize(found, "embedding-links")
+    planes, found = _Hyperplanes(settings, nodes.count()), []
+    nodes = nodes.selectExpr("node", "digest[0] AS tie", "copies", "dimensions", "embedding")
+    for passes in batched(range(planes.n_passes), settings.passes_at_a_time):
+        cells = _cells(_in_runs(nodes, planes, passes), settings).groupBy(*_CELL)
+        found.append(materialize(cells.applyInArrow(lambda cell: _compare(cell, planes, settings), _LINKS), "links"))
+    links = reduce(DataFrame.union, found)
+    # A pair that no run accounts for is reported by every window that holds it.
+    return links.where("NOT is_pair").union(links.where("is_pair").distinct()).drop("is_pair")
 
 
 def near_duplicate_vectors(embeddings: DataFrame, settings: ProjectionSettings = ProjectionSettings()) -> DataFrame:
@@ -158,13 +195,15 @@ def near_duplicate_vectors(embeddings: DataFrame, settings: ProjectionSettings =
     rows = salted(given.where(usable), "vec_id")
     members = F.min("vec_id").alias("first_member"), F.count("*").alias("copies")
     distinct = rows.groupBy("embedding").agg(*members, salts())
-    numbered = distinct.withColumns({"node": F.monotonically_increasing_id(), "dimensions": F.size("embedding")})
-    nodes = materialize(numbered, "distinct-vectors")
+    # Rows find their node again by a 128-bit digest, so that the vectors need not move for it.
+    digest = F.array(*(F.xxhash64(F.lit(seed), "embedding") for seed in range(2)))
+    names = {"node": F.monotonically_increasing_id(), "digest": digest, "dimensions": F.size("embedding")}
+    nodes = materialize(distinct.withColumns(names), "distinct-vectors")
 
     links = _links(nodes, settings)
     counts = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-    leaders = with_leaders(nodes.select("node", "first_member"), links).join(counts, "node", "left")
-    linked = join_salted(rows, nodes.join(leaders.drop("first_member"), "node"), ["embedding"])
+    leaders = with_leaders(nodes.drop("embedding"), links).join(counts, "node", "left")
+    linked = join_salted(rows.select("vec_id", "salt", digest.alias("digest")), leaders, ["digest"])
     results = linked.selectExpr("vec_id", "coalesce(n_links, 0) + copies - 1 AS n_links", "leader AS component_id")
     alone = given.where(~usable).selectExpr("vec_id", "0L AS n_links", "vec_id AS component_id")
     return results.union(alone).withColumn("kept", F.expr("vec_id <=> component_id"))
