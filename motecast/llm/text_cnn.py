@@ -3,9 +3,13 @@
 A word's vector is the sum of two rows of a hashed table, one for the word and one for its stem.
 Filters of several widths slide over the whole text, each keeps its strongest response, and a
 logistic layer weighs these. Max pooling lets three words in ten thousand decide the score.
+
+A maximum can't tell one ambiguous word from a heap of them. So some further filters keep their
+second-strongest response, as in k-max pooling (Kalchbrenner, Grefenstette and Blunsom, 2014).
 """
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,13 +25,17 @@ _BLANK = 0
 
 @dataclass(frozen=True)
 class CnnSettings:
-    """The shape and training of the network. A word or stem is learnt if ``min_texts`` training texts have it."""
+    """The shape and training of the network. A word or stem is learnt if ``min_texts`` training texts have it.
+
+    The ``repeat_filters`` are one word wide and keep their second-strongest response.
+    """
 
     table_rows: int = 1 << 18
     dimensions: int = 16
     stem_letters: int = 5
     widths: tuple[int, ...] = (1, 2, 3)
     filters_per_width: int = 16
+    repeat_filters: int = 16
     min_texts: int = 3
     epochs: int = 8
     batch_size: int = 16
@@ -41,6 +49,13 @@ def _hashes(words: Words, settings: CnnSettings) -> np.ndarray:
     return np.stack([hash_strings(words.vocabulary, 1), hash_strings(stems, 2)], axis=1)
 
 
+def _second_strongest(responses: np.ndarray, starts: np.ndarray, strongest: np.ndarray) -> np.ndarray:
+    """Per filter and stretch of windows, the runner-up to ``strongest``, which it equals in a tie."""
+    is_top = responses == np.repeat(strongest, np.diff(starts, append=responses.shape[1]), axis=1)
+    below = np.maximum.reduceat(np.where(is_top, -np.inf, responses), starts, axis=1)
+    return np.where(np.add.reduceat(is_top, starts, axis=1, dtype=np.int32) > 1, strongest, below)
+
+
 class TextCnn:
     """The network. Each row of the table is tagged with the hash that owns it.
 
@@ -53,8 +68,10 @@ class TextCnn:
         self.table = np.zeros((settings.table_rows, settings.dimensions), np.float32)
         self.tags = np.zeros(settings.table_rows, np.uint64)
         # All filters are stored at the greatest width; the mask holds a narrower one's surplus at zero.
-        self.reach = max(settings.widths)
-        widths = np.repeat(settings.widths, settings.filters_per_width)
+        # With a reach of two, even an empty text has a second window.
+        self.reach = max(2, *settings.widths)
+        widths = np.array([*np.repeat(settings.widths, settings.filters_per_width), *[1] * settings.repeat_filters])
+        self.repeats = slice(len(widths) - settings.repeat_filters, None)
         self.mask = np.repeat(np.arange(self.reach) < widths[:, None], settings.dimensions, axis=1)
         self.filters = (random.normal(0, 0.1, self.mask.shape) * self.mask).astype(np.float32)
         self.filters[:, 0] += 1
@@ -89,22 +106,32 @@ class TextCnn:
         rows = np.vstack([self.rows_of(_hashes(words, self.settings)), [_BLANK, _BLANK]])
         vectors = self.table[rows[:, 0]] + self.table[rows[:, 1]]
         windows, borders = self.lay_out(words.codes, words.sizes, len(rows) - 1)
-        pooled = np.full((len(texts), len(self.filters)), -np.inf)
+        pooled = np.full((len(self.filters), len(texts)), -np.inf)
+        repeats, second = self.repeats, pooled[self.repeats].copy()
         for start in range(0, len(windows), _POSITIONS_AT_A_TIME):
             part = windows[start : start + _POSITIONS_AT_A_TIME]
             responses = self.filters @ vectors.take(part, axis=0).reshape(len(part), -1).T
             within = slice(np.searchsorted(borders, start, "right") - 1, np.searchsorted(borders, start + len(part)))
-            strongest = np.maximum.reduceat(responses, np.maximum(borders[within] - start, 0), axis=1)
-            pooled[within] = np.maximum(pooled[within], strongest.T)
-        return sigmoid(self.head(pooled)[1])
+            starts = np.maximum(borders[within] - start, 0)
+            strongest = np.maximum.reduceat(responses, starts, axis=1)
+            runner_up = _second_strongest(responses[repeats], starts, strongest[repeats])
+            beaten = np.minimum(pooled[repeats, within], strongest[repeats])
+            second[:, within] = np.maximum.reduce([second[:, within], runner_up, beaten])
+            pooled[:, within] = np.maximum(pooled[:, within], strongest)
+        pooled[repeats] = second
+        return sigmoid(self.head(np.ascontiguousarray(pooled.T))[1])
 
     def strongest_windows(self, rows: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """For texts given as the table rows of their words, the rows in the window that excites each filter most."""
+        """For texts given as the table rows of their words, the rows in the window that each filter keeps."""
         rows = np.vstack([rows, [_BLANK, _BLANK]])
         vectors = self.table[rows[:, 0]] + self.table[rows[:, 1]]
         windows, borders = self.lay_out(np.arange(len(rows) - 1), sizes, len(rows) - 1)
         responses = self.filters @ vectors.take(windows, axis=0).reshape(len(windows), -1).T
-        best = [start + responses[:, start:stop].argmax(axis=1) for start, stop in zip(borders, borders[1:])]
+        best = []
+        for start, stop in pairwise(borders):
+            repeated = responses[self.repeats, start:stop]
+            repeated[np.arange(len(repeated)), repeated.argmax(axis=1)] = -np.inf
+            best.append(start + responses[:, start:stop].argmax(axis=1))
         return rows[windows[np.array(best)]]
 
     def pool(self, strongest: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
