@@ -90,7 +90,9 @@ class _TreeBuilder:
         if (tag in _BLOCKS or tag in ("br", "hr")) and not self.open[-1].unread:
             self.end_line()
         self.in_link |= tag == "a" and "href" in attributes
-        if tag in _BLOCKS or (hidden or tag in _UNREAD) and tag not in _VOID and not source.endswith("/"):
+        # An inline element matters only if it hides text, or if its end tag could be taken for that of one that does.
+        matters = hidden or tag in _UNREAD or self.n_open[tag]
+        if tag in _BLOCKS or matters and tag not in _VOID and not source.endswith("/"):
             parent = self.open[-1]
             self.nodes.append(Node(tag, parent, attributes, unread=parent.unread or hidden or tag in _UNREAD))
             self.open.append(self.nodes[-1])
@@ -104,6 +106,8 @@ class _TreeBuilder:
             self.end_line()
         n_before = self.n_open[tag]
         while n_before and self.n_open[tag] == n_before:
+            if self.pieces and not self.open[-1].unread:
+                self.end_line()
             self.n_open[self.open.pop().tag] -= 1
 
 

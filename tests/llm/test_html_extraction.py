@@ -21,6 +21,8 @@ CASES = {
     "<title>t</title><style>p{}</style><SCRIPT>if (a<b) w('</p>')</SCRIPT><!-- <p>no --><p title='a>b'>1 < 2": "1 < 2",
     "<ul><li>a<li>b<ul><li>c</ul></ul><table><tr><td>d<td>e<tr><td>f</table>g": "a\nb\nc\nd\ne\nf\ng",
     "<p>a<span hidden>b</span> c<svg><text>d</text></svg><button>e</button></p><p style='display: none'>f": "a c",
+    "<p>a <span hidden>b<span>c</span>d</span>e": "a e",
+    "<div>a<span hidden>never closed</div>b": "a\nb",
     f"<h2 id=side-effects>a &#{'0' * 5000}98; &#{'9' * 5000};": "a b \N{REPLACEMENT CHARACTER}",
     "<header><h1>Site</h1></header><nav>m</nav><article><header><h1>T</h1></header><p>long text</p><aside>s</aside>"
     "<div class='ad-slot'>x</div><form>f</form><footer>e</footer></article><p>outside": "T\nlong text",
