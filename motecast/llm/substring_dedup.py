@@ -13,7 +13,7 @@ search send 4 bytes per hash, as a false alarm does no harm; a level that decide
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
-from math import ceil
+from math import ceil, isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +25,10 @@ from motecast.llm.documents import WORD, identity
 from motecast.llm.frames import materialize
 from motecast.llm.words import hash_strings, split_words
 
-BLOCK_BYTES = 2 << 20
+_SMALLEST_BLOCK_BYTES = 2 << 20
+_LARGEST_BLOCK_BYTES = 64 << 20
+# The text of about ten windows: the least that makes a row from a block to a bucket worth its overhead.
+_BYTES_PER_ROW = 60
 
 _PASSAGES = "doc_id long, text_hash long, start long, n_words long, text string"
 
@@ -138,9 +141,19 @@ def _answer(questions: pa.Table, level: _Level) -> pa.Table:
     return pa.table({"block": questions["block"], "bucket": questions["bucket"], "n_keys": sizes, "flags": flags})
 
 
-def _search(passages: DataFrame, level: _Level, block_bytes: int) -> DataFrame:
-    """Run one level. Blocks and buckets grow in number with the passages, not in size."""
+def block_bytes_for(n_bytes: int) -> int:
+    """The size of a block for so much text, unless the caller gives ``block_bytes``. It changes only the cost.
+
+    Every block writes a row to every bucket. Where those rows would get too short, blocks grow,
+    though only as far as a task's memory allows.
+    """
+    return min(max(isqrt(n_bytes * _BYTES_PER_ROW), _SMALLEST_BLOCK_BYTES), _LARGEST_BLOCK_BYTES)
+
+
+def _search(passages: DataFrame, level: _Level, block_bytes: int | None) -> DataFrame:
+    """Run one level."""
     n_bytes = passages.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    block_bytes = block_bytes or block_bytes_for(n_bytes)
     n_blocks = max(ceil(n_bytes / block_bytes), 4 * passages.sparkSession.sparkContext.defaultParallelism)
     dealt = passages.drop("n_words").withColumn("block", F.pmod(F.xxhash64("doc_id"), n_blocks))
     questions = dealt.groupBy("block").applyInArrow(
@@ -166,7 +179,7 @@ def _doubled(length: int) -> Iterator[int]:
 
 
 def repeated_passages(
-    documents: DataFrame, window: int = 20, seed_window: int = 5, block_bytes: int = BLOCK_BYTES
+    documents: DataFrame, window: int = 20, seed_window: int = 5, block_bytes: int | None = None
 ) -> DataFrame:
     """The runs of windows of ``window`` words whose word sequence also starts earlier in the corpus.
 
@@ -185,7 +198,7 @@ def repeated_passages(
             return passages
 
 
-def longest_repeats(documents: DataFrame, seed_window: int = 5, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def longest_repeats(documents: DataFrame, seed_window: int = 5, block_bytes: int | None = None) -> DataFrame:
     """How long the repeats in a corpus are, which helps to choose a window.
 
     Returns ``doc_id``, ``text_hash`` and ``longest_repeat``: the greatest of ``seed_window``, twice
@@ -203,7 +216,7 @@ def longest_repeats(documents: DataFrame, seed_window: int = 5, block_bytes: int
 
 
 def remove_repeats(
-    documents: DataFrame, window: int = 20, seed_window: int = 5, block_bytes: int = BLOCK_BYTES
+    documents: DataFrame, window: int = 20, seed_window: int = 5, block_bytes: int | None = None
 ) -> DataFrame:
     """Remove every word covered by a window that also starts in a smaller ``doc_id`` or earlier in the same one.
 

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from motecast.llm import plans, plans_sql
-from motecast.llm.substring_dedup import _distinct, longest_repeats, remove_repeats, repeated_passages
+from motecast.llm.substring_dedup import _distinct, block_bytes_for, longest_repeats, remove_repeats, repeated_passages
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import documents_of, odd_rows, prose
 
@@ -80,3 +80,7 @@ def test_the_plan_equals_its_sql(spark, sample_data):
     found = plans.repeated_passage_removal(spark, str(sample_data / "sf0.001"))
     assert found.columns == wanted.column_names
     assert_same_rows(found, wanted)
+
+
+def test_blocks_grow_with_a_large_corpus_within_a_task_s_memory():
+    assert [block_bytes_for(n_bytes) >> 20 for n_bytes in (0, 30 * 10**9, 10**12, 10**14, 10**16)] == [2, 2, 7, 64, 64]
