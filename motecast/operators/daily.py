@@ -34,10 +34,15 @@ def daily_sums(readings: DataFrame) -> DataFrame:
     return aggregate(readings, DEVICE_DAY, *sums, "count(*) AS sample_count")
 
 
+def add_up_days(parts: DataFrame) -> DataFrame:
+    """One row per device-day, with the sum of every other column."""
+    return aggregate(parts, DEVICE_DAY, *[f"sum({name}) AS {name}" for name in parts.columns if name not in DEVICE_DAY])
+
+
 def merge_daily_sums(sums: DataFrame) -> DataFrame:
     """Add up the ``daily_sums`` of each device-day, and put the daily averages beside the totals."""
-    totals = aggregate(sums, DEVICE_DAY, *[f"sum({name}) AS {name}" for name in sums.columns if name not in DEVICE_DAY])
-    return with_columns(totals, **{measure: to_hundredths(f"{measure}_sum / sample_count") for measure in MEASURES})
+    means = {measure: to_hundredths(f"{measure}_sum / sample_count") for measure in MEASURES}
+    return with_columns(add_up_days(sums), **means)
 
 
 def daily_tallies(items: DataFrame) -> DataFrame:

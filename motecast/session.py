@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
+# Up to this many keys, a lookup names them to the Parquet reader, which then skips the pages without any.
+MAX_LOOKUP_KEYS = 500
+
 # No result depends on these settings, nor on the session's time zone or ANSI mode.
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -17,7 +20,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A full run generates more classes than the default of 100, and would compile them again and again.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # The running aggregates keep a row per device and day, which belongs on disk and not on the heap.
+    "spark.sql.parquet.pushdown.inFilterThreshold": str(MAX_LOOKUP_KEYS),
+    # A stream may keep a row per device, which belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

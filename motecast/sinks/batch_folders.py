@@ -1,84 +1,175 @@
-"""A stream's table: plain Parquet under ``<partition>=<value>/batch=<number>``.
+"""A stream's table: plain Parquet under ``<partition>=<value>/batches=<first>-<last>``.
 
-A batch writes only its own folders and reads only those of earlier batches. So it costs what it
-touches, however old the table is, and a replay after a stop does exactly the same again.
+A batch writes only the rows that it changes, to a folder of its own. Of a key's rows, those with
+the highest ``batch`` are current. To keep reads cheap, a batch now and then *folds* the newest
+folders into its own, whose name then starts with the first batch that it covers.
+
+A batch reads only the folders of earlier batches, so a replay after a stop does exactly the same again.
 """
 
-from collections.abc import Iterable, Sequence
+import re
+from collections.abc import Callable, Iterable, Sequence
+from math import inf
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from motecast import filesystem
+from motecast.functions.literals import lookup, text_literal
+from motecast.operators.frames import with_columns
+from motecast.session import MAX_LOOKUP_KEYS
+from motecast.sinks.table import newest_versions, overlaid
 from motecast.sources.tables import empty_table
 
+# A folder is folded once the newer ones together are this many times as large. So a row is
+# rewritten, and a partition has live folders, only in proportion to the logarithm of its size.
+FOLD_RATIO = 3
+
+# Parquet skips pages by their range of devices, so looking a device up reads this many rows of a folder.
+PAGE_ROWS = 256
+
+_NAME = re.compile(r"batches=(-?\d+)-(-?\d+)")
+
+
+class Folder(NamedTuple):
+    """What the batches from ``first`` to ``last`` changed in one partition."""
+
+    first: int
+    last: int
+    path: str
+
 
 class BatchFolders:
-    """Either the newest folder of a partition is its present content (``latest``), or all are (``everything``)."""
+    """A table of rows with a ``device_id``. With a ``key`` it takes ``upsert``, and without one ``append``.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition: str):
+    Partitions are named by their value as text. A table without a ``partition`` column has one, named "".
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, key: Sequence[str] = (), partition: str | None = None
+    ):
         self.spark = spark
         self.path = path
-        self.schema = schema
-        self.partition = partition
-
-    def touched_by(self, rows: DataFrame) -> list:
-        """The partitions of ``rows``. They are days or a fixed number of buckets, so the list is short."""
-        return [value for (value,) in rows.select(self.partition).distinct().collect()]
+        self.schema = f"{schema}, batch bigint"
+        self.key = list(key)
+        self.partition_by = [partition] if partition else []
+        self._partition_name = f"CAST({partition} AS STRING)" if partition else "''"
 
-    def write(self, rows: DataFrame, batch: int) -> None:
+    def append(self, rows: DataFrame, batch: int) -> None:
         """Write a batch's folder in each partition that has ``rows``, in place of what a stopped attempt left."""
-        typed = rows.to(StructType.fromDDL(self.schema)).hint("rebalance", self.partition)
-        numbered = typed.withColumn("batch", F.lit(batch)).sortWithinPartitions(self.partition, "batch", "device_id")
-        writer = numbered.write.option("partitionOverwriteMode", "dynamic").partitionBy(self.partition, "batch")
-        writer.parquet(self.path, mode="overwrite")
+        self._write(with_columns(rows, batch=f"{batch}L"), batch, {})
 
-    def upsert(self, rows: DataFrame, key: Sequence[str], batch: int) -> list:
-        """Put ``rows`` in place of earlier rows with their key, and return the partitions that this renewed.
+    def upsert(self, rows: DataFrame, batch: int, combine: Callable[[DataFrame], DataFrame] | None = None) -> list[str]:
+        """Put ``rows``, which should be cached, in place of the earlier rows of their keys. Returns their partitions.
 
-        ``rows`` is read more than once.
+        With ``combine``, what is stored is its result over ``rows`` together with those earlier rows.
         """
-        touched = self.touched_by(rows)
-        untouched_rows = self.latest(touched, before=batch).join(rows, list(key), "left_anti")
-        self.write(untouched_rows.unionByName(rows.select(*untouched_rows.columns)), batch)
+        touched = self._touched_by(rows)
+        folded = {value: self._outgrown(self.live_folders(value, batch)) for value in touched}
+        for value in self.finished_by(touched, batch):
+            if len(live := self.live_folders(value, batch)) > 1 or value in touched:
+                folded[value] = live
+        changed = rows
+        if combine:
+            changed = combine(self._matching(rows, touched, batch).select(*rows.columns).union(rows))
+        kept = self._current(folded.values()).join(rows, self.key, "left_anti")
+        self._write(kept.unionByName(with_columns(changed, batch=f"{batch}L").select(*kept.columns)), batch, folded)
         return touched
 
-    def partitions(self) -> list[str]:
-        """The values of all partitions, as sorted text."""
-        return self._values_under(self.path, self.partition)
-
-    def version(self, value: object, before: int | None = None) -> int | None:
-        """The last batch that wrote a partition, or the last one ``before`` a batch; None if there is none."""
-        if before is not None and filesystem.exists(self.spark, self._folder(value, before - 1)):
-            return before - 1
-        return max((batch for batch in self._batches(value) if before is None or batch < before), default=None)
+    def finished_by(self, touched: Sequence[str], batch: int) -> list[str]:
+        """The partitions that a batch folds whole, because few changes are still to come. None, unless overridden."""
+        return []
 
-    def latest(self, values: Iterable | None = None, before: int | None = None) -> DataFrame:
+    def partitions(self) -> list[str]:
+        """The values of all partitions, sorted."""
+        if not self.partition_by:
+            return [""]
+        names = (name.partition("=") for name in filesystem.list_names(self.spark, self.path))
+        return [value for column, _, value in names if column in self.partition_by]
+
+    def live_folders(self, value: str, before: float = inf) -> list[Folder]:
+        """The folders that make up a partition, oldest first: now, or as it was ``before`` a batch."""
+        live = []
+        for folder in sorted(self._folders(value), key=lambda folder: (-folder.last, folder.first)):
+            if folder.last < before:
+                live.append(folder)
+                before = folder.first
+        return live[::-1]
+
+    def last_batch(self, values: Iterable[str] | None = None) -> int:
+        """The last batch that wrote to some or all partitions; -1 if there is none."""
+        return max((folder.last for value in self._or_all(values) for folder in self._folders(value)), default=-1)
+
+    def latest(self, values: Iterable[str] | None = None, before: float = inf) -> DataFrame:
         """The rows of some or all partitions as they are, or as they were ``before`` a batch."""
-        versions = {value: self.version(value, before) for value in (self.partitions() if values is None else values)}
-        return self._scan([self._folder(value, batch) for value, batch in versions.items() if batch is not None])
-
-    def everything(self) -> DataFrame:
-        """The rows that all batches wrote."""
-        return self._scan([self.path] if self.partitions() else [])
+        return self._current(self.live_folders(value, before) for value in self._or_all(values)).drop("batch")
 
-    def superseded(self) -> list[str]:
-        """The folders that ``latest`` needs no more, even in a replay, for the storage's retention rule to expire."""
-        return [self._folder(value, batch) for value in self.partitions() for batch in self._batches(value)[:-2]]
-
-    def _values_under(self, folder: str, column: str) -> list[str]:
-        names = (name.partition("=") for name in filesystem.list_names(self.spark, folder))
-        return [value for name, _, value in names if name == column]
+    def changes(self, values: Iterable[str], after: int) -> DataFrame:
+        """The present rows of some partitions that were written ``after`` a batch."""
+        newer = ([folder for folder in self.live_folders(value) if folder.last > after] for value in values)
+        return self._current(newer).where(f"batch > {after}").drop("batch")
 
-    def _batches(self, value: object) -> list[int]:
-        return sorted(map(int, self._values_under(f"{self.path}/{self.partition}={value}", "batch")))
+    def matching(self, rows: DataFrame, before: float = inf) -> DataFrame:
+        """The rows that share a key with one of ``rows``, as they are or as they were ``before`` a batch."""
+        return self._matching(rows, self._touched_by(rows), before)
 
-    def _folder(self, value: object, batch: int) -> str:
-        return f"{self.path}/{self.partition}={value}/batch={batch}"
-
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
+    def superseded(self) -> list[str]:
+        """The folders that no read needs any more, even in a replay, for the storage's retention rule to expire."""
+        newest, obsolete = self.last_batch(), []
+        for value in self.partitions():
+            needed = self.live_folders(value) + self.live_folders(value, newest)
+            obsolete += [folder.path for folder in self._folders(value) if folder not in needed]
+        return obsolete
+
+    def _touched_by(self, rows: DataFrame) -> list[str]:
+        return sorted(value for (value,) in rows.selectExpr(self._partition_name).distinct().collect())
+
+    def _or_all(self, values: Iterable[str] | None) -> Iterable[str]:
+        return self.partitions() if values is None else values
+
+    def _folders(self, value: str) -> list[Folder]:
+        parent = "/".join([self.path, *(f"{column}={value}" for column in self.partition_by)])
+        names = filter(None, map(_NAME.fullmatch, filesystem.list_names(self.spark, parent)))
+        return sorted(Folder(int(name[1]), int(name[2]), f"{parent}/{name[0]}") for name in names)
+
+    def _outgrown(self, live: list[Folder]) -> list[Folder]:
+        """The oldest folder that the newer ones have outgrown, and those newer ones."""
+        sizes = [filesystem.size(self.spark, folder.path) for folder in live]
+        return next((live[at:] for at, size in enumerate(sizes) if FOLD_RATIO * size <= sum(sizes[at + 1 :])), [])
+
+    def _matching(self, rows: DataFrame, touched: Sequence[str], before: float) -> DataFrame:
+        folders = [folder for value in touched for folder in self.live_folders(value, before)]
+        versions = self._scan(folders)
+        if folders and len(devices := rows.select("device_id").take(MAX_LOOKUP_KEYS + 1)) <= MAX_LOOKUP_KEYS:
+            versions = versions.where(f"device_id IN ({', '.join(text_literal(device) for (device,) in devices)})")
+        return newest_versions(versions.join(rows, self.key, "left_semi"), self.key, "batch").drop("batch")
+
+    def _current(self, chains: Iterable[list[Folder]]) -> DataFrame:
+        """The newest rows in each partition's chain of folders. Only a chain of several takes more than a scan."""
+        plain, oldest, newer = [], [], []
+        for chain in chains:
+            if len(chain) > 1 and self.key:
+                oldest += chain[:1]
+                newer += chain[1:]
+            else:
+                plain += chain
+        if not newer:
+            return self._scan(plain)
+        return self._scan(plain).unionByName(overlaid(self._scan(oldest), self._scan(newer), self.key, "batch"))
+
+    def _scan(self, folders: Sequence[Folder]) -> DataFrame:
         if not folders:
             return empty_table(self.spark, self.schema)
-        reader = self.spark.read.schema(f"{self.schema}, batch bigint").option("basePath", self.path)
-        return reader.parquet(*folders).select(*StructType.fromDDL(self.schema).names)
+        reader = self.spark.read.schema(f"{self.schema}, batches string").option("basePath", self.path)
+        return reader.parquet(*[folder.path for folder in folders]).selectExpr(*StructType.fromDDL(self.schema).names)
+
+    def _write(self, rows: DataFrame, batch: int, folded: dict[str, list[Folder]]) -> None:
+        own = f"'{batch}-{batch}'"
+        wider = {value: f"'{chain[0].first}-{batch}'" for value, chain in folded.items() if chain}
+        name = lookup(self._partition_name, wider, own) if wider else own
+        named = with_columns(rows.to(StructType.fromDDL(self.schema)), batches=name)
+        folder = [*self.partition_by, "batches"]
+        ordered = named.repartitionByRange(*self.partition_by, "device_id").sortWithinPartitions(*folder, "device_id")
+        options = {"partitionOverwriteMode": "dynamic", "parquet.page.row.count.limit": PAGE_ROWS}
+        ordered.write.options(**options).parquet(self.path, mode="overwrite", partitionBy=folder)

@@ -9,6 +9,18 @@ from motecast.sinks.commits import Commit, Commits, Mode
 from motecast.sources.tables import empty_table
 
 
+def newest_versions(rows: DataFrame, key: Sequence[str], version: str) -> DataFrame:
+    """Of each key's rows, those with the highest ``version``."""
+    age = f"rank() OVER (PARTITION BY {', '.join(key)} ORDER BY {version} DESC)"
+    return rows.selectExpr("*", f"{age} AS version_age").where("version_age = 1").drop("version_age")
+
+
+def overlaid(settled: DataFrame, changes: DataFrame, key: Sequence[str], version: str) -> DataFrame:
+    """``settled`` with the newest ``changes`` in place of their keys' rows. Few changes leave it unshuffled."""
+    unchanged = settled.join(changes.select(*key), list(key), "left_anti")
+    return newest_versions(changes, key, version).unionByName(unchanged)
+
+
 class Table:
     """A table whose every change is one commit, so a change costs its own size and not the table's.
 
@@ -42,13 +54,10 @@ class Table:
         """The present rows; none if the table doesn't exist. Later writes don't affect the result."""
         live = self.commits.live()
         first_change = next((at for at in range(1, len(live)) if live[at].mode == "upsert"), len(live))
-        settled = self._scan(live[:first_change]).drop("commit")
-        if first_change == len(live):
-            return settled
-        changes = self._scan(live[first_change:])
-        age = f"rank() OVER (PARTITION BY {', '.join(self.key)} ORDER BY commit DESC)"
-        newest = changes.selectExpr("*", f"{age} AS commit_age").where("commit_age = 1").drop("commit", "commit_age")
-        return newest.unionByName(settled.join(changes.select(*self.key), self.key, "left_anti"))
+        rows = self._scan(live[:first_change])
+        if first_change < len(live):
+            rows = overlaid(rows, self._scan(live[first_change:]), self.key, "commit")
+        return rows.drop("commit")
 
     def has(self, tag: str) -> bool:
         """Whether the step named ``tag`` has finished its write."""

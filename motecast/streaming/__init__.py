@@ -2,6 +2,9 @@
 
 Each job is a class with ``start``, which takes a stream, and ``result``, which reads what the job
 has written so far. Checkpoints lie beside the tables in the job's ``Store``, and every write is
-safe to replay, so a restart loses no reading and counts none twice. No job uses a watermark,
-because that drops readings which come days late without a trace.
+safe to replay, so a restart loses no reading and counts none twice.
+
+Spark's state store forgets a day only behind a watermark, which also drops readings that come
+days late. So it holds just what is kept per device. Whatever is kept per day lies in the job's
+own table, from which a batch fetches the rows of its devices, however old their day is.
 """

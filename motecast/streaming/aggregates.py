@@ -1,7 +1,7 @@
 """Running aggregates of the feed, and the tables that follow from them.
 
-Spark's state store keeps one small row per device or device-day, and each batch hands on only the
-rows that it changed. Those are merged into the days, or the buckets of devices, that they belong to.
+A batch is reduced to sums per device and day. Those are added to the sums that the table has for
+the same device-days, and just these rows are written. Other devices and days cost the batch nothing.
 """
 
 from abc import abstractmethod
@@ -9,56 +9,64 @@ from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame
 
-from motecast import schemas
+from motecast import filesystem, schemas
 from motecast.forecasting.trend import TREND_ROWS, trend_forecasts
 from motecast.functions.limits import Limits
-from motecast.functions.literals import as_utc, date_literal, time_literal
+from motecast.functions.literals import as_utc, text_literal, time_literal
 from motecast.jobs.store import Store
 from motecast.measures import GASES
-from motecast.operators.daily import DEVICE_DAY, LOOK_BACK_DAYS, daily_averages
+from motecast.operators.daily import DAY_VALUES, DEVICE_DAY, LOOK_BACK_DAYS, add_up_days, daily_sums, merge_daily_sums
 from motecast.operators.frames import aggregate, select_by_gas, with_columns
 from motecast.operators.history import unstored_days
 from motecast.operators.particles import quality_counters
 from motecast.session import cached
 from motecast.streaming.base import MergingJob
-from motecast.streaming.closing import first_open_day
-
-_DEVICE_BUCKET = "pmod(hash(device_id), 32)"
+from motecast.streaming.closing import as_date
 
 
 class DailyAggregate(MergingJob):
     """Keeps a table with one row per device and day current, the open day included. No reading is too late."""
 
-    output_mode = "update"
     schema: str
 
     def __init__(self, store: Store):
         super().__init__(store)
-        self.days = self.table("days", self.schema)
+        self.days = self.day_table("days", self.schema)
 
     @abstractmethod
     def summarise(self, readings: DataFrame) -> DataFrame:
-        """The aggregation by ``device_id`` and ``day``."""
+        """Counts and sums by ``device_id`` and ``day``."""
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return self.summarise(super().transform(stream))
+    def combine(self, summaries: DataFrame) -> DataFrame:
+        """The table's row for each device-day, from the summaries of parts of its readings."""
+        return add_up_days(summaries)
+
+    def after_batch(self, touched: list[str], number: int) -> None:
+        """Whatever follows from a batch's changes to the ``touched`` days; nothing unless overridden."""
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
-        with cached(batch) as changed:
-            self.days.upsert(changed, DEVICE_DAY, number)
+        with cached(self.summarise(batch)) as fresh:
+            touched = self.days.upsert(fresh, number, self.combine)
+        self.after_batch(touched, number)
 
     def result(self) -> DataFrame:
         return self.days.latest()
 
 
 class DailyAverages(DailyAggregate):
-    """Keeps every device's daily averages."""
+    """Keeps every device's daily averages, beside the unrounded sums that later readings are added to."""
 
     name = "daily_averages"
-    schema = schemas.DAYS
+    schema = schemas.DAYS_WITH_SUMS
 
     def summarise(self, readings: DataFrame) -> DataFrame:
-        return daily_averages(readings)
+        return daily_sums(readings)
+
+    def combine(self, summaries: DataFrame) -> DataFrame:
+        return merge_daily_sums(summaries)
+
+    def result(self) -> DataFrame:
+        return self.days.latest().selectExpr(*DEVICE_DAY, *DAY_VALUES)
 
 
 class QualityCounters(DailyAggregate):
@@ -81,62 +89,82 @@ class QualityCounters(DailyAggregate):
 class HistoryAppend(DailyAverages):
     """Adds days to the cumulative table once they are closed, and corrects them if readings still come.
 
+    Corrections gather in the job's own table, and are *settled* in one commit when the feed reaches
+    a new day, together with the day that this closes. A running stream therefore commits once a day,
+    and ``catch_up`` at most once more as it ends. ``result`` includes what is not yet settled.
+
     It corrects only its own days. One that any other job has stored, before or since, never changes.
     """
 
     name = "history_append"
 
-    def write_batch(self, batch: DataFrame, number: int) -> None:
-        with cached(batch) as changed:
-            touched = self.days.upsert(changed, DEVICE_DAY, number)
-            was_open, is_open = (first_open_day(self.days, before) for before in (number, number + 1))
-            just_closed = [day for day in map(date.fromisoformat, self.days.partitions()) if was_open <= day < is_open]
-            if due := just_closed + [day for day in touched if day < was_open]:
-                finished = changed.where(f"day < {date_literal(was_open)}").unionByName(self.days.latest(just_closed))
-                foreign = self.store.history.with_writers(since=min(due)).where(f"writer != '{self.name}'")
-                self.store.history.upsert(unstored_days(finished, foreign), self.name)
+    def after_batch(self, touched: list[str], number: int) -> None:
+        if not self.days.knew(touched, before=number):
+            self._settle(number)
+
+    def catch_up(self, stream: DataFrame) -> DataFrame:
+        self.start(stream).awaitTermination()
+        self._settle(self.days.last_batch())
+        return self.result()
 
     def result(self) -> DataFrame:
-        origin = f"IF(writer = '{self.name}', 'added', 'stored')"
-        return with_columns(self.store.history.with_writers(), origin=origin).drop("writer")
+        days = self.store.history.with_writers()
+        if (unsettled := self._unsettled(self.days.last_batch())) is not None:
+            days = unstored_days(days, unsettled).unionByName(with_columns(unsettled, writer=text_literal(self.name)))
+        return with_columns(days, origin=f"IF(writer = '{self.name}', 'added', 'stored')").drop("writer")
+
+    def _settle(self, number: int) -> None:
+        """Commit what is due up to a batch. A stop before the marker is set only makes the next commit repeat it."""
+        if (unsettled := self._unsettled(number)) is not None:
+            self.store.history.upsert(unsettled, self.name)
+            filesystem.touch(self.store.spark, f"{self.folder}/settled/{number}")
+
+    def _unsettled(self, number: int) -> DataFrame | None:
+        """The days closed since the last settlement, and the corrected rows of earlier ones; None without any."""
+        settled = max(map(int, filesystem.list_names(self.store.spark, f"{self.folder}/settled")), default=-1)
+        was_open, is_open = (self.days.first_open_day(before=last + 1) for last in (settled, number))
+        corrected = [day for day in self.days.between(date.min, was_open) if self.days.last_batch([day]) > settled]
+        closed = self.days.between(was_open, is_open)
+        if not (due := corrected + closed):
+            return None
+        rows = self.days.latest(closed).unionByName(self.days.changes(corrected, after=settled))
+        foreign = self.store.history.with_writers(since=min(map(as_date, due))).where(f"writer != '{self.name}'")
+        return unstored_days(rows.selectExpr(*DEVICE_DAY, *DAY_VALUES), foreign)
 
 
 def _calendars(days: DataFrame) -> DataFrame:
     """Per device, all that its trend forecast depends on: its ``days``, and the gases of the ``recent`` ones."""
     newest_first = f"sort_array(collect_list(struct(day, {', '.join(GASES)})), false)"
     recent = f"slice({newest_first}, 1, {TREND_ROWS}) AS recent"
-    return with_columns(aggregate(days, ["device_id"], "collect_list(day) AS days", recent), bucket=_DEVICE_BUCKET)
+    return aggregate(days, ["device_id"], "collect_list(day) AS days", recent)
 
 
-class ForecastRefresh(MergingJob):
+class ForecastRefresh(DailyAverages):
     """Renews the trend forecasts of the devices that a batch touches. Streamed days replace ``stored`` ones.
 
     The stored days are read once, by the first batch.
     """
 
     name = "forecast_refresh"
-    output_mode = "update"
 
     def __init__(self, store: Store, stored: DataFrame, limits: Limits):
         super().__init__(store)
         self.stored = stored
         self.limits = limits
         recent = f"recent array<struct<day date, {', '.join(f'{gas} double' for gas in GASES)}>>"
-        self.calendars = self.table("calendars", f"device_id string, days array<date>, {recent}, bucket int", "bucket")
-        self.forecasts = self.table("forecasts", f"{schemas.FORECASTS}, bucket int", "bucket")
+        self.calendars = self.device_table("calendars", f"device_id string, days array<date>, {recent}")
+        self.forecasts = self.device_table("forecasts", schemas.FORECASTS)
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return daily_averages(super().transform(stream))
-
-    def write_batch(self, batch: DataFrame, number: int) -> None:
+    def after_batch(self, touched: list[str], number: int) -> None:
         if number == 0:
-            self.calendars.write(_calendars(self.stored), -1)
-        with cached(_calendars(batch)) as fresh, cached(self._merged(fresh, number)) as calendars:
-            self.calendars.upsert(calendars, ["device_id"], number)
-            self.forecasts.upsert(self._forecast(calendars), ["device_id"], number)
+            self.calendars.append(_calendars(self.stored), -1)
+        with cached(_calendars(self.days.changes(touched, after=number - 1))) as fresh:
+            with cached(self._merged(fresh, number)) as calendars:
+                self.calendars.upsert(calendars, number)
+                self.forecasts.upsert(self._forecast(calendars), number)
 
     def _merged(self, fresh: DataFrame, number: int) -> DataFrame:
-        earlier = self.calendars.latest(self.calendars.touched_by(fresh), before=number)
+        earlier = self.calendars.matching(fresh, before=number)
         both = fresh.join(earlier.selectExpr("device_id", "struct(days, recent) AS earlier"), "device_id", "left")
         unchanged = "filter(coalesce(earlier.recent, array()), entry -> NOT array_contains(days, entry.day))"
         return with_columns(
@@ -148,13 +176,13 @@ class ForecastRefresh(MergingJob):
     def _forecast(self, calendars: DataFrame) -> DataFrame:
         series = select_by_gas(
             with_columns(calendars, n_days="size(recent)", all_days="size(days)", last_day="array_max(days)"),
-            ["device_id", "bucket", "n_days", "all_days", "last_day"],
+            ["device_id", "n_days", "all_days", "last_day"],
             lambda gas: {"value": f"transform(reverse(recent.{gas}), x -> {self.limits.clip(gas, 'x')})"},
         )
         return with_columns(trend_forecasts(series, self.limits), n_days="all_days")
 
     def result(self) -> DataFrame:
-        return self.forecasts.latest().drop("bucket")
+        return self.forecasts.latest()
 
 
 class DeviceStatus(MergingJob):
@@ -168,16 +196,15 @@ class DeviceStatus(MergingJob):
         self.devices = devices
         self.run_time = as_utc(run_time)
         reading = "last_ts timestamp_ltz, pm25 double, temperature double"
-        self.readings = self.table("latest", f"device_id string, n_readings bigint, {reading}, bucket int", "bucket")
+        self.readings = self.device_table("latest", f"device_id string, n_readings bigint, {reading}")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         latest = "max(struct(ts AS last_ts, pm25, temperature)) AS latest"
-        by_device = aggregate(super().transform(stream), ["device_id"], "count(*) AS n_readings", latest)
-        return by_device.selectExpr("device_id", "n_readings", "latest.*")
+        return aggregate(super().transform(stream), ["device_id"], "count(*) AS n_readings", latest)
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
-        with cached(with_columns(batch, bucket=_DEVICE_BUCKET)) as changed:
-            self.readings.upsert(changed, ["device_id"], number)
+        with cached(batch.selectExpr("device_id", "n_readings", "latest.*")) as changed:
+            self.readings.upsert(changed, number)
 
     def result(self) -> DataFrame:
         status = f"""CASE
@@ -186,5 +213,5 @@ class DeviceStatus(MergingJob):
             WHEN last_ts >= {time_literal(self.run_time - timedelta(days=LOOK_BACK_DAYS))} THEN 'recent'
             ELSE 'silent'
         END"""
-        registered = self.devices.select("device_id").join(self.readings.latest().drop("bucket"), "device_id", "left")
+        registered = self.devices.select("device_id").join(self.readings.latest(), "device_id", "left")
         return with_columns(registered, n_readings="coalesce(n_readings, 0)", status=status)

@@ -9,6 +9,7 @@ from motecast.jobs.store import Store
 from motecast.operators.readings import parse_items, valid_readings
 from motecast.session import pinned_partitions
 from motecast.sinks.batch_folders import BatchFolders
+from motecast.streaming.closing import DayFolders
 
 
 class StreamJob(ABC):
@@ -46,9 +47,13 @@ class MergingJob(StreamJob):
 
     output_mode = "append"
 
-    def table(self, name: str, schema: str, partition: str = "day") -> BatchFolders:
-        """A table in this job's folder."""
-        return BatchFolders(self.store.spark, f"{self.folder}/{name}", schema, partition)
+    def day_table(self, name: str, schema: str) -> DayFolders:
+        """A table in this job's folder with rows per device and day."""
+        return DayFolders(self.store.spark, f"{self.folder}/{name}", schema)
+
+    def device_table(self, name: str, schema: str) -> BatchFolders:
+        """A table in this job's folder with rows per device."""
+        return BatchFolders(self.store.spark, f"{self.folder}/{name}", schema, ["device_id"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """What the batches hold; unless overridden, the valid readings of a stream of raw items."""

@@ -1,17 +1,48 @@
 """When a day counts as finished. The feed is the clock: a day closes a whole day after its end."""
 
+from collections.abc import Iterable, Sequence
 from datetime import date, timedelta
 
+from pyspark.sql import SparkSession
+
+from motecast.operators.daily import DEVICE_DAY
 from motecast.sinks.batch_folders import BatchFolders
 
 GRACE_DAYS = 1
 
 
-def first_open_day(days: BatchFolders, before: int) -> date:
-    """The earliest day that the batches ``before`` a given one left open, going by the days that they wrote.
+def as_date(day: str) -> date:
+    """A day's partition name as a date. Spark's calendar is longer than Python's, whose ends stand in for the rest."""
+    if day.startswith("+"):
+        return date.max
+    return date.fromisoformat(max(day, date.min.isoformat()))
+
 
-    A batch's own writes never change the answer, so it is the same in a replay.
-    """
-    written = (day for day in reversed(days.partitions()) if days.version(day, before) is not None)
-    newest = next(map(date.fromisoformat, written), date.min)
+def _first_open(newest: date) -> date:
     return newest - min(timedelta(days=GRACE_DAYS), newest - date.min)
+
+
+class DayFolders(BatchFolders):
+    """A stream's table with rows per device and day. The batch that closes a day folds it into one folder."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        super().__init__(spark, path, schema, DEVICE_DAY, "day")
+
+    def first_open_day(self, before: int) -> date:
+        """The earliest day that the batches ``before`` a given one left open, going by the days that they wrote.
+
+        A batch's own writes never change the answer, so it is the same in a replay.
+        """
+        newest_first = sorted(self.partitions(), key=as_date, reverse=True)
+        return _first_open(next((as_date(day) for day in newest_first if self.knew([day], before)), date.min))
+
+    def knew(self, days: Iterable[str], before: int) -> bool:
+        """Whether the batches ``before`` a given one have written to all of ``days``."""
+        return all(any(folder.first < before for folder in self.live_folders(day)) for day in days)
+
+    def between(self, first: date, end: date) -> list[str]:
+        """The table's days from ``first`` up to, but without, ``end``."""
+        return [day for day in self.partitions() if first <= as_date(day) < end]
+
+    def finished_by(self, touched: Sequence[str], batch: int) -> list[str]:
+        return self.between(self.first_open_day(batch), _first_open(max(map(as_date, touched), default=date.min)))

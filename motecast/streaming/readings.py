@@ -4,6 +4,8 @@ Their memory is as large as the feed, so it is kept in their own tables and not
 store. A batch reads only the days or hours that it touches.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -16,9 +18,12 @@ from motecast.operators.dumps import dump_file_summary, parse_dump_lines
 from motecast.operators.frames import aggregate, with_columns
 from motecast.operators.sessions import merge_sessions, session_pieces
 from motecast.session import cached
+from motecast.sinks.batch_folders import BatchFolders
 from motecast.sources.tables import empty_table
 from motecast.streaming.base import MergingJob, StreamJob
-from motecast.streaming.closing import first_open_day
+
+# A batch narrows this many of its newest hours down to its own span of time, and reads any older ones whole.
+_NARROWED_HOURS = 48
 
 
 class DumpIngest(StreamJob):
@@ -54,9 +59,10 @@ class DistinctReadings(MergingJob):
         # The time is also kept as a number, because Parquet can't skip row groups by Spark's default timestamps.
         timed = with_columns(batch.distinct(), micros="unix_micros(ts)", hour="floor(unix_seconds(ts) / 3600)")
         with cached(timed) as arrived:
-            spans = aggregate(arrived, ["hour"], "min(micros)", "max(micros)").collect()
+            spans = sorted(aggregate(arrived, ["hour"], "min(micros)", "max(micros)").collect())
             known = self._read(*[f"{self.folder}/hour={hour}" for hour, _, _ in spans])
-            in_span = [f"micros >= {first} AND micros <= {last}" for _, first, last in spans]
+            in_span = [f"micros >= {first} AND micros <= {last}" for _, first, last in spans[-_NARROWED_HOURS:]]
+            in_span += [f"micros <= {last}" for _, _, last in spans[:-_NARROWED_HOURS][-1:]]
             new = arrived.join(known.where(" OR ".join(in_span) or "false"), arrived.columns, "left_anti")
             ordered = new.hint("rebalance", "hour").sortWithinPartitions("hour", "ts")
             ordered.write.parquet(self.folder, mode="append", partitionBy="hour")
@@ -78,22 +84,20 @@ class LateReadingSplit(MergingJob):
 
     def __init__(self, store: Store):
         super().__init__(store)
-        self.counted = self.table("days", schemas.DAYS_WITH_SUMS)
-        self.late = self.table("late_readings", schemas.READINGS)
+        self.counted = self.day_table("days", schemas.DAYS_WITH_SUMS)
+        self.late = BatchFolders(store.spark, f"{self.folder}/late_readings", schemas.READINGS, partition="day")
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
-        is_late = f"day < {date_literal(first_open_day(self.counted, before=number))}"
-        with cached(batch) as readings:
-            self.late.write(readings.where(is_late), number)
-            in_time = readings.where(f"NOT {is_late}")
-            fresh, earlier = daily_sums(in_time), self.counted.latest(self.counted.touched_by(in_time), before=number)
-            self.counted.write(merge_daily_sums(fresh.unionByName(earlier.select(*fresh.columns))), number)
+        is_late = f"day < {date_literal(self.counted.first_open_day(before=number))}"
+        with cached(batch) as readings, cached(daily_sums(readings.where(f"NOT {is_late}"))) as in_time:
+            self.late.append(readings.where(is_late), number)
+            self.counted.upsert(in_time, number, merge_daily_sums)
 
     def result(self) -> DataFrame:
         counted = self.counted.latest().selectExpr(
             *DEVICE_DAY, "sample_count AS n", "pm25_sum AS pm25", "false AS is_late"
         )
-        late = self.late.everything().selectExpr(*DEVICE_DAY, "1L AS n", "pm25", "true AS is_late")
+        late = self.late.latest().selectExpr(*DEVICE_DAY, "1L AS n", "pm25", "true AS is_late")
         return aggregate(
             counted.unionByName(late),
             DEVICE_DAY,
@@ -109,7 +113,7 @@ class LateReadingSplit(MergingJob):
 class ReportingSessions(MergingJob):
     """Keeps each device's unbroken spells of reporting. A late reading may join two of them.
 
-    They are stored cut at midnight, so that a batch rewrites only its own days, and joined again when read.
+    They are stored cut at midnight, so that a batch rewrites only its own device-days, and joined again when read.
     """
 
     name = "reporting_sessions"
@@ -117,12 +121,11 @@ class ReportingSessions(MergingJob):
     def __init__(self, store: Store):
         super().__init__(store)
         figures = "first_ts timestamp_ltz, last_ts timestamp_ltz, n_readings bigint, pm25_sum double"
-        self.sessions = self.table("sessions", f"device_id string, day date, {figures}")
+        self.sessions = self.day_table("sessions", f"device_id string, day date, {figures}")
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
         with cached(session_pieces(batch)) as pieces:
-            earlier = self.sessions.latest(self.sessions.touched_by(pieces), before=number)
-            self.sessions.write(merge_sessions(pieces.unionByName(earlier), DEVICE_DAY), number)
+            self.sessions.upsert(pieces, number, partial(merge_sessions, within=DEVICE_DAY))
 
     def result(self) -> DataFrame:
         sessions = merge_sessions(self.sessions.latest())

@@ -1,12 +1,14 @@
 """Tables, exports and working folders."""
 
 import csv
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from motecast import filesystem
+from motecast.operators.frames import aggregate
 from motecast.sinks import exports, scratch
 from motecast.sinks.batch_folders import BatchFolders
 from motecast.sinks.whole_files import open_folder, replacing
@@ -66,13 +68,32 @@ def test_upserts_are_compacted_on_request_without_deleting_anything(table):
 
 
 def test_a_batch_sees_only_earlier_batches_and_replaces_its_own_folders(spark, tmp_path):
-    folders = BatchFolders(spark, str(tmp_path), "device_id string, part int, value double", "part")
+    folders = BatchFolders(spark, str(tmp_path), "device_id string, part int, value double", ["device_id"], "part")
     batches = [(0, [("a", 1, 0.0), ("b", 1, 0.0), ("c", 2, 0.0)]), (1, [("a", 1, 1.0)]), (7, [("lost", 1, 7.0)])]
     for number, changed in [*batches, (7, [("b", 1, 7.0)])]:
-        folders.upsert(rows(*changed).withColumnRenamed("key", "device_id"), ["device_id"], number)
+        folders.upsert(rows(*changed).withColumnRenamed("key", "device_id"), number)
     assert_same_rows(folders.latest(), [("a", 1, 1.0), ("b", 1, 7.0), ("c", 2, 0.0)])
-    assert_same_rows(folders.latest([1, 9], before=7), [("a", 1, 1.0), ("b", 1, 0.0)])
-    assert folders.superseded() == [f"{tmp_path}/part=1/batch=0"]
+    assert_same_rows(folders.latest(["1", "9"], before=7), [("a", 1, 1.0), ("b", 1, 0.0)])
+    assert_same_rows(folders.changes(["1", "2"], after=1), [("b", 1, 7.0)])
+    assert folders.superseded() == []
+
+
+def test_a_folding_batch_can_be_replayed_after_all_superseded_folders_have_expired(spark, tmp_path):
+    folders = BatchFolders(spark, str(tmp_path), "device_id string, value double", ["device_id"])
+    n_expired, ids = 0, ODD_IDS[:3]
+
+    def add_one(number: int) -> None:
+        changed = frame("device_id string, value double", [{"device_id": ids[number % 3], "value": 1.0}])
+        folders.upsert(changed, number, lambda parts: aggregate(parts, ["device_id"], "sum(value) AS value"))
+
+    for number in range(7):
+        add_one(number)
+        for path in folders.superseded():
+            shutil.rmtree(path)
+            n_expired += 1
+        add_one(number)
+    assert_same_rows(folders.latest(), list(zip(ids, [3.0, 2.0, 2.0])))
+    assert n_expired >= 3 and len(folders.live_folders("")) <= 4
 
 
 def test_a_stop_leaves_a_named_file_as_it_was(tmp_path):

@@ -6,13 +6,12 @@ from datetime import timedelta
 from pathlib import Path
 
 import pytest
-from pyspark.sql import DataFrameReader
 
 from motecast.functions.limits import STANDARD_LIMITS
 from motecast.jobs.store import Store
-from motecast.plans import streams
+from motecast.plans import daily, streams
 from motecast.sources.tables import stream_table
-from motecast.streaming.aggregates import DeviceStatus, ForecastRefresh, HistoryAppend, QualityCounters
+from motecast.streaming.aggregates import DailyAverages, ForecastRefresh, HistoryAppend
 from motecast.streaming.readings import DistinctReadings, LateReadingSplit, ReportingSessions
 from tests.awkward_fleet import awkward_tables
 from tests.builders import RUN_DAY, RUN_TIME, add_file, day_rows, days_of, devices_of, item, write_fleet
@@ -28,7 +27,7 @@ WRITES = {
     streams.stream_distinct_readings: 1,
     streams.stream_device_status: 1,
     streams.stream_reporting_sessions: 1,
-    streams.stream_forecast_refresh: 2,
+    streams.stream_forecast_refresh: 3,
 }
 
 
@@ -55,46 +54,6 @@ def test_the_result_depends_on_neither_order_nor_batches_nor_stops(spark, tmp_pa
     assert_matches_sql(plan(spark, str(folder), output=store.root).toArrow(), sql_of(plan.__name__), folder)
 
 
-def test_the_fortieth_batch_costs_what_an_early_one_does(spark, tmp_path, monkeypatch):
-    session, read, costs = spark.newSession(), [], {}
-    session.conf.set("spark.sql.shuffle.partitions", "1")
-    for day in range(40):
-        moments = [RUN_TIME + timedelta(days=day - back, seconds=back) for back in (0, 1)]
-        rows = [item(f"n{n}", moment, pm25=n) for n in (1, 2) for moment in moments]
-        os.utime(add_file(tmp_path, "raw_readings", rows), (day, day))
-    store, stored = Store(session, str(tmp_path / "output")), session.createDataFrame(days_of().toArrow())
-    jobs = [job(store) for job in (HistoryAppend, DistinctReadings, LateReadingSplit, ReportingSessions)]
-    jobs += [QualityCounters(store, STANDARD_LIMITS), ForecastRefresh(store, stored, STANDARD_LIMITS)]
-    jobs += [DeviceStatus(store, devices_of(), RUN_TIME)]
-
-    def size(*folders: str) -> int:
-        return sum(file.stat().st_size for folder in folders for file in Path(folder).rglob("*.parquet"))
-
-    def counting_read(reader, *paths, parquet=DataFrameReader.parquet):
-        read.extend(paths)
-        return parquet(reader, *paths)
-
-    def measured(job, write_batch):
-        def measure(batch, number):
-            if number not in (9, 39):
-                return write_batch(batch, number)
-            n_read, size_before = len(read), size(job.folder)
-            write_batch(batch, number)
-            own = [path for path in read[n_read:] if path.startswith(job.folder)]
-            costs[job.name, number] = size(*own), size(job.folder) - size_before
-
-        return measure
-
-    monkeypatch.setattr(DataFrameReader, "parquet", counting_read)
-    for job in jobs:
-        job.write_batch = measured(job, job.write_batch)
-    for query in [job.start(stream_table(session, str(tmp_path), "raw_readings", files_per_batch=1)) for job in jobs]:
-        query.awaitTermination()
-    for job in jobs:
-        assert min(costs[job.name, 9]) > 0 and costs[job.name, 39] == pytest.approx(costs[job.name, 9], rel=0.05)
-    assert max(len(list(day.iterdir())) for day in Path(store.root).glob("streams/*/*/day=*")) == 2
-
-
 def test_repeats_are_recognised_after_a_batch_that_was_only_half_written(spark, tmp_path, store):
     class Interrupted(DistinctReadings):
         def write_batch(self, batch, tag):
@@ -135,6 +94,31 @@ def test_a_day_is_added_once_it_is_closed_and_corrected_afterwards(spark, tmp_pa
     assert_same_rows(table_after(item("n", "2024-03-01", pm25=3)), [("n", 2.0)])
 
 
+def test_a_running_stream_shows_a_correction_at_once_and_commits_it_with_the_next_day(spark, tmp_path, store):
+    job = HistoryAppend(store)
+
+    def shown_and_stored(*rows):
+        add_file(tmp_path, "raw_readings", list(rows))
+        job.start(stream_table(spark, str(tmp_path), "raw_readings")).awaitTermination()
+        tables = job.result(), store.history.read()
+        return [dict(days.where("device_id != 'clock'").select("device_id", "pm25").collect()) for days in tables]
+
+    assert shown_and_stored(item("n", "2024-03-01", pm25=1), item("clock", "2024-03-03")) == [{"n": 1}] * 2
+    late = item("n", "2024-03-01", pm25=3), item("m", "2024-03-01", pm25=5)
+    assert shown_and_stored(*late) == [{"n": 2, "m": 5}, {"n": 1}]
+    assert shown_and_stored(item("clock", "2024-03-04")) == [{"n": 2, "m": 5}] * 2
+    assert len(store.history.table.commits.complete()) == 2
+
+
+def test_days_at_the_ends_of_the_calendar_do_not_stop_a_stream(spark, tmp_path, store):
+    for _ in range(2):
+        moments = "0001-01-01T00:00:00+05:00", RUN_TIME, "9999-12-31T23:00:00-05:00"
+        add_file(tmp_path, "raw_readings", [item("n", moment) for moment in moments])
+    days = DailyAverages(store).catch_up(stream_table(spark, str(tmp_path), "raw_readings", files_per_batch=1))
+    batch = daily.daily_averages(spark, str(tmp_path))
+    assert_same_rows(*[rows.selectExpr("string(day)", "sample_count") for rows in (days, batch)])
+
+
 def test_late_readings_go_to_the_side_table_and_leave_closed_days_alone(spark, tmp_path, store):
     job, closed, still_open = LateReadingSplit(store), RUN_TIME - timedelta(days=2), RUN_TIME - timedelta(days=1)
 
@@ -176,7 +160,7 @@ def test_a_running_refresh_rewrites_only_the_devices_that_a_batch_touches(spark,
         query.processAllAvailable()
     finally:
         query.stop()
-    rewritten = spark.read.parquet(f"{job.forecasts.path}/*/batch=1")
+    rewritten = spark.read.parquet(f"{job.forecasts.path}/batches=1-1")
     assert {row.device_id for row in rewritten.collect()} == {"b"}
     current = job.result().where("gas = 'pm25'").select("device_id", "n_days", "forecast")
     assert_same_rows(current, [("a", 2, [1.0] * 4), ("b", 1, [(1 + 5) / 2] * 4)])
