@@ -12,11 +12,12 @@ from pyspark.sql import SparkSession
 from motecast.forecasting.linear import LINEAR
 from motecast.forecasting.recurrent import NetworkSettings, RecurrentModels
 from motecast.jobs.migrate import FileNames, import_dumps, import_station_files
-from motecast.jobs.publish import refresh_station_files
+from motecast.jobs.site import Site
 from motecast.jobs.store import Store
 from motecast.plans.catalog import PLANS, Plan
 from motecast.session import build_session
 from motecast.sources.files import read_devices, read_dump_lines
+from motecast.sources.tables import read_table
 
 
 def _network_settings(text: str) -> NetworkSettings:
@@ -28,8 +29,9 @@ _OPTIONS = {
     "run_time": {"type": datetime.fromisoformat, "help": "ISO date or time, UTC unless it has an offset; default now"},
     "output": {"help": "folder that keeps the job's tables from run to run", "required": True},
     "destinations": {"nargs": "+", "help": "folders to publish to; default two under the output folder"},
-    "ingested": {"action": "store_true", "help": "read only the days needed, from what readings_ingest has loaded"},
-    "delivery": {"help": "Parquet file or folder of further rows, added once; default: reload the whole table"},
+    "feed": {"help": "folder in which the raw items' Parquet files arrive; default raw_readings in the data folder"},
+    "ingested": {"action": "store_true", "help": "leave the feed alone, and use the items loaded so far"},
+    "delivery": {"help": "Parquet file or folder of further rows, added once; default: the input table"},
     "device_id": {"help": "only this device"},
     "start_day": {"type": date.fromisoformat, "help": "only readings from this UTC day on"},
     "network": {"type": _network_settings, "help": 'recurrent networks as JSON, such as {} or {"units": [64, 32]}'},
@@ -68,7 +70,8 @@ def _import_dumps(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _export_station_files(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    refresh_station_files(Store(spark, arguments.output or arguments.data), arguments.target, with_history=True)
+    site = Site(Store(spark, arguments.output or arguments.data), arguments.target)
+    site.refresh(read_table(spark, arguments.data, "devices"), datetime.now(UTC), with_history=True)
 
 
 def _compact_tables(spark: SparkSession, arguments: argparse.Namespace) -> None:

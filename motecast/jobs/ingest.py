@@ -1,4 +1,4 @@
-"""Loading raw items and dump files into tables partitioned by outcome and day."""
+"""Loading raw items and dump files into tables partitioned by day and outcome."""
 
 from pyspark.sql import DataFrame
 
@@ -7,32 +7,45 @@ from motecast.operators.dumps import parse_dump_lines
 from motecast.operators.frames import with_columns
 from motecast.operators.readings import IS_VALID, as_readings, parse_items
 from motecast.operators.sketches import daily_particle_sketches
-from motecast.sinks.table import Table
-
-
-def _load(table: Table, rows: DataFrame, delivery: str) -> None:
-    if delivery:
-        table.append(rows, tag=delivery)
-    else:
-        table.replace(rows)
 
 
 def ingest_items(raw: DataFrame, store: Store, delivery: str = "") -> None:
-    """Store every item: valid ones as flat readings, rejected ones as they came, under their reason.
+    """Add every item of ``raw``: valid ones as flat readings, rejected ones as they came, under their reason.
 
-    ``raw`` is the whole feed and replaces the table, unless ``delivery`` names it as one more part,
-    which is then added once. Nothing is shuffled.
+    Items that are named as a ``delivery`` are added only once. Nothing is shuffled.
     """
     originals = {name: f"IF({IS_VALID}, NULL, {name})" for name in ("received_at", "payload")}
-    _load(store.items, with_columns(as_readings(parse_items(raw)), **originals), delivery)
+    store.items.append(with_columns(as_readings(parse_items(raw)), **originals), delivery)
+
+
+def load_new_files(feed: DataFrame, store: Store, run: str = "ingest") -> None:
+    """Ingest those files of the stream ``feed`` that no earlier call has loaded, on behalf of ``run``.
+
+    Spark's file source remembers the files, in a checkpoint that lies inside the table so that the
+    two are only ever moved or lost together. Loaded files are never opened again, and may be
+    expired. A stopped batch comes again under its number, which is committed only once.
+    """
+
+    def load(batch: DataFrame, number: int) -> None:
+        if not store.items.commits.tags(prefix=f"feed-{number}-"):
+            ingest_items(batch, store, f"feed-{number}-{run}")
+
+    writer = feed.writeStream.foreachBatch(load).trigger(availableNow=True)
+    writer.start(checkpointLocation=f"{store.items.commits.path}/_feed").awaitTermination()
+
+
+def items_loaded_by(run: str, store: Store) -> DataFrame:
+    """The items that ``load_new_files`` found for ``run``, over all its attempts."""
+    return store.items.written(*store.items.commits.tags("feed-", f"-{run}"))
 
 
 def ingest_dump_lines(lines: DataFrame, store: Store, delivery: str = "") -> None:
     """Store every dump line: valid ones as flat readings, others with their place, text and reason.
 
-    ``delivery`` works as for ``ingest_items``.
+    ``lines`` replace the table, unless ``delivery`` names them as one more part, which is then added once.
     """
-    _load(store.dump_lines, parse_dump_lines(lines), delivery)
+    load = store.dump_lines.append if delivery else store.dump_lines.replace
+    load(parse_dump_lines(lines), delivery)
 
 
 def summarise_particles(readings: DataFrame, store: Store) -> DataFrame:

@@ -54,9 +54,9 @@ class Store:
         self.root = str(root).rstrip("/")
 
         # Valid and rejected rows are partitions of one table, so one pass writes both and one commit shows both.
-        by_outcome_and_day = {"partition_by": ["outcome", "day"], "sort_by": ["device_id", "ts"]}
-        self.items = self.table("items", _ITEMS, **by_outcome_and_day)
-        self.dump_lines = self.table("dump_lines", schemas.DUMP_LINES, **by_outcome_and_day)
+        by_day_and_outcome = {"partition_by": ["day", "outcome"], "sort_by": ["device_id", "ts"]}
+        self.items = self.table("items", _ITEMS, **by_day_and_outcome)
+        self.dump_lines = self.table("dump_lines", schemas.DUMP_LINES, **by_day_and_outcome)
         self.sketches = self.table("particle_sketches", _SKETCHES, key=["day", "measure"])
 
         self.history = History(spark, f"{self.root}/history")

@@ -45,8 +45,8 @@ def daily_update_job(
     """The daily run: add each device's new days to the cumulative table, and return that table."""
     fleet = Fleet(spark, data_dir, output, ingested=ingested)
     adopt_history(fleet.days, fleet.store)
-    before = fleet.store.history.read()
-    return with_origins(before, update_history(fleet.items, fleet.devices, fleet.store, utc_date(run_time)))
+    before, items = fleet.store.history.read(), fleet.recent_items("update", run_time)
+    return with_origins(before, update_history(items, fleet.devices, fleet.store, utc_date(run_time)))
 
 
 def daily_update_report(spark: SparkSession, data_dir: str, *, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
@@ -67,4 +67,5 @@ def recent_refresh_job(
 ) -> DataFrame:
     """Recompute each device's four newest days, today's partial one included, into a table of their own."""
     fleet = Fleet(spark, data_dir, output, ingested=ingested)
-    return refresh_latest_days(daily.scan_last_week(fleet.items, fleet.devices, run_time), fleet.store)
+    items = fleet.recent_items("refresh", run_time)
+    return refresh_latest_days(daily.scan_last_week(items, fleet.devices, run_time), fleet.store)

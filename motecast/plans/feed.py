@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from motecast.jobs.diagnostics import inspect_feed
-from motecast.jobs.ingest import ingest_dump_lines, ingest_items
+from motecast.jobs.ingest import ingest_dump_lines, ingest_items, load_new_files
 from motecast.measures import MEASURES
 from motecast.operators import dumps, feed_quality, readings
 from motecast.plans.inputs import DEFAULT_RUN_TIME, Fleet
@@ -17,10 +17,13 @@ def receipt_time_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def readings_ingest(spark: SparkSession, data_dir: str, *, output: str | None = None, delivery: str = "") -> DataFrame:
-    """Load the feed into flat readings and rejected items, and return the readings."""
+    """Load the feed's new files, or a delivery, into flat readings and rejected items, and return all readings."""
     fleet = Fleet(spark, data_dir, output)
-    raw, name = fleet.delivered("raw_readings", delivery)
-    ingest_items(raw, fleet.store, name)
+    if delivery:
+        raw, name = fleet.delivered("raw_readings", delivery)
+        ingest_items(raw, fleet.store, name)
+    else:
+        load_new_files(fleet.stream(), fleet.store)
     valid = fleet.store.items.read().where(readings.IS_VALID)
     return valid.selectExpr("device_id", "ts", "day", "date_text", *MEASURES)
 

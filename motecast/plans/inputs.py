@@ -1,7 +1,7 @@
 """What the plans share: the present state of a fleet, and the place that they write to."""
 
 from collections.abc import Sequence
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from functools import cached_property
 from hashlib import sha256
 
@@ -10,8 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from motecast import filesystem, schemas
 from motecast.forecasting.linear import LINEAR
 from motecast.functions.limits import Limits
-from motecast.jobs.store import Store
+from motecast.functions.literals import text_literal, utc_date
+from motecast.jobs.ingest import load_new_files
+from motecast.jobs.store import Store, run_tag
 from motecast.operators.archive import import_files
+from motecast.operators.daily import LOOK_BACK_DAYS
 from motecast.operators.features import series_vectors
 from motecast.operators.frames import spread_by_device
 from motecast.operators.history import as_daily_lines, clip_days, stored_days
@@ -19,11 +22,12 @@ from motecast.operators.readings import parse_items, valid_readings
 from motecast.operators.series import FEATURES
 from motecast.sinks.scratch import new_folder
 from motecast.sinks.table import Table
-from motecast.sources.tables import read_limits, read_table, stream_table
+from motecast.sources.tables import read_limits, read_table, stream_files, table_path
 
 # Plans never ask the clock, so that a call can be repeated. The command line passes the present time.
 DEFAULT_RUN_TIME = datetime(2024, 3, 6, 12, tzinfo=UTC)
 
+FEED = "raw_readings"
 HISTORY_DAYS = "CAST(n_days AS BIGINT) AS history_days"
 
 
@@ -31,7 +35,8 @@ class Fleet:
     """The input tables under ``data_dir``, brought up to date by what jobs have written since.
 
     That is looked for in ``output`` or, without one, in ``data_dir`` itself. So if the jobs write
-    to the data folder, every report sees their days, models and publications.
+    to the data folder, every report sees their days, models and publications. ``feed`` is the
+    folder of the raw items, if they don't lie with the other tables.
     """
 
     def __init__(
@@ -41,12 +46,14 @@ class Fleet:
         output: str | None = None,
         destinations: Sequence[str] = (),
         ingested: bool = False,
+        feed: str | None = None,
     ):
         self.spark = spark
         self.data_dir = data_dir
         self.output = output
         self.destinations = destinations
         self.ingested = ingested
+        self.feed = feed or table_path(data_dir, FEED)
         self._written = Store(spark, output or data_dir, destinations)
 
     @cached_property
@@ -56,6 +63,8 @@ class Fleet:
 
     def table(self, name: str) -> DataFrame:
         """An input table as it is."""
+        if name == FEED:
+            return self.spark.read.schema(schemas.INPUT_TABLES[FEED]).parquet(self.feed)
         return read_table(self.spark, self.data_dir, name)
 
     def delivered(self, name: str, delivery: str) -> tuple[DataFrame, str]:
@@ -66,14 +75,14 @@ class Fleet:
         """
         if not delivery:
             return self.table(name), ""
-        path, table = (filesystem.qualified(self.spark, each) for each in (delivery, f"{self.data_dir}/{name}.parquet"))
+        path, table = (filesystem.qualified(self.spark, each) for each in (delivery, self._path(name)))
         if f"{path}/".startswith(f"{table}/"):
             raise ValueError(f"a delivery must lie outside {table}")
         return self.spark.read.schema(schemas.INPUT_TABLES[name]).parquet(path), sha256(path.encode()).hexdigest()[:32]
 
-    def stream(self, name: str = "raw_readings") -> DataFrame:
+    def stream(self, name: str = FEED) -> DataFrame:
         """An input table as a stream."""
-        return stream_table(self.spark, self.data_dir, name)
+        return stream_files(self.spark, self._path(name), schemas.INPUT_TABLES[name])
 
     @cached_property
     def devices(self) -> DataFrame:
@@ -87,12 +96,24 @@ class Fleet:
 
     @cached_property
     def items(self) -> DataFrame:
-        """Every item, parsed and classified: from the feed, or from the table of ``ingested`` ones."""
-        if not self.ingested:
-            return parse_items(self.table("raw_readings"))
-        if not self._written.items.exists():
-            raise FileNotFoundError(f"no items have been ingested under {self._written.root}")
-        return self._written.items.read()
+        """Every item of the feed, parsed and classified."""
+        return parse_items(self.table(FEED))
+
+    def recent_items(self, job: str, run_time: datetime) -> DataFrame:
+        """The parsed items among which a run finds its week.
+
+        The feed's new files are first added to the table of items, unless all are ``ingested``
+        already, and only that table's last days are read. A run without an output folder has no
+        table to keep, so it scans the feed itself.
+        """
+        if self.ingested:
+            if not self._written.items.exists():
+                raise FileNotFoundError(f"no items have been ingested under {self._written.root}")
+        elif self.output:
+            load_new_files(self.stream(), self.store, run_tag(job, run_time))
+        else:
+            return self.items
+        return self._written.items.read(since=utc_date(run_time) - timedelta(days=LOOK_BACK_DAYS))
 
     @cached_property
     def readings(self) -> DataFrame:
@@ -110,6 +131,14 @@ class Fleet:
         history = self._written.history
         return history.read() if history.exists() else stored_days(self.table("daily_history"))
 
+    def days_of(self, device_id: str | None) -> DataFrame:
+        """The stored days of one device, or of all for None. Of a written table, only the device's buckets are read."""
+        if device_id is None:
+            return self.days
+        if self._written.history.exists():
+            return self._written.history.read(device_id=device_id)
+        return self.days.where(f"device_id = {text_literal(device_id)}")
+
     @cached_property
     def days_by_device(self) -> DataFrame:
         """The same days for work on whole series: one shuffle by device serves that work and drops repeated lines."""
@@ -150,5 +179,8 @@ class Fleet:
         publication = self._written.publication
         return publication.documents() if publication.exists() else self.table("station_documents")
 
+    def _path(self, name: str) -> str:
+        return self.feed if name == FEED else table_path(self.data_dir, name)
+
     def _written_or_input(self, written: Table, name: str) -> DataFrame:
         return written.read() if written.exists() else self.table(name)

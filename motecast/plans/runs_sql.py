@@ -1,7 +1,7 @@
-"""The exact result of ``plans.runs`` in SQL. The other runs return values of models that they train."""
+"""The results of ``plans.runs`` in SQL, as far as they don't hold values of models that the runs train."""
 
 from motecast.plans.daily_sql import REFRESHED
-from motecast.plans.inputs_sql import RUN_DAY, RUN_TIME, STORED
+from motecast.plans.inputs_sql import RUN_DAY, RUN_TIME, STATION_NAME, STORED
 
 CONTROLLER_JOB = f"""WITH {REFRESHED}, {STORED},
 recent AS (SELECT device_id, day FROM items WHERE ts >= {RUN_TIME} - INTERVAL 7 DAY),
@@ -18,3 +18,14 @@ phases AS (
 SELECT device_id, recent_items, today_items, refreshed_days, refreshed_days > 0 AS data_updated, history_days,
     CASE WHEN history_days > 0 THEN 'success' ELSE 'failed' END AS forecast_status, first_forecast_day
 FROM phases"""
+
+# The result of ``fleet_site_job`` without the two texts that hold forecasts.
+SITE_ENTRIES = f"""WITH {STORED},
+last_days AS (SELECT device_id, max(day) AS last_day FROM stored GROUP BY device_id)
+SELECT device_id, {STATION_NAME} AS station_name, csv_file,
+    CASE WHEN last_day IS NULL THEN 'failed' ELSE 'success' END AS status,
+    CASE WHEN last_day IS NULL THEN 0 ELSE 4 END AS forecast_days,
+    CASE WHEN last_day IS NOT NULL THEN [(last_day + step)::VARCHAR FOR step IN [1, 2, 3, 4]] END AS dates,
+    count(*) OVER () AS total_stations, count(last_day) OVER () AS successful_stations,
+    total_stations - successful_stations AS failed_stations
+FROM devices LEFT JOIN last_days USING (device_id)"""

@@ -60,6 +60,11 @@ class Commits:
         """The complete commit with this tag, if there is one."""
         return next((each for each in self._attempts() if each.tag == tag and self._is_complete(each)), None)
 
+    def tags(self, prefix: str = "", suffix: str = "") -> list[str]:
+        """The tags of the complete commits that start with ``prefix`` and end with ``suffix``."""
+        alike = (each for each in self._attempts() if each.tag.startswith(prefix) and each.tag.endswith(suffix))
+        return [each.tag for each in alike if self._is_complete(each)]
+
     def complete(self) -> list[Commit]:
         """All complete commits that are still there, oldest first."""
         return list(filter(self._is_complete, self._attempts()))

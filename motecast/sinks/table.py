@@ -1,10 +1,12 @@
 """A Parquet table that can be replaced, appended to and upserted without risk to its rows."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from motecast import filesystem
 from motecast.sinks.commits import Commit, Commits, Mode
 from motecast.sources.tables import empty_table
 
@@ -50,23 +52,26 @@ class Table:
         """Whether anything was ever committed."""
         return bool(self.commits.live())
 
-    def read(self) -> DataFrame:
-        """The present rows; none if the table doesn't exist. Later writes don't affect the result."""
+    def read(self, since: date | None = None, keys_where: str = "true") -> DataFrame:
+        """The present rows; none if the table doesn't exist. Later writes don't affect the result.
+
+        If the first partition column is a date, ``since`` leaves out the earlier partitions without even
+        listing their files. ``keys_where`` prunes every commit's scan, and must treat a key's rows alike.
+        """
         live = self.commits.live()
         first_change = next((at for at in range(1, len(live)) if live[at].mode == "upsert"), len(live))
-        rows = self._scan(live[:first_change])
+        rows = self._scan(live[:first_change], since).where(keys_where)
         if first_change < len(live):
-            rows = overlaid(rows, self._scan(live[first_change:]), self.key, "commit")
+            rows = overlaid(rows, self._scan(live[first_change:], since).where(keys_where), self.key, "commit")
         return rows.drop("commit")
 
     def has(self, tag: str) -> bool:
         """Whether the step named ``tag`` has finished its write."""
         return self.commits.find(tag) is not None
 
-    def written(self, tag: str) -> DataFrame:
-        """The rows committed under ``tag``; none if that step hasn't finished."""
-        commit = self.commits.find(tag)
-        return self._scan([commit] if commit else []).drop("commit")
+    def written(self, *tags: str) -> DataFrame:
+        """The rows committed under ``tags``; none for a step that hasn't finished."""
+        return self._scan(list(filter(None, map(self.commits.find, tags)))).drop("commit")
 
     def replace(self, rows: DataFrame, tag: str = "") -> DataFrame:
         """Make ``rows`` the table's whole content."""
@@ -99,9 +104,13 @@ class Table:
 
         return self._scan([self.commits.add(mode, write, tag)]).drop("commit")
 
-    def _scan(self, commits: Sequence[Commit]) -> DataFrame:
-        schema = f"{self.schema}, commit string"
-        if not commits:
+    def _scan(self, commits: Sequence[Commit], since: date | None = None) -> DataFrame:
+        schema, folders = f"{self.schema}, commit string", [commit.path for commit in commits]
+        if since:
+            first, last = (f"{self.partition_by[0]}={day}" for day in (since, date.max))
+            listed = ((folder, name) for folder in folders for name in filesystem.list_names(self.spark, folder))
+            folders = [f"{folder}/{name}" for folder, name in listed if first <= name <= last]
+        if not folders:
             return empty_table(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self.commits.path)
-        return reader.parquet(*[commit.path for commit in commits]).selectExpr(*StructType.fromDDL(schema).names)
+        return reader.parquet(*folders).selectExpr(*StructType.fromDDL(schema).names)

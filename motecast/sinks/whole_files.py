@@ -1,9 +1,11 @@
 """Writing a file with a chosen name from inside a task, which Spark's own writers can't."""
 
+import errno
 import sys
+import time
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager, suppress
 from urllib.parse import quote
 
 from pyarrow import NativeFile
@@ -13,16 +15,81 @@ from pyspark import cloudpickle
 # This module travels with the tasks that use it, so executors need no copy of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# The seconds to wait before each further attempt at a file.
+RETRY_PAUSES = (0.2, 1.0, 3.0)
+
+# Errors that one path brings about, by its name or by what lies in its way, and that waiting doesn't cure.
+_ERRORS_OF_A_PATH = frozenset(
+    getattr(errno, name) for name in "ENAMETOOLONG EINVAL EILSEQ EEXIST EISDIR ENOTDIR ENOTEMPTY EACCES EPERM".split()
+)
+# Errors of the storage as a whole, whichever step meets them.
+_ERRORS_OF_THE_STORAGE = frozenset({errno.ENOSPC, errno.EDQUOT, errno.EROFS, errno.EIO})
+
+
+class DestinationError(OSError):
+    """A folder takes no files at all, whatever their names."""
+
 
 def open_folder(qualified_path: str) -> tuple[FileSystem, str]:
     """The file system of a path and the path within it. Hadoop leaves paths unescaped, whereas PyArrow reads URIs."""
     return FileSystem.from_uri(qualified_path if qualified_path.startswith("/") else quote(qualified_path, safe=":/@"))
 
 
+def _draft_in(folder: str) -> str:
+    return f"{folder}/.{uuid.uuid4().hex}.tmp"
+
+
 @contextmanager
 def replacing(system: FileSystem, path: str) -> Iterator[NativeFile]:
     """Write under a hidden name and rename at the end, so that a reader sees the old file or the whole new one."""
-    draft = f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}.tmp"
+    draft = _draft_in(path.rpartition("/")[0])
     with system.open_output_stream(draft, compression=None) as file:
         yield file
     system.move(draft, path)
+
+
+class Destination:
+    """A folder of small files, each of which is replaced in one step.
+
+    A file is first written as a draft at the top of the folder, and then moved to its path. If that
+    keeps failing, the same text is tried under a harmless name, which tells one bad file from a failed folder.
+    """
+
+    def __init__(self, system: FileSystem, root: str, pauses: Sequence[float] = RETRY_PAUSES):
+        self.system = system
+        self.root = root
+        self.pauses = pauses
+
+    def put(self, path: str, text: str) -> str | None:
+        """Write a file, with retries, and return its error if it alone fails. A failed folder raises."""
+        error = self._attempt(f"{self.root}/{path}", text)
+        for pause in self.pauses:
+            if error is None or error.errno in _ERRORS_OF_A_PATH:
+                break
+            time.sleep(pause)
+            error = self._attempt(f"{self.root}/{path}", text)
+        if error is None:
+            return None
+        probe = _draft_in(self.root)
+        if error.errno in _ERRORS_OF_THE_STORAGE or self._attempt(probe, text):
+            raise DestinationError(f"{self.root} can't be written to: {error}")
+        self.system.delete_file(probe)
+        return str(error)
+
+    def get(self, path: str) -> str:
+        """The text of a file."""
+        with self.system.open_input_stream(f"{self.root}/{path}", compression=None) as file:
+            return file.read().decode()
+
+    def _attempt(self, target: str, text: str) -> OSError | None:
+        draft = _draft_in(self.root)
+        try:
+            self.system.create_dir(target.rpartition("/")[0])
+            with self.system.open_output_stream(draft, compression=None) as file:
+                file.write(text.encode())
+            self.system.move(draft, target)
+        except OSError as error:
+            with suppress(OSError):
+                self.system.delete_file(draft)
+            return error
+        return None

@@ -17,6 +17,8 @@ OPTIONAL_TABLES = frozenset(
     {"daily_history", "history_files", "forecast_rows", "station_documents", "training_log", "saved_models"}
 )
 
+FILES_PER_BATCH = 10_000
+
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table of ``schema`` without rows, which the optimizer knows to be empty."""
@@ -31,23 +33,33 @@ def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Data
     return spark.createDataFrame(pa.table(dict(zip(fields.names, zip(*rows)))), fields)
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where an input table lies in a data folder."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with its declared schema."""
-    path, schema = f"{data_dir}/{name}.parquet", INPUT_TABLES[name]
+    path, schema = table_path(data_dir, name), INPUT_TABLES[name]
     if name in OPTIONAL_TABLES and not filesystem.exists(spark, path):
         return empty_table(spark, schema)
     return spark.read.schema(schema).parquet(path)
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 10_000) -> DataFrame:
-    """Read an input table as a stream that picks up new files. A backlog is worked off in bounded batches."""
-    path = f"{data_dir}/{name}.parquet"
+def stream_files(spark: SparkSession, path: str, schema: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Read a Parquet file or folder as a stream that picks up new files. A backlog is worked off in bounded batches."""
     if filesystem.is_file(spark, path):
         # A file stream accepts a folder or a pattern, but no plain file name.
-        path = f"{data_dir}/{{{name}.parquet}}"
+        folder, _, name = filesystem.qualified(spark, path).rpartition("/")
+        path = f"{folder}/{{{name}}}"
     # By default Spark would skip a new file whose modification time is a week behind the newest one.
     reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-    return reader.schema(INPUT_TABLES[name]).parquet(path)
+    return reader.schema(schema).parquet(path)
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Read an input table as a stream of its files."""
+    return stream_files(spark, table_path(data_dir, name), INPUT_TABLES[name], files_per_batch)
 
 
 def read_limits(spark: SparkSession, data_dir: str) -> Limits:
