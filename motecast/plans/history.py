@@ -20,9 +20,9 @@ from motecast.operators.dumps import parse_dump_lines
 from motecast.plans.inputs import DEFAULT_RUN_TIME, Fleet
 
 
-def history_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def history_load(spark: SparkSession, data_dir: str, *, device_id: str | None = None) -> DataFrame:
     """The stations' daily files as one typed table, with one row per device and day."""
-    return Fleet(spark, data_dir).days
+    return Fleet(spark, data_dir).days_of(device_id)
 
 
 def history_backfill(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
@@ -60,9 +60,11 @@ def history_csv_export(spark: SparkSession, data_dir: str, *, output: str | None
     return read_history_export(fleet.store)
 
 
-def history_recent_entries(spark: SparkSession, data_dir: str, *, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
+def history_recent_entries(
+    spark: SparkSession, data_dir: str, *, run_time: datetime = DEFAULT_RUN_TIME, device_id: str | None = None
+) -> DataFrame:
     """Each device's five newest stored days, with today's marked."""
-    return history.recent_entries(Fleet(spark, data_dir).days, utc_date(run_time))
+    return history.recent_entries(Fleet(spark, data_dir).days_of(device_id), utc_date(run_time))
 
 
 def history_shape(spark: SparkSession, data_dir: str) -> DataFrame:

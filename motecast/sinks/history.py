@@ -1,57 +1,79 @@
 """The cumulative daily table, which several jobs share."""
 
+from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from motecast import schemas
 from motecast.functions.literals import date_literal, text_literal
-from motecast.operators.frames import with_columns
+from motecast.operators.frames import aggregate, with_columns
+from motecast.session import cached, shuffle_partitions
 from motecast.sinks.table import Table
 
+# The numbers of buckets that a commit may have, and the rows of a month that one bucket should hold at most.
+BUCKET_COUNTS = tuple(2**power for power in range(2, 21))
+BUCKET_ROWS = 250_000
+
+
+def _bucket(device_id: str, count: int) -> str:
+    """A device's bucket among ``count``. They are numbered from ``count`` up, so no two counts share a number."""
+    return f"{count} + pmod(hash({device_id}), {count})"
+
 
 class History:
     """One row per device and day, each with the name of the job that wrote it.
 
-    It is partitioned by month, so a daily run reads one or two. Within a month each file holds a
-    range of devices, so one device's rows lie in one file per month and commit.
+    It is partitioned by month, so a daily run reads one or two, and within a month by a hash
+    bucket of the device. Each commit takes as many buckets as keep them under ``bucket_rows``.
+    Looking a device up thus opens one small file per month and commit, whatever the fleet's size.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        schema = f"{schemas.DAYS}, writer string, month date"
-        self.table = Table(spark, path, schema, key=["month", "device_id", "day"], partition_by=["month"])
+    def __init__(self, spark: SparkSession, path: str, bucket_rows: int = BUCKET_ROWS):
+        schema, partitions = f"{schemas.DAYS}, writer string, month date, bucket int", ["month", "bucket"]
+        key = ["month", "device_id", "day"]
+        self.table = Table(spark, path, schema, key=key, partition_by=partitions)
+        self.bucket_rows = bucket_rows
 
     def exists(self) -> bool:
         """Whether any job has written the table."""
         return self.table.exists()
 
-    def read(self, since: date | None = None) -> DataFrame:
-        """The stored days, all or those from ``since`` on. Later writes don't affect the result."""
-        return self.with_writers(since).drop("writer")
+    def read(self, since: date | None = None, device_id: str | None = None) -> DataFrame:
+        """The stored days: all, those from ``since`` on, or those of one device. Later writes don't affect them."""
+        return self.with_writers(since, device_id).drop("writer")
 
-    def with_writers(self, since: date | None = None) -> DataFrame:
+    def with_writers(self, since: date | None = None, device_id: str | None = None) -> DataFrame:
         """Like ``read``, with each day's ``writer``."""
-        days = self.table.read()
+        conditions = ["true"]
         if since:
-            days = days.where(f"month >= {date_literal(since.replace(day=1))} AND day >= {date_literal(since)}")
-        return days.drop("month")
+            conditions += f"month >= {date_literal(since.replace(day=1))}", f"day >= {date_literal(since)}"
+        if device_id is not None:
+            buckets = ", ".join(_bucket(text_literal(device_id), count) for count in BUCKET_COUNTS)
+            conditions += f"bucket IN ({buckets})", f"device_id = {text_literal(device_id)}"
+        return self.table.read(keys_where=" AND ".join(conditions)).drop("month", "bucket")
 
     def replace(self, days: DataFrame, writer: str) -> None:
         """Make ``days`` the whole table."""
-        self.table.replace(_laid_out(days, text_literal(writer)))
+        self._write(self.table.replace, days, text_literal(writer))
 
     def append(self, days: DataFrame, writer: str, tag: str = "") -> DataFrame:
         """Add days that aren't stored yet, once per ``tag``, and return them as written."""
-        return self.table.append(_laid_out(days, text_literal(writer)), tag).drop("writer", "month")
+        return self._write(partial(self.table.append, tag=tag), days, text_literal(writer))
 
     def upsert(self, days: DataFrame, writer: str) -> DataFrame:
         """Store days, in place of stored ones where need be, and return them as written."""
-        return self.table.upsert(_laid_out(days, text_literal(writer))).drop("writer", "month")
+        return self._write(self.table.upsert, days, text_literal(writer))
 
     def compact(self) -> None:
         """Rewrite the table as one commit."""
-        self.table.replace(_laid_out(self.with_writers(), "writer"))
-
-
-def _laid_out(days: DataFrame, writer: str) -> DataFrame:
-    return with_columns(days, writer=writer, month="trunc(day, 'month')").repartitionByRange("month", "device_id")
+        self._write(self.table.replace, self.with_writers(), "writer")
+
+    def _write(self, commit: Callable[[DataFrame], DataFrame], days: DataFrame, writer: str) -> DataFrame:
+        with cached(with_columns(days, writer=writer, month="trunc(day, 'month')")) as rows:
+            (largest_month,) = aggregate(rows, ["month"], "count(*) AS n").selectExpr("coalesce(max(n), 0)").first()
+            count = next((n for n in BUCKET_COUNTS if n * self.bucket_rows >= largest_month), BUCKET_COUNTS[-1])
+            bucketed = with_columns(rows, bucket=_bucket("device_id", count))
+            written = commit(bucketed.repartition(shuffle_partitions(self.table.spark), "month", "bucket"))
+        return written.drop("writer", "month", "bucket")
