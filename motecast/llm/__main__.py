@@ -16,6 +16,9 @@ PLANS = (
     plans.source_mix,
     plans.document_toxicity,
     plans.benchmark_contamination,
+    plans.shared_conversation_prefixes,
+    plans.document_licenses,
+    plans.whitened_embeddings,
 )
 
 

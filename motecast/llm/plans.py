@@ -10,13 +10,17 @@ from motecast.llm import (
     embedding_dedup,
     html_extraction,
     language_id,
+    license_scan,
     mixing,
+    prefix_trie,
     quality,
     simhash_dedup,
     substring_dedup,
     token_shards,
     toxicity,
+    whitening,
 )
+from motecast.llm.license_templates import CATALOGUE, COMMON_NAMES
 from motecast.llm.vocabulary import load_vocabulary
 from motecast.sinks.scratch import new_folder
 
@@ -25,11 +29,12 @@ SIMHASH_MAX_DISTANCE = 4
 MIX_WEIGHTS = (5, 2, 1)
 MIX_SETTINGS = mixing.MixSettings(budget=1.5, max_repeats=2.0)
 TOXIC_SCORE = 0.7
+WHITENED_COMPONENTS = 4
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``documents``, ``pages``, ``embeddings``, ``labels`` or ``benchmark``."""
+    """Read ``documents``, ``pages``, ``embeddings``, ``conversations``, ``labels`` or ``benchmark``."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -113,3 +118,51 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say for every document whether it contains a benchmark item, and which one it matches best."""
     documents, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
     return decontamination.contamination(documents, benchmark)
+
+
+def trie_report(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """One row per node of the conversations' prefix trie, which its smallest member and its depth name."""
+    nodes = prefix_trie.with_ending_digests(prefix_trie.build_trie(turns, conversations))
+    figures = "n_convs", "n_children", "n_leaves", "saved_tokens"
+    return nodes.select("conv_id", "depth", "parent_conv_id", *figures, "ends_sha256")
+
+
+def shared_conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every distinct opening of the conversations, with who shares it and what storing it once saves."""
+    return trie_report(read_corpus_table(spark, data_dir, "conversations"))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its licences, and say where it names one of the four most common ones."""
+    scan = license_scan.scan_licenses(read_corpus_table(spark, data_dir, "documents"), CATALOGUE)
+    is_base = F.col("template").isin(list(map(CATALOGUE.index, COMMON_NAMES)))
+    place, label = F.when(is_base, F.col("first_word")), F.when(is_base, F.col("label"))
+    base = F.count(place).alias("n_base"), F.min(place).alias("first_word"), F.max(place).alias("last_word")
+    return scan.summary(*base, F.sort_array(F.collect_set(label)).alias("base_labels")).selectExpr(
+        "doc_id",
+        "n_words",
+        "coalesce(n_base, 0) AS n_base",
+        "first_word",
+        "last_word",
+        "concat_ws(',', base_labels) AS base_labels",
+        "concat_ws(',', labels) AS labels",
+        "score",
+    )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whiten all embeddings, and return each one's value on each of the four leading components.
+
+    ``deviation`` outgrows 64 bits at some ten million vectors and is then null; ``deviation_text`` stays exact.
+    """
+    result = whitening.whiten_embeddings(read_corpus_table(spark, data_dir, "embeddings"), WHITENED_COMPONENTS)
+    return result.vectors.selectExpr("vec_id", "deviation", "posexplode(whitened) AS (index, whitened)").select(
+        "vec_id",
+        (F.col("index") + 1).alias("component"),
+        F.lit(result.model.n).cast("long").alias("n"),
+        F.col("deviation").try_cast("long").alias("deviation"),
+        "whitened",
+        F.lit(result.model.explained.tolist()).cast("array<double>")[F.col("index")].alias("explained"),
+        F.lit(result.identity_error).alias("identity_error"),
+        F.col("deviation").cast("string").alias("deviation_text"),
+    )

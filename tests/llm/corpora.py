@@ -1,9 +1,13 @@
 """Small corpora. Their languages, texts and insults are all made up for the tests."""
 
 import random
+from pathlib import Path
 
+import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tests.builders import frame
 
@@ -18,7 +22,8 @@ SYLLABLES = {
 # Columns named like those that the operators work with or return.
 CLASHING = (
     "text_hash salt node key document row words label score size weight target taken block part pack rank lot "
-    "fingerprint component_id kept host path page n_words start evidence threshold n_copies col"
+    "fingerprint component_id kept host path page n_words start evidence threshold n_copies col "
+    "conversation depth digest place prefix slot n_tokens word template position origin steps entry whitened"
 ).split()
 
 
@@ -33,6 +38,19 @@ def with_clashes(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.lit("extra") for name in CLASHING})
 
 
+def table_of(schema: str, rows: list[tuple]) -> DataFrame:
+    """Tuples as a table of ``schema``."""
+    names = StructType.fromDDL(schema).names
+    return frame(schema, [dict(zip(names, row)) for row in rows])
+
+
+def corpus_sql(sql: str, folder: Path, table: str) -> pa.Table:
+    """Run a statement in DuckDB over one table of a folder."""
+    with duckdb.connect() as database:
+        database.read_parquet(str(folder / f"{table}.parquet")).create_view(table)
+        return database.sql(sql).to_arrow_table()
+
+
 def documents_of(*rows: tuple) -> DataFrame:
     """Documents from (doc_id, text, lang, source), where trailing values may be left out, plus clashing columns."""
     return with_clashes(frame(DOCUMENTS, [dict(zip(("doc_id", "text", "lang", "source"), row)) for row in rows]))
