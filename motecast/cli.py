@@ -10,7 +10,8 @@ from datetime import UTC, date, datetime
 from pyspark.sql import SparkSession
 
 from motecast.forecasting.linear import LINEAR
-from motecast.forecasting.recurrent import NetworkSettings, RecurrentModels
+from motecast.forecasting.network_training import NetworkSettings
+from motecast.forecasting.recurrent import RecurrentModels
 from motecast.jobs.migrate import FileNames, import_dumps, import_station_files
 from motecast.jobs.site import Site
 from motecast.jobs.store import Store
