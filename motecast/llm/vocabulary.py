@@ -11,11 +11,11 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
 # The usual split pattern of byte-level BPE, which rank files don't carry. Grouping the alternatives
-# that need no look-ahead lets tiktoken hand them to its fast engine in one piece.
-BYTE_BPE_PATTERN = r"""(?:'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"""
-
-# BPE can take quadratic time or overflow its stack on an unbroken run, so these are encoded in parts.
-_PART_CHARACTERS = 10_000
+# that need no look-ahead lets tiktoken hand them to its fast engine in one piece. White space before
+# the look-ahead is taken in strides, since a million single steps would overflow the other engine's stack.
+BYTE_BPE_PATTERN = (
+    r"""(?:'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|(?:\s{4096})*\s{1,4096}(?!\S)|\s+"""
+)
 
 
 @dataclass(frozen=True)
@@ -34,11 +34,9 @@ class Vocabulary:
         return np.dtype("<u2" if self.size <= 1 << 16 else "<u4")
 
     def encode(self, text: str) -> np.ndarray:
-        """The ids of a whole text, followed by ``end_id``. The names of special tokens are ordinary text."""
-        borders = range(_PART_CHARACTERS, len(text), _PART_CHARACTERS)
-        cuts = [cut for cut in borders if len(text[cut - _PART_CHARACTERS : cut].split(maxsplit=1)) < 2]
-        parts = [self.encode_with(self.tokenizer.value, text[a:b]) for a, b in zip([0, *cuts], [*cuts, len(text)])]
-        return np.concatenate([*parts, [self.end_id]], dtype=self.dtype, casting="unsafe")
+        """The ids of a whole, uncut text, followed by ``end_id``. The names of special tokens are ordinary text."""
+        ids = self.encode_with(self.tokenizer.value, text)
+        return np.concatenate([ids, [self.end_id]], dtype=self.dtype, casting="unsafe")
 
 
 def _encode_with_tokenizers(tokenizer: Any, text: str) -> list[int]:
