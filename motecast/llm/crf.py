@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 
 from motecast.llm.arrays import chain, offsets_of, owners_of, ranges, scramble, sum_by
 from motecast.llm.learning import Adagrad
-from motecast.llm.words import Words, split_letters
+from motecast.llm.words import Words, hash_strings, split_letters
 
 _SEQUENCE_WORDS = 64
 _SEQUENCES_PER_STEP = 32
@@ -74,7 +74,11 @@ class LanguageCrf:
     """The model for ``languages``; ``lexicons`` holds the frequent words of each, in the same order."""
 
     def __init__(self, languages: list[str], lexicons: list[pa.Array], settings: CrfSettings) -> None:
-        self.languages, self.lexicons, self.settings = languages, lexicons, settings
+        self.languages, self.settings = languages, settings
+        # All lexicons as one sorted list, so that a word is looked up once, however many languages there are.
+        hashes = np.concatenate([np.zeros(0, np.uint64), *map(hash_strings, lexicons)])
+        order = np.argsort(hashes, kind="stable")
+        self.listed_words, self.listed_in = hashes[order], owners_of(np.array(list(map(len, lexicons)), int))[order]
         # One row per hashed spelling feature, then one per lexicon.
         self.weights = np.zeros((settings.table_rows + len(languages), len(languages)), np.float32)
         self.transitions = np.zeros((len(languages), len(languages)))
@@ -96,10 +100,9 @@ class LanguageCrf:
             grams = chain(grams[:-1], letters[n:])
         n_rows = self.settings.table_rows
         features = [(words, (hashes % np.uint64(n_rows)).astype(np.int64)) for words, hashes in hashed]
-        for row, lexicon in enumerate(self.lexicons, n_rows):
-            listed = np.flatnonzero(pc.is_in(vocabulary, lexicon).to_numpy(zero_copy_only=False))
-            features.append((listed, np.full(len(listed), row)))
-        return features
+        whole = hash_strings(vocabulary)
+        first, last = (np.searchsorted(self.listed_words, whole, side) for side in ("left", "right"))
+        return [*features, (owners_of(last - first), n_rows + self.listed_in[ranges(first, last - first)])]
 
     def word_scores(self, features: list[tuple[np.ndarray, np.ndarray]], n_words: int) -> np.ndarray:
         """Each word's score for each language, without its context."""
@@ -122,7 +125,7 @@ def _code_switched(words: Words, settings: CrfSettings, random: np.random.Genera
 def train_crf(model: LanguageCrf, texts: pa.Array, labels: np.ndarray) -> None:
     """Maximise the conditional likelihood on code-switched sequences spliced from texts of known language."""
     settings, words = model.settings, split_letters(texts)
-    truth = np.eye(len(model.languages))[np.repeat(labels, words.sizes)]
+    word_labels, one_hot = np.repeat(labels, words.sizes), np.eye(len(model.languages))
     random, step_words = np.random.default_rng(settings.seed), _SEQUENCE_WORDS * _SEQUENCES_PER_STEP
     steps = range(0, len(words.codes), step_words)
     weights = Adagrad(model.weights, settings.learning_rate, 1.0)
@@ -137,9 +140,9 @@ def train_crf(model: LanguageCrf, texts: pa.Array, labels: np.ndarray) -> None:
             scores = model.word_scores(features, len(codes))[word_no]
             probabilities, expected = forward_backward(scores, sizes, model.transitions)
 
-            followers = np.flatnonzero(np.arange(len(batch)) % _SEQUENCE_WORDS)
-            transitions.step(expected - truth[batch[followers - 1]].T @ truth[batch[followers]])
-            by_word = sum_by(word_no, probabilities - truth[batch], len(codes))
+            truth, followers = one_hot[word_labels[batch]], np.flatnonzero(np.arange(len(batch)) % _SEQUENCE_WORDS)
+            transitions.step(expected - truth[followers - 1].T @ truth[followers])
+            by_word = sum_by(word_no, probabilities - truth, len(codes))
             owners, active = map(np.concatenate, zip(*features))
             rows, row_no = np.unique(active, return_inverse=True)
             weights.step(sum_by(row_no, by_word[owners], len(rows)), rows)

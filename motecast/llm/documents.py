@@ -9,7 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from motecast.llm.frames import broadcast_if_small, materialize
-from motecast.llm.words import text_slices
+from motecast.llm.words import BYTES_AT_A_TIME, text_slices
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -44,10 +44,16 @@ def keep_listed(documents: DataFrame, listed: DataFrame) -> DataFrame:
     return _join_listed(documents, listed, "left_semi")
 
 
-def map_texts(documents: DataFrame, keep: Sequence[Column | str], kernel: TextKernel, results: str) -> DataFrame:
+def map_texts(
+    documents: DataFrame,
+    keep: Sequence[Column | str],
+    kernel: TextKernel,
+    results: str,
+    bytes_at_a_time: int = BYTES_AT_A_TIME,
+) -> DataFrame:
     """One row per document with the columns ``keep`` and the columns ``results``, which ``kernel`` computes.
 
-    The kernel gets whole texts, a few megabytes at a time. A null text is passed as an empty one.
+    The kernel gets whole texts, about ``bytes_at_a_time`` together. A null text is passed as an empty one.
     """
     inputs = documents.select(*keep, F.coalesce(F.make_valid_utf8("text"), F.lit("")).alias("text"))
     schema = StructType([*inputs.schema[:-1], *StructType.fromDDL(results)]).toNullable()
@@ -55,7 +61,7 @@ def map_texts(documents: DataFrame, keep: Sequence[Column | str], kernel: TextKe
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch["text"]):
+            for part in text_slices(batch["text"], bytes_at_a_time):
                 *kept, texts = batch[part].columns
                 yield pa.record_batch([*kept, *kernel(texts)], schema=arrow_schema)
         # The worker stays alive, perhaps idle beside stages that need all of the executor's memory.

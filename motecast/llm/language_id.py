@@ -14,10 +14,13 @@ from motecast.llm.arrays import offsets_of, owners_of, ranges, sum_by
 from motecast.llm.crf import CrfSettings, LanguageCrf, train_crf
 from motecast.llm.documents import map_texts
 from motecast.llm.learning import class_sizes, labelled_sample
-from motecast.llm.words import split_letters, text_slices
+from motecast.llm.words import BYTES_AT_A_TIME, split_letters, text_slices
 
 UNDETERMINED = "und"
 
+# Forward-backward holds several numbers per word and language, so more languages mean fewer texts at a time.
+_BYTES_TIMES_LANGUAGES = 8 << 20
+
 _RESULTS = "lang_pred string, score double, spans array<struct<lang: string, first_word: bigint, n_words: bigint>>"
 
 
@@ -28,6 +31,9 @@ class LanguageSettings:
     The lexicons are counted over all training documents. A word is listed if it is one in every
     ``lexicon_words`` running words of a language, which bounds each lexicon by that number, and
     occurs ``lexicon_min_count`` times.
+
+    The model takes half a megabyte per language. More than ``max_languages`` values of ``lang``, which
+    is about as many as have any text on the web, are refused as the sign of a wrong column.
     """
 
     crf: CrfSettings = CrfSettings()
@@ -35,6 +41,7 @@ class LanguageSettings:
     sample_bytes: int = 2 << 20
     lexicon_words: int = 20_000
     lexicon_min_count: int = 5
+    max_languages: int = 2048
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -58,9 +65,11 @@ def _lexicons(labelled: DataFrame, languages: list[str], settings: LanguageSetti
 
 
 def fit_languages(documents: DataFrame, settings: LanguageSettings = LanguageSettings()) -> LanguageCrf:
-    """Learn the languages that the column ``lang`` names. Rows with a null ``lang`` or text are passed over."""
+    """Learn the languages that ``lang`` names, from texts of any length. A null ``lang`` or text is passed over."""
     labelled = documents.selectExpr("text", "lang AS label").dropna()
-    languages = list(class_sizes(labelled))
+    languages = sorted(row.label for row in class_sizes(labelled).limit(settings.max_languages + 1).collect())
+    if len(languages) > settings.max_languages:
+        raise ValueError(f"lang has more than max_languages = {settings.max_languages} different values")
     model = LanguageCrf(languages, _lexicons(labelled, languages, settings), settings.crf)
     bounds = settings.sample_rows, settings.sample_bytes
     sample = labelled_sample(documents, documents.selectExpr("doc_id", "lang AS label"), *bounds, settings.crf.seed)
@@ -96,4 +105,5 @@ def identify_languages(documents: DataFrame, model: LanguageCrf) -> DataFrame:
     a word is a run of letters. A null text, one without letters, and any text under a model that
     has learnt no language are ``und`` with score 0. Repeated rows get equal results; no rows give none.
     """
-    return map_texts(documents, ["doc_id"], partial(_label, model), _RESULTS)
+    bytes_at_a_time = min(BYTES_AT_A_TIME, _BYTES_TIMES_LANGUAGES // max(len(model.languages), 1))
+    return map_texts(documents, ["doc_id"], partial(_label, model), _RESULTS, bytes_at_a_time)

@@ -2,43 +2,64 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_CLASSES = 256
+from motecast.llm.frames import broadcast_if_small, materialize
 
-# No single text may use more than this share of a sample's bytes.
-_LARGEST_SHARE = 1 / 16
 
+def class_sizes(labels: DataFrame) -> DataFrame:
+    """Each value of ``label`` with its number of rows, ``class_size``."""
+    return labels.groupBy("label").agg(F.count("*").alias("class_size"))
 
-def class_sizes(labels: DataFrame) -> dict:
-    """The number of rows of each value of ``label``, in ascending order of the values."""
-    sizes = labels.groupBy("label").count().orderBy("label").limit(MAX_CLASSES + 1).collect()
-    if len(sizes) > MAX_CLASSES:
-        raise ValueError(f"a classifier learns at most {MAX_CLASSES} different labels")
-    return dict(sizes)
+
+def _candidates(documents: DataFrame, labels: DataFrame, max_rows: int, seed: int) -> DataFrame:
+    """``max_rows`` labelled texts, or one per class if that is more. The classes take turns, in order of ``rank``."""
+    sized = documents.selectExpr("doc_id", "xxhash64(text) AS text_hash", "octet_length(text) AS size")
+    labelled = sized.where("size > 0").join(labels.select("doc_id", "label").dropna(), "doc_id").distinct()
+    labelled = materialize(labelled.withColumn("lot", F.xxhash64(F.lit(seed), "doc_id")), "labelled-texts")
+    ticket = F.struct("lot", "text_hash")
+    classes = labelled.groupBy("label").agg(F.count("*").alias("class_size"), F.min(ticket).alias("first_ticket"))
+    # About a row's rank within its class, were the class shuffled.
+    rank = F.when(ticket == F.col("first_ticket"), -1).otherwise(F.col("class_size") * (F.col("lot") / 2.0**64 + 0.5))
+    ranked = labelled.join(broadcast_if_small(classes), "label").withColumn("rank", rank)
+    chosen = ranked.select("rank", "doc_id", "text_hash", "label", "size")
+    return chosen.orderBy(*chosen.columns).limit(max(max_rows, classes.count()))
+
+
+def _within_bytes(sizes: np.ndarray, classes: np.ndarray, max_bytes: int) -> np.ndarray:
+    """Which candidates are taken: one of each class, its shortest if need be, then in turn all that still fit.
+
+    As in fair queuing, a text waits as many turns as it is larger than one turn's share of the bytes.
+    So no length is shut out, and yet one huge text can't crowd out thousands.
+    """
+    by_size, is_taken = np.argsort(sizes, kind="stable"), np.zeros(len(sizes), bool)
+    queue = np.argsort(np.arange(len(sizes)) + sizes * len(sizes) // max_bytes, kind="stable")
+    firsts = queue[np.unique(classes[queue], return_index=True)[1]]
+    if sizes[firsts].sum() > max_bytes:
+        firsts = by_size[np.unique(classes[by_size], return_index=True)[1]]
+    is_taken[firsts], room = True, max_bytes - sizes[firsts].sum()
+    for candidate in queue[~is_taken[queue]]:
+        if sizes[candidate] <= room:
+            is_taken[candidate], room = True, room - sizes[candidate]
+    return is_taken
 
 
 def labelled_sample(documents: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int, seed: int) -> pa.Table:
-    """Fetch ``text`` and ``label`` of at most ``max_rows`` whole documents, with at most ``max_bytes`` of text.
+    """Fetch ``doc_id``, ``text_hash``, ``text`` and ``label`` of at most ``max_rows`` texts and ``max_bytes``.
 
-    ``labels`` has ``doc_id`` and ``label``. The classes get equal shares as far as they have rows.
-    The choice and its order depend only on ids and seed. Rows without id, label or text are passed over.
+    ``labels`` has ``doc_id`` and ``label``. The classes get equal shares as far as they have rows, and
+    each gets one text even if that goes beyond a bound. Texts are whole, and of any length. The choice
+    and its order depend only on the rows and the seed. Rows without id, label or text are passed over.
     """
-    labels = labels.where("label IS NOT NULL").join(documents.select("doc_id"), "doc_id", "left_semi")
-    sizes = class_sizes(labels)
-    class_size = F.coalesce(*(F.when(F.col("label") == label, n) for label, n in sizes.items()), F.lit(0))
-    # About a row's rank within its class, were the class shuffled.
-    rank = class_size * (F.xxhash64(F.lit(seed), "doc_id") / 2.0**64 + 0.5)
-    chosen = labels.select("doc_id", "label", rank.alias("rank")).where(F.col("rank") <= max_rows)
-    chosen = chosen.orderBy("rank", "doc_id", "label").limit(max_rows)
-
-    fitting = documents.select("doc_id", "text").where(F.octet_length("text").between(1, max_bytes * _LARGEST_SHARE))
-    rows = fitting.join(F.broadcast(chosen), "doc_id").distinct()
-    order = Window.orderBy("rank", "doc_id", "label", "text")
-    within = (F.row_number().over(order) <= max_rows) & (F.sum(F.octet_length("text")).over(order) <= max_bytes)
-    sample = rows.withColumn("within", within).where("within")
-    return sample.select(F.make_valid_utf8("text").alias("text"), "label").toArrow()
+    candidates = _candidates(documents, labels, max_rows, seed)
+    listed = candidates.toArrow()
+    classes = listed["label"].combine_chunks().dictionary_encode().indices.to_numpy()
+    chosen = listed.filter(_within_bytes(listed["size"].to_numpy().astype(np.int64), classes, max_bytes))
+    wanted = F.broadcast(documents.sparkSession.createDataFrame(chosen, candidates.schema))
+    texts = documents.selectExpr("doc_id", "xxhash64(text) AS text_hash", "text").join(wanted, ["doc_id", "text_hash"])
+    sample = texts.distinct().withColumn("text", F.make_valid_utf8("text")).toArrow()
+    return sample.sort_by([(name, "ascending") for name in candidates.columns]).drop_columns(["rank", "size"])
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:

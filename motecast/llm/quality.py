@@ -91,18 +91,23 @@ def classify_quality(
     ``labels`` has ``doc_id`` and ``quality``, 1 for good. ``host`` and ``path`` are expressions over
     the documents, such as ``urls.host_of`` and ``urls.section_of``; null is a host or path like any
     other. ``score`` is the probability of being good. Null and empty texts are scored as texts
-    without words and are never kept. Null labels are ignored; without labels of both kinds there
-    is no evidence and every score is the base rate. Repeated rows each count and get equal results.
-    No rows give none.
+    without words and are never kept. Very long texts are learnt from and scored whole, and a score
+    of exactly ``min_score`` is kept. Null labels are ignored; without labels of both kinds there is
+    no evidence and every score is the base rate. The good labels must cover every language to be
+    kept, since any other looks like gibberish. Repeated rows each count and get equal results.
+    Other columns are ignored, whatever their names. No rows give none.
     """
     known = labels.select("doc_id", F.col("quality").cast("boolean").cast("int").alias("label")).dropna()
-    sizes = class_sizes(known)
+    sizes = dict(class_sizes(known).collect())
     sample = labelled_sample(documents, known, settings.sample_rows, settings.sample_bytes, settings.seed)
-    model = fit_quality_model(sample["text"].combine_chunks(), sample["label"].to_numpy())
+    model = fit_quality_model(sample["text"].combine_chunks(), sample["label"].to_numpy(), settings.seed)
 
     has_words = F.coalesce(F.col("text").rlike(r"\S"), F.lit(False)).alias("has_words")
     described = [*identity(), has_words, host.cast("string").alias("host"), path.cast("string").alias("path")]
-    evidence = map_texts(documents, described, lambda texts: [model.evidence(texts)], "evidence double")
+    if model is None:
+        evidence = documents.select(*described, F.lit(0.0).alias("evidence"))
+    else:
+        evidence = map_texts(documents, described, lambda texts: [model.evidence(texts)], "evidence double")
     base_rate = (sizes.get(1, 0) + 1) / (sum(sizes.values()) + 2)
     scored = shrink_by_site(materialize(evidence, "quality-evidence"), base_rate, ["doc_id", "text_hash", "has_words"])
     return scored.withColumn("keep", F.col("has_words") & (F.col("score") >= settings.min_score)).drop("has_words")

@@ -1,4 +1,4 @@
-"""A small logistic classifier of text quality, on measures of a text's shape that hold for any spaced language."""
+"""A logistic classifier of text quality, on measures of a text's shape and on how its words are spelt."""
 
 from dataclasses import dataclass
 
@@ -8,7 +8,8 @@ import pyarrow.compute as pc
 
 from motecast.llm.arrays import chain, owners_of, scramble, sum_by
 from motecast.llm.learning import balancing_weights, sigmoid
-from motecast.llm.words import split_words, text_slices
+from motecast.llm.spelling import fit_spelling, garble, spelling_features
+from motecast.llm.words import Words, split_words, text_slices
 
 # Kinds of word whose share of a text is a feature.
 _WORD_KINDS = (
@@ -24,10 +25,11 @@ _WORD_KINDS = (
 _KNOTS = (0.1, 0.3, 0.5, 0.7, 0.9)
 _NEWTON_STEPS = 25
 
+_BAD, _GOOD, _GARBLED = range(3)
 
-def shape_features(texts: pa.Array) -> np.ndarray:
+
+def shape_features(texts: pa.Array, words: Words) -> np.ndarray:
     """Per text: its length, word and line lengths, the shares of kinds of word, and how much of it is repetition."""
-    words = split_words(texts)
     text, n_words = owners_of(words.sizes), np.maximum(words.sizes, 1)
 
     def share(owners: np.ndarray) -> np.ndarray:
@@ -54,10 +56,16 @@ def shape_features(texts: pa.Array) -> np.ndarray:
     )
 
 
+def _features(texts: pa.Array, spelling: np.ndarray) -> np.ndarray:
+    words = split_words(texts)
+    return np.hstack([shape_features(texts, words), spelling_features(words, spelling)])
+
+
 @dataclass(frozen=True)
 class QualityModel:
     """Each feature acts through a line that bends at ``knots`` and is flat beyond the first and last of them."""
 
+    spelling: np.ndarray
     knots: np.ndarray
     scales: np.ndarray
     weights: np.ndarray
@@ -69,19 +77,40 @@ class QualityModel:
 
     def evidence(self, texts: pa.Array) -> np.ndarray:
         """The log-likelihood ratio of good against bad for each whole text."""
-        return (self.design(shape_features(texts)) * self.weights).sum(axis=1)
-
+        return (self.design(_features(texts, self.spelling)) * self.weights).sum(axis=1)
+
+
+def _cross_fitted(texts: pa.Array, kinds: np.ndarray, halves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The mean of two halves' spelling tables, and each text's features under the table that hasn't seen it."""
+    tables, features, rows = [], [], []
+    for half in range(2):
+        good, *others = (texts.filter((halves != half) & (kinds == kind)) for kind in (_GOOD, _BAD, _GARBLED))
+        tables.append(fit_spelling(good, others))
+        own = texts.filter(halves == half)
+        features += [_features(own[part], tables[-1]) for part in text_slices(own)]
+        rows.append(np.flatnonzero(halves == half))
+    return np.mean(tables, axis=0), np.vstack(features)[np.argsort(np.concatenate(rows))]
+
+
+def fit_quality_model(texts: pa.Array, targets: np.ndarray, seed: int = 0, penalty: float = 1.0) -> QualityModel | None:
+    """Fit on whole texts by Newton's method with a ridge penalty. Without both classes there is no model.
+
+    Every second good text also serves, garbled, as a bad one.
+    """
+    if not 0 < targets.sum() < len(targets):
+        return None
+    random, originals = np.random.default_rng(seed), np.flatnonzero(targets)[::2]
+    garbled = pa.array([garble(texts[row].as_py(), random) for row in originals], texts.type)
+    kinds = np.concatenate([targets, np.full(len(garbled), _GARBLED)])
+    halves = np.argsort(np.argsort(kinds, kind="stable")) % 2
+    spelling, features = _cross_fitted(pa.concat_arrays([texts, garbled]), kinds, halves)
 
-def fit_quality_model(texts: pa.Array, targets: np.ndarray, penalty: float = 1.0) -> QualityModel:
-    """Fit by Newton's method with a ridge penalty. Without both classes, all evidence is 0."""
-    parts = [texts[part] for part in text_slices(texts)] or [pa.array([""])]
-    features = np.vstack([shape_features(part) for part in parts])
     knots, scales = np.quantile(features, [0, *_KNOTS, 1], axis=0), np.maximum(features.std(axis=0), 0.01)
-    model = QualityModel(knots, scales, np.zeros(1 + knots[1:].size))
-    if 0 < targets.sum() < len(targets):
-        design, mass, weights = model.design(features), balancing_weights(targets), model.weights
-        for _ in range(_NEWTON_STEPS):
-            fitted = sigmoid(design @ weights)
-            curvature = (design.T * mass * fitted * (1 - fitted)) @ design + penalty * np.eye(len(weights))
-            weights -= np.linalg.solve(curvature, design.T @ (mass * (fitted - targets)) + penalty * weights)
+    model = QualityModel(spelling, knots, scales, np.zeros(1 + knots[1:].size))
+    design, mass, weights = model.design(features), balancing_weights(targets), model.weights
+    mass = np.concatenate([mass, mass[originals]])
+    for _ in range(_NEWTON_STEPS):
+        fitted = sigmoid(design @ weights)
+        curvature = (design.T * mass * fitted * (1 - fitted)) @ design + penalty * np.eye(len(weights))
+        weights -= np.linalg.solve(curvature, design.T @ (mass * (fitted - (kinds == _GOOD))) + penalty * weights)
     return model

@@ -2,6 +2,8 @@
 
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from motecast.llm.documents import drop_listed, identity, map_texts
 from motecast.llm.frames import broadcast_if_small, materialize
 from motecast.llm.learning import labelled_sample
 from motecast.llm.text_cnn import CnnSettings, TextCnn, fit_text_cnn
+from motecast.llm.words import text_slices
 
 _THRESHOLD_STEPS = 100
 
@@ -18,7 +21,8 @@ class ToxicitySettings:
     """The network is fitted on at most ``sample_rows`` labelled documents with at most ``sample_bytes`` of text.
 
     A language leaves ``default_threshold`` only if that saves errors: ``inertia`` of them to move
-    from one end of the scale to the other, and fewer in proportion.
+    from one end of the scale to the other, and fewer in proportion. For that count, the sample's own
+    documents are dealt into ``calibration_folds``, each scored by a network that was fitted without it.
     """
 
     network: CnnSettings = CnnSettings()
@@ -26,6 +30,11 @@ class ToxicitySettings:
     sample_bytes: int = 8 << 20
     default_threshold: float = 0.7
     inertia: float = 5.0
+    calibration_folds: int = 2
+
+    def __post_init__(self) -> None:
+        if self.calibration_folds < 2:
+            raise ValueError("calibration takes at least two folds")
 
 
 def _binary(labels: DataFrame) -> DataFrame:
@@ -34,17 +43,29 @@ def _binary(labels: DataFrame) -> DataFrame:
     return known.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean").cast("int")).alias("label"))
 
 
-def fit_toxicity(documents: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()) -> TextCnn:
-    """Train the network on a bounded sample of the documents that ``labels`` (``doc_id``, ``toxic``) covers."""
-    bounds = settings.sample_rows, settings.sample_bytes
-    sample = labelled_sample(documents, _binary(labels), *bounds, settings.network.seed)
+def _fit(sample: pa.Table, settings: ToxicitySettings) -> TextCnn:
     return fit_text_cnn(sample["text"].combine_chunks(), sample["label"].to_numpy(), settings.network)
 
 
+def scores_left_out(scores: DataFrame, sample: pa.Table, settings: ToxicitySettings) -> DataFrame:
+    """``scores``, with those of the fitted ``sample``, too good to calibrate on, replaced by cross-fitting."""
+    # Copies share a fold, or a network would have seen the texts that it scores after all.
+    folds, left_out = sample["text_hash"].to_numpy() % settings.calibration_folds, np.zeros(len(sample))
+    for fold in np.unique(folds):
+        network = _fit(sample.filter(folds != fold), settings)
+        texts = sample["text"].filter(folds == fold).combine_chunks()
+        left_out[folds == fold] = np.concatenate([network.scores(texts[part]) for part in text_slices(texts)])
+    listed = pa.table({"doc_id": sample["doc_id"], "text_hash": sample["text_hash"], "left_out": left_out})
+    listed = scores.sparkSession.createDataFrame(listed, "doc_id long, text_hash long, left_out double").distinct()
+    joined = scores.join(F.broadcast(listed), ["doc_id", "text_hash"], "left")
+    return joined.withColumn("score", F.coalesce("left_out", "score")).drop("left_out")
+
+
 def calibrate_thresholds(scores: DataFrame, labels: DataFrame, settings: ToxicitySettings) -> DataFrame:
     """For each ``lang`` with labels, the ``threshold`` that makes the fewest errors on all its labelled documents.
 
     ``scores`` has ``doc_id``, ``lang`` and ``score``. It is reduced to a hundred counts per language.
+    Of equally good thresholds the one nearest the default wins, and then the lower.
     """
     labelled = scores.select("doc_id", "lang", "score").join(_binary(labels), "doc_id")
     counts = labelled.groupBy("lang", F.floor(F.col("score") * _THRESHOLD_STEPS).alias("level"), "label").count()
@@ -65,12 +86,17 @@ def classify_toxicity(
     The score, from 0 to 1, depends on the whole text and on nothing else; the column ``lang``
     only picks the threshold. Null and empty texts are scored as texts without words. Null is a
     language like any other, and one without labels has the default threshold. Null labels are
-    ignored; without any labels every score is 0.5. Repeated rows get equal results; no rows give none.
+    ignored; without any labels every score is 0.5. Very long texts are learnt from and scored whole.
+    A score equal to the threshold is rejected. Repeated rows get equal results, and other columns
+    are ignored, whatever their names. No rows give none.
     """
-    network = fit_toxicity(documents, labels, settings)
+    bounds = settings.sample_rows, settings.sample_bytes
+    sample = labelled_sample(documents, _binary(labels), *bounds, settings.network.seed)
+    network = _fit(sample, settings)
     scores = map_texts(documents, [*identity(), "lang"], lambda texts: [network.scores(texts)], "score double")
     scores = materialize(scores, "toxicity-scores")
-    thresholds = materialize(calibrate_thresholds(scores, labels, settings), "toxicity-thresholds")
+    thresholds = calibrate_thresholds(scores_left_out(scores, sample, settings), labels, settings)
+    thresholds = materialize(thresholds, "toxicity-thresholds")
     joined = scores.join(broadcast_if_small(thresholds), scores["lang"].eqNullSafe(thresholds["lang"]), "left")
     threshold = F.coalesce("threshold", F.lit(settings.default_threshold))
     rejected = F.col("score") >= threshold

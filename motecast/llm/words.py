@@ -11,7 +11,7 @@ import xxhash
 
 from motecast.llm.arrays import bounded_slices, offsets_of, ranges
 
-_BYTES_AT_A_TIME = 2 << 20
+BYTES_AT_A_TIME = 2 << 20
 
 
 @dataclass(frozen=True)
@@ -28,9 +28,9 @@ class Words:
         return pc.binary_join(pa.ListArray.from_arrays(offsets_of(sizes), words), " ")
 
 
-def text_slices(texts: pa.Array) -> Iterator[slice]:
-    """Cut an array of texts into slices whose words fit in memory many times over."""
-    return bounded_slices(pc.binary_length(texts).to_numpy(), _BYTES_AT_A_TIME)
+def text_slices(texts: pa.Array, n_bytes: int = BYTES_AT_A_TIME) -> Iterator[slice]:
+    """Cut an array of texts into slices whose words fit in memory many times over. A longer text stands alone."""
+    return bounded_slices(pc.binary_length(texts).to_numpy(), n_bytes)
 
 
 def split_words(texts: pa.Array) -> Words:

@@ -3,11 +3,12 @@
 from itertools import pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from motecast.llm import plans
-from motecast.llm.crf import forward_backward
-from motecast.llm.language_id import fit_languages, identify_languages
+from motecast.llm.crf import CrfSettings, LanguageCrf, forward_backward
+from motecast.llm.language_id import LanguageSettings, fit_languages, identify_languages
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import SYLLABLES, documents_of, odd_rows, prose
 
@@ -57,6 +58,32 @@ def test_nothing_to_learn_from_or_to_label(spark, model):
     assert identify_languages(documents_of(), model).isEmpty()
 
 
+def test_a_tie_goes_to_the_first_language_by_name(spark):
+    undecided = LanguageCrf(["ka", "lo"], [pa.array([], pa.string())] * 2, CrfSettings())
+    assert identify_languages(documents_of((1, "some words")), undecided).first()[1:3] == ("ka", 0.5)
+
+
+def test_languages_are_learnt_from_nothing_but_very_long_texts(spark):
+    rows = [(n, prose(n, 35_000, lang), lang) for n, lang in enumerate([*SYLLABLES] * 2)]
+    unseen = documents_of(*[(n, prose("unseen", 30, lang)) for n, lang in enumerate(SYLLABLES)])
+    found = identify_languages(unseen, fit_languages(documents_of(*rows))).where("score > 0.9")
+    assert_same_rows(found.select("doc_id", "lang_pred"), list(enumerate(SYLLABLES)))
+
+
+def test_three_hundred_languages(spark):
+    # Each language is written in three ideographs of its own.
+    def text(language: int, seed: int) -> str:
+        words = 0x4E00 + 3 * language + np.random.default_rng([language, seed]).integers(3, size=(30, 3))
+        return " ".join("".join(map(chr, word)) for word in words)
+
+    labelled = documents_of(*[(n, text(n, 0), f"l{n}") for n in range(300)])
+    model = fit_languages(labelled, LanguageSettings(CrfSettings(table_rows=1 << 14, min_steps=1), sample_rows=100))
+    found = identify_languages(documents_of(*[(n, text(n, 1)) for n in range(300)]), model)
+    assert_same_rows(found.select("doc_id", "lang_pred"), [(n, f"l{n}") for n in range(300)])
+    with pytest.raises(ValueError, match="max_languages"):
+        fit_languages(labelled, LanguageSettings(max_languages=299))
+
+
 def test_held_out_accuracy_of_the_plan(spark, sample_data):
     folder = str(sample_data / "sf0.01")
     both = plans.document_languages(spark, folder).join(plans.read_corpus_table(spark, folder, "documents"), "doc_id")

@@ -1,5 +1,9 @@
 """The quality classifier on unseen text, and the shrinking of sites towards their parents."""
 
+import random
+import re
+from string import ascii_lowercase
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -51,6 +55,40 @@ def test_pooling_estimates_sparse_hosts_better_than_their_own_means_or_the_globa
     assert np.std(pooled - rates) < 0.8 * min(np.std(others / 6 - rates), np.std(rates))
 
 
+def test_the_posteriors_equal_a_direct_computation(spark):
+    rng = np.random.default_rng(1)
+    host = rng.zipf(1.5, 600) % 20
+    path = 3 * host + rng.integers(3, size=600)
+    evidence = rng.normal(0, 1.5, 20)[host] + rng.normal(0, 1, 60)[path] + rng.normal(0, 2, 600)
+    good, others = 1 / (1 + np.exp(-evidence)), ~np.eye(600, dtype=bool)
+    everyone, same_host, same_path = (keys[:, None] == keys for keys in (0 * host, host, path))
+
+    def mean_over(group: np.ndarray) -> np.ndarray:
+        return group @ good / group.sum(axis=1)
+
+    noise = ((good - mean_over(same_path)) ** 2).sum() / (600 - len(set(path)))
+
+    def posterior(group: np.ndarray, parent: np.ndarray, parent_rate: np.ndarray) -> np.ndarray:
+        apart = 1 - group.sum(axis=1) / parent.sum(axis=1)
+        spread = ((mean_over(group) - mean_over(parent)) ** 2 - noise * apart / group.sum(axis=1)).sum() / apart.sum()
+        return ((group & others) @ good + noise / spread * parent_rate) / (group.sum(axis=1) - 1 + noise / spread)
+
+    host_rate = posterior(same_host, everyone, (good.sum() + 0.5) / 601)
+    prior = posterior(same_path, same_host, host_rate)
+    odds = prior / (1 - prior) * np.exp(evidence)
+    found = shrunk([(f"h{a}", f"p{b % 3}", float(value)) for a, b, value in zip(host, path, evidence)])
+    assert np.array([row[2:] for row in found]) == pytest.approx(np.column_stack([host_rate, prior, odds / (1 + odds)]))
+
+
+def test_nothing_but_very_long_texts_to_learn_from(spark):
+    def text(n: int) -> str:
+        # Deliberately corrupted text, made up for the test.
+        return prose(n, 90_000) if n % 2 else prose(n, 90_000).upper()
+
+    documents, labels = documents_of(*[(n, text(n)) for n in range(10)]), labels_of(*[(n, n % 2) for n in range(8)])
+    assert_same_rows(classified(documents, labels).select("doc_id", "keep"), [(n, n % 2 == 1) for n in range(10)])
+
+
 def test_junk_and_odd_rows(spark):
     def text(n: int) -> str:
         # Deliberately corrupted text, made up for the test.
@@ -77,3 +115,26 @@ def test_held_out_accuracy(spark, sample_data):
     both = classified(documents, labels.where("doc_id % 3 > 0")).join(labels.where("doc_id % 3 = 0"), "doc_id")
     kept = dict(both.groupBy("quality").agg(F.expr("avg(int(keep))")).collect())
     assert kept[1] > 0.98 and kept[0] < 0.1
+
+
+def test_the_plan_rejects_good_documents_whose_letters_are_scrambled(spark, sample_data, tmp_path):
+    rng, folder = random.Random(0), str(sample_data / "sf0.01")
+    documents, labels = (plans.read_corpus_table(spark, folder, name) for name in ("documents", "labels"))
+    vowels, consonants = "aeiou", "bcdfghjklmnpqrstvwxyz"
+    # Deliberately corrupted text, made up for the test: any letters, a fixed shift, and pronounceable nonsense.
+    scramblers = [
+        lambda found: rng.choice(ascii_lowercase),
+        lambda found: ascii_lowercase[ascii_lowercase.index(found[0]) - 13],
+        lambda found: rng.choice(vowels if found[0] in vowels else consonants),
+    ]
+    good = documents.join(labels.where("quality = 1"), "doc_id").orderBy("doc_id").collect()[:100]
+    rows = [
+        (-1 - 3 * row.doc_id - kind, re.sub("[a-z]", scrambler, row.text), row.lang, row.source)
+        for row in good
+        for kind, scrambler in enumerate(scramblers)
+    ]
+    documents.unionByName(documents_of(*rows), True).write.parquet(str(tmp_path / "documents.parquet"))
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    scrambled = plans.document_quality(spark, str(tmp_path)).where("doc_id < 0")
+    kept = dict(scrambled.groupBy(F.expr("doc_id % 3")).agg(F.expr("avg(int(keep))")).collect())
+    assert len(kept) == 3 and max(kept.values()) <= 0.1
