@@ -1,26 +1,21 @@
 """Choosing a page's main text, given how often its subtrees recur on the page's host."""
 
-import re
 from collections import Counter
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 
+from motecast.llm.html_labels import Label, labels_of
 from motecast.llm.html_tree import HEADINGS, PROSE, Node
 
-# How pages label what surrounds an article: by tag, by ARIA role, and by a word in a class or id.
+# The tags and ARIA roles of what surrounds an article.
 _CHROME_TAGS = frozenset("nav aside footer dialog menu".split())
 _CHROME_ROLES = frozenset("navigation banner contentinfo complementary search menu menubar alert dialog".split())
-_CHROME_WORDS = frozenset(
-    "ad ads advert adverts advertisement advertising adsbygoogle sponsor sponsored promo banner "
-    "nav navbar navigation menu topbar toolbar breadcrumb breadcrumbs pagination pager masthead footer foot "
-    "sidebar side aside widget related recommended share sharing social tags "
-    "cookie cookies consent gdpr notice alert popup modal newsletter subscribe signup login copyright "
-    "comment comments reply replies respond discussion".split()
-)
-_HEADER_WORDS = frozenset({"header", "head"})
-_NAME = re.compile(r"[a-z]+")
-# Classes such as "has-sidebar" or "tag-social" describe the article itself.
-_DESCRIPTIVE_CLASS = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
+
+# These differ from page to page, so no count reveals them, and they may stand in the midst of an article.
+_INTRUDERS = frozenset({Label.COMMENTS, Label.ADVERT})
+
+_LIST_ITEMS = frozenset("li dt dd".split())
+_TABLE_PARTS = frozenset("caption thead tr th td".split())
 
 
 @dataclass(frozen=True)
@@ -87,32 +82,47 @@ def _is_main(node: Node) -> bool:
     return node.tag == "main" or node.attributes.get("role") == "main"
 
 
-def _names_of(node: Node) -> set[str]:
-    """The tag, and the words in the class and the id. A heading's id only repeats its text."""
+def _labels(node: Node, in_article: bool) -> set[Label]:
+    """What its class and id call a node. The id of a heading, a section or a part of the article names a subject."""
     if not node.attributes:
-        return {node.tag}
-    labels = f"{node.attributes.get('class', '')} {'' if node.tag in HEADINGS else node.attributes.get('id', '')}"
-    return {node.tag, *_NAME.findall(_DESCRIPTIVE_CLASS.sub("", labels))}
+        return set()
+    by_id = set() if node.tag in HEADINGS else labels_of(node.attributes.get("id", ""))
+    names_subject = in_article or node.tag == "section"
+    return labels_of(node.attributes.get("class", "")) | (by_id & _INTRUDERS if names_subject else by_id)
 
 
-def _without_chrome(nodes: list[Node]) -> list[Node]:
-    """Drop what the page itself labels as surroundings, unless the label is on a wrapper of the whole page."""
+def _holders_of_content(nodes: list[Node]) -> set[Node]:
+    """The page's evident content and all above it. No name is a reason to drop these."""
     size = _totals(nodes, _unlinked_size)
-    in_content = _under(nodes, lambda node: _is_article(node) or _is_main(node))
-    around_main = _above(filter(_is_main, nodes))
-    around_headline = _above(node for node in nodes if node.tag == "h1")
+    holders = [node for node in nodes if _is_main(node) or size[node] == size[nodes[0]] > 0]
+    headlined = _above(node for node in nodes if node.tag == "h1")
+    holders += [node for node in headlined if _is_article(node) or 2 * size[node] > size[nodes[0]]]
+
+    # Comments may be far longer than the article, and are often marked as articles themselves.
+    own = _without(nodes, lambda node: not _INTRUDERS.isdisjoint(_labels(node, False)))
+    size = _totals(own, _unlinked_size)
+    top_rank = min((node.tag for node in own if node.tag in HEADINGS), default=None)
+    n_headlines = _totals(own, lambda node: node.tag == top_rank)
+    bulky = [node for node in own if 2 * size[node] > size[own[0]]]
+    holders += [node for node in bulky if _is_article(node) or n_headlines[node] == n_headlines[own[0]] > 0]
+    return _above(holders)
+
+
+def _without_chrome(nodes: list[Node]) -> list[Node]:
+    """Drop what the page itself marks as surroundings, by tag, role or whole name."""
+    nodes = _without(nodes, lambda node: node.tag in _CHROME_TAGS or node.attributes.get("role") in _CHROME_ROLES)
+    in_article, in_main = _under(nodes, _is_article), _under(nodes, _is_main)
 
-    def is_chrome(node: Node) -> bool:
-        if node.tag in _CHROME_TAGS or node.attributes.get("role") in _CHROME_ROLES:
-            return True
-        names = _names_of(node)
-        if node.tag != "form" and names.isdisjoint(_CHROME_WORDS):
-            heads_article = node in in_content or not names.isdisjoint(("article", "post", "entry"))
-            return not names.isdisjoint(_HEADER_WORDS) and not heads_article
-        share = size[node] / max(size[nodes[0]], 1)
-        return not (node in around_main or share == 1 or share > 0.5 and node in around_headline)
+    def is_site_header(node: Node) -> bool:
+        is_header = node.tag == "header" or Label.HEADER in _labels(node, False)
+        return is_header and node not in in_article and node not in in_main
 
-    return _without(nodes, is_chrome)
+    if headers := set(filter(is_site_header, nodes)):
+        headers -= _above(node for node in nodes if _is_article(node) or _is_main(node))
+        nodes = _without(nodes, headers.__contains__)
+    if named := {node for node in nodes if node.tag == "form" or _labels(node, node in in_article) - {Label.HEADER}}:
+        nodes = _without(nodes, (named - _holders_of_content(nodes)).__contains__)
+    return nodes
 
 
 def _marked_content(nodes: list[Node]) -> list[Node]:
@@ -153,15 +163,37 @@ def own_text(nodes: list[Node]) -> str:
     return _lines(_marked_content(nodes) or _unmarked_content(nodes))
 
 
+def _stock_phrases(nodes: list[Node], recurring: set[Node]) -> set[Node]:
+    """Single headings, list items and cells that articles have in common, as recipes have "Method" and "salt"."""
+    parts = {node for node in recurring if node.tag in HEADINGS or node.tag in _LIST_ITEMS or node.tag in _TABLE_PARTS}
+    if not parts:
+        return set()
+    in_content = _under(nodes, lambda node: _is_article(node) or _is_main(node))
+    following, later = {}, {}
+    for node in reversed(nodes):
+        following[node], later[node.parent] = later.get(node.parent), node
+    worded = _above(node for node in nodes if _unlinked_size(node) > node.n_linked)
+
+    def is_stock(node: Node) -> bool:
+        heads_own_text = node.tag in HEADINGS - {"h1"} and following[node] and following[node] not in recurring
+        return node in worded and (node in in_content or node.tag in _LIST_ITEMS or bool(heads_own_text))
+
+    return _under(nodes, set(filter(is_stock, parts)).__contains__)
+
+
 def without_template(nodes: list[Node], n_pages: Mapping[int, int], host_pages: int, rule: TemplateRule) -> list[Node]:
     """Delete the subtrees that recur. ``n_pages`` gives, by digest, how many of the host's pages have a subtree."""
 
-    def recurs(node: Node, prose: bool) -> bool:
-        return rule.applies(n_pages.get(node.digest, 0), host_pages, prose)
+    def recurring(prose: bool) -> set[Node]:
+        counted = (node for node in nodes if node.digest in n_pages)
+        return {node for node in counted if rule.applies(n_pages[node.digest], host_pages, prose)}
 
+    fixed, frequent = recurring(prose=True), recurring(prose=False)
+    if not fixed and not frequent:
+        return nodes
     # Only once the fixed template is gone does the bulk of the text show where the article is.
-    nodes = _without(nodes, lambda node: recurs(node, prose=True))
+    nodes = _without(nodes, (fixed - _stock_phrases(nodes, fixed)).__contains__)
     size = _totals(nodes, _unlinked_size)
     prose = _under(nodes, lambda node: _is_article(node) or node.tag in PROSE or not node.tag)
     prose |= _above(node for node in nodes if node.tag == "h1" or _is_article(node) or 2 * size[node] > size[nodes[0]])
-    return _without(nodes, lambda node: node not in prose and recurs(node, prose=False))
+    return _without(nodes, (frequent - prose).__contains__)

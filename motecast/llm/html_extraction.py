@@ -76,7 +76,9 @@ def extract_main_text(pages: DataFrame, rule: TemplateRule = TemplateRule()) ->
     decoded and white space reduced to single spaces. Pages with the same article count as one
     page, so neither copies nor repeated rows turn an article into template. A page whose URL is
     null or has no host is cleaned by its markup alone. Null, empty and textless html give an
-    empty text; broken html is read as far as it goes. No rows give none.
+    empty text; broken html is read as far as it goes, and very long or deep html whole. A count that
+    just meets the rule makes a subtree template, and equally good articles on one page are all kept.
+    Other columns are ignored, whatever their names. No rows give none.
     """
     html = F.make_valid_utf8("html").alias("html")
     keyed = pages.select(_page_key(), F.col("page_id").cast("long"), "url", host_of("url").alias("host"), html)

@@ -8,6 +8,8 @@ from dataclasses import dataclass, field
 
 import xxhash
 
+from motecast.llm.html_labels import Label, labels_of
+
 # Classes of HTML elements.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _RAW_TEXT = frozenset("script style title textarea noscript iframe noembed noframes".split())
@@ -51,15 +53,26 @@ class Node:
     has_text: bool = False
 
 
+def _end_of_raw_text(page: str, position: int, tag: str, has_slash: bool) -> int:
+    """Where the content of a script or the like ends. A slash closes the start tag only if no end tag belongs to it."""
+    found = re.compile(f"<(/?){tag}" if has_slash else f"<(/){tag}", re.I).search(page, position)
+    if found and found[1]:
+        return found.start()
+    return position if has_slash else len(page)
+
+
+def _is_advert(attributes: dict[str, str]) -> bool:
+    return any(Label.ADVERT in labels_of(attributes[name]) for name in ("class", "id") if name in attributes)
+
+
 def _tokens(page: str) -> Iterator[tuple[str, str, bool, str]]:
     """Each stretch of text with the tag that follows it: its name, whether it closes, and its attributes."""
     position = 0
     while found := _MARKUP.search(page, position):
         closes, name, attributes = found.groups("")
         text, name, position = page[position : found.start()], name.lower(), found.end()
-        if name in _RAW_TEXT and not closes and not attributes.endswith("/"):
-            end = re.compile(f"</{name}", re.I).search(page, position)
-            position = end.start() if end else len(page)
+        if name in _RAW_TEXT and not closes:
+            position = _end_of_raw_text(page, position, name, attributes.endswith("/"))
         yield text, name, bool(closes), attributes
     yield page[position:], "", False, ""
 
@@ -83,6 +96,7 @@ class _TreeBuilder:
     def start(self, tag: str, source: str) -> None:
         attributes = {name: "".join(values) for name, *values in _ATTRIBUTE.findall(source.lower())}
         hidden = "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style", "")))
+        hidden |= tag not in _BLOCKS and tag not in ("html", "body") and _is_advert(attributes)
         if tag in _BLOCKS:
             ended = _IMPLIED_ENDS.get(tag, ())
             while self.open[-1].tag == "p" or self.open[-1].tag in ended:

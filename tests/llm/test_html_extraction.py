@@ -1,14 +1,16 @@
 """Reading HTML and removing site templates. All pages and sites are made up."""
 
 import html
+import random
 import re
+from collections import Counter
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from motecast.llm import plans
-from motecast.llm.html_content import own_text
+from motecast.llm.html_content import TemplateRule, own_text
 from motecast.llm.html_extraction import extract_main_text
 from motecast.llm.html_tree import parse
 from motecast.llm.urls import host_of, section_of
@@ -32,6 +34,16 @@ CASES = {
     "<p>and more text</p>": "See this long link\nand more text",
     "<div>unmarked banner</div><div><h1>T</h1><div><p>the long article</p></div></div>": "T\nthe long article",
     "<div class='reading download'>kept</div></div></p><p>cut off <a href='x": "kept\ncut off",
+    "<div>Site</div><article class='post comments-open'><h2>T</h2><p>the text</p></article>": "T\nthe text",
+    "<div>Site</div><div class=content-sidebar-wrap><article><h2>T</h2><p>the text</p></article></div>": "T\nthe text",
+    "<div>Site</div><div class=sidebar-left><article class=share><p>the text</p></article></div>": "the text",
+    "<div>Site</div><article class=comments><h1>T</h1></article>": "T",
+    "<div class=sidebar><article>a teaser</article></div><div><p>the much longer text</div>": "the much longer text",
+    "<article><section id=discussion>a</section><section id=side-effects>b</section><div id=related-work>c</div>"
+    "<div id=social-policy>d</div><div id=cookies>e</div><div class=share-buttons>x</div><div id=comments>y":
+    "a\nb\nc\nd\ne",
+    "<body class=ads><p>a <ins class=adsbygoogle>x</ins>b <span class=advert>y<span>z</span></span><ins>c": "a b c",
+    "<script src=/a/>var x=1;</script><p>a</p><script src='b'/><p>c</p><script>var y</script><style/>d": "a\nc\nd",
 }
 
 
@@ -70,6 +82,40 @@ def test_unmarked_template_goes_only_where_its_host_repeats_it(spark):
     assert_same_rows(extract_main_text(pages_of(*rows).repartition(4)).select("page_id", "text"), wanted)
 
 
+def test_generated_sites_are_cleaned_as_by_a_plain_count_per_host(spark):
+    rng, pages = random.Random(0), []
+    for host, size in enumerate([1, 2, 3, 4, 6, 10, 10, 25, 40]):
+        for n in range(size):
+            plea = [f"Support site {host}."] * (rng.random() < (0.9, 0.4)[host % 2])
+            paragraphs = [prose((host, n), 30), *plea, prose((n, host, 1), 30)]
+            banner, offer = ("div", f"Site {host}"), ("div", f"Offer {rng.randrange(5)}")
+            pages.append((host, [banner, *(("p", text) for text in paragraphs), offer]))
+    host_pages = Counter(host for host, _ in pages)
+    n_pages = Counter((host, block) for host, blocks in pages for block in blocks)
+
+    def is_template(host: int, tag: str, text: str) -> bool:
+        return n_pages[host, (tag, text)] >= (3 if tag == "div" else max(5, 0.7 * host_pages[host]))
+
+    rows, wanted = [], []
+    for n, (host, blocks) in enumerate(pages):
+        rows.append((n, f"http://h{host}.example/{n}", "".join(f"<{tag}>{text}</{tag}>" for tag, text in blocks)))
+        wanted.append((n, "\n".join(text for tag, text in blocks if not is_template(host, tag, text))))
+    assert_same_rows(extract_main_text(pages_of(*rows)).select("page_id", "text"), wanted)
+    uncounted = extract_main_text(pages_of(*rows), TemplateRule(min_pages=1000, min_prose_pages=1000))
+    assert len(set(map(tuple, uncounted.select("page_id", "text").collect())) & set(wanted)) == 3
+
+
+@pytest.mark.parametrize("holder", ["article", "div"])
+def test_recipes_keep_the_headings_and_items_that_they_share(spark, holder):
+    def lines(n: int) -> list[str]:
+        return [f"Dish {n}", "Ingredients", "salt", f"{n} eggs", "Method", prose(n, 20)]
+
+    layout = "<h1>{}</h1><h2>{}</h2><ul><li>{}<li>{}</ul><h2>{}</h2><p>{}<p>Print this recipe."
+    rows = [(n, f"http://cook.example/{n}", f"<{holder}>{layout.format(*lines(n))}</{holder}>") for n in range(6)]
+    found = extract_main_text(pages_of(*rows)).select("page_id", "text")
+    assert_same_rows(found, [(n, "\n".join(lines(n))) for n in range(6)])
+
+
 def test_odd_pages(spark):
     long_text, url = prose("long", 200_000), "http://a.example/"
     rows = [(1, url, None), (2, url, ""), (None, None, "é\U0001f600"), (3, "::", "<div>" * 20_000 + "deep")]
