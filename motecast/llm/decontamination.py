@@ -1,13 +1,16 @@
 """Finding benchmark items inside documents, in DataFrame operations alone.
 
 A *window* is a stretch of a document with as many words as a benchmark item. Windows and items
-get a weighted SimHash over their shingles. A ``HammingIndex`` finds every pair whose fingerprints
-are within the radius, and the exact weighted Jaccard similarity of their shingles verifies it.
+get a weighted SimHash over their words. A ``HammingIndex`` finds every window and item whose
+fingerprints are within the radius, and the exact weighted similarity of their shingles verifies them.
 
 A shingle that many items share, such as a prompt's fixed wording, weighs less than a rare one,
-and one that no item has weighs most. A window can therefore reach similarity t only if a share t
-of its shingles occurs in items of its size. Counting those hits sets nearly all windows aside
-before they are fingerprinted, and loses no match.
+and one that no item has weighs most. The similarity is Jaccard's. One changed word would cost five
+whole shingles by it, too many for a short item. So where a window is the item with a word changed,
+each broken shingle still counts as shared by the part of its words that stayed.
+
+A window can thus match only if enough of its shingles occur in items of its size. Counting those
+hits sets nearly all windows aside before they are fingerprinted, and loses no match.
 """
 
 from collections.abc import Sequence
@@ -17,34 +20,40 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from motecast.llm.documents import drop_listed, identity
-from motecast.llm.frames import MAX_BROADCAST_ROWS, broadcast_if_small, materialize, with_group_values
+from motecast.llm.frames import MAX_BROADCAST_ROWS, look_up, materialize, possibly_listed, with_group_values
 from motecast.llm.hamming import BITS, HammingIndex
-from motecast.operators.frames import computed_once
+from motecast.operators.frames import aggregate, computed_once, with_columns
 from motecast.session import shuffle_partitions
 
 # Weights are whole numbers, so that their sums don't depend on the order of the rows.
 FULL_WEIGHT = 1000
 
 _WINDOW = ["document", "start", "n_words"]
+_MASSES = "map_from_entries(collect_list(struct(shingle, mass)))"
 
 
 @dataclass(frozen=True)
 class MatchSettings:
     """A match needs ``min_similarity`` and fingerprints at most ``radius`` bits apart.
 
-    Fingerprints of texts with similarity 0.8 differ in 10 bits on average. ``n_segments`` and
-    ``max_broadcast_rows`` change only the cost.
+    Fingerprints of texts with similarity 0.8 differ in up to 10 bits on average. Broken shingles count
+    in part if no more than ``changed_words`` were replaced and a whole one is left. ``n_segments``,
+    ``max_broadcast_rows`` and ``filter_cells``, the size of a large benchmark's Bloom filter, change only the cost.
     """
 
     shingle_words: int = 5
     min_similarity: float = 0.8
+    changed_words: int = 1
     radius: int = 15
-    n_segments: int = 8
+    n_segments: int = 5
     max_broadcast_rows: int = MAX_BROADCAST_ROWS
+    filter_cells: int = MAX_BROADCAST_ROWS
 
     def __post_init__(self) -> None:
-        if self.shingle_words < 1 or not 0 < self.min_similarity <= 1:
-            raise ValueError("a shingle has at least one word, and the similarity must be above 0 and at most 1")
+        if min(self.shingle_words, self.filter_cells) < 1 or self.changed_words < 0:
+            raise ValueError("shingles and the filter must not be empty, nor changed_words negative")
+        if not 0 < self.min_similarity <= 1:
+            raise ValueError("the similarity must be above 0 and at most 1")
 
 
 def _words() -> Column:
@@ -70,34 +79,39 @@ def _fingerprints(masses: DataFrame, keys: Sequence[str]) -> DataFrame:
     return computed_once(listed, "fingerprint", bits).drop("parts")
 
 
-def _item_shingles(benchmark: DataFrame, settings: MatchSettings) -> DataFrame:
-    """A row per ``item`` and distinct ``shingle``, with its ``weight`` and its ``mass``: weight times occurrences."""
-    items = benchmark.select("item_id", _words()).distinct().selectExpr(
-        "struct(item_id, xxhash64(words) AS wording) AS item",
-        "words",
-        "size(words) AS n_words",
-        f"least(size(words), {settings.shingle_words}) AS width",
-    )
-    shingles = _shingles(items.where("n_words > 0"), ["item", "n_words", "width"], "0", "n_words")
-    counted = shingles.groupBy("item", "n_words", "width", "shingle").agg(F.count("*").alias("n"))
+def _items(benchmark: DataFrame) -> DataFrame:
+    """The ``words`` and ``n_words`` of each distinct ``item`` that has any."""
+    worded = benchmark.select("item_id", _words()).where("size(words) > 0").distinct()
+    return worded.selectExpr("struct(item_id, xxhash64(words) AS wording) AS item", "words", "size(words) AS n_words")
+
+
+def _item_shingles(items: DataFrame, width: int) -> DataFrame:
+    """A row per ``item`` and distinct ``shingle``: its ``positions``, its ``weight`` and their total ``mass``."""
+    keys = ["item", "n_words", "width"]
+    shingles = _shingles(with_columns(items, width=f"least(n_words, {width})"), keys, "0", "n_words")
+    placed = aggregate(shingles, [*keys, "shingle"], "collect_list(position) AS positions")
     weight = F.ceil(FULL_WEIGHT / (1 + F.ln(F.count("*")))).alias("weight")
-    weighted = with_group_values(counted, ["shingle"], "item", weight)
-    return materialize(weighted.withColumn("mass", F.expr("n * weight")), "benchmark-shingles")
+    weighted = with_group_values(placed, ["shingle"], "item", weight)
+    return materialize(with_columns(weighted, mass="size(positions) * weight"), "benchmark-shingles")
 
 
 def _promising_windows(documents: DataFrame, items: DataFrame, settings: MatchSettings) -> DataFrame:
     """The windows in which enough shingles occur in items of the window's size."""
     widths = sorted(row.width for row in items.select("width").distinct().collect())
-    known = broadcast_if_small(items.select("shingle", "n_words").distinct(), settings.max_broadcast_rows)
+    known = items.select("shingle", "n_words").distinct()
     texts = documents.select(*identity(), _words()).withColumn("width", F.explode(F.lit(widths).cast("array<int>")))
     texts = texts.withColumn("document_words", F.size("words"))
     shingles = _shingles(texts, ["doc_id", "text_hash", "document_words", "width"], "0", "document_words")
+    if items.count() > settings.max_broadcast_rows:
+        shingles = possibly_listed(shingles, items, "shingle", settings.filter_cells)
+    similar = f"int(ceil({settings.min_similarity}D * span - 1e-9))"
+    changed = f"span - {settings.changed_words} * width"
     hits = (
-        shingles.join(known, "shingle")
+        look_up(shingles, known, ["shingle"], max_rows=settings.max_broadcast_rows)
         .groupBy(F.struct("doc_id", "text_hash").alias("document"), "document_words", "n_words", "width")
         .agg(F.sort_array(F.collect_set("position")).alias("hits"))
         .withColumn("span", F.expr("n_words - width + 1"))
-        .withColumn("needed", F.expr(f"int(ceil({settings.min_similarity}D * span - 1e-9))"))
+        .withColumn("needed", F.expr(f"greatest(least({similar}, {changed}), 1)"))
     )
     # The windows whose first hit is hits[i] and that reach the needed number. Only a document
     # shorter than the item has a window that is cut off by its end.
@@ -111,43 +125,67 @@ def _promising_windows(documents: DataFrame, items: DataFrame, settings: MatchSe
     return bounds.where("low <= high")
 
 
-def _window_shingles(documents: DataFrame, items: DataFrame, settings: MatchSettings) -> DataFrame:
-    """A row per promising window and distinct ``shingle``, with its ``mass``."""
+def _windows(documents: DataFrame, items: DataFrame, settings: MatchSettings) -> DataFrame:
+    """The ``words`` of each promising window."""
     promising = materialize(_promising_windows(documents, items, settings), "promising-windows")
     wanted = promising.groupBy("document").agg(F.collect_list(F.struct("n_words", "low", "high")).alias("starts"))
     if promising.count() <= settings.max_broadcast_rows:
         wanted = F.broadcast(wanted)
     suspects = documents.select(F.struct(*identity()).alias("document"), "text").join(wanted, "document")
-    windows = (
+    return (
         suspects.select("document", "starts", _words())
         .selectExpr("document", "words", "inline(starts)")
         .selectExpr("document", "words", "n_words", "explode(sequence(low, high)) AS start")
         .selectExpr(*_WINDOW, "slice(words, start + 1, n_words) AS words")
         .repartition(shuffle_partitions(documents.sparkSession), *_WINDOW)
         .distinct()
-        .withColumn("width", F.least("n_words", F.lit(settings.shingle_words)))
     )
-    weights = broadcast_if_small(items.select("shingle", "weight").distinct(), settings.max_broadcast_rows)
-    weighted = _shingles(windows, _WINDOW, "0", "n_words").join(weights, "shingle", "left")
-    masses = weighted.groupBy(*_WINDOW, "shingle").agg(F.sum(F.coalesce("weight", F.lit(FULL_WEIGHT))).alias("mass"))
-    return materialize(masses, "window-shingles")
+
+
+def _window_shingles(windows: DataFrame, items: DataFrame, width: int, settings: MatchSettings) -> DataFrame:
+    """A row per window and distinct ``shingle``, with its ``mass`` by the weights that it has in ``items``."""
+    shingles = _shingles(with_columns(windows, width=f"least(n_words, {width})"), _WINDOW, "0", "n_words")
+    weights = items.select("shingle", "weight").distinct()
+    weighted = look_up(shingles, weights, ["shingle"], "left", settings.max_broadcast_rows)
+    return aggregate(weighted, [*_WINDOW, "shingle"], f"sum(coalesce(weight, {FULL_WEIGHT})) AS mass")
 
 
 def _candidates(windows: DataFrame, items: DataFrame, settings: MatchSettings) -> DataFrame:
-    """The pairs of a window and an item of its size whose fingerprints are within the radius."""
-    index = HammingIndex(settings.radius, settings.n_segments)
-    filed = _fingerprints(items, ["item", "n_words"]).withColumn("home", F.explode(index.slots("fingerprint")))
-    filed = filed.withColumn("slot", F.explode(index.probes("home"))).selectExpr(
-        "n_words", "slot", "item", "total AS item_total", "fingerprint AS item_fingerprint"
-    )
-    filed = broadcast_if_small(materialize(filed, "benchmark-index"), settings.max_broadcast_rows)
-    asking = _fingerprints(windows, _WINDOW).withColumn("slot", F.explode(index.slots("fingerprint")))
-    met = asking.join(filed, ["n_words", "slot"]).selectExpr(
-        *_WINDOW, "item", "total + item_total AS both_totals", "bit_count(fingerprint ^ item_fingerprint) AS distance"
-    )
+    """Each window with each ``item`` of its size whose fingerprint is at a ``distance`` within the radius."""
+    index, features = HammingIndex(settings.radius, settings.n_segments), _item_shingles(items, 1)
+    filed = _fingerprints(features, ["item", "n_words"]).withColumn("home", F.explode(index.slots("fingerprint")))
+    filed = filed.withColumn("slot", F.explode(index.probes("home")))
+    filed = materialize(filed.selectExpr("n_words", "slot", "item", "fingerprint AS item_fingerprint"), "item-index")
+    asking = _fingerprints(_window_shingles(windows, features, 1, settings), _WINDOW)
+    asking = asking.withColumn("slot", F.explode(index.slots("fingerprint")))
+    met = look_up(asking, filed, ["n_words", "slot"], max_rows=settings.max_broadcast_rows)
+    met = met.selectExpr(*_WINDOW, "item", "bit_count(fingerprint ^ item_fingerprint) AS distance")
     return met.where(F.col("distance") <= settings.radius).distinct()
 
 
+def _item_profiles(items: DataFrame, shingles: DataFrame) -> DataFrame:
+    """A row per ``item``: ``item_words``, ``item_masses`` by shingle, and the weight of the shingles over each word."""
+    masses = aggregate(shingles, ["item", "width"], f"{_MASSES} AS item_masses", "sum(mass) AS item_total")
+    covering = with_columns(shingles, position="explode(positions)")
+    covering = with_columns(covering, place="explode(sequence(position, position + width - 1))")
+    by_word = aggregate(covering, ["item", "place"], "sum(weight) AS weight")
+    listed = aggregate(by_word, ["item"], "sort_array(collect_list(struct(place, weight))).weight AS word_weights")
+    profiles = items.selectExpr("item", "words AS item_words").join(masses, "item").join(listed, "item")
+    return materialize(profiles, "item-profiles")
+
+
+def _with_similarity(pairs: DataFrame, settings: MatchSettings) -> DataFrame:
+    def total(values: str) -> str:
+        return f"aggregate({values}, 0L, (total, value) -> total + value)"
+
+    shared = total("map_values(map_zip_with(masses, item_masses, (shingle, a, b) -> least(nvl(a, 0L), nvl(b, 0L))))")
+    changes = "filter(word_weights, (weight, place) -> NOT get(words, place) <=> item_words[place])"
+    compared = with_columns(with_columns(pairs, shared=shared, changes=changes), broken=f"{total('changes')} / width")
+    is_edit = f"size(words) = n_words AND size(changes) <= {settings.changed_words} AND shared > 0"
+    as_edit = f"IF({is_edit}, (item_total - broken) / (item_total + broken), 0D)"
+    return computed_once(compared, "similarity", f"greatest(shared / (total + item_total - shared), {as_edit})")
+
+
 def benchmark_matches(
     documents: DataFrame, benchmark: DataFrame, settings: MatchSettings = MatchSettings()
 ) -> DataFrame:
@@ -156,21 +194,22 @@ def benchmark_matches(
     Returns ``doc_id``, ``text_hash``, ``item_id``, ``start`` and ``n_words`` (in normalised words),
     ``distance`` and ``similarity``; of equally good windows, the first. An item shorter than a
     shingle must occur exactly, and a document shorter than an item is compared whole. Null texts
-    and texts without words match nothing. Null ids are ids like any other, repeated rows count
-    once, and an empty table on either side gives no matches.
+    and texts without words match nothing, and very long ones are searched whole. Null ids are ids
+    like any other, and repeated rows count once. Other columns are ignored, whatever their names.
+    An empty table on either side gives no matches.
     """
-    items = _item_shingles(benchmark, settings)
-    windows = _window_shingles(documents, items, settings)
-    item_masses = items.selectExpr("item", "shingle", "mass AS item_mass")
-    shared = F.sum(F.least("mass", "item_mass"))
-    verified = (
-        _candidates(windows, items, settings)
-        .join(windows, _WINDOW)
-        .join(broadcast_if_small(item_masses, settings.max_broadcast_rows), ["item", "shingle"])
-        .groupBy(*_WINDOW, "item", "distance", "both_totals")
-        .agg((shared / (F.col("both_totals") - shared)).alias("similarity"))
-        .where(F.col("similarity") >= settings.min_similarity)
-    )
+    items = _items(benchmark)
+    shingles = _item_shingles(items, settings.shingle_words)
+    windows = materialize(_windows(documents, shingles, settings), "windows")
+    windows = windows.repartition(shuffle_partitions(documents.sparkSession), *_WINDOW)
+    masses = _window_shingles(windows, shingles, settings.shingle_words, settings)
+    masses = aggregate(masses, _WINDOW, f"{_MASSES} AS masses", "sum(mass) AS total")
+    candidates = _candidates(windows, items, settings).join(windows, _WINDOW).join(masses, _WINDOW)
+    # A profile is as wide as its item, so it is the number of shingles that says whether they can be broadcast.
+    n_shingles = shingles.selectExpr("coalesce(sum(size(positions)), 0)").first()[0]
+    max_profiles = n_shingles if n_shingles <= settings.max_broadcast_rows else 0
+    pairs = look_up(candidates, _item_profiles(items, shingles), ["item"], max_rows=max_profiles)
+    verified = _with_similarity(pairs, settings).where(F.col("similarity") >= settings.min_similarity)
     best = F.expr("min(struct(-similarity AS rank, start, n_words, distance, similarity)) AS best")
     matches = verified.groupBy("document", "item.item_id").agg(best)
     return matches.select("document.*", "item_id", "best.start", "best.n_words", "best.distance", "best.similarity")

@@ -40,7 +40,7 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> D
     return F.broadcast(rows) if rows.count() <= max_rows else rows
 
 
-def salted(rows: DataFrame, *spread_by: str) -> DataFrame:
+def salted(rows: DataFrame, *spread_by: Column | str) -> DataFrame:
     """Add ``salt``, which deals the rows of any one key over all shuffle partitions by the columns ``spread_by``."""
     return rows.withColumn("salt", F.pmod(F.xxhash64(*spread_by), shuffle_partitions(rows.sparkSession)).cast("int"))
 
@@ -65,6 +65,32 @@ def with_group_values(rows: DataFrame, keys: Sequence[str], spread_by: str, *agg
     return join_salted(spread, spread.groupBy(*keys).agg(salts(), *aggregates), keys)
 
 
+def look_up(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", max_rows: int = MAX_BROADCAST_ROWS
+) -> DataFrame:
+    """Join a ``table`` of narrow rows: by broadcast up to ``max_rows``, and beyond that with the hot keys salted.
+
+    Keys must not be null.
+    """
+    if table.count() <= max_rows:
+        return rows.join(F.broadcast(table), list(keys), how)
+    spread = materialize(salted(rows, F.monotonically_increasing_id()), "lookups")
+    return join_salted(spread, spread.groupBy(*keys).agg(salts()).join(table, list(keys), how), keys)
+
+
+def possibly_listed(rows: DataFrame, table: DataFrame, key: str, n_cells: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """The rows whose 64-bit hash ``key`` is in ``table``, and a few others, without shuffling ``rows``.
+
+    A Bloom filter of ``n_cells`` words is broadcast, in which each key sets three bits of one word.
+    With five keys per word, about one in sixty of the other rows gets through.
+    """
+    cell = f"pmod(shiftright({key}, 18), {n_cells})"
+    mask = " | ".join(f"shiftleft(1L, int(shiftright({key}, {shift}) & 63))" for shift in (0, 6, 12))
+    bloom = table.groupBy(F.expr(f"{cell} AS bloom_cell")).agg(F.expr(f"bit_or({mask}) AS bloom_bits"))
+    has_bits = F.expr(f"bloom_cell = {cell} AND (~bloom_bits & ({mask})) = 0")
+    return rows.join(F.broadcast(bloom), has_bits, "left_semi")
+
+
 def with_offsets(rows: DataFrame, within: Sequence[str], order: Sequence[str], size: Column, name: str) -> DataFrame:
     """Add column ``name``: the total ``size`` of the rows that precede a row in ``order`` within its group.
 

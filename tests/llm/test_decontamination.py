@@ -3,11 +3,15 @@
 import math
 import re
 from collections import Counter
+from contextlib import redirect_stdout
+from io import StringIO
 
 import pytest
+import xxhash
 
-from motecast.llm import plans
+from motecast.llm import decontamination, plans
 from motecast.llm.decontamination import FULL_WEIGHT, MatchSettings, benchmark_matches, contamination, decontaminate
+from motecast.llm.frames import materialize
 from tests.builders import frame
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import documents_of, odd_rows, prose, with_clashes
@@ -23,7 +27,7 @@ ITEMS = [
     (20, None),
     (21, " ?! "),
 ]
-LONG = ITEMS[1][1].split()
+SHORT, LONG = ITEMS[0][1].split(), ITEMS[1][1].split()
 ROWS = [
     (1, f"{prose(1, 50)} {ITEMS[0][1]}%%% {prose(11, 50)} {ITEMS[0][1]}"),
     (2, ITEMS[0][1].upper().replace(" ", ",\n")),
@@ -34,6 +38,8 @@ ROWS = [
     (7, f"Name three rivers! {ITEMS[5][1]} {ITEMS[12][1]}"),
     (8, f"name three mountains {'tick tock ' * 4} {prose(8, 20)}"),
     (9, "tock tick " * 30),
+    (10, " ".join([prose(10, 9), *SHORT[:7], "edited", *SHORT[8:], prose(11, 9)])),
+    (11, " ".join([*SHORT[:5], "edited", "twice", *SHORT[7:]])),
     *[(None, ITEMS[0][1])] * 2,
 ]
 
@@ -42,6 +48,25 @@ def benchmark_of(items):
     return with_clashes(frame("item_id bigint, text string", [{"item_id": n, "text": text} for n, text in items]))
 
 
+def plan_of(rows) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
+@pytest.fixture
+def plans_written(monkeypatch) -> list[str]:
+    """The plans of all working tables that the search writes."""
+    written = []
+
+    def watched(rows, purpose):
+        written.append(plan_of(rows))
+        return materialize(rows, purpose)
+
+    monkeypatch.setattr(decontamination, "materialize", watched)
+    return written
+
+
 def brute_force(rows, items) -> list[tuple]:
     def shingles(words, width):
         return Counter(tuple(words[at : at + width]) for at in range(len(words) - width + 1))
@@ -49,6 +74,14 @@ def brute_force(rows, items) -> list[tuple]:
     def mass(counts):
         return sum(n * math.ceil(FULL_WEIGHT / (1 + math.log(n_items[each] or 1))) for each, n in counts.items())
 
+    def as_edit(window, item):
+        if len(window) < len(item) or sum(a != b for a, b in zip(window, item)) != 1:
+            return 0
+        pairs = [(tuple(item[at : at + 5]), window[at : at + 5]) for at in range(max(len(item) - 4, 1))]
+        total = sum(mass({own: 1}) for own, _ in pairs)
+        shared = sum(mass({own: 1}) * sum(a == b for a, b in zip(own, other)) / len(own) for own, other in pairs)
+        return shared / (2 * total - shared)
+
     worded = {n: words for n, text in items if (words := re.findall(r"\w+", (text or "").lower()))}
     n_items, matches = Counter(each for words in worded.values() for each in shingles(words, min(5, len(words)))), []
     for doc_id, text in set(rows):
@@ -57,6 +90,7 @@ def brute_force(rows, items) -> list[tuple]:
             wanted, starts = shingles(item, min(5, len(item))), range(max(len(words) - len(item), 0) + 1)
             windows = [shingles(words[at : at + len(item)], min(5, len(item))) for at in starts]
             scores = [mass(window & wanted) / mass(window | wanted) for window in windows]
+            scores = [max(score, as_edit(words[at : at + len(item)], item)) for at, score in enumerate(scores)]
             if max(scores) >= 0.8:
                 matches.append((doc_id, item_id, scores.index(max(scores)), len(item), max(scores)))
     return matches
@@ -65,14 +99,25 @@ def brute_force(rows, items) -> list[tuple]:
 @pytest.mark.parametrize("settings", [MatchSettings(), MatchSettings(n_segments=6, max_broadcast_rows=0)])
 def test_matches_equal_brute_force_with_and_without_broadcasts(spark, settings):
     wanted = brute_force(ROWS, ITEMS)
-    assert {row[0] for row in wanted} == {1, 2, 3, 5, 7, 9, None}
+    assert {row[0] for row in wanted} == {1, 2, 3, 5, 7, 9, 10, None}
     found = benchmark_matches(documents_of(*ROWS), benchmark_of(ITEMS), settings)
     assert_same_rows(found.drop("text_hash", "distance"), wanted)
 
 
 def test_the_radius_decides_which_windows_are_verified(spark):
+    items, texts = ({n: re.findall(r"\w+", (text or "").lower()) for n, text in rows} for rows in (ITEMS, ROWS))
+    n_items = Counter(word for words in items.values() for word in set(words))
+
+    def fingerprint(words: list[str]) -> list[bool]:
+        weights = [math.ceil(FULL_WEIGHT / (1 + math.log(n_items[word] or 1))) for word in words]
+        hashes = [xxhash.xxh64_intdigest(word.encode(), 42) for word in words]
+        return [2 * sum(w * (h >> bit & 1) for w, h in zip(weights, hashes)) > sum(weights) for bit in range(64)]
+
+    matches = brute_force(ROWS, ITEMS)
+    wanted = [m for m in matches if fingerprint(texts[m[0]][m[2] : m[2] + m[3]]) == fingerprint(items[m[1]])]
+    assert {match for match in matches if match[-1] == 1} <= set(wanted) < set(matches)
     found = benchmark_matches(documents_of(*ROWS), benchmark_of(ITEMS), MatchSettings(radius=0))
-    assert_same_rows(found.drop("text_hash", "distance"), [row for row in brute_force(ROWS, ITEMS) if row[-1] == 1])
+    assert_same_rows(found.drop("text_hash", "distance"), wanted)
 
 
 def test_odd_rows_stay_and_a_leak_at_the_end_of_a_long_text_is_found(spark):
@@ -80,6 +125,26 @@ def test_odd_rows_stay_and_a_leak_at_the_end_of_a_long_text_is_found(spark):
     assert_same_rows(decontaminate(documents_of(*leaks, *odd_rows()), benchmark_of(ITEMS)), documents_of(*odd_rows()))
 
 
+def test_items_are_counted_the_smallest_wins_a_tie_and_no_python_runs_in_tasks(spark, plans_written):
+    rows = [(1, f"{ITEMS[1][1]} {ITEMS[0][1]} name three rivers"), (2, prose(2, 30))]
+    found = contamination(documents_of(*rows), benchmark_of(ITEMS))
+    assert_same_rows(found, [(1, True, 3, 1, 1.0), (2, False, 0, None, 0.0)])
+    assert len(plans_written) > 3
+    assert not re.search("Python|Arrow|Pandas|NestedLoop|Cartesian", "".join([*plans_written, plan_of(found)]))
+
+
+def test_items_with_one_word_changed_are_found_and_clean_documents_left_alone(spark, sample_data):
+    benchmark = plans.read_corpus_table(spark, str(sample_data / "sf0.1"), "benchmark")
+    rows = []
+    for n, item in enumerate(benchmark.collect(), 1):
+        words = item.text.split()
+        before, after = words[: len(words) // 2], words[len(words) // 2 + 1 :]
+        rows.append((n, " ".join([prose(n, 40), *before, "edited", *after, prose(-n, 40)])))
+        rows.append((-n, " ".join([*after, prose(n, 40), *before])))
+    flagged = [row.doc_id for row in benchmark_matches(documents_of(*rows), benchmark).collect()]
+    assert min(flagged) > 0 and len(set(flagged)) >= 0.97 * len(rows) / 2
+
+
 def test_empty_tables(spark):
     assert_same_rows(contamination(documents_of(ROWS[0]), benchmark_of([])), [(1, False, 0, None, 0.0)])
     assert contamination(documents_of(), benchmark_of(ITEMS)).isEmpty()

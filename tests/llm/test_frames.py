@@ -28,6 +28,21 @@ def test_group_values_reach_every_row_and_a_hot_group_is_spread(skewed):
     assert len(shares) == 8 and max(row["count"] for row in shares) < 250
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_salted_lookup_equals_a_join(spark, skewed, how):
+    table = spark.range(100).selectExpr("id DIV 2 AS key", "id AS value")
+    assert_same_rows(frames.look_up(skewed, table, ["key"], how, max_rows=0), skewed.join(table, "key", how))
+
+
+def test_a_filter_of_five_million_keys_keeps_all_hits_and_next_to_nothing_else(spark):
+    def hashed(start: int, stop: int):
+        return spark.range(start, stop).selectExpr("id", "xxhash64(id) AS key")
+
+    kept = frames.possibly_listed(hashed(-1_000_000, 1000), hashed(0, 5_000_000), "key")
+    n_hits, n_others = kept.selectExpr("count_if(id >= 0)", "count_if(id < 0)").first()
+    assert n_hits == 1000 and n_others < 1_000_000 / 60
+
+
 def test_offsets_equal_a_running_total(skewed):
     found = frames.with_offsets(skewed, ["key"], ["id"], F.col("size"), "before").select("id", "before")
     assert_same_rows(found, skewed.selectExpr("id", "sum(size) OVER (PARTITION BY key ORDER BY id) - size"))
@@ -59,3 +74,16 @@ def test_a_training_sample_is_bounded_balanced_and_independent_of_layout(spark):
     assert len(sample) == 60 and 20 <= sum(sample["label"].to_pylist()) <= 40
     smaller = labelled_sample(documents.repartition(5), labels, 60, 2000, seed=1)
     assert 1900 < len("".join(smaller["text"].to_pylist())) <= 2000 and smaller == sample[: len(smaller)]
+
+
+def test_a_training_sample_has_every_class_whatever_the_lengths(spark):
+    rows = [*[(n, prose(n, 10), "short") for n in range(200)], (300, "y" * 9000, "short"), (301, "", "long")]
+    documents = documents_of(*rows, (302, "x" * 50_000, "long"), (303, "x" * 90_000, "long"))
+
+    def sampled(max_bytes: int) -> set[int]:
+        labels = documents.selectExpr("doc_id", "lang AS label")
+        return set(labelled_sample(documents, labels, 300, max_bytes, seed=1)["doc_id"].to_pylist())
+
+    assert sampled(1 << 20) == {*range(200), 300, 302, 303}
+    assert len(some := sampled(60_000)) > 150 and some - set(range(200)) == {302}
+    assert len(fewest := sampled(1000)) == 2 and 302 in fewest
