@@ -5,6 +5,10 @@ by key, and each is compared with a bounded window of its neighbours in that ord
 vectors than a window holds agree in the key's leading bits, the window stretches over that whole
 *run*, so a large group of near copies loses no link. The verified links of all passes are united.
 
+Real embeddings share a direction, and planes through the origin would leave most of them in a few
+runs. So the planes pass through the centre of a bounded sample. Seen from there, a linked pair lies
+further apart, and the number of passes allows for that.
+
 The order is cut between runs into *segments*, which tasks sort and search on their own. A run too
 long for one task is dealt into *tiles*, and a task compares two of them, so even a run of a third
 of all vectors is spread over the cluster. The pairs of a run never leave their task: each is counted
@@ -15,7 +19,7 @@ forest. A task can tell that pass from the two vectors, so the passes need nothi
 from dataclasses import dataclass
 from functools import reduce
 from itertools import batched
-from math import acos, ceil, log, log2, pi
+from math import acos, ceil, log1p, pi
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +45,7 @@ class ProjectionSettings:
 
     Counting the links of a group of g near copies takes about g * g / 2 comparisons. With
     ``whole_runs`` off, windows never stretch: the cost is linear, and ``n_links`` is a lower bound.
+    The centre is estimated from at most ``sample_vectors``.
     The shuffle holds ``passes_at_a_time`` copies of the vectors; that and ``max_broadcast_rows`` change only the cost.
     """
 
@@ -50,6 +55,7 @@ class ProjectionSettings:
     segment_windows: int = 8
     whole_runs: bool = True
     seed: int = 0
+    sample_vectors: int = 1024
     passes_at_a_time: int = 3
     max_broadcast_rows: int = MAX_BROADCAST_ROWS
 
@@ -59,29 +65,56 @@ class ProjectionSettings:
         if min(self.window, self.segment_windows, self.passes_at_a_time) < 1:
             raise ValueError("windows, segments and groups of passes must not be empty")
 
-    def run_bits(self, n_vectors: int) -> int:
-        """The number of leading bits at which a run of unrelated vectors just fits in a window."""
-        return ceil(log2(max(n_vectors / self.window, 1)))
+    def _passes_for(self, n_bits: int, mean_cosine: float) -> int:
+        centred_cosine = (self.min_cosine - mean_cosine) / (1 - mean_cosine)
+        shared = (1 - acos(centred_cosine) / pi) ** n_bits
+        return ceil(log1p(-self.recall) / log1p(-shared)) if shared < 1 else 1
+
+    def run_bits(self, n_vectors: int, mean_cosine: float = 0.0) -> int:
+        """The number of leading bits that takes the fewest comparisons, if unrelated vectors have ``mean_cosine``."""
+
+        def cost(n_bits: int) -> float:
+            return self._passes_for(n_bits, mean_cosine) * max(n_vectors / 2**n_bits, self.window)
 
-    def n_passes(self, n_vectors: int) -> int:
+        return min(range(_KEY_BITS), key=cost)
+
+    def n_passes(self, n_vectors: int, mean_cosine: float = 0.0) -> int:
         """How many passes reach the recall, given that a pass compares all pairs that share a run."""
-        miss = 1 - (1 - acos(self.min_cosine) / pi) ** self.run_bits(n_vectors)
-        return ceil(log(1 - self.recall) / log(miss)) if miss else 1
+        return self._passes_for(self.run_bits(n_vectors, mean_cosine), mean_cosine)
+
+
+def centre_of(sample: np.ndarray, min_cosine: float) -> np.ndarray:
+    """The point that unrelated unit vectors lie around. Its squared length is their mean cosine.
 
+    Only the first of any near copies counts, so that even a huge group doesn't draw the centre to itself.
+    """
+    unrelated = sample[~np.tril(sample @ sample.T >= min_cosine, -1).any(axis=1)]
+    n, total = len(unrelated), unrelated.sum(axis=0)
+    if n < 2 or total @ total <= n:
+        return np.zeros_like(total)
+    mean_cosine = min((total @ total - n) / (n * (n - 1)), min_cosine * (1 - 1e-9))
+    return total * np.sqrt(mean_cosine / (total @ total))
+
+
+class Hyperplanes:
+    """The random hashes of all passes. Each task draws the planes that it needs from the seed.
 
-class _Hyperplanes:
-    """The random hashes of all passes. Each task draws the planes that it needs from the seed."""
+    They pass through ``centre`` for vectors of its length, and through the origin for any others.
+    """
 
-    def __init__(self, settings: ProjectionSettings, n_vectors: int) -> None:
-        self.n_passes, self.run_bits = settings.n_passes(n_vectors), settings.run_bits(n_vectors)
-        self._seed, self._drawn = settings.seed, {}
+    def __init__(self, settings: ProjectionSettings, n_vectors: int, centre: np.ndarray) -> None:
+        sizes = n_vectors, float(centre @ centre)
+        self.n_passes, self.run_bits = settings.n_passes(*sizes), settings.run_bits(*sizes)
+        self._seed, self._centre, self._drawn = settings.seed, centre, {}
 
     def keys(self, vectors: np.ndarray, pass_no: int, n_bits: int = _KEY_BITS) -> np.ndarray:
         """The leading ``n_bits`` of each vector's key."""
         name = self._seed, vectors.shape[1], pass_no
         if name not in self._drawn:
             self._drawn[name] = np.random.default_rng(name).normal(size=(_KEY_BITS, vectors.shape[1]))
-        return (vectors @ self._drawn[name][:n_bits].T > 0) @ (1 << np.arange(n_bits)[::-1])
+        normals = self._drawn[name][:n_bits]
+        levels = normals @ self._centre if vectors.shape[1] == len(self._centre) else 0
+        return (vectors @ normals.T > levels) @ (1 << np.arange(n_bits)[::-1])
 
     def runs(self, vectors: np.ndarray, pass_no: int) -> np.ndarray:
         """The run of each vector."""
@@ -109,7 +142,18 @@ def _unit_vectors(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _in_runs(nodes: DataFrame, planes: _Hyperplanes, passes: tuple[int, ...]) -> DataFrame:
+def _planes_for(nodes: DataFrame, settings: ProjectionSettings) -> Hyperplanes:
+    """Planes through the centre of the sampled vectors that have the most common length."""
+    n_vectors = nodes.count()
+    drawn = nodes.where(F.col("tie") / 2.0**64 + 0.5 <= 2 * settings.sample_vectors / max(n_vectors, 1))
+    sample = drawn.orderBy("tie").limit(settings.sample_vectors).toArrow()
+    if not len(sample):
+        return Hyperplanes(settings, n_vectors, np.zeros(0))
+    usual = sample["embedding"].filter(pc.equal(sample["dimensions"], pc.mode(sample["dimensions"])[0]["mode"]))
+    return Hyperplanes(settings, n_vectors, centre_of(_unit_vectors(usual), settings.min_cosine))
+
+
+def _in_runs(nodes: DataFrame, planes: Hyperplanes, passes: tuple[int, ...]) -> DataFrame:
     """Each node once for each of some consecutive passes, with its ``run``."""
 
     @F.arrow_udf("array<long>")
@@ -139,7 +183,7 @@ def _cells(placed: DataFrame, settings: ProjectionSettings) -> DataFrame:
     return cells.drop("n_tiles", "facing")
 
 
-def _compare(cell: pa.Table, planes: _Hyperplanes, settings: ProjectionSettings) -> pa.Table:
+def _compare(cell: pa.Table, planes: Hyperplanes, settings: ProjectionSettings) -> pa.Table:
     """Sort a cell and verify the pairs in its windows; of two tiles, the pairs with one vector in each."""
     pass_no, vectors = cell["pass_no"][0].as_py(), _unit_vectors(cell["embedding"])
     order = np.lexsort([cell["tie"], planes.keys(vectors, pass_no), cell["run"], cell["tile"]])
@@ -171,8 +215,8 @@ def _compare(cell: pa.Table, planes: _Hyperplanes, settings: ProjectionSettings)
 
 def _links(nodes: DataFrame, settings: ProjectionSettings) -> DataFrame:
     """Edges (``node``, ``other``) that span the links, each with a part of the node's ``n_links``."""
-    planes, found = _Hyperplanes(settings, nodes.count()), []
     nodes = nodes.selectExpr("node", "digest[0] AS tie", "copies", "dimensions", "embedding")
+    planes, found = _planes_for(nodes, settings), []
     for passes in batched(range(planes.n_passes), settings.passes_at_a_time):
         cells = _cells(_in_runs(nodes, planes, passes), settings).groupBy(*_CELL)
         found.append(materialize(cells.applyInArrow(lambda cell: _compare(cell, planes, settings), _LINKS), "links"))
