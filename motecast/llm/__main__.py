@@ -30,9 +30,12 @@ def main() -> None:
         command = commands.add_parser(plan.__name__, help=plan.__doc__.splitlines()[0])
         command.add_argument("--data", required=True, help="folder of the input tables")
         command.add_argument("--save", required=True, help="new Parquet folder for the result")
+        if plan is plans.training_shards:
+            command.add_argument("--output", required=True, help="folder for the shards and their manifest")
         command.set_defaults(plan=plan)
     arguments = parser.parse_args()
-    arguments.plan(build_session(), arguments.data).write.parquet(arguments.save)
+    options = {"output": arguments.output} if "output" in arguments else {}
+    arguments.plan(build_session(), arguments.data, **options).write.parquet(arguments.save)
 
 
 if __name__ == "__main__":

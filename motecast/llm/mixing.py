@@ -2,43 +2,43 @@
 
 1. Each source gets a *target* in words: its weight's share of the mix, but no more than its supply.
 2. The mix is made of blocks of equally many words. They go to the sources one by one, each to
-   the highest quotient ``target / (2 * blocks so far + 1)``. Consecutive blocks form a shard, which
-   gives every shard whole-number quotas, and every prefix of the shards is itself well mixed.
+   the highest quotient ``target / (2 * blocks so far + 1)``. A source stops bidding once its target
+   is met, and fills only as much of its last block as that takes. Consecutive blocks form a shard,
+   which gives every shard whole-number quotas, and every prefix of the shards is itself well mixed.
 3. A source's documents are laid in a ring, in seeded order. Its quotas are filled with
    consecutive blocks from a seeded starting block. So all its documents are used before any is
    used again, and only those at the two ends of the stretch are taken in part.
 
-Windows without a key run over the table of sources, one row each, never over documents or blocks.
+No step gathers the documents, the blocks or even the sources, so every host of a crawl may be a source.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 from math import ceil
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from motecast.llm.documents import WORD, identity, text_hash
 from motecast.llm.frames import join_salted, materialize, salted, salts, with_offsets
+from motecast.operators.frames import aggregate, with_columns
 
 
 @dataclass(frozen=True)
 class MixSettings:
     """``budget`` is the size of the mix over that of the corpus, and ``max_repeats`` how often a word may be used.
 
-    A block has ``block_words`` words, or fewer in a mix that would then have under ``min_blocks``
-    blocks. A source misses its target by about half a block.
+    Whatever ``block_words`` is, each source comes within one word of its target.
     """
 
     budget: float = 1.0
     max_repeats: float = 1.0
     block_words: int = 1024
-    min_blocks: int = 20_000
     blocks_per_shard: int = 4096
     seed: int = 0
 
     def __post_init__(self) -> None:
-        if min(self.budget, self.max_repeats, self.block_words, self.min_blocks, self.blocks_per_shard) <= 0:
+        if min(self.budget, self.max_repeats, self.block_words, self.blocks_per_shard) <= 0:
             raise ValueError("all sizes of a mix must be positive")
 
 
@@ -47,8 +47,8 @@ class Mix:
     """What a mix takes.
 
     - ``documents``: per input row ``doc_id``, ``text_hash``, ``source``, ``size``, ``source_size``,
-      ``target`` and ``taken``, the words used with repeats counted.
-    - ``quotas``: ``shard``, ``source`` and ``n_blocks``.
+      ``target``, ``taken`` (the words used, repeats counted) and the ``first_shard`` that has any.
+    - ``quotas``: ``shard``, ``source``, ``n_blocks`` and the ``n_words`` in those.
     - ``excerpts``: the content of the blocks, as ``shard``, ``block``, ``offset`` in the block,
       ``doc_id``, ``text_hash``, ``source``, ``first_word`` and ``n_words``.
     """
@@ -60,51 +60,58 @@ class Mix:
 
 def cycling_weights(weights: Sequence[float]) -> Column:
     """Weights for ``plan_mix`` that repeat over the sources in the order of their code points, null last."""
-    place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
-    return F.lit([float(weight) for weight in weights])[place % len(weights)]
+    return F.lit([float(weight) for weight in weights])[(F.col("source_no") % len(weights)).cast("int")]
 
 
-def _with_targets(sources: DataFrame, settings: MixSettings) -> DataFrame:
+def _weighted_sources(sized: DataFrame, weight: Column) -> DataFrame:
+    totals = sized.groupBy("source_key").agg(F.sum("size").alias("source_size"), salts())
+    named = with_columns(totals, source="source_key.source", is_unnamed="source_key.source IS NULL")
+    numbered = with_offsets(named, [], ["is_unnamed", "source"], F.lit(1), "source_no")
+    return materialize(numbered.withColumn("weight", F.greatest(weight.cast("double"), F.lit(0.0))), "mix-sources")
+
+
+def _words_per_weight(sources: DataFrame, settings: MixSettings) -> float:
     """Share out the budget by weight, again and again among the sources whose supply isn't used up.
 
-    That needs no loop. Sources run dry in the order of their supply per weight. Each row supposes
-    that just those before it do, and computes the words per unit of weight that are then left for
-    the rest. A wrong guess always gives too little, so the greatest rate is the true one.
+    That is Newton's method on a concave broken line, so a few sums over the sources settle it exactly.
     """
-    everything = "OVER ()"
-    rest = "OVER (ORDER BY try_divide(supply, weight) DESC, source_key ROWS UNBOUNDED PRECEDING)"
-    steps = {
-        "supply": f"if(weight > 0, {settings.max_repeats}D * source_size, 0D)",
-        "budget": f"{settings.budget}D * sum(source_size) {everything}",
-        "rate_if_first_open": f"try_divide(budget - sum(supply) {everything} + sum(supply) {rest}, sum(weight) {rest})",
-        "target": f"least(supply, weight * max(rate_if_first_open) {everything})",
-        "mix_size": f"sum(target) {everything}",
-        "block_words": f"greatest(1, least({settings.block_words}, floor(mix_size / {settings.min_blocks})))",
-        "n_sources": f"count_if(target >= 1) {everything}",
-        "n_blocks": f"round(sum(if(target >= 1, greatest(target / block_words, 1), 0)) {everything})",
-    }
-    for name, expression in steps.items():
-        sources = sources.withColumn(name, F.expr(expression))
-    return sources.drop("budget", "rate_if_first_open")
+    rate = 0.0
+    while True:
+        is_dry = f"weight * {rate!r}D > {settings.max_repeats}D * source_size"
+        corpus_size, dry_size, open_weight = sources.selectExpr(
+            "sum(source_size)", f"sum(IF({is_dry}, source_size, 0))", f"sum(IF({is_dry}, 0, weight))"
+        ).first()
+        if not open_weight:
+            return rate
+        higher = (settings.budget * corpus_size - settings.max_repeats * dry_size) / open_weight
+        if not higher > rate:
+            return rate
+        rate = higher
 
 
-def _apportion(sources: DataFrame, settings: MixSettings) -> DataFrame:
-    """One row per ``block`` of the mix, with its ``shard``, its source, and which ``draw`` of that source it is.
+def _with_targets(sources: DataFrame, settings: MixSettings) -> DataFrame:
+    """Add the ``target``, and the ``allowance``: the nearest whole number of words that the source can supply."""
+    supply = f"{settings.max_repeats}D * source_size"
+    aimed = with_columns(sources, target=f"least({supply}, weight * {_words_per_weight(sources, settings)!r}D)")
+    allowance = f"floor(least(target + 0.5, {supply}))"
+    return with_columns(aimed, allowance=allowance, block_words=f"{settings.block_words}L")
 
-    Every source's first block comes before all second ones, so that a tiny source isn't left out.
-    """
-    # The method never gives a source more than its share of n_blocks + n_sources / 2, rounded up.
-    most = "least(ceil(target / mix_size * (n_blocks + n_sources / 2)) + 1, ceil(floor(supply) / block_words))"
+
+def _apportion(sources: DataFrame, settings: MixSettings) -> DataFrame:
+    """One row per ``block`` of the mix: its ``shard``, its source, which ``draw`` of that it is, and its ``fill``."""
     run = settings.blocks_per_shard
-    bidders = sources.where("target >= 1").selectExpr("source_key", "target", "n_blocks", f"{most} - 1 AS last_draw")
+    bidders = with_columns(sources.where("allowance > 0"), last_draw="(allowance - 1) DIV block_words")
     # In two steps, so that the bids of a large source are made by many tasks.
-    runs = bidders.withColumn("first_draw", F.expr(f"explode(sequence(0L, last_draw, {run}L))"))
-    bids = runs.repartition("source_key", "first_draw").withColumn(
-        "draw", F.expr(f"explode(sequence(first_draw, least(first_draw + {run - 1}, last_draw)))")
+    runs = with_columns(bidders, first_draw=f"explode(sequence(0L, last_draw, {run}L))")
+    draws = f"explode(sequence(first_draw, least(first_draw + {run - 1}, last_draw)))"
+    bids = with_columns(runs.repartition("source_key", "first_draw"), draw=draws).selectExpr(
+        "source_key",
+        "draw",
+        "least(block_words, allowance - draw * block_words) AS fill",
+        "-target / (2 * draw + 1) AS rank",
     )
-    bids = bids.selectExpr("source_key", "draw", "n_blocks", "draw > 0 AS again", "-target / (2 * draw + 1) AS rank")
-    ranked = with_offsets(bids, [], ["again", "rank", "source_key"], F.lit(1), "block")
-    return ranked.where("block < n_blocks").selectExpr(f"block DIV {run} AS shard", "block", "source_key", "draw")
+    ranked = with_offsets(bids, [], ["rank", "source_key"], F.lit(1), "block")
+    return ranked.selectExpr(f"block DIV {run} AS shard", "block", "source_key", "draw", "fill")
 
 
 def _excerpts_on_offer(placed: DataFrame, settings: MixSettings) -> DataFrame:
@@ -112,7 +119,7 @@ def _excerpts_on_offer(placed: DataFrame, settings: MixSettings) -> DataFrame:
     first_block = f"pmod(xxhash64({settings.seed}L, source_key), ceil(source_size / block_words))"
     laps = placed.where("size > 0").withColumn("lap", F.explode(F.lit(list(range(ceil(settings.max_repeats) + 1)))))
     laps = laps.withColumn("origin", F.expr(f"ring_offset + lap * source_size - {first_block} * block_words"))
-    laps = laps.selectExpr("*", "greatest(origin, 0) AS low", "least(origin + size, floor(supply)) AS high")
+    laps = laps.selectExpr("*", "greatest(origin, 0) AS low", "least(origin + size, allowance) AS high")
     drawn = laps.where("low < high").withColumn(
         "draw", F.expr("explode(sequence(low DIV block_words, (high - 1) DIV block_words))")
     )
@@ -129,34 +136,35 @@ def _excerpts_on_offer(placed: DataFrame, settings: MixSettings) -> DataFrame:
 
 
 def plan_mix(documents: DataFrame, weight: Column, settings: MixSettings = MixSettings()) -> Mix:
-    """Mix documents by their ``source``. ``weight`` is an expression over ``source`` and ``source_size``.
+    """Mix documents by their ``source``.
 
-    Sizes are in words; null and empty texts have size 0 and are never taken. Null is a source
-    like any other. A source with a null or non-positive weight is left out. If all supplies
-    together are below the budget, all are used. Equal quotients go to the sources in order of
-    name. Repeated rows are separate documents. The same input and seed always give the same mix,
-    and no rows give none.
+    ``weight`` is an expression over ``source``, ``source_size`` and ``source_no``, which counts the
+    sources from 0 in the order of their code points, null last.
+
+    Sizes are in words; null and empty texts have size 0 and are never taken, and a very long one
+    goes on over many blocks. Null is a source like any other. A source with a null or non-positive
+    weight is left out. If all supplies together are below the budget, all are used. Equal quotients
+    go to the sources in order of name. Repeated rows are separate documents, and other columns are
+    ignored, whatever their names. The same input and seed always give the same mix; no rows give none.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")
     sized = documents.select(*identity(), F.struct("source").alias("source_key"), size)
     sized = salted(materialize(sized.withColumn("row_no", F.monotonically_increasing_id()), "sizes"), "row_no")
 
-    totals = sized.groupBy("source_key").agg(F.sum("size").alias("source_size"), salts())
-    weighted = totals.withColumn("source", F.col("source_key.source")).withColumn("weight", weight.cast("double"))
-    weighted = weighted.withColumn("weight", F.greatest("weight", F.lit(0.0)))
-    sources = materialize(_with_targets(weighted, settings), "mix-sources")
+    sources = _with_targets(_weighted_sources(sized, weight), settings)
     blocks = _apportion(sources, settings)
 
     shuffled = sized.withColumn("lot", F.xxhash64(F.lit(settings.seed), "doc_id", "text_hash"))
     ring = with_offsets(shuffled, ["source_key"], ["lot", "doc_id", "row_no"], F.col("size"), "ring_offset")
     placed = materialize(join_salted(ring.drop("lot"), sources, ["source_key"]), "mix-rings")
     excerpts = _excerpts_on_offer(placed, settings).join(blocks, ["source_key", "draw"])
-    taken = excerpts.groupBy("row_no").agg(F.sum("n_words").alias("taken"))
+    taken = aggregate(excerpts, ["row_no"], "sum(n_words) AS taken", "min(shard) AS first_shard")
+    accounts = placed.join(taken, "row_no", "left").fillna(0, "taken")
     return Mix(
-        documents=placed.join(taken, "row_no", "left").selectExpr(
-            "doc_id", "text_hash", "source", "size", "source_size", "target", "coalesce(taken, 0) AS taken"
+        documents=accounts.select(
+            "doc_id", "text_hash", "source", "size", "source_size", "target", "taken", "first_shard"
         ),
-        quotas=blocks.groupBy("shard", "source_key.source").agg(F.count("*").alias("n_blocks")),
+        quotas=aggregate(blocks, ["shard", "source_key.source"], "count(*) AS n_blocks", "sum(fill) AS n_words"),
         excerpts=excerpts.select(
             "shard", "block", "offset", "doc_id", "text_hash", "source_key.source", "first_word", "n_words"
         ),
@@ -166,12 +174,13 @@ def plan_mix(documents: DataFrame, weight: Column, settings: MixSettings = MixSe
 def mix_documents(documents: DataFrame, weight: Column, settings: MixSettings = MixSettings()) -> DataFrame:
     """The documents, whole and with all their columns, each as many times as ``plan_mix`` takes it.
 
-    The two documents per source that are taken in part are rounded to whole copies.
+    Two documents per source may be taken in part. A seeded lot makes such a part a whole copy as often
+    as it is large, so the weights also hold over many tiny sources. Repeated rows get equally many copies.
     """
     planned = plan_mix(documents, weight, settings).documents.where("size > 0")
-    copies = planned.groupBy(F.struct("doc_id", "text_hash", "source").alias("document")).agg(
-        F.round(F.sum("taken") / F.sum("size")).cast("int").alias("n_copies")
-    )
+    lot = f"pmod(xxhash64({settings.seed}L, document, 0), sum(size))"
+    n_copies = f"int((sum(taken) + {lot}) DIV sum(size)) AS n_copies"
+    copies = aggregate(with_columns(planned, document="struct(doc_id, text_hash, source)"), ["document"], n_copies)
     own = F.struct(F.col("doc_id").cast("long").alias("doc_id"), text_hash(), "source").alias("document")
     chosen = documents.select(own, F.struct("*").alias("row")).join(copies.where("n_copies > 0"), "document")
     return chosen.select("row", F.explode(F.sequence(F.lit(1), "n_copies"))).select("row.*")

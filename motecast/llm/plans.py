@@ -80,14 +80,21 @@ def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return embedding_dedup.near_duplicate_vectors(read_corpus_table(spark, data_dir, "embeddings"))
 
 
+def vocabulary_path(vocabulary_file: str | None = None) -> str:
+    """The given file, or ``VOCABULARY_FILE`` in the folder that ``TOKENIZER_DIR`` names. It must exist."""
+    path = vocabulary_file or os.path.join(os.environ.get("TOKENIZER_DIR", ""), VOCABULARY_FILE)
+    if not os.path.isfile(path):
+        raise FileNotFoundError(f"there is no vocabulary at {path}; TOKENIZER_DIR names the default one's folder")
+    return path
+
+
 def shard_documents(documents: DataFrame, output: str | None = None, vocabulary_file: str | None = None) -> DataFrame:
     """Write documents as token shards and return their index, whose column ``file`` has the folder as metadata.
 
-    Without ``output`` the shards go to a new folder under ``spark.checkpoint.dir``. Without
-    ``vocabulary_file``, ``VOCABULARY_FILE`` is taken from the folder that ``TOKENIZER_DIR`` names.
+    Without ``output`` the shards go to a new folder under ``spark.checkpoint.dir``.
     """
     spark = documents.sparkSession
-    vocabulary = load_vocabulary(spark, vocabulary_file or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
+    vocabulary = load_vocabulary(spark, vocabulary_path(vocabulary_file))
     return token_shards.write_token_shards(documents, vocabulary, output or new_folder(spark, "token-shards"))
 
 
@@ -100,7 +107,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say how many words of each document go into a mix of one and a half times the corpus."""
     documents = read_corpus_table(spark, data_dir, "documents")
     mix = mixing.plan_mix(documents, mixing.cycling_weights(MIX_WEIGHTS), MIX_SETTINGS)
-    return mix.documents.select("doc_id", "size", "source_size", "target", "taken", "source")
+    return mix.documents.select("doc_id", "size", "source_size", "target", "taken", "source", "first_shard")
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from motecast.llm.mixing import MixSettings, cycling_weights, mix_documents, pla
 from tests.comparison import assert_same_rows, rows_of
 from tests.llm.corpora import documents_of, odd_rows, prose
 
-SETTINGS = MixSettings(budget=1.5, max_repeats=2, block_words=10, min_blocks=1, blocks_per_shard=40)
+SETTINGS = MixSettings(budget=1.5, max_repeats=2, block_words=10, blocks_per_shard=40)
 SIZES = {"Z": 100, "a": 1000, "b": 1000, "é": 200, "Ａ": 1000, "\U0001f600": 300, None: 400}
 ROWS = [(1000 * k + n, prose(n, 25), "ka", name) for k, name in enumerate(SIZES) for n in range(SIZES[name] // 25)]
 
@@ -38,7 +38,7 @@ def assert_near_targets(documents, slack: float) -> None:
     assert all(0 <= row.taken <= 2 * row.size and row.source_size == sizes[row.source] for row in rows)
     assert all(row.target == pytest.approx(targets[row.source]) for row in rows)
     assert dict(taken) == pytest.approx(targets, abs=slack)
-    assert max(Counter(row.source for row in rows if row.taken % max(row.size, 1)).values()) <= 2
+    assert max(Counter(row.source for row in rows if row.taken % max(row.size, 1)).values(), default=0) <= 2
 
 
 @pytest.fixture(scope="module")
@@ -46,20 +46,47 @@ def mix(spark):
     return plan_mix(documents_of(*ROWS), cycling_weights([5, 2, 1]), SETTINGS)
 
 
-def test_each_block_goes_to_the_highest_quotient(mix):
-    targets, held, quotas = shared_out(SIZES), Counter(), Counter()
-    for block in range(600):
-        bidders = [name for name in sorted(SIZES, key=lambda name: name or "") if 10 * held[name] < 2 * SIZES[name]]
-        winner = max(bidders, key=lambda name: (held[name] == 0, targets[name] / (2 * held[name] + 1)))
+def sainte_lague(targets: dict, block_words: int) -> list[tuple]:
+    """The source and the words of each block, in order."""
+    held, blocks = Counter(), []
+    owed = {name: round(targets[name]) for name in sorted(targets, key=lambda name: name or "")}
+    while bidders := [name for name in owed if owed[name] > 0]:
+        winner = max(bidders, key=lambda name: targets[name] / (2 * held[name] + 1))
+        blocks.append((winner, min(block_words, owed[winner])))
         held[winner] += 1
-        quotas[block // 40, winner] += 1
-    assert_same_rows(mix.quotas, [(*key, n) for key, n in quotas.items()])
-    assert_near_targets(mix.documents, slack=10)
+        owed[winner] -= block_words
+    return blocks
+
+
+def test_each_block_goes_to_the_highest_quotient(mix):
+    n_blocks, n_words = Counter(), Counter()
+    for block, (source, fill) in enumerate(sainte_lague(shared_out(SIZES), 10)):
+        n_blocks[block // 40, source] += 1
+        n_words[block // 40, source] += fill
+    assert_same_rows(mix.quotas, [(*key, n_blocks[key], n_words[key]) for key in n_blocks])
+    assert_near_targets(mix.documents, slack=1)
+
+
+@pytest.mark.parametrize("n_words", ["200", "1 + 200000 DIV (1 + id * 7919 % 30000)"], ids=["equal", "skewed"])
+def test_thirty_thousand_sources_far_smaller_than_a_block_keep_their_targets(spark, n_words):
+    text = f"repeat('w ', int({n_words})) AS text"
+    documents = spark.range(30_000).selectExpr("id AS doc_id", text, "string(id) AS source")
+    mixed = plan_mix(documents, cycling_weights([5, 2, 1]), plans.MIX_SETTINGS).documents
+    assert_near_targets(mixed, slack=1)
+    assert mixed.selectExpr("sum(taken) / sum(size)").first()[0] == pytest.approx(1.5, abs=0.002)
+
+
+def test_whole_copies_keep_the_weights_over_many_sources_of_one_document(spark):
+    documents = spark.range(3000).selectExpr("id AS doc_id", "repeat('w ', 200) AS text", "string(1000 + id) AS source")
+    mixed = mix_documents(documents, cycling_weights([5, 2, 1]), plans.MIX_SETTINGS)
+    n_copies = dict(mixed.groupBy(F.expr("doc_id % 3")).count().collect())
+    assert n_copies == pytest.approx({0: 2000, 1: 1667, 2: 833}, rel=0.05)
 
 
 def test_the_excerpts_fill_every_block_and_add_up_to_what_is_taken(mix):
-    excerpts = mix.excerpts.collect()
-    assert sorted(10 * e.block + e.offset + n for e in excerpts for n in range(e.n_words)) == list(range(6000))
+    excerpts, blocks = mix.excerpts.collect(), sainte_lague(shared_out(SIZES), 10)
+    places = [(block, offset) for block, (_, fill) in enumerate(blocks) for offset in range(fill)]
+    assert sorted((e.block, e.offset + n) for e in excerpts for n in range(e.n_words)) == places
     uses = Counter((e.doc_id, e.first_word + n) for e in excerpts for n in range(e.n_words))
     assert max(uses.values()) == 2 and {word for _, word in uses} == set(range(25))
     taken = Counter(doc_id for doc_id, _ in uses.elements())
@@ -83,7 +110,7 @@ def test_odd_rows_and_tiny_or_wordless_sources(spark):
     rows = [*odd_rows(), (1, "just three words", "ka", "tiny"), (2, None, "ka", "wordless")]
     documents = plan_mix(documents_of(*rows), cycling_weights([5, 2, 1]), plans.MIX_SETTINGS).documents
     assert documents.count() == len(rows)
-    assert_near_targets(documents, slack=9)
+    assert_near_targets(documents, slack=1)
 
 
 def test_whole_copies_with_a_source_left_out_and_too_little_supply(spark):
@@ -94,6 +121,11 @@ def test_whole_copies_with_a_source_left_out_and_too_little_supply(spark):
     assert_same_rows(mixed.select("doc_id", "text"), [(1, "a b"), (None, "c")] * 3)
 
 
+def test_repeated_rows_are_each_copied(spark):
+    mixed = mix_documents(documents_of(*[(1, "a b", "ka", "s")] * 3), F.lit(1), MixSettings(budget=2, max_repeats=2))
+    assert_same_rows(mixed.select("doc_id"), [(1,)] * 6)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None, None, None)]])
 def test_no_words(spark, rows):
     documents = plan_mix(documents_of(*rows), F.lit(1)).documents
@@ -101,4 +133,4 @@ def test_no_words(spark, rows):
 
 
 def test_the_plan(spark, sample_data):
-    assert_near_targets(plans.source_mix(spark, str(sample_data / "sf0.01")), slack=30)
+    assert_near_targets(plans.source_mix(spark, str(sample_data / "sf0.01")), slack=1)
