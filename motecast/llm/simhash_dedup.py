@@ -116,20 +116,26 @@ def group_fingerprints(
     )
 
 
-def near_duplicates(documents: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
+def near_duplicates(
+    documents: DataFrame, shingle_words: int = 4, max_distance: int = 4, n_segments: int = 3
+) -> DataFrame:
     """Group the documents that a chain of fingerprints at most ``max_distance`` bits apart connects.
 
     Returns a row per input row: ``doc_id``, ``text_hash``, ``fingerprint``, ``component_id`` (the
     group's smallest id) and ``kept`` (this is that document). Null and empty texts have
     fingerprint 0 and form a group like any other. A null id counts as the largest, and
-    ``text_hash`` decides between equal ids. Repeated rows get equal results; no rows give none.
+    ``text_hash`` decides between equal ids. Very long texts are hashed whole. Repeated rows get
+    equal results, and other columns are ignored, whatever their names. No rows give none.
+    ``n_segments`` changes only the cost; see ``group_fingerprints``.
     """
-    return group_fingerprints(fingerprints(documents, shingle_words), max_distance)
+    return group_fingerprints(fingerprints(documents, shingle_words), max_distance, n_segments)
 
 
-def drop_near_duplicates(documents: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
+def drop_near_duplicates(
+    documents: DataFrame, shingle_words: int = 4, max_distance: int = 4, n_segments: int = 3
+) -> DataFrame:
     """Keep exactly one row of each group of ``near_duplicates``, with all its columns, even if that row is repeated."""
-    groups = near_duplicates(documents, shingle_words, max_distance)
+    groups = near_duplicates(documents, shingle_words, max_distance, n_segments)
     counted = groups.groupBy("doc_id", "text_hash", "kept").agg(F.count("*").alias("n_rows"))
     surplus = materialize(counted.where("NOT kept OR n_rows > 1"), "surplus-documents")
     once = keep_listed(documents, surplus.where("kept"))

@@ -226,7 +226,8 @@ def remove_repeats(
 
     A null text has no words, and a text shorter than the window loses none. A row without an id
     has no place in the order, so it neither loses words nor causes losses. Rows that share an id
-    count as one document, so a repeated row is not a repeat of itself. No rows give none.
+    count as one document, so a repeated row is not a repeat of itself. Very long texts are searched
+    whole. Other columns are ignored, whatever their names. No rows give none.
     """
     repeats = repeated_passages(documents, window, seed_window, block_bytes)
     cuts = repeats.groupBy(F.struct("doc_id", "text_hash").alias("document")).agg(
