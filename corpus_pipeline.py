@@ -66,6 +66,8 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply the stages to the table ``documents``, through Parquet from one to the next, and return the shard index."""
+    # Only the last stage needs the vocabulary, but a missing one should show before hours of work.
+    plans.vocabulary_path()
     docs = plans.read_corpus_table(spark, sf_dir, "documents")
     *selections, (_, last_stage) = STAGES
     for name, stage in selections:
