@@ -1,13 +1,14 @@
 """Finding licence notices with a positional index of rare words, in DataFrame operations alone.
 
-1. One pass counts in how many documents each word of the templates occurs, which gives it its IDF.
+1. The only pass over the corpus counts in how many documents each word of the templates occurs, which
+   gives it its IDF. It keeps the *suspects*: the texts that have all words of some template's key phrases.
 2. Each template's words of highest IDF are its *anchors*. The index posts each with its place in the template.
-3. A second pass looks a document's anchors up. Each posting implies an *origin*, where the template
+3. A suspect's anchors are looked up. Each posting implies an *origin*, where the template
    would start, and postings whose origins agree are intersected.
 4. Where enough of them meet, the words around are verified: every key phrase must stand there, and
    the template's words that do must make up most of its IDF.
 
-The intersection sets aside only what would fail the verification, so the index loses no match.
+Each step sets aside only what would fail the verification, so the index loses no match.
 No text is shuffled, only postings and the few words around a possible notice.
 """
 
@@ -81,6 +82,21 @@ def _words() -> Column:
     return F.regexp_extract_all(lowered, F.lit(LICENSE_WORD), 0).alias("words")
 
 
+def _censused(documents: DataFrame, templates: Sequence[Template], vocabulary: Sequence[str]) -> DataFrame:
+    """Each document's ``n_words``, the ``known`` words that it has, and its ``text`` if it is a suspect."""
+    # Lowering every letter is several times faster. It moves no border between words and hides no ASCII word.
+    quick = F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(LICENSE_WORD), 0).alias("words")
+    worded = documents.select(*identity(), "text", quick if "".join(vocabulary).isascii() else _words())
+    known = F.array_intersect("words", F.lit(vocabulary).cast("array<string>")).alias("known")
+    counted = worded.select("doc_id", "text_hash", "text", F.size("words").cast("long").alias("n_words"), known)
+    mandatory = [[word for _, phrase in template.key_phrases for word in phrase] for template in templates]
+    is_suspect = F.exists(
+        F.lit(mandatory).cast("array<array<string>>"),
+        lambda words: F.forall(words, lambda word: F.array_contains("known", word)),
+    )
+    return materialize(counted.withColumn("text", F.when(is_suspect, F.col("text"))), "word-counts")
+
+
 def _idfs(sized: DataFrame, vocabulary: Sequence[str]) -> dict[str, int]:
     """The IDF of each word of the templates over all documents. One count per such word is collected."""
     counts = dict(sized.selectExpr("explode(known) AS word").groupBy("word").count().collect())
@@ -89,7 +105,7 @@ def _idfs(sized: DataFrame, vocabulary: Sequence[str]) -> dict[str, int]:
 
 
 def _anchors(template: Template, idfs: Sequence[int], share: float) -> list[int]:
-    """The places of a template's anchors. The first *leads*: as the first key phrase's rarest word, no match lacks it."""
+    """The places of a template's anchors. The first key phrase's rarest word *leads*, since no match lacks it."""
     start, phrase = template.key_phrases[0]
     rarest_first = sorted(range(len(idfs)), key=lambda place: -idfs[place])
     places = [next(place for place in rarest_first if start <= place < start + len(phrase))]
@@ -133,13 +149,14 @@ def _index(
     return _literal_table(spark, postings, _POSTINGS), _literal_table(spark, details, _TEMPLATES)
 
 
-def _candidates(documents: DataFrame, postings: DataFrame, drift: int) -> DataFrame:
+def _candidates(suspects: DataFrame, postings: DataFrame, drift: int) -> DataFrame:
     """Each hit of a leading anchor, with the words ``around`` it and the IDF of the anchors that agree with it.
 
     The template would start at ``origin`` in the document, and after ``shift`` of the words around.
     """
-    texts = documents.select(F.struct(*identity()).alias("document"), _words())
-    hits = texts.selectExpr("*", "posexplode(words) AS (position, word)").join(postings, "word")
+    texts = suspects.select(F.struct("doc_id", "text_hash").alias("document"), _words())
+    # For an inner explode the optimizer would add a filter that splits each text again.
+    hits = texts.selectExpr("*", "posexplode_outer(words) AS (position, word)").join(postings, "word")
     placed = with_columns(hits, origin="position - place", shift=f"least(position - place, {drift})")
     around = f"IF(is_lead, slice(words, origin - shift + 1, shift + n_words + {drift}), NULL) AS around"
     narrow = placed.selectExpr("document", "template", "origin", "shift", "struct(place, idf) AS anchor", around)
@@ -175,12 +192,9 @@ def scan_licenses(
     matches. Other columns are ignored, whatever their names. No rows give none.
     """
     vocabulary = sorted({word for template in templates for word in template.words})
-    known = F.array_distinct(F.filter("words", lambda word: word.isin(vocabulary))).alias("known")
-    counted = F.size("words").cast("long").alias("n_words"), known
-    sized = materialize(documents.select(*identity(), _words()).select("doc_id", "text_hash", *counted), "word-counts")
-
+    sized = _censused(documents, templates, vocabulary)
     postings, details = _index(documents.sparkSession, templates, _idfs(sized, vocabulary), settings)
-    candidates = _candidates(documents, postings, settings.drift).join(details, "template")
+    candidates = _candidates(sized.where("text IS NOT NULL"), postings, settings.drift).join(details, "template")
     matches = _verified(candidates, settings.drift).selectExpr(
         "document.*",
         "template",
@@ -190,4 +204,4 @@ def scan_licenses(
         "confidence * found / total AS score",
         "array_join(slice(around, greatest(shift, 0) + 1, size(wording) + least(shift, 0)), ' ') AS excerpt",
     )
-    return LicenseScan(sized.drop("known"), materialize(matches, "license-matches"))
+    return LicenseScan(sized.drop("known", "text"), materialize(matches, "license-matches"))

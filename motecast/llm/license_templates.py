@@ -21,7 +21,7 @@ def _words_of(text: str) -> list[str]:
 
 @dataclass(frozen=True)
 class Template:
-    """The wording of a notice for the licence ``label``. Braces mark its *key phrases*, without which it never matches."""
+    """The wording of a notice for the licence ``label``. Braces mark its mandatory *key phrases*."""
 
     label: str
     text: str
@@ -52,6 +52,7 @@ COMMON_NAMES = (
 )
 
 # Further names of licences, and their SPDX tags.
+_SPDX_FAMILIES = "mit apache gpl lgpl agpl mpl bsd isc".split()
 _NAMES = (
     Template("lgpl", "{GNU Lesser General Public License}", MENTION),
     Template("agpl", "{GNU Affero General Public License}", MENTION),
@@ -67,7 +68,7 @@ _NAMES = (
     Template("cc-by-sa", "{Creative Commons Attribution-ShareAlike}", MENTION),
     Template("cc0", "{CC0 1.0}", MENTION),
     Template("all-rights-reserved", "{All rights reserved}", MENTION),
-    *(Template(name, f"{{SPDX-License-Identifier: {name}}}") for name in "mit apache gpl lgpl agpl mpl bsd isc".split()),
+    *(Template(name, f"{{SPDX-License-Identifier: {name}}}") for name in _SPDX_FAMILIES),
 )
 
 # The sentences with which the licences themselves ask to be applied, and the usual one-line forms.
@@ -79,9 +80,9 @@ _NOTICES = (
     Template("cc-by", "Licensed under {CC BY}"),
     Template(
         "mit",
-        "{Permission is hereby granted, free of charge}, to any person obtaining a copy of this software and associated "
-        'documentation files (the "Software"), to deal in the Software {without restriction}, including without '
-        "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies",
+        "{Permission is hereby granted, free of charge}, to any person obtaining a copy of this software and "
+        'associated documentation files (the "Software"), to deal in the Software {without restriction}, including '
+        "without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies",
     ),
     Template(
         "apache",
