@@ -1,5 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on any file system that Spark can reach."""
 
+from collections.abc import Callable
+
 from pyspark.sql import SparkSession
 
 
@@ -55,10 +57,11 @@ def touch(spark: SparkSession, path: str) -> None:
     system.create(location, False).close()
 
 
-def create_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder that is removed when the application ends; fail if it is there already."""
+def create_temporary_folder(spark: SparkSession, path: str) -> Callable[[], object]:
+    """Create a folder that goes when the application ends, or the result is called; fail if it is there already."""
     system, location = _locate(spark, path)
     if system.exists(location):
         raise FileExistsError(path)
     system.mkdirs(location)
     system.deleteOnExit(location)
+    return lambda: system.delete(location, True)
