@@ -1,6 +1,8 @@
 """DataFrame idioms that stay even when one key holds a large share of the rows. None of them runs Python in tasks."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,12 +21,26 @@ _WHILE_WRITING = {
     "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
+_removals: ContextVar[ExitStack | None] = ContextVar("removals", default=None)
+
+
+@contextmanager
+def working_tables() -> Iterator[ExitStack]:
+    """Note the tables that ``materialize`` writes within the block. Closing the result, then or later, removes them."""
+    token = _removals.set(removals := ExitStack())
+    try:
+        yield removals
+    finally:
+        _removals.reset(token)
+
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Write ``rows`` to a new table in the shared folder, which goes when the application ends, and read them back."""
     spark = rows.sparkSession
     folder, before = new_folder(spark, purpose), {name: spark.conf.get(name) for name in _WHILE_WRITING}
-    filesystem.create_temporary_folder(spark, folder)
+    remove = filesystem.create_temporary_folder(spark, folder)
+    if removals := _removals.get():
+        removals.callback(remove)
     try:
         for name, value in _WHILE_WRITING.items():
             spark.conf.set(name, value)

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from motecast import filesystem
 from motecast.llm import frames
 from motecast.llm.components import component_roots, unite
 from motecast.llm.learning import labelled_sample
@@ -53,6 +54,15 @@ def test_working_tables_lie_in_the_shared_folder(spark, skewed):
     assert all(shared in file for file in frames.materialize(skewed, "numbers").inputFiles())
 
 
+def test_only_the_tables_of_a_block_are_removed_and_only_when_it_is_closed(spark, skewed):
+    with frames.working_tables() as tables:
+        inner = frames.materialize(skewed, "inner")
+    outer, files = frames.materialize(inner, "outer"), inner.inputFiles()
+    tables.close()
+    assert files and not any(filesystem.exists(spark, file) for file in files)
+    assert outer.count() == 3000
+
+
 def test_components_of_chains_hubs_and_random_links(spark):
     rng = random.Random(1)
     links = [*pairwise(rng.sample(range(40), 40)), *((500, n) for n in range(300, 500)), (7, 7)]
