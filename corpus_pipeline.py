@@ -7,11 +7,12 @@ all their columns, whatever these are named. Texts count whole, however long, an
 """
 
 import argparse
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 
 from motecast.llm import decontamination, mixing, plans, simhash_dedup, toxicity
-from motecast.llm.frames import materialize
+from motecast.llm.frames import materialize, working_tables
 from motecast.session import build_session
 
 
@@ -70,8 +71,13 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     plans.vocabulary_path()
     docs = plans.read_corpus_table(spark, sf_dir, "documents")
     *selections, (_, last_stage) = STAGES
+    earlier_tables = ExitStack()
     for name, stage in selections:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        with working_tables() as tables:
+            docs = materialize(stage(spark, docs, sf_dir), name)
+        # Nothing reads the stage before any more, so at most two copies of the corpus exist at a time.
+        earlier_tables.close()
+        earlier_tables = tables
     return last_stage(spark, docs, sf_dir, output) if output else last_stage(spark, docs, sf_dir)
 
 
