@@ -60,13 +60,21 @@ def _digested(turns: DataFrame, n_tokens: Column) -> DataFrame:
     return with_columns(plain, digest="unhex(left(sha2(concat(octet_length(role), ':', role, text), 256), 32))")
 
 
+def _without_texts(turns: DataFrame) -> DataFrame:
+    """The turns with a ``wording`` only where their numbers tie. The texts are read once, or twice if any do."""
+    keyed = with_columns(turns, slot="struct(conversation, turn)", wording="struct(role, text)").drop("role", "text")
+    narrow = materialize(with_columns(keyed, wording="IF(false, wording, NULL)"), "digested-turns")
+    ties = aggregate(narrow, ["slot"], "count(*) AS n_turns").where("n_turns > 1")
+    if ties.isEmpty():
+        return narrow.drop("slot")
+    ties = broadcast_if_small(materialize(ties, "ties"))
+    tied = materialize(keyed.join(ties, "slot", "left_semi"), "tied-turns")
+    return narrow.join(ties, "slot", "left_anti").unionByName(tied).drop("slot")
+
+
 def _in_order(turns: DataFrame) -> DataFrame:
     """The turns without their texts, cut into even ranges, with a ``place`` that rises by conversation and turn."""
-    keyed = with_columns(turns, slot="struct(conversation, turn)")
-    ties = materialize(aggregate(keyed, ["slot"], "count(*) > 1 AS is_tied").where("is_tied"), "tied-turns")
-    marked = keyed.join(broadcast_if_small(ties), "slot", "left")
-    order = ["conversation", "turn", "wording"]
-    narrow = with_columns(marked, wording="IF(is_tied, struct(role, text), NULL)").select(*order, "digest", "n_tokens")
+    narrow, order = _without_texts(turns), ["conversation", "turn", "wording"]
     # The borders of the ranges pass through the driver. The start of a text keeps them short and still in order.
     borders = "conversation", "turn", "wording.role", F.left("wording.text", F.lit(64))
     ranged = narrow.repartitionByRange(shuffle_partitions(turns.sparkSession), *borders).sortWithinPartitions(*order)
