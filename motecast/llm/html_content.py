@@ -1,14 +1,14 @@
 """Choosing a page's main text, given how often its subtrees recur on the page's host."""
 
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 
 from motecast.llm.html_labels import Label, labels_of
 from motecast.llm.html_tree import HEADINGS, PROSE, Node
 
-# The tags and ARIA roles of what surrounds an article.
-_CHROME_TAGS = frozenset("nav aside footer dialog menu".split())
+# The ARIA roles of a page's content, and of what surrounds it.
+_CONTENT_ROLES = ("article", "main")
 _CHROME_ROLES = frozenset("navigation banner contentinfo complementary search menu menubar alert dialog".split())
 
 # These differ from page to page, so no count reveals them, and they may stand in the midst of an article.
@@ -38,11 +38,11 @@ class TemplateRule:
         return n_pages >= max(self.min_pages, self.min_share * host_pages)
 
 
-def _under(nodes: list[Node], is_top: Callable[[Node], bool]) -> set[Node]:
-    """The nodes that pass a test, and all below them."""
+def _under(nodes: list[Node], tops: set[Node]) -> set[Node]:
+    """Those of the nodes that are among ``tops``, and all below them."""
     found = set()
     for node in nodes:
-        if node.parent in found or is_top(node):
+        if node in tops or node.parent in found:
             found.add(node)
     return found
 
@@ -57,13 +57,15 @@ def _above(nodes: Iterable[Node]) -> set[Node]:
     return found
 
 
-def _without(nodes: list[Node], is_unwanted: Callable[[Node], bool]) -> list[Node]:
-    unwanted = _under(nodes[1:], is_unwanted)
+def _without(nodes: list[Node], tops: set[Node]) -> list[Node]:
+    if not tops:
+        return nodes
+    unwanted = _under(nodes[1:], tops)
     return [node for node in nodes if node not in unwanted]
 
 
-def _totals(nodes: list[Node], own: Callable[[Node], int]) -> Counter:
-    totals = Counter()
+def _totals(nodes: list[Node], own: Callable[[Node], int]) -> Mapping[Node, int]:
+    totals = defaultdict(int)
     for node in reversed(nodes):
         totals[node] += own(node)
         totals[node.parent] += totals[node]
@@ -74,67 +76,58 @@ def _unlinked_size(node: Node) -> int:
     return len(node.text) - node.n_linked
 
 
-def _is_article(node: Node) -> bool:
-    return node.tag == "article" or node.attributes.get("role") == "article"
-
-
-def _is_main(node: Node) -> bool:
-    return node.tag == "main" or node.attributes.get("role") == "main"
+def _having_role(nodes: list[Node], *roles: str) -> set[Node]:
+    return {node for node in nodes if node.role and node.role in roles}
 
 
 def _labels(node: Node, in_article: bool) -> set[Label]:
     """What its class and id call a node. The id of a heading, a section or a part of the article names a subject."""
-    if not node.attributes:
-        return set()
     by_id = set() if node.tag in HEADINGS else labels_of(node.attributes.get("id", ""))
     names_subject = in_article or node.tag == "section"
     return labels_of(node.attributes.get("class", "")) | (by_id & _INTRUDERS if names_subject else by_id)
 
 
-def _holders_of_content(nodes: list[Node]) -> set[Node]:
-    """The page's evident content and all above it. No name is a reason to drop these."""
+def _holders_of_content(nodes: list[Node], named: set[Node]) -> set[Node]:
+    """Those of the ``named`` nodes that hold the page's evident content. No name is a reason to drop these."""
     size = _totals(nodes, _unlinked_size)
-    holders = [node for node in nodes if _is_main(node) or size[node] == size[nodes[0]] > 0]
+    holders = {node for node in named if size[node] == size[nodes[0]] > 0}
+    if named.isdisjoint(_above(node for node in nodes if node.tag in HEADINGS or node.role in _CONTENT_ROLES)):
+        return holders
     headlined = _above(node for node in nodes if node.tag == "h1")
-    holders += [node for node in headlined if _is_article(node) or 2 * size[node] > size[nodes[0]]]
+    holders |= {node for node in headlined if node.role == "article" or 2 * size[node] > size[nodes[0]]}
 
     # Comments may be far longer than the article, and are often marked as articles themselves.
-    own = _without(nodes, lambda node: not _INTRUDERS.isdisjoint(_labels(node, False)))
+    own = _without(nodes, {node for node in named if _labels(node, False) & _INTRUDERS})
     size = _totals(own, _unlinked_size)
     top_rank = min((node.tag for node in own if node.tag in HEADINGS), default=None)
     n_headlines = _totals(own, lambda node: node.tag == top_rank)
     bulky = [node for node in own if 2 * size[node] > size[own[0]]]
-    holders += [node for node in bulky if _is_article(node) or n_headlines[node] == n_headlines[own[0]] > 0]
-    return _above(holders)
+    holders |= {node for node in bulky if node.role == "article" or n_headlines[node] == n_headlines[own[0]] > 0}
+    return named & _above(holders | _having_role(nodes, "main"))
 
 
 def _without_chrome(nodes: list[Node]) -> list[Node]:
     """Drop what the page itself marks as surroundings, by tag, role or whole name."""
-    nodes = _without(nodes, lambda node: node.tag in _CHROME_TAGS or node.attributes.get("role") in _CHROME_ROLES)
-    in_article, in_main = _under(nodes, _is_article), _under(nodes, _is_main)
-
-    def is_site_header(node: Node) -> bool:
-        is_header = node.tag == "header" or Label.HEADER in _labels(node, False)
-        return is_header and node not in in_article and node not in in_main
-
-    if headers := set(filter(is_site_header, nodes)):
-        headers -= _above(node for node in nodes if _is_article(node) or _is_main(node))
-        nodes = _without(nodes, headers.__contains__)
-    if named := {node for node in nodes if node.tag == "form" or _labels(node, node in in_article) - {Label.HEADER}}:
-        nodes = _without(nodes, (named - _holders_of_content(nodes)).__contains__)
-    return nodes
+    nodes = _without(nodes, _having_role(nodes, *_CHROME_ROLES))
+    in_article = _under(nodes, _having_role(nodes, "article"))
+    labels = {node: _labels(node, node in in_article) for node in nodes if node.attributes}
+    if headers := {node for node in nodes if node.tag == "header" or Label.HEADER in labels.get(node, ())}:
+        content = _having_role(nodes, *_CONTENT_ROLES)
+        nodes = _without(nodes, headers - _under(nodes, content) - _above(content))
+    named = {node for node in nodes if node.tag == "form" or node in labels and labels[node] - {Label.HEADER}}
+    return _without(nodes, named and named - _holders_of_content(nodes, named))
 
 
 def _marked_content(nodes: list[Node]) -> list[Node]:
     """What the page marks as its article or its main part; nothing if it marks neither."""
-    for is_marked in (_is_article, _is_main):
-        if inside := _under(nodes, is_marked):
-            size = _totals(nodes, lambda node: len(node.text))
-            headlined = _above(node for node in inside if node.tag == "h1")
-            tops = {node for node in inside if node.parent not in inside}
+    for role in _CONTENT_ROLES:
+        if inside := _under(nodes, _having_role(nodes, role)):
+            marked = {node for node in inside if node.parent not in inside}
             # Teasers of other pages are often marked as articles too, but are short and lack the headline.
-            tops = tops & headlined or {top for top in tops if 5 * size[top] * len(tops) >= size[nodes[0]]}
-            if chosen := _under(nodes, tops.__contains__):
+            if not (tops := marked & _above(node for node in inside if node.tag == "h1")):
+                size = _totals(nodes, lambda node: len(node.text))
+                tops = {top for top in marked if 5 * size[top] * len(marked) >= size[nodes[0]]}
+            if chosen := _under(nodes, tops):
                 return [node for node in nodes if node in chosen]
     return []
 
@@ -142,14 +135,15 @@ def _marked_content(nodes: list[Node]) -> list[Node]:
 def _unmarked_content(nodes: list[Node]) -> list[Node]:
     """Drop the lists of links, then take the smallest element with a headline and a fair part of the text."""
     size, linked = _totals(nodes, _unlinked_size), _totals(nodes, lambda node: node.n_linked)
-    menus = _under(nodes[1:], lambda node: linked[node] > 2 * size[node] and node.tag in ("div", "ul", "ol", "td"))
+    lists = (node for node in nodes if node.tag in ("div", "ul", "ol", "td"))
+    menus = _under(nodes, {node for node in lists if linked[node] > 2 * size[node]})
     menus -= _above(node for node in nodes if node.tag in ("p", "h1") and size[node] > linked[node])
     nodes = [node for node in nodes if (node if node.tag else node.parent) not in menus]
     headlines = [node for node in nodes if node.tag == "h1"]
     around = _above(node.parent for node in headlines)
     least = max(0.3 * size[nodes[0]], sum(size[node] for node in headlines) + 1)
     top = next((node for node in reversed(nodes) if node in around and size[node] >= least), nodes[0])
-    inside = _under(nodes, lambda node: node is top)
+    inside = _under(nodes, {top})
     return [node for node in nodes if node in inside] if inside.issuperset(headlines[1:]) else nodes
 
 
@@ -168,7 +162,7 @@ def _stock_phrases(nodes: list[Node], recurring: set[Node]) -> set[Node]:
     parts = {node for node in recurring if node.tag in HEADINGS or node.tag in _LIST_ITEMS or node.tag in _TABLE_PARTS}
     if not parts:
         return set()
-    in_content = _under(nodes, lambda node: _is_article(node) or _is_main(node))
+    in_content = _under(nodes, _having_role(nodes, *_CONTENT_ROLES))
     following, later = {}, {}
     for node in reversed(nodes):
         following[node], later[node.parent] = later.get(node.parent), node
@@ -178,7 +172,7 @@ def _stock_phrases(nodes: list[Node], recurring: set[Node]) -> set[Node]:
         heads_own_text = node.tag in HEADINGS - {"h1"} and following[node] and following[node] not in recurring
         return node in worded and (node in in_content or node.tag in _LIST_ITEMS or bool(heads_own_text))
 
-    return _under(nodes, set(filter(is_stock, parts)).__contains__)
+    return _under(nodes, set(filter(is_stock, parts)))
 
 
 def without_template(nodes: list[Node], n_pages: Mapping[int, int], host_pages: int, rule: TemplateRule) -> list[Node]:
@@ -192,8 +186,9 @@ def without_template(nodes: list[Node], n_pages: Mapping[int, int], host_pages:
     if not fixed and not frequent:
         return nodes
     # Only once the fixed template is gone does the bulk of the text show where the article is.
-    nodes = _without(nodes, (fixed - _stock_phrases(nodes, fixed)).__contains__)
+    nodes = _without(nodes, fixed - _stock_phrases(nodes, fixed))
     size = _totals(nodes, _unlinked_size)
-    prose = _under(nodes, lambda node: _is_article(node) or node.tag in PROSE or not node.tag)
-    prose |= _above(node for node in nodes if node.tag == "h1" or _is_article(node) or 2 * size[node] > size[nodes[0]])
-    return _without(nodes, (frequent - prose).__contains__)
+    articles = _having_role(nodes, "article")
+    prose = _under(nodes, articles | {node for node in nodes if node.tag in PROSE or not node.tag})
+    prose |= _above(articles | {node for node in nodes if node.tag == "h1" or 2 * size[node] > size[nodes[0]]})
+    return _without(nodes, frequent - prose)

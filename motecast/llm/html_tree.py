@@ -2,7 +2,7 @@
 
 import html
 import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -20,6 +20,16 @@ _BLOCKS = PROSE | set(
     "div section article main header footer nav aside form figure figcaption fieldset legend details summary "
     "address center dialog menu hgroup".split()
 )
+# The ARIA roles that tags imply.
+_ROLES = {
+    "article": "article",
+    "main": "main",
+    "nav": "navigation",
+    "aside": "complementary",
+    "footer": "contentinfo",
+    "dialog": "dialog",
+    "menu": "menu",
+}
 # A start tag ends these open elements, whose end tags are optional.
 _IMPLIED_ENDS = {
     "li": {"li"},
@@ -34,18 +44,24 @@ _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>?|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?""", re.S
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_TELLING_ATTRIBUTE = re.compile(r"(?:class|id|role|style)\s*=|hidden")
+_RAW_TEXT_TAGS = {tag: re.compile(f"<(/?){tag}", re.I) for tag in _RAW_TEXT}
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 # Eight digits already lie beyond Unicode, and Python refuses to read thousands of them.
 _ENDLESS_NUMBER = re.compile(r"&#0*(\d{1,8})\d*")
 
 
-@dataclass(eq=False)
+@dataclass(eq=False, slots=True)
 class Node:
-    """A block element, or with an empty ``tag`` one line of text. ``digest`` covers the subtree's tags and text."""
+    """A block element, or with an empty ``tag`` one line of text. ``digest`` covers the subtree's tags and text.
+
+    ``role`` is its ARIA role, given or implied by the tag.
+    """
 
     tag: str
     parent: "Node | None" = field(default=None, repr=False)
     attributes: dict[str, str] = field(default_factory=dict)
+    role: str = ""
     text: str = ""
     n_linked: int = 0
     unread: bool = False
@@ -55,14 +71,25 @@ class Node:
 
 def _end_of_raw_text(page: str, position: int, tag: str, has_slash: bool) -> int:
     """Where the content of a script or the like ends. A slash closes the start tag only if no end tag belongs to it."""
-    found = re.compile(f"<(/?){tag}" if has_slash else f"<(/){tag}", re.I).search(page, position)
-    if found and found[1]:
-        return found.start()
+    for found in _RAW_TEXT_TAGS[tag].finditer(page, position):
+        if found[1]:
+            return found.start()
+        if has_slash:
+            break
     return position if has_slash else len(page)
 
 
-def _is_advert(attributes: dict[str, str]) -> bool:
-    return any(Label.ADVERT in labels_of(attributes[name]) for name in ("class", "id") if name in attributes)
+def _hides_text(tag: str, attributes: dict[str, str]) -> bool:
+    """Whether an element is invisible, or an advert within a line."""
+    if "hidden" in attributes or _INVISIBLE.search(attributes.get("style", "")):
+        return True
+    is_inline = tag not in _BLOCKS and tag not in ("html", "body")
+    return is_inline and Label.ADVERT in labels_of(f"{attributes.get('class', '')} {attributes.get('id', '')}")
+
+
+def _collapsed(text: str) -> str:
+    """The text trimmed and with single spaces. No other white space is printable, so most lines needn't be split."""
+    return text.strip() if text.isprintable() and "  " not in text else " ".join(text.split())
 
 
 def _tokens(page: str) -> Iterator[tuple[str, str, bool, str]]:
@@ -80,7 +107,7 @@ def _tokens(page: str) -> Iterator[tuple[str, str, bool, str]]:
 class _TreeBuilder:
     def __init__(self) -> None:
         self.nodes = [Node("body")]
-        self.open, self.n_open = self.nodes[:], Counter()
+        self.open, self.n_open = self.nodes[:], defaultdict(int)
         self.pieces, self.n_linked, self.in_link = [], 0, False
 
     def add_text(self, text: str) -> None:
@@ -89,26 +116,30 @@ class _TreeBuilder:
             self.n_linked += self.in_link and len(self.pieces[-1].strip())
 
     def end_line(self) -> None:
-        if line := " ".join("".join(self.pieces).split()):
+        if not self.pieces:
+            return
+        if line := _collapsed("".join(self.pieces)):
             self.nodes.append(Node("", self.open[-1], text=line, n_linked=min(self.n_linked, len(line)), has_text=True))
         self.pieces, self.n_linked = [], 0
 
     def start(self, tag: str, source: str) -> None:
-        attributes = {name: "".join(values) for name, *values in _ATTRIBUTE.findall(source.lower())}
-        hidden = "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style", "")))
-        hidden |= tag not in _BLOCKS and tag not in ("html", "body") and _is_advert(attributes)
+        source, attributes, hidden = source.lower(), {}, False
+        if _TELLING_ATTRIBUTE.search(source):
+            attributes = {name: "".join(values) for name, *values in _ATTRIBUTE.findall(source)}
+            hidden = _hides_text(tag, attributes)
         if tag in _BLOCKS:
             ended = _IMPLIED_ENDS.get(tag, ())
             while self.open[-1].tag == "p" or self.open[-1].tag in ended:
                 self.end(self.open[-1].tag)
         if (tag in _BLOCKS or tag in ("br", "hr")) and not self.open[-1].unread:
             self.end_line()
-        self.in_link |= tag == "a" and "href" in attributes
+        self.in_link |= tag == "a" and "href" in source
         # An inline element matters only if it hides text, or if its end tag could be taken for that of one that does.
         matters = hidden or tag in _UNREAD or self.n_open[tag]
         if tag in _BLOCKS or matters and tag not in _VOID and not source.endswith("/"):
             parent = self.open[-1]
-            self.nodes.append(Node(tag, parent, attributes, unread=parent.unread or hidden or tag in _UNREAD))
+            role = _ROLES.get(tag) or attributes.get("role", "")
+            self.nodes.append(Node(tag, parent, attributes, role, unread=parent.unread or hidden or tag in _UNREAD))
             self.open.append(self.nodes[-1])
             self.n_open[tag] += 1
 
