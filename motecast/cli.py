@@ -33,6 +33,7 @@ _OPTIONS = {
     "feed": {"help": "folder in which the raw items' Parquet files arrive; default raw_readings in the data folder"},
     "ingested": {"action": "store_true", "help": "leave the feed alone, and use the items loaded so far"},
     "delivery": {"help": "Parquet file or folder of further rows, added once; default: the input table"},
+    "after_batch": {"type": int, "help": "only the events after this batch, the last one already seen"},
     "device_id": {"help": "only this device"},
     "start_day": {"type": date.fromisoformat, "help": "only readings from this UTC day on"},
     "network": {"type": _network_settings, "help": 'recurrent networks as JSON, such as {} or {"units": [64, 32]}'},

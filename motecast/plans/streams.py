@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from motecast.forecasting.horizon import by_step
 from motecast.jobs.history import adopt_history
 from motecast.plans.inputs import DEFAULT_RUN_TIME, HISTORY_DAYS, Fleet
-from motecast.streaming import aggregates, readings
+from motecast.streaming import aggregates, change_logs, readings
 
 
 def stream_daily_averages(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
@@ -16,6 +16,16 @@ def stream_daily_averages(spark: SparkSession, data_dir: str, *, output: str | N
     return aggregates.DailyAverages(fleet.store).catch_up(fleet.stream())
 
 
+def stream_daily_revisions(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, feed: str | None = None, after_batch: int = -1
+) -> DataFrame:
+    """Log which means of closed days late readings have changed, in which batch and by how much."""
+    fleet = Fleet(spark, data_dir, output, feed=feed)
+    job = change_logs.DailyRevisions(fleet.store)
+    job.start(fleet.stream()).awaitTermination()
+    return job.since(after_batch)
+
+
 def stream_history_append(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Add days to the cumulative table only once they are over, so that no partial day is frozen."""
     fleet = Fleet(spark, data_dir, output)
@@ -35,6 +45,16 @@ def stream_quality_counters(spark: SparkSession, data_dir: str, *, output: str |
     return aggregates.QualityCounters(fleet.store, fleet.limits).catch_up(fleet.stream())
 
 
+def stream_quality_alerts(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, feed: str | None = None, after_batch: int = -1
+) -> DataFrame:
+    """Raise an alert when a device-day gets very high, swapped or implausible readings, and clear it when that ends."""
+    fleet = Fleet(spark, data_dir, output, feed=feed)
+    job = change_logs.QualityAlerts(fleet.store, fleet.limits)
+    job.start(fleet.stream()).awaitTermination()
+    return job.since(after_batch)
+
+
 def stream_export_ingest(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Load dump files as they arrive, and count each file's loaded and quarantined lines."""
     fleet = Fleet(spark, data_dir, output)

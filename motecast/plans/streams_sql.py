@@ -1,10 +1,14 @@
-"""The final results of ``plans.streams`` in SQL, where they don't depend on how the feed is cut into batches."""
+"""The final results of ``plans.streams`` in SQL.
+
+Those ``BY_BATCH`` depend on how the feed is cut into batches, and expect a ``batch_no`` in ``raw_readings``.
+"""
 
 from motecast.plans.daily_sql import DAILY_AVERAGES
 from motecast.plans.feed_sql import EXPORT_INGEST
 from motecast.plans.forecasts_sql import REPLAYED
 from motecast.plans.history_sql import UPSERTED
 from motecast.plans.inputs_sql import (
+    DAILY_MEANS,
     MEASURE_LIST,
     N_OUTSIDE,
     READINGS,
@@ -12,6 +16,7 @@ from motecast.plans.inputs_sql import (
     RUN_TIME,
     STORED,
     WIDE_LIMITS,
+    for_each,
     series_of,
 )
 
@@ -58,3 +63,42 @@ FROM numbered GROUP BY device_id, spell"""
 STREAM_FORECAST_REFRESH = f"""WITH {UPSERTED}, {series_of("upserted")}, {REPLAYED}
 SELECT device_id, gas, step, forecast_day, n_days::BIGINT AS history_days, value
 FROM replayed SEMI JOIN readings USING (device_id) WHERE position = n_days"""
+
+# For each batch, all readings so far of the device-days that it touches.
+_SO_FAR = f"""{READINGS},
+so_far AS (
+    SELECT touched.batch_no, device_id, day, {MEASURE_LIST}
+    FROM (SELECT DISTINCT batch_no, device_id, day FROM readings) AS touched JOIN readings USING (device_id, day)
+    WHERE readings.batch_no <= touched.batch_no
+)"""
+
+_MEAN_BY_MEASURE = "SELECT batch_no, device_id, day, '#' AS measure, # AS mean, sample_count FROM versions"
+
+REVISIONS_BY_BATCH = f"""WITH {_SO_FAR},
+versions AS (SELECT batch_no, device_id, day, {DAILY_MEANS} FROM so_far GROUP BY batch_no, device_id, day),
+moves AS (
+    SELECT batch_no, device_id, day, measure, lag(mean) OVER earlier AS previous, mean AS revised,
+        sample_count - lag(sample_count, 1, 0) OVER earlier AS n_late, sample_count
+    FROM ({for_each(_MEAN_BY_MEASURE, joiner=" UNION ALL ")})
+    WINDOW earlier AS (PARTITION BY device_id, day, measure ORDER BY batch_no)
+)
+FROM moves WHERE previous IS DISTINCT FROM revised
+    AND (SELECT max(ts) FROM readings WHERE batch_no < moves.batch_no) >= day + INTERVAL 48 HOUR"""
+
+ALERTS_BY_BATCH = f"""WITH {_SO_FAR}, {WIDE_LIMITS},
+flags AS (
+    SELECT batch_no, device_id, day, pm25 > 200 AS very_high_pm25, pm10 > 200 AS very_high_pm10,
+        pm25 > pm10 AS swapped_particles, {N_OUTSIDE} > 0 AS out_of_range
+    FROM so_far, wide_limits
+),
+states AS (
+    SELECT batch_no, device_id, day, alert, count(*) FILTER (flagged) AS n_flagged, count(*) AS n_readings,
+        CASE alert WHEN 'swapped_particles' THEN n_readings >= 10 AND 5 * n_flagged > n_readings
+            WHEN 'out_of_range' THEN n_readings >= 10 AND 20 * n_flagged > n_readings
+            ELSE n_flagged > 0 END AS stands
+    FROM flags UNPIVOT (flagged FOR alert IN (very_high_pm25, very_high_pm10, swapped_particles, out_of_range))
+    GROUP BY batch_no, device_id, day, alert
+)
+SELECT batch_no, device_id, day, alert, CASE WHEN stands THEN 'raised' ELSE 'cleared' END AS event,
+    n_flagged, n_readings
+FROM states QUALIFY stands <> lag(stands, 1, false) OVER (PARTITION BY device_id, day, alert ORDER BY batch_no)"""
