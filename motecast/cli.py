@@ -1,4 +1,4 @@
-"""The command line: one command per plan, three that move data in from files and out, and one for upkeep."""
+"""The command line: one command per plan, three that move data in from files and out, and two for upkeep."""
 
 import argparse
 import inspect
@@ -7,18 +7,19 @@ from collections.abc import Sequence
 from dataclasses import fields
 from datetime import UTC, date, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from motecast.forecasting.linear import LINEAR
 from motecast.forecasting.network_training import NetworkSettings
 from motecast.forecasting.recurrent import RecurrentModels
+from motecast.jobs.ingest import feed_file_status
 from motecast.jobs.migrate import FileNames, import_dumps, import_station_files
 from motecast.jobs.site import Site
 from motecast.jobs.store import Store
 from motecast.plans.catalog import PLANS, Plan
 from motecast.session import build_session
 from motecast.sources.files import read_devices, read_dump_lines
-from motecast.sources.tables import read_table
+from motecast.sources.tables import read_table, table_path
 
 
 def _network_settings(text: str) -> NetworkSettings:
@@ -53,13 +54,22 @@ def _options_of(plan: Plan) -> list[inspect.Parameter]:
     return [each for each in inspect.signature(plan).parameters.values() if each.kind is each.KEYWORD_ONLY]
 
 
-def _run_plan(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    plan = PLANS[arguments.command]
-    result = plan(spark, arguments.data, **{each.name: getattr(arguments, each.name) for each in _options_of(plan)})
+def _add_result_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--save", help="write the result to this new Parquet folder instead of showing it")
+    command.add_argument("--rows", type=int, default=20, help="how many rows of the result to show")
+
+
+def _save_or_show(result: DataFrame, arguments: argparse.Namespace, width: int = 60) -> None:
     if arguments.save:
         result.write.parquet(arguments.save)
     else:
-        result.show(arguments.rows, truncate=60)
+        result.show(arguments.rows, truncate=width)
+
+
+def _run_plan(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    plan = PLANS[arguments.command]
+    result = plan(spark, arguments.data, **{each.name: getattr(arguments, each.name) for each in _options_of(plan)})
+    _save_or_show(result, arguments)
 
 
 def _import_station_files(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -80,6 +90,12 @@ def _compact_tables(spark: SparkSession, arguments: argparse.Namespace) -> None:
     Store(spark, arguments.output or arguments.data).compact([LINEAR, RecurrentModels(NetworkSettings())])
 
 
+def _list_feed_files(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    feed = arguments.feed or table_path(arguments.data, "raw_readings")
+    files = feed_file_status(feed, Store(spark, arguments.output or arguments.data))
+    _save_or_show(files.orderBy(files.modified_at.desc()), arguments, width=0)
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands. Each sets ``run`` to the function that carries it out."""
     parser = argparse.ArgumentParser(prog="motecast", description="Analytics for a fleet of air sensors.")
@@ -96,8 +112,7 @@ def build_parser() -> argparse.ArgumentParser:
         for option in _options_of(plan):
             default = datetime.now(UTC) if option.name == "run_time" else option.default
             command.add_argument(_flag(option.name), default=default, **_OPTIONS[option.name])
-        command.add_argument("--save", help="write the result to this new Parquet folder instead of showing it")
-        command.add_argument("--rows", type=int, default=20, help="how many rows of the result to show")
+        _add_result_options(command)
 
     command = add_command("import_station_files", "Create input tables from station files.", _import_station_files)
     command.add_argument("--source", required=True, help="folder of the stations' files")
@@ -114,6 +129,11 @@ def build_parser() -> argparse.ArgumentParser:
 
     command = add_command("compact_tables", "Merge the commits that runs have added to the tables.", _compact_tables)
     command.add_argument("--output", help="folder that the jobs wrote to; default the data folder")
+
+    command = add_command("feed_files", "List the feed's files: waiting, loaded, expired or changed.", _list_feed_files)
+    command.add_argument("--output", help="folder that the jobs wrote to; default the data folder")
+    command.add_argument("--feed", **_OPTIONS["feed"])
+    _add_result_options(command)
     return parser
 
 

@@ -1,12 +1,27 @@
 """Loading raw items and dump files into tables partitioned by day and outcome."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
+from motecast.functions.literals import text_literal
 from motecast.jobs.store import Store
 from motecast.operators.dumps import parse_dump_lines
 from motecast.operators.frames import with_columns
 from motecast.operators.readings import IS_VALID, as_readings, parse_items
 from motecast.operators.sketches import daily_particle_sketches
+from motecast.schemas import INPUT_TABLES
+from motecast.sources.tables import list_files, read_listed, stream_listing
+
+_RAW_ITEMS = INPUT_TABLES["raw_readings"]
+
+
+def _as_stored(raw: DataFrame) -> DataFrame:
+    originals = {name: f"IF({IS_VALID}, NULL, {name})" for name in ("received_at", "payload")}
+    return with_columns(as_readings(parse_items(raw)), **originals)
+
+
+def _has_batch(store: Store, number: int) -> bool:
+    return bool(store.items.commits.tags(prefix=f"feed-{number}-"))
 
 
 def ingest_items(raw: DataFrame, store: Store, delivery: str = "") -> None:
@@ -14,26 +29,59 @@ def ingest_items(raw: DataFrame, store: Store, delivery: str = "") -> None:
 
     Items that are named as a ``delivery`` are added only once. Nothing is shuffled.
     """
-    originals = {name: f"IF({IS_VALID}, NULL, {name})" for name in ("received_at", "payload")}
-    store.items.append(with_columns(as_readings(parse_items(raw)), **originals), delivery)
+    store.items.append(_as_stored(raw), delivery)
 
 
-def load_new_files(feed: DataFrame, store: Store, run: str = "ingest") -> None:
-    """Ingest those files of the stream ``feed`` that no earlier call has loaded, on behalf of ``run``.
+def load_new_files(feed: str, store: Store, run: str = "ingest") -> None:
+    """Ingest those files under ``feed`` that no earlier call has loaded, on behalf of ``run``.
 
-    Spark's file source remembers the files, in a checkpoint that lies inside the table so that the
-    two are only ever moved or lost together. Loaded files are never opened again, and may be
-    expired. A stopped batch comes again under its number, which is committed only once.
+    Spark's file source finds them, with a checkpoint that lies inside the table so that the two
+    are only ever moved or lost together. Loaded files are never opened again, and may be expired.
+    A stopped batch comes again under its number, which is committed only once.
     """
 
-    def load(batch: DataFrame, number: int) -> None:
-        if not store.items.commits.tags(prefix=f"feed-{number}-"):
-            ingest_items(batch, store, f"feed-{number}-{run}")
+    def load(files: DataFrame, number: int) -> None:
+        if not _has_batch(store, number):
+            # The file source repeats a batch's files if any name has a character of glob patterns.
+            noted = with_columns(files.distinct(), batch_no=f"{number}L", found_by=text_literal(run))
+            listed = store.feed_files.append(noted, f"feed-{number}")
+            ingest_items(read_listed(listed, _RAW_ITEMS), store, f"feed-{number}-{run}")
 
-    writer = feed.writeStream.foreachBatch(load).trigger(availableNow=True)
+    writer = stream_listing(store.spark, feed).writeStream.foreachBatch(load).trigger(availableNow=True)
     writer.start(checkpointLocation=f"{store.items.commits.path}/_feed").awaitTermination()
 
 
+def feed_file_status(feed: str, store: Store) -> DataFrame:
+    """Each file that lies under ``feed`` or was ever loaded, with its ``status`` and the run it was ``found_by``.
+
+    ``waiting``  the table doesn't hold its items yet.
+    ``loaded``   it does, so the file may be expired.
+    ``expired``  it does, and the file is gone.
+    ``changed``  the file was rewritten after it was loaded. No run reads it again unless it gets a new name.
+    """
+    loaded = store.feed_files.read()
+    # A batch notes its files first, so the items of the last one may still be missing.
+    (last,) = loaded.selectExpr("coalesce(max(batch_no), 0)").first()
+    if not _has_batch(store, last):
+        loaded = loaded.where(f"batch_no < {last}")
+    present = list_files(store.spark, feed).selectExpr("path", "struct(size, modified_at) AS present")
+    both = present.join(loaded.selectExpr("path", "struct(size, modified_at) AS noted", "found_by"), "path", "full")
+    status = """CASE
+        WHEN noted IS NULL THEN 'waiting'
+        WHEN present IS NULL THEN 'expired'
+        WHEN present = noted THEN 'loaded'
+        ELSE 'changed'
+    END AS status"""
+    known = with_columns(both, file="coalesce(present, noted)")
+    return known.selectExpr("path", status, "file.*", "found_by")
+
+
+def waiting_items(feed: str, store: Store) -> DataFrame:
+    """What ``load_new_files`` would add to the table now. Nothing is written, and no loaded file is opened."""
+    raw = read_listed(feed_file_status(feed, store).where("status = 'waiting'"), _RAW_ITEMS)
+    return _as_stored(raw).to(StructType.fromDDL(store.items.schema))
+
+
 def items_loaded_by(run: str, store: Store) -> DataFrame:
     """The items that ``load_new_files`` found for ``run``, over all its attempts."""
     return store.items.written(*store.items.commits.tags("feed-", f"-{run}"))

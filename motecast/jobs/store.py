@@ -19,6 +19,7 @@ from motecast.sinks.history import History
 from motecast.sinks.table import Table
 
 _ITEMS = f"{schemas.READINGS}, date_text string, outcome string, received_at string, payload {schemas.PAYLOAD}"
+_FEED_FILES = "path string, size bigint, modified_at timestamp_ltz, batch_no bigint, found_by string"
 _DAILY_SCANS = f"{schemas.DAYS}, source string, n_items bigint, n_rejected bigint, is_new boolean"
 _ARCHIVED_VALUES = f"{schemas.MEASURE_FIELDS}, sample_count double"
 _ARCHIVE_LINES = f"file_path string, line_no int, device_id string, day date, {_ARCHIVED_VALUES}"
@@ -56,6 +57,7 @@ class Store:
         # Valid and rejected rows are partitions of one table, so one pass writes both and one commit shows both.
         by_day_and_outcome = {"partition_by": ["day", "outcome"], "sort_by": ["device_id", "ts"]}
         self.items = self.table("items", _ITEMS, **by_day_and_outcome)
+        self.feed_files = self.table("items/_files", _FEED_FILES)
         self.dump_lines = self.table("dump_lines", schemas.DUMP_LINES, **by_day_and_outcome)
         self.sketches = self.table("particle_sketches", _SKETCHES, key=["day", "measure"])
 
@@ -94,7 +96,7 @@ class Store:
     def compact(self, kinds: Sequence[ModelKind]) -> None:
         """Merge the commits of the tables that runs keep adding to, so that reading them stays cheap."""
         of_models = [table for kind in kinds for table in self.model_tables(kind)[:2]]
-        for table in (self.history, self.latest_days, self.sketches, *of_models):
+        for table in (self.history, self.latest_days, self.sketches, self.feed_files, *of_models):
             if table.exists():
                 table.compact()
 

@@ -30,7 +30,7 @@ def daily_coverage(spark: SparkSession, data_dir: str, *, run_time: datetime = D
 def day_scan_with_fallback(spark: SparkSession, data_dir: str, *, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
     """The days that a daily update looks at for each device: the run day, or else the last week."""
     fleet = Fleet(spark, data_dir)
-    scanned = daily.scan_run_day(fleet.items, fleet.devices, utc_date(run_time))
+    scanned = daily.scan_run_day(fleet.recent_items("scan", run_time), fleet.devices, utc_date(run_time))
     return scanned.selectExpr("device_id", "day AS scan_day", "source", "n_items")
 
 
@@ -52,7 +52,8 @@ def daily_update_job(
 def daily_update_report(spark: SparkSession, data_dir: str, *, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
     """What the daily run finds and adds for each device, and whether it succeeds. No table is changed."""
     fleet = Fleet(spark, data_dir)
-    marked = daily.mark_new_days(daily.scan_run_day(fleet.items, fleet.devices, utc_date(run_time)), fleet.days)
+    scanned = daily.scan_run_day(fleet.recent_items("report", run_time), fleet.devices, utc_date(run_time))
+    marked = daily.mark_new_days(scanned, fleet.days)
     counts = marked.selectExpr("device_id", "day", "source", "n_items", "sample_count", "is_new")
     return daily.update_report(checkpoint(counts), fleet.devices, fleet.days)
 

@@ -23,7 +23,7 @@ def readings_ingest(spark: SparkSession, data_dir: str, *, output: str | None =
         raw, name = fleet.delivered("raw_readings", delivery)
         ingest_items(raw, fleet.store, name)
     else:
-        load_new_files(fleet.stream(), fleet.store)
+        load_new_files(fleet.feed, fleet.store)
     valid = fleet.store.items.read().where(readings.IS_VALID)
     return valid.selectExpr("device_id", "ts", "day", "date_text", *MEASURES)
 

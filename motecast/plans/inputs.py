@@ -1,7 +1,7 @@
 """What the plans share: the present state of a fleet, and the place that they write to."""
 
 from collections.abc import Sequence
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 from functools import cached_property
 from hashlib import sha256
 
@@ -11,7 +11,7 @@ from motecast import filesystem, schemas
 from motecast.forecasting.linear import LINEAR
 from motecast.functions.limits import Limits
 from motecast.functions.literals import text_literal, utc_date
-from motecast.jobs.ingest import load_new_files
+from motecast.jobs.ingest import load_new_files, waiting_items
 from motecast.jobs.store import Store, run_tag
 from motecast.operators.archive import import_files
 from motecast.operators.daily import LOOK_BACK_DAYS
@@ -103,22 +103,23 @@ class Fleet:
         """The parsed items among which a run finds its week.
 
         The feed's new files are first added to the table of items, unless all are ``ingested``
-        already, and only that table's last days are read. A run without an output folder has no
-        table to keep, so it scans the feed itself.
+        already, and only that table's last days are read. A report, or a run without an output
+        folder, adds nothing and reads the new files beside those days.
         """
+        since = utc_date(run_time) - timedelta(days=LOOK_BACK_DAYS)
         if self.ingested:
             if not self._written.items.exists():
                 raise FileNotFoundError(f"no items have been ingested under {self._written.root}")
         elif self.output:
-            load_new_files(self.stream(), self.store, run_tag(job, run_time))
+            load_new_files(self.feed, self.store, run_tag(job, run_time))
         else:
-            return self.items
-        return self._written.items.read(since=utc_date(run_time) - timedelta(days=LOOK_BACK_DAYS))
+            return self._arrived(since)
+        return self._written.items.read(since)
 
     @cached_property
     def readings(self) -> DataFrame:
-        """The valid readings."""
-        return valid_readings(self.items)
+        """The valid readings, those of loaded files that have since expired included."""
+        return valid_readings(self._arrived())
 
     @cached_property
     def daily_lines(self) -> DataFrame:
@@ -179,6 +180,11 @@ class Fleet:
         publication = self._written.publication
         return publication.documents() if publication.exists() else self.table("station_documents")
 
+    def _arrived(self, since: date | None = None) -> DataFrame:
+        if not self._written.feed_files.exists():
+            return self.items
+        return self._written.items.read(since).unionByName(waiting_items(self.feed, self._written))
+
     def _path(self, name: str) -> str:
         return self.feed if name == FEED else table_path(self.data_dir, name)
 

@@ -7,7 +7,7 @@ object stores too and lets a job read a table while it writes to it. A folder ha
 """
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Container
 from dataclasses import dataclass
 from typing import Literal
 
@@ -31,6 +31,11 @@ class Commit:
     mode: Mode
     tag: str
 
+    @property
+    def name(self) -> str:
+        """The folder's own name."""
+        return self.path.rpartition("/")[2]
+
 
 class Commits:
     """The writes under one folder."""
@@ -69,10 +74,17 @@ class Commits:
         """All complete commits that are still there, oldest first."""
         return list(filter(self._is_complete, self._attempts()))
 
-    def live(self) -> list[Commit]:
-        """The commits that make up the present content, oldest first: the last replacement and all after it."""
-        live = []
-        for commit in filter(self._is_complete, reversed(self._attempts())):
+    def exist(self) -> bool:
+        """Whether any commit is complete."""
+        return any(map(self._is_complete, reversed(self._attempts())))
+
+    def live(self, without: Container[str] = ()) -> list[Commit]:
+        """The commits that make up the present content, oldest first: the last replacement and all after it.
+
+        Those named in ``without`` are passed over, at no cost in calls to the file system.
+        """
+        live, wanted = [], [attempt for attempt in self._attempts() if attempt.name not in without]
+        for commit in filter(self._is_complete, reversed(wanted)):
             live.append(commit)
             if commit.mode == "replace":
                 break

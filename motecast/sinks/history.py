@@ -46,13 +46,12 @@ class History:
 
     def with_writers(self, since: date | None = None, device_id: str | None = None) -> DataFrame:
         """Like ``read``, with each day's ``writer``."""
-        conditions = ["true"]
-        if since:
-            conditions += f"month >= {date_literal(since.replace(day=1))}", f"day >= {date_literal(since)}"
+        first_month = since and since.replace(day=1)
+        conditions = [f"day >= {date_literal(since)}" if since else "true"]
         if device_id is not None:
             buckets = ", ".join(_bucket(text_literal(device_id), count) for count in BUCKET_COUNTS)
             conditions += f"bucket IN ({buckets})", f"device_id = {text_literal(device_id)}"
-        return self.table.read(keys_where=" AND ".join(conditions)).drop("month", "bucket")
+        return self.table.read(first_month, " AND ".join(conditions)).drop("month", "bucket")
 
     def replace(self, days: DataFrame, writer: str) -> None:
         """Make ``days`` the whole table."""

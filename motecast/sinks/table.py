@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType
 
 from motecast import filesystem
 from motecast.sinks.commits import Commit, Commits, Mode
@@ -47,18 +47,20 @@ class Table:
         self.partition_by = list(partition_by)
         self.file_order = list(dict.fromkeys([*partition_by, *(sort_by or key)]))
         self.commits = Commits(spark, path)
+        self._last_days = f"{path}/_last_days"
 
     def exists(self) -> bool:
         """Whether anything was ever committed."""
-        return bool(self.commits.live())
+        return self.commits.exist()
 
     def read(self, since: date | None = None, keys_where: str = "true") -> DataFrame:
         """The present rows; none if the table doesn't exist. Later writes don't affect the result.
 
         If the first partition column is a date, ``since`` leaves out the earlier partitions without even
-        listing their files. ``keys_where`` prunes every commit's scan, and must treat a key's rows alike.
+        listing their files, and earlier appends without any look at them, so its cost doesn't grow with the
+        table's age. ``keys_where`` prunes every commit's scan, and must treat a key's rows alike.
         """
-        live = self.commits.live()
+        live = self.commits.live(without=self._ending_before(since) if since else ())
         first_change = next((at for at in range(1, len(live)) if live[at].mode == "upsert"), len(live))
         rows = self._scan(live[:first_change], since).where(keys_where)
         if first_change < len(live):
@@ -102,14 +104,33 @@ class Table:
             ordered = typed.sortWithinPartitions(*self.file_order) if self.file_order else typed
             ordered.write.partitionBy(*self.partition_by).parquet(path)
 
-        return self._scan([self.commits.add(mode, write, tag)]).drop("commit")
+        commit = self.commits.add(mode, write, tag)
+        if commit.mode == "append" and self._is_dated():
+            self._note_last_day(commit)
+        return self._scan([commit]).drop("commit")
+
+    def _is_dated(self) -> bool:
+        return any(StructType.fromDDL(self.schema)[name].dataType == DateType() for name in self.partition_by[:1])
+
+    def _days_in(self, commit: Commit, since: date = date.min) -> list[str]:
+        names = (name.partition("=") for name in filesystem.list_names(self.spark, commit.path))
+        return [day for column, _, day in names if column in self.partition_by and str(since) <= day <= str(date.max)]
+
+    def _note_last_day(self, commit: Commit) -> None:
+        """Put an append's last day in the name of an empty file. If a stop loses that, reads look at the folder."""
+        note = f"{self._last_days}/{max(self._days_in(commit), default=date.min)}_{commit.name}"
+        if not filesystem.exists(self.spark, note):
+            filesystem.touch(self.spark, note)
+
+    def _ending_before(self, since: date) -> set[str]:
+        notes = (note.partition("_") for note in filesystem.list_names(self.spark, self._last_days))
+        return {name for day, _, name in notes if day < str(since)}
 
     def _scan(self, commits: Sequence[Commit], since: date | None = None) -> DataFrame:
         schema, folders = f"{self.schema}, commit string", [commit.path for commit in commits]
         if since:
-            first, last = (f"{self.partition_by[0]}={day}" for day in (since, date.max))
-            listed = ((folder, name) for folder in folders for name in filesystem.list_names(self.spark, folder))
-            folders = [f"{folder}/{name}" for folder, name in listed if first <= name <= last]
+            column = self.partition_by[0]
+            folders = [f"{commit.path}/{column}={day}" for commit in commits for day in self._days_in(commit, since)]
         if not folders:
             return empty_table(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self.commits.path)

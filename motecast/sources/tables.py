@@ -1,5 +1,6 @@
 """The input tables: one Parquet file or folder each, named ``<table>.parquet``, under a data folder."""
 
+import re
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -19,6 +20,10 @@ OPTIONAL_TABLES = frozenset(
 
 FILES_PER_BATCH = 10_000
 
+# What Spark's binaryFile source yields, and the part of it for which no file is opened.
+_BINARY_FILE = "path string, modificationTime timestamp_ltz, length bigint, content binary"
+_LISTING = "path", "length AS size", "modificationTime AS modified_at"
+
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table of ``schema`` without rows, which the optimizer knows to be empty."""
@@ -46,15 +51,38 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def stream_files(spark: SparkSession, path: str, schema: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """Read a Parquet file or folder as a stream that picks up new files. A backlog is worked off in bounded batches."""
+def _stream(spark: SparkSession, path: str, source: str, schema: str, files_per_batch: int) -> DataFrame:
     if filesystem.is_file(spark, path):
         # A file stream accepts a folder or a pattern, but no plain file name.
         folder, _, name = filesystem.qualified(spark, path).rpartition("/")
         path = f"{folder}/{{{name}}}"
     # By default Spark would skip a new file whose modification time is a week behind the newest one.
     reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-    return reader.schema(schema).parquet(path)
+    return reader.load(path, source, schema)
+
+
+def stream_files(spark: SparkSession, path: str, schema: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Read a Parquet file or folder as a stream that picks up new files. A backlog is worked off in bounded batches."""
+    return _stream(spark, path, "parquet", schema, files_per_batch)
+
+
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``path``, ``size`` and ``modified_at`` of the files with any bytes at ``path``, which may be missing."""
+    if not filesystem.has_match(spark, path):
+        return empty_table(spark, _BINARY_FILE).selectExpr(*_LISTING)
+    return spark.read.load(path, "binaryFile").selectExpr(*_LISTING)
+
+
+def stream_listing(spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Like ``list_files``, but as a stream in which each path comes once."""
+    return _stream(spark, path, "binaryFile", _BINARY_FILE, files_per_batch).selectExpr(*_LISTING)
+
+
+def read_listed(files: DataFrame, schema: str) -> DataFrame:
+    """The rows of the Parquet files that a listing names. Their paths pass through the driver, as in any read."""
+    literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for (path,) in files.select("path").collect()]
+    spark = files.sparkSession
+    return spark.read.schema(schema).parquet(*literal_paths) if literal_paths else empty_table(spark, schema)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:

@@ -5,7 +5,10 @@ from pathlib import Path
 
 import pytest
 
-from motecast.plans import daily, feed, runs
+from motecast import cli, filesystem
+from motecast.jobs.ingest import feed_file_status
+from motecast.jobs.store import Store
+from motecast.plans import daily, feed, history, runs
 from motecast.plans.inputs import Fleet
 from tests.builders import RUN_DAY, RUN_TIME, add_file, as_lines, day_rows, item, wandering_gases, write_fleet
 from tests.comparison import assert_same_rows
@@ -71,3 +74,83 @@ def test_each_run_loads_what_is_new_and_goes_on_from_the_last(spark, tmp_path, s
     assert run(2, item("n", RUN_TIME, pm25=90)) == ((1, 0, 26, RUN_DAY, 1, "saved"), fitted)
     assert run(96)[0] == (0, 0, 26, RUN_DAY, 1, "fit")
     assert store.items.read().count() == store.run_log.read().count() == 3
+
+
+def test_reports_and_dry_runs_open_only_their_week_and_the_waiting_files(spark, tmp_path):
+    loaded = [item("n", RUN_TIME - timedelta(days=back), pm25=1) for back in (0, 30)]
+    data = str(write_fleet(tmp_path, devices=[{"device_id": "n"}], raw_readings=loaded))
+    feed.readings_ingest(spark, data, output=data)
+    spoil(*tmp_path.glob("raw_readings.parquet/*"), *tmp_path.glob("items/*/day=2024-02-*/*/*.parquet"))
+    add_file(tmp_path, "raw_readings", [item("n", RUN_TIME, pm25=3), item("n", RUN_TIME, pm25="?")])
+    files = set(tmp_path.rglob("*"))
+
+    assert_same_rows(daily.day_scan_with_fallback(spark, data), [("n", RUN_DAY, "run_day", 3)])
+    assert_same_rows(daily.daily_update_report(spark, data).select("n_items", "n_valid"), [(3, 2)])
+    assert_same_rows(daily.daily_update_job(spark, data).select("pm25", "sample_count"), [(2.0, 2)])
+    assert set(tmp_path.rglob("*")) == files
+
+
+def test_repairing_a_day_counts_the_readings_of_expired_files(spark, tmp_path, store):
+    folder = write_fleet(tmp_path / "fleet", devices=[{"device_id": "n"}], raw_readings=[item("n", RUN_TIME, pm25=1)])
+    daily.daily_update_job(spark, str(folder), output=store.root)
+    add_file(folder, "raw_readings", [item("n", RUN_TIME, pm25=5)]).with_name("part-0.parquet").unlink()
+    history.history_upsert(spark, str(folder), output=store.root)
+    assert_same_rows(store.history.read().select("pm25", "sample_count"), [(3.0, 2)])
+
+
+@pytest.mark.parametrize("after_commit", [False, True])
+@pytest.mark.parametrize("table", ["_files", "items"])
+def test_after_a_stop_a_file_counts_once_and_as_loaded_only_if_its_items_are_safe(spark, tmp_path, table, after_commit):
+    data = str(write_fleet(tmp_path, raw_readings=[item("n", RUN_TIME)]))
+
+    def state() -> tuple:
+        fleet = Fleet(spark, data)
+        files = feed_file_status(fleet.feed, Store(spark, data))
+        return fleet.readings.count(), [row.status for row in files.collect()]
+
+    with stopped_while_writing(table, after_commit):
+        feed.readings_ingest(spark, data, output=data)
+    assert state() == (1, ["loaded" if table == "items" and after_commit else "waiting"])
+    feed.readings_ingest(spark, data, output=data)
+    assert state() == (1, ["loaded"])
+
+
+def test_the_status_of_files_whatever_their_names(spark, tmp_path, store):
+    def deliver(name: str, n_items: int = 1) -> Path:
+        file = add_file(tmp_path, "raw_readings", [item("n", RUN_TIME)] * n_items)
+        return file.replace(file.with_name(name))
+
+    names = {"loaded": "100% [a-z]{1,2} é", "expired": "old", "changed": "*", "waiting": "new?"}
+    files = {status: deliver(names[status]) for status in ("loaded", "expired", "changed")}
+    assert feed.readings_ingest(spark, str(tmp_path), output=store.root).count() == 3
+    store.compact([])
+    files["expired"].unlink()
+    deliver(names["changed"], 50)
+    deliver(names["waiting"])
+
+    cli.main(["feed_files", "--data", str(tmp_path), "--output", store.root, "--save", str(tmp_path / "listed")])
+    listed = spark.read.parquet(str(tmp_path / "listed")).selectExpr("status", "substring_index(path, '/', -1)")
+    assert dict(listed.collect()) == names and Fleet(spark, str(tmp_path), store.root).readings.count() == 4
+
+
+def test_finding_the_last_days_takes_no_more_calls_as_the_commits_pile_up(spark, store, monkeypatch):
+    table, calls = store.table("dated", "n int, day date", partition_by=["day"]), []
+
+    def add(*days_back: int) -> None:
+        table.append(spark.sql(f"SELECT 1 AS n, date_sub(DATE'{RUN_DAY}', col) AS day FROM explode(array{days_back})"))
+
+    def counted(session, path, locate=filesystem._locate):
+        calls.append(path)
+        return locate(session, path)
+
+    def rows_and_calls() -> tuple[int, int]:
+        calls.clear()
+        return table.read(since=RUN_DAY - timedelta(days=1)).count(), len(calls)
+
+    monkeypatch.setattr(filesystem, "_locate", counted)
+    add(0, 1)
+    add(1, 400)
+    young = rows_and_calls()
+    for days_back in range(2, 12):
+        add(days_back, 400)
+    assert rows_and_calls() == young and young[0] == 3 and table.read().count() == 24
