@@ -1,8 +1,12 @@
 """``python -m motecast.llm <plan> --data <folder> --save <folder>`` runs one corpus plan."""
 
 import argparse
+import inspect
+from collections.abc import Sequence
 
-from motecast.llm import plans
+from pyspark.sql import SparkSession
+
+from motecast.llm import plans, products
 from motecast.session import build_session
 
 PLANS = (
@@ -19,10 +23,23 @@ PLANS = (
     plans.shared_conversation_prefixes,
     plans.document_licenses,
     plans.whitened_embeddings,
+    products.packed_conversations,
+    products.unpacked_conversations,
+    products.permitted_documents,
+    products.whitened_vectors,
 )
 
+# How each further argument of a plan is given on the command line.
+_OPTIONS = {
+    "output": {"required": True, "help": "folder for the shards and their manifest"},
+    "allowed": {"nargs": "+", "help": "labels of the licences to keep; default the permissive ones"},
+    "require_license": {"action": "store_true", "help": "also drop the documents that name no licence"},
+    "model": {"required": True, "help": "folder of the whitening model; a missing one is fitted and saved"},
+    "n_components": {"type": int, "help": "how many components a new model keeps; default all"},
+}
+
 
-def main() -> None:
+def main(argv: Sequence[str] | None = None) -> None:
     """Run the plan that the command line names, and write its result as Parquet."""
     parser = argparse.ArgumentParser(prog="motecast.llm", description="Prepare a text corpus for training.")
     commands = parser.add_subparsers(metavar="plan", required=True)
@@ -30,12 +47,14 @@ def main() -> None:
         command = commands.add_parser(plan.__name__, help=plan.__doc__.splitlines()[0])
         command.add_argument("--data", required=True, help="folder of the input tables")
         command.add_argument("--save", required=True, help="new Parquet folder for the result")
-        if plan is plans.training_shards:
-            command.add_argument("--output", required=True, help="folder for the shards and their manifest")
+        for name in inspect.signature(plan).parameters:
+            if name in _OPTIONS:
+                command.add_argument(f"--{name.replace('_', '-')}", default=argparse.SUPPRESS, **_OPTIONS[name])
         command.set_defaults(plan=plan)
-    arguments = parser.parse_args()
-    options = {"output": arguments.output} if "output" in arguments else {}
-    arguments.plan(build_session(), arguments.data, **options).write.parquet(arguments.save)
+    arguments = parser.parse_args(argv)
+    options = {name: value for name, value in vars(arguments).items() if name in _OPTIONS}
+    spark = SparkSession.getActiveSession() or build_session()
+    arguments.plan(spark, arguments.data, **options).write.parquet(arguments.save)
 
 
 if __name__ == "__main__":
