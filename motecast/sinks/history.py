@@ -46,8 +46,9 @@ class History:
 
     def with_writers(self, since: date | None = None, device_id: str | None = None) -> DataFrame:
         """Like ``read``, with each day's ``writer``."""
-        first_month = since and since.replace(day=1)
-        conditions = [f"day >= {date_literal(since)}" if since else "true"]
+        conditions, first_month = ["true"], since and since.replace(day=1)
+        if since:
+            conditions += f"month >= {date_literal(first_month)}", f"day >= {date_literal(since)}"
         if device_id is not None:
             buckets = ", ".join(_bucket(text_literal(device_id), count) for count in BUCKET_COUNTS)
             conditions += f"bucket IN ({buckets})", f"device_id = {text_literal(device_id)}"
