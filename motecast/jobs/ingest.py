@@ -1,25 +1,20 @@
 """Loading raw items and dump files into tables partitioned by day and outcome."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
 
 from motecast.functions.literals import text_literal
 from motecast.jobs.store import Store
 from motecast.operators.dumps import parse_dump_lines
 from motecast.operators.frames import with_columns
-from motecast.operators.readings import IS_VALID, as_readings, parse_items
+from motecast.operators.readings import parse_items
 from motecast.operators.sketches import daily_particle_sketches
+from motecast.operators.stored_items import as_stored
 from motecast.schemas import INPUT_TABLES
 from motecast.sources.tables import list_files, read_listed, stream_listing
 
 _RAW_ITEMS = INPUT_TABLES["raw_readings"]
 
 
-def _as_stored(raw: DataFrame) -> DataFrame:
-    originals = {name: f"IF({IS_VALID}, NULL, {name})" for name in ("received_at", "payload")}
-    return with_columns(as_readings(parse_items(raw)), **originals)
-
-
 def _has_batch(store: Store, number: int) -> bool:
     return bool(store.items.commits.tags(prefix=f"feed-{number}-"))
 
@@ -29,7 +24,7 @@ def ingest_items(raw: DataFrame, store: Store, delivery: str = "") -> None:
 
     Items that are named as a ``delivery`` are added only once. Nothing is shuffled.
     """
-    store.items.append(_as_stored(raw), delivery)
+    store.items.append(as_stored(parse_items(raw)), delivery)
 
 
 def load_new_files(feed: str, store: Store, run: str = "ingest") -> None:
@@ -77,9 +72,8 @@ def feed_file_status(feed: str, store: Store) -> DataFrame:
 
 
 def waiting_items(feed: str, store: Store) -> DataFrame:
-    """What ``load_new_files`` would add to the table now. Nothing is written, and no loaded file is opened."""
-    raw = read_listed(feed_file_status(feed, store).where("status = 'waiting'"), _RAW_ITEMS)
-    return _as_stored(raw).to(StructType.fromDDL(store.items.schema))
+    """The parsed items that ``load_new_files`` would add now. Nothing is written, and no loaded file is opened."""
+    return parse_items(read_listed(feed_file_status(feed, store).where("status = 'waiting'"), _RAW_ITEMS))
 
 
 def items_loaded_by(run: str, store: Store) -> DataFrame:

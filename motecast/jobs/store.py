@@ -18,7 +18,10 @@ from motecast.sinks.exports import Dashboard, Publication
 from motecast.sinks.history import History
 from motecast.sinks.table import Table
 
-_ITEMS = f"{schemas.READINGS}, date_text string, outcome string, received_at string, payload {schemas.PAYLOAD}"
+_ITEMS = (
+    f"{schemas.READINGS}, date_text string, absent int, unsent int, "
+    f"outcome string, received_at string, payload {schemas.PAYLOAD}"
+)
 _FEED_FILES = "path string, size bigint, modified_at timestamp_ltz, batch_no bigint, found_by string"
 _DAILY_SCANS = f"{schemas.DAYS}, source string, n_items bigint, n_rejected bigint, is_new boolean"
 _ARCHIVED_VALUES = f"{schemas.MEASURE_FIELDS}, sample_count double"

@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame
 
+from motecast.functions.bits import has_bit
 from motecast.functions.times import parse_file_date, parse_iso_date
-from motecast.measures import ATTRIBUTES, MEASURES
+from motecast.measures import ATTRIBUTES, MEASURES, REQUIRED_ATTRIBUTES
 from motecast.operators.frames import aggregate, aggregate_by_measure, with_columns
-from motecast.operators.readings import IS_VALID, PAYLOAD_DATE, as_readings, sent_readings
+from motecast.operators.readings import IS_VALID, as_readings, sent_readings
 
-REQUIRED_ATTRIBUTES = ("date", *ATTRIBUTES.values())
+_LACKS = {name: has_bit("absent", at) for at, name in enumerate(REQUIRED_ATTRIBUTES)}
 
 
 def outcome_counts(items: DataFrame) -> DataFrame:
@@ -28,11 +29,11 @@ def outcome_counts(items: DataFrame) -> DataFrame:
     )
 
 
-def missing_fields(raw: DataFrame) -> DataFrame:
+def missing_fields(items: DataFrame) -> DataFrame:
     """Count each device's items by the required attributes they lack; ``payload`` stands for all of them."""
-    absent = ", ".join(f"IF(payload.m.{name} IS NULL, '{name}', NULL)" for name in REQUIRED_ATTRIBUTES)
-    missing = f"IF(payload.m IS NULL, 'payload', concat_ws(',', {absent})) AS missing_fields"
-    return aggregate(raw, ["device_id", missing], "count(*) AS n_items")
+    absent = ", ".join(f"IF({lacks}, '{name}', NULL)" for name, lacks in _LACKS.items())
+    missing = f"IF(outcome = 'no_payload', 'payload', concat_ws(',', {absent})) AS missing_fields"
+    return aggregate(items, ["device_id", missing], "count(*) AS n_items")
 
 
 def payload_date_lags(items: DataFrame) -> DataFrame:
@@ -40,7 +41,7 @@ def payload_date_lags(items: DataFrame) -> DataFrame:
     payload_day = f"coalesce({parse_file_date('date_text')}, {parse_iso_date('date_text')})"
     lags = (
         sent_readings(items)
-        .selectExpr("device_id", "day", f"{PAYLOAD_DATE} AS date_text")
+        .selectExpr("device_id", "day", "payload_date AS date_text")
         .selectExpr("device_id", "date_text", f"datediff(day, {payload_day}) AS lag")
     )
     return aggregate(
@@ -76,8 +77,8 @@ def dead_channels(items: DataFrame) -> DataFrame:
 
 def as_daily_file_rows(items: DataFrame) -> DataFrame:
     """Map each valid reading that names its own date to one line of the daily file, for inspection."""
-    n_missing = " + ".join(f"CAST(payload.m.{name} IS NULL AS INT)" for name in ATTRIBUTES.values())
-    return as_readings(sent_readings(items).where("payload.m.date.s != ''")).selectExpr(
+    n_missing = " + ".join(f"CAST({_LACKS[name]} AS INT)" for name in ATTRIBUTES.values())
+    return as_readings(sent_readings(items).where("payload_date IS NOT NULL")).selectExpr(
         "device_id",
         "ts",
         "date_text",

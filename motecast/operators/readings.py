@@ -5,20 +5,21 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from motecast.functions.bits import bits_of
 from motecast.functions.literals import date_literal, time_literal, utc_date
 from motecast.functions.numbers import has_only_number_characters, is_finite
 from motecast.functions.times import file_date_text, parse_iso_date, parse_time, utc_day
-from motecast.measures import ATTRIBUTES, MEASURES
+from motecast.measures import ATTRIBUTES, MEASURES, REQUIRED_ATTRIBUTES
 from motecast.operators.frames import aggregate, computed_once, join_by_frequency, with_columns
 from motecast.operators.ranking import values_at_ranks
 from motecast.sinks.scratch import checkpoint
 
-# The date on the device's own clock, with hyphens; null if it sent none.
-PAYLOAD_DATE = "nullif(replace(payload.m.date.s, ':', '-'), '')"
 IS_VALID = "outcome = 'valid'"
 NEWEST_READINGS = 5000
 
 _CUT_OFF_SLOTS = 1 << 20
+_PAYLOAD_DATE = "nullif(replace(payload.m.date.s, ':', '-'), '')"
+_ABSENT = bits_of(f"payload.m.{name} IS NULL" for name in REQUIRED_ATTRIBUTES)
 
 
 def receipt_times(raw: DataFrame) -> DataFrame:
@@ -30,14 +31,16 @@ def receipt_times(raw: DataFrame) -> DataFrame:
 def parse_items(raw: DataFrame) -> DataFrame:
     """Classify every raw item, in a batch or a stream. No row is dropped, and these columns are added:
 
-    ``ts``       the receipt time, or null.
-    ``day``      its UTC day, else the date that an unreadable receipt text begins with, else null.
-    ``outcome``  the first that fits of no_payload, no_time, bad_time, bad_number and valid.
-    measures     the numbers sent, null where absent. They mean something only in valid items.
+    ``ts``            the receipt time, or null.
+    ``day``           its UTC day, else the date that an unreadable receipt text begins with, else null.
+    ``outcome``       the first that fits of no_payload, no_time, bad_time, bad_number and valid.
+    ``absent``        a bit for each of the ``REQUIRED_ATTRIBUTES`` that the payload lacks.
+    ``payload_date``  the date on the device's own clock, with hyphens; null if it sent none.
+    measures          the numbers sent, null where absent. Like the date, they mean something only in valid items.
     """
     # Reaching into the nested payload costs more than parsing, so each text is fetched once, up front.
     texts = {f"{measure}_text": f"payload.m.{attribute}.n" for measure, attribute in ATTRIBUTES.items()}
-    flat = with_columns(raw, has_payload="payload.m IS NOT NULL", **texts)
+    flat = with_columns(raw, has_payload="payload.m IS NOT NULL", absent=_ABSENT, payload_date=_PAYLOAD_DATE, **texts)
     parsed = with_columns(
         computed_once(flat, "ts", parse_time("received_at")),
         day=f"coalesce({utc_day('ts')}, {parse_iso_date('left(ltrim(received_at), 10)')})",
@@ -62,7 +65,7 @@ def sent_readings(items: DataFrame) -> DataFrame:
 def as_readings(items: DataFrame) -> DataFrame:
     """Give valid items their final values: 0 for a missing measure, and ``date_text``. Others get nulls."""
     values = {measure: f"coalesce({measure}, 0D)" for measure in MEASURES}
-    values["date_text"] = f"coalesce({PAYLOAD_DATE}, {file_date_text('day')})"
+    values["date_text"] = f"coalesce(payload_date, {file_date_text('day')})"
     return with_columns(items, **{name: f"IF({IS_VALID}, {value}, NULL)" for name, value in values.items()})
 
 

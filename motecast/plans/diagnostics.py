@@ -22,7 +22,7 @@ def pm_diagnostics_job(
 ) -> DataFrame:
     """Write all particle reports, and return each device's exact statistics and warnings."""
     fleet = Fleet(spark, data_dir, output, ingested=ingested)
-    return diagnose_particles(fleet.items, fleet.store, device_id, start_day)
+    return diagnose_particles(fleet.items_from(start_day), fleet.store, device_id, start_day)
 
 
 def pm25_band_histogram(spark: SparkSession, data_dir: str) -> DataFrame:

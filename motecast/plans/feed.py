@@ -4,7 +4,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from motecast.jobs.diagnostics import inspect_feed
+from motecast.functions.literals import utc_date
+from motecast.jobs.diagnostics import INSPECTED_PERIOD, inspect_feed
 from motecast.jobs.ingest import ingest_dump_lines, ingest_items, load_new_files
 from motecast.measures import MEASURES
 from motecast.operators import dumps, feed_quality, readings
@@ -40,7 +41,7 @@ def newest_readings_per_device(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def required_fields_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device's items, counted by the required payload fields that they lack."""
-    return feed_quality.missing_fields(Fleet(spark, data_dir).table("raw_readings"))
+    return feed_quality.missing_fields(Fleet(spark, data_dir).items)
 
 
 def payload_date_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +59,7 @@ def feed_inspection_job(
 ) -> DataFrame:
     """Write the last 24 hours of readings as CSV in the daily file's layout, with reports on what doesn't fit."""
     fleet = Fleet(spark, data_dir, output)
-    return inspect_feed(fleet.items, fleet.store, run_time)
+    return inspect_feed(fleet.items_from(utc_date(run_time) - INSPECTED_PERIOD), fleet.store, run_time)
 
 
 def export_ingest(spark: SparkSession, data_dir: str, *, output: str | None = None, delivery: str = "") -> DataFrame:

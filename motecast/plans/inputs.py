@@ -20,6 +20,7 @@ from motecast.operators.frames import spread_by_device
 from motecast.operators.history import as_daily_lines, clip_days, stored_days
 from motecast.operators.readings import parse_items, valid_readings
 from motecast.operators.series import FEATURES
+from motecast.operators.stored_items import as_parsed
 from motecast.sinks.scratch import new_folder
 from motecast.sinks.table import Table
 from motecast.sources.tables import read_limits, read_table, stream_files, table_path
@@ -96,8 +97,22 @@ class Fleet:
 
     @cached_property
     def items(self) -> DataFrame:
-        """Every item of the feed, parsed and classified."""
-        return parse_items(self.table(FEED))
+        """Every item of the feed, parsed and classified, those of loaded files that have since expired included."""
+        return self.items_from(None)
+
+    def items_from(self, first_day: date | None) -> DataFrame:
+        """Parsed items that include all from ``first_day`` on. Of the table of items, no earlier day is read.
+
+        The feed's new files are read beside that table, unless all are ``ingested`` already.
+        """
+        written = self._written
+        if self.ingested:
+            if not written.items.exists():
+                raise FileNotFoundError(f"no items have been ingested under {written.root}")
+            return as_parsed(written.items.read(first_day))
+        if not written.feed_files.exists():
+            return parse_items(self.table(FEED))
+        return as_parsed(written.items.read(first_day)).unionByName(waiting_items(self.feed, written))
 
     def recent_items(self, job: str, run_time: datetime) -> DataFrame:
         """The parsed items among which a run finds its week.
@@ -107,19 +122,15 @@ class Fleet:
         folder, adds nothing and reads the new files beside those days.
         """
         since = utc_date(run_time) - timedelta(days=LOOK_BACK_DAYS)
-        if self.ingested:
-            if not self._written.items.exists():
-                raise FileNotFoundError(f"no items have been ingested under {self._written.root}")
-        elif self.output:
-            load_new_files(self.feed, self.store, run_tag(job, run_time))
-        else:
-            return self._arrived(since)
-        return self._written.items.read(since)
+        if self.ingested or not self.output:
+            return self.items_from(since)
+        load_new_files(self.feed, self.store, run_tag(job, run_time))
+        return as_parsed(self.store.items.read(since))
 
     @cached_property
     def readings(self) -> DataFrame:
-        """The valid readings, those of loaded files that have since expired included."""
-        return valid_readings(self._arrived())
+        """The valid readings."""
+        return valid_readings(self.items)
 
     @cached_property
     def daily_lines(self) -> DataFrame:
@@ -180,11 +191,6 @@ class Fleet:
         publication = self._written.publication
         return publication.documents() if publication.exists() else self.table("station_documents")
 
-    def _arrived(self, since: date | None = None) -> DataFrame:
-        if not self._written.feed_files.exists():
-            return self.items
-        return self._written.items.read(since).unionByName(waiting_items(self.feed, self._written))
-
     def _path(self, name: str) -> str:
         return self.feed if name == FEED else table_path(self.data_dir, name)
 

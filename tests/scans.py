@@ -1,5 +1,7 @@
 """Measuring what a query reads."""
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame
 
 
@@ -9,3 +11,10 @@ def scanned(rows: DataFrame, metric: str) -> int:
     leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
     scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.metrics().contains("numFiles")]
     return sum(scan.metrics().apply(metric).value() for scan in scans)
+
+
+def spoil(*files: Path) -> None:
+    """Deliberately corrupt Parquet files, so that whatever opens one fails."""
+    assert files
+    for file in files:
+        file.write_bytes(b"made-up damage")

@@ -12,17 +12,10 @@ from motecast.plans import daily, feed, history, runs
 from motecast.plans.inputs import Fleet
 from tests.builders import RUN_DAY, RUN_TIME, add_file, as_lines, day_rows, item, wandering_gases, write_fleet
 from tests.comparison import assert_same_rows
-from tests.scans import scanned
+from tests.scans import scanned, spoil
 from tests.stops import stopped_while_writing
 
 
-def spoil(*files: Path) -> None:
-    """Deliberately corrupt Parquet files, so that whatever opens one fails."""
-    assert files
-    for file in files:
-        file.write_bytes(b"made-up damage")
-
-
 def test_no_run_opens_a_loaded_file_or_an_old_day(spark, tmp_path, store):
     week = [item("n", RUN_TIME - timedelta(days=back), pm25=back) for back in range(1, 7)]
     folder = write_fleet(tmp_path / "fleet", devices=[{"device_id": "n"}], raw_readings=week)
