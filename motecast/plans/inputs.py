@@ -23,7 +23,7 @@ from motecast.operators.series import FEATURES
 from motecast.operators.stored_items import as_parsed
 from motecast.sinks.scratch import new_folder
 from motecast.sinks.table import Table
-from motecast.sources.tables import read_limits, read_table, stream_files, table_path
+from motecast.sources.tables import read_files, read_limits, read_table, stream_files, table_path
 
 # Plans never ask the clock, so that a call can be repeated. The command line passes the present time.
 DEFAULT_RUN_TIME = datetime(2024, 3, 6, 12, tzinfo=UTC)
@@ -65,7 +65,7 @@ class Fleet:
     def table(self, name: str) -> DataFrame:
         """An input table as it is."""
         if name == FEED:
-            return self.spark.read.schema(schemas.INPUT_TABLES[FEED]).parquet(self.feed)
+            return read_files(self.spark, self.feed, schemas.INPUT_TABLES[FEED])
         return read_table(self.spark, self.data_dir, name)
 
     def delivered(self, name: str, delivery: str) -> tuple[DataFrame, str]:
@@ -79,7 +79,7 @@ class Fleet:
         path, table = (filesystem.qualified(self.spark, each) for each in (delivery, self._path(name)))
         if f"{path}/".startswith(f"{table}/"):
             raise ValueError(f"a delivery must lie outside {table}")
-        return self.spark.read.schema(schemas.INPUT_TABLES[name]).parquet(path), sha256(path.encode()).hexdigest()[:32]
+        return read_files(self.spark, path, schemas.INPUT_TABLES[name]), sha256(path.encode()).hexdigest()[:32]
 
     def stream(self, name: str = FEED) -> DataFrame:
         """An input table as a stream."""

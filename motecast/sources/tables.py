@@ -43,21 +43,37 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def _lookup(spark: SparkSession, path: str, schema: str) -> dict[str, bool]:
+    """The option that finds files at any depth, unless the folders are partitions by a column of ``schema``.
+
+    Both ways list each file once. With neither, a stream reads all files of a batch again for each
+    path among them that has a character of glob patterns.
+    """
+    folders = {name.partition("=")[0] for name in filesystem.list_names(spark, path) if "=" in name}
+    return {"recursiveFileLookup": not folders or folders.isdisjoint(StructType.fromDDL(schema).names)}
+
+
+def read_files(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read a Parquet file, or all under a folder. Names that start with ``_`` or ``.`` are passed over."""
+    return spark.read.schema(schema).parquet(path, **_lookup(spark, path, schema))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with its declared schema."""
     path, schema = table_path(data_dir, name), INPUT_TABLES[name]
     if name in OPTIONAL_TABLES and not filesystem.exists(spark, path):
         return empty_table(spark, schema)
-    return spark.read.schema(schema).parquet(path)
+    return read_files(spark, path, schema)
 
 
 def _stream(spark: SparkSession, path: str, source: str, schema: str, files_per_batch: int) -> DataFrame:
+    lookup = _lookup(spark, path, schema)
     if filesystem.is_file(spark, path):
         # A file stream accepts a folder or a pattern, but no plain file name.
         folder, _, name = filesystem.qualified(spark, path).rpartition("/")
         path = f"{folder}/{{{name}}}"
     # By default Spark would skip a new file whose modification time is a week behind the newest one.
-    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d", **lookup)
     return reader.load(path, source, schema)
 
 
@@ -70,7 +86,7 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
     """The ``path``, ``size`` and ``modified_at`` of the files with any bytes at ``path``, which may be missing."""
     if not filesystem.has_match(spark, path):
         return empty_table(spark, _BINARY_FILE).selectExpr(*_LISTING)
-    return spark.read.load(path, "binaryFile").selectExpr(*_LISTING)
+    return spark.read.load(path, "binaryFile", recursiveFileLookup=True).selectExpr(*_LISTING)
 
 
 def stream_listing(spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
