@@ -3,32 +3,49 @@
 A column, shifted to start at zero, is the sum of its bit planes times their powers of two. Packed
 across the rows, a plane takes one word per 64 rows. The product of two columns summed over the
 rows is then, over all pairs of their planes, the count of common bits times both powers.
+
+Each column has only as many planes as its own range needs, so the few dimensions of an embedding
+that are far wider than the others add little work.
 """
 
 import numpy as np
 
 _WORD_BITS = 64
 
+# So many words are intersected at a time, which keeps them in the processor's cache.
+_TILE_WORDS = 1 << 15
+
 
-def bit_planes(columns: np.ndarray) -> np.ndarray:
-    """Unsigned values by column and row, as packed words by column, bit and 64 rows. Unused high bits get no plane."""
+def bit_planes(columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Unsigned values by column and row as packed planes, column after column, and the bit that each plane holds."""
     padded = np.pad(columns, ((0, 0), (0, -columns.shape[1] % _WORD_BITS)))
-    bits = range(max(int(columns.max()).bit_length(), 1))
-    planes = [np.packbits((padded >> np.uint64(bit)).astype(np.uint8) & 1, axis=1) for bit in bits]
-    return np.ascontiguousarray(np.stack(planes, axis=1)).view(np.uint64)
-
-
-def _plane_products(planes: np.ndarray) -> np.ndarray:
-    """The cross-products of all columns, as Python integers."""
-    n_columns, n_bits, _ = planes.shape
-    powers = np.array([1 << power for power in range(2 * n_bits - 1)], object)
-    products = np.empty((n_columns, n_columns), object)
-    for column in range(n_columns):
-        counts = np.zeros((n_columns - column, len(powers)), np.int64)
-        for bit in range(n_bits):
-            common = np.bitwise_count(planes[column, bit] & planes[column:])
-            counts[:, bit : bit + n_bits] += common.sum(axis=2, dtype=np.uint32)
-        products[column, column:] = products[column:, column] = counts.astype(object) @ powers
+    planes, bits = [], []
+    for column in padded:
+        narrow = column.astype(np.min_scalar_type(column.max()))
+        bits.append(np.arange(max(int(narrow.max()).bit_length(), 1), dtype=np.uint8))
+        planes.append(np.packbits((narrow >> bits[-1][:, None]).astype(np.uint8) & 1, axis=1))
+    return np.concatenate(planes).view(np.uint64), np.concatenate(bits)
+
+
+def _common_bits(some: np.ndarray, planes: np.ndarray) -> np.ndarray:
+    """How many bits each of ``some`` planes shares with each of ``planes``."""
+    n_words = planes.shape[1]
+    counts = np.empty((len(some), len(planes)), np.min_scalar_type(n_words * _WORD_BITS))
+    step = max(_TILE_WORDS // n_words, 1)
+    for start in range(0, len(planes), step):
+        for plane, found in zip(some, counts[:, start : start + step]):
+            np.bitwise_count(plane & planes[start : start + step]).sum(axis=1, dtype=counts.dtype, out=found)
+    return counts
+
+
+def _plane_products(planes: np.ndarray, bits: np.ndarray, kind: type) -> np.ndarray:
+    """The cross-products of all columns, as integers of ``kind``."""
+    starts = np.flatnonzero(bits == 0)
+    powers, products = 1 << bits.astype(kind), np.empty((len(starts), len(starts)), kind)
+    for column, (start, stop) in enumerate(zip(starts, [*starts[1:], len(bits)])):
+        counts = _common_bits(planes[start:stop], planes[start:]).astype(kind)
+        weighted = powers[start:stop] @ counts * powers[start:]
+        products[column, column:] = products[column:, column] = np.add.reduceat(weighted, starts[column:] - start)
     return products
 
 
@@ -37,9 +54,12 @@ def moments(rows: np.ndarray) -> np.ndarray:
 
     Its first row is thus the number of rows and the sums of the columns, and the moments of parts add up.
     """
-    lowest = rows.min(axis=0)
+    lowest, reach = rows.min(axis=0), max(-int(rows.min(initial=0)), int(rows.max(initial=1)))
+    # A shifted entry is at most twice the reach, so the four terms below add up to 4 + 2 + 2 + 1 squares a row.
+    kind = np.int64 if 9 * len(rows) * reach * reach < 1 << 63 else object
     # A difference that overflows the signed type is right when read as unsigned.
-    shifted = np.vstack([np.ones(len(rows), np.uint64), (rows - lowest).T.astype(np.uint64)])
-    products, shifts = _plane_products(bit_planes(shifted)), np.array([0, *lowest.tolist()], object)
+    shifted = np.ones((rows.shape[1] + 1, len(rows)), np.uint64)
+    shifted[1:] = (rows - lowest).T.view(np.uint64)
+    products, shifts = _plane_products(*bit_planes(shifted), kind), np.array([0, *lowest.tolist()], kind)
     mixed = np.outer(products[0], shifts)
-    return products + mixed + mixed.T + len(rows) * np.outer(shifts, shifts)
+    return (products + mixed + mixed.T + len(rows) * np.outer(shifts, shifts)).astype(object)

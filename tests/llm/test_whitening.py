@@ -35,6 +35,21 @@ def test_popcounts_give_the_exact_moments(n_rows, bits):
     assert (bit_slices.moments(rows) == with_ones.T @ with_ones).all()
 
 
+@pytest.mark.parametrize("reach", [2**power + step for power in range(25, 33) for step in (-1, 0)])
+def test_the_moments_stay_exact_where_they_outgrow_64_bits(reach):
+    rows = np.array([[-reach, reach, -reach]] + [[reach, -reach, -reach]] * 99)
+    with_ones = np.column_stack([np.ones(100, np.int64), rows]).astype(object)
+    assert (bit_slices.moments(rows) == with_ones.T @ with_ones).all()
+
+
+@pytest.mark.parametrize("n_rows", [255, 256, 65_535, 65_536, 70_000])
+def test_full_planes_and_columns_of_unequal_width_over_several_tiles(n_rows):
+    rows = np.random.default_rng(0).integers(0, [2, 2**20, 1, 8, 2**19], (n_rows, 5))
+    with_ones = np.column_stack([np.ones(n_rows, np.int64), rows])
+    assert (bit_slices.moments(rows) == with_ones.T @ with_ones).all()
+    assert len(bit_slices.bit_planes(rows.T.astype(np.uint64))[0]) == 1 + 20 + 1 + 3 + 19
+
+
 @pytest.mark.parametrize(("offset", "scale"), [(0, 1), (1e12, 1), (0, 1e9)])
 def test_copies_count_once_and_neither_a_far_mean_nor_large_entries_cost_precision(spark, offset, scale):
     rng = np.random.default_rng(1)
