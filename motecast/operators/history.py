@@ -153,3 +153,14 @@ def calendar_gaps(days: DataFrame, readings: DataFrame) -> DataFrame:
         )
         .where("missing_days > 0")
     )
+
+
+def day_repairs(fresh: DataFrame, stored: DataFrame) -> DataFrame:
+    """The ``fresh`` days with the ``stored_count`` and ``stored_pm25`` that they meet, and the ``action`` that is due.
+
+    A day is ``added`` if it isn't stored, and ``replaced`` if it now has more readings. Otherwise it
+    is ``kept``, since the stored day may rest on readings that the feed no longer has.
+    """
+    before = stored.selectExpr(*DEVICE_DAY, "struct(sample_count AS stored_count, pm25 AS stored_pm25) AS before")
+    action = "IF(before IS NULL, 'added', IF(sample_count > before.stored_count, 'replaced', 'kept'))"
+    return fresh.join(before, DEVICE_DAY, "left").selectExpr(*fresh.columns, "before.*", f"{action} AS action")

@@ -14,6 +14,8 @@ from motecast.jobs.history import (
     upsert_history,
     with_origins,
 )
+from motecast.jobs.ingest import load_new_files
+from motecast.jobs.repair import repair_touched_days
 from motecast.operators import archive, history
 from motecast.operators.daily import daily_averages
 from motecast.operators.dumps import parse_dump_lines
@@ -40,6 +42,16 @@ def history_upsert(spark: SparkSession, data_dir: str, *, output: str | None = N
     return upsert_history(daily_averages(fleet.readings), fleet.store)
 
 
+def history_repair_job(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, feed: str | None = None
+) -> DataFrame:
+    """Load the feed's new files, and store again just the days that have gained readings since the last repair."""
+    fleet = Fleet(spark, data_dir, output, feed=feed)
+    adopt_history(fleet.days, fleet.store)
+    load_new_files(fleet.feed, fleet.store, "repair")
+    return repair_touched_days(fleet.store)
+
+
 def history_rebuild_job(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Rebuild a lost or damaged cumulative table from the feed, the dump files and the archived daily files."""
     fleet = Fleet(spark, data_dir, output)

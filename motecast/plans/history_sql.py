@@ -32,6 +32,12 @@ upserted AS (
 
 HISTORY_UPSERT = f"WITH {UPSERTED} SELECT * FROM upserted"
 
+HISTORY_REPAIR_JOB = f"""WITH {READINGS}, {STORED}
+SELECT averages.*, averages.sample_count AS new_readings,
+    stored.sample_count AS stored_count, stored.pm25 AS stored_pm25,
+    CASE WHEN stored.day IS NULL THEN 'added' WHEN new_readings > stored_count THEN 'replaced' ELSE 'kept' END AS action
+FROM averages LEFT JOIN stored ON stored.device_id = averages.device_id AND stored.day = averages.day"""
+
 FROZEN_DAY_AUDIT = f"""WITH {READINGS}, {STORED}
 SELECT device_id, day, stored.sample_count AS stored_count, averages.sample_count AS actual_count,
     actual_count - stored_count AS missed_readings, stored.pm25 AS stored_pm25, averages.pm25 AS actual_pm25,

@@ -70,9 +70,9 @@ class Commits:
         alike = (each for each in self._attempts() if each.tag.startswith(prefix) and each.tag.endswith(suffix))
         return [each.tag for each in alike if self._is_complete(each)]
 
-    def complete(self) -> list[Commit]:
-        """All complete commits that are still there, oldest first."""
-        return list(filter(self._is_complete, self._attempts()))
+    def complete(self, after: int = 0) -> list[Commit]:
+        """The complete commits that are still there, oldest first: all, or those ``after`` a number."""
+        return [attempt for attempt in self._attempts() if attempt.number > after and self._is_complete(attempt)]
 
     def exist(self) -> bool:
         """Whether any commit is complete."""

@@ -75,6 +75,11 @@ class Table:
         """The rows committed under ``tags``; none for a step that hasn't finished."""
         return self._scan(list(filter(None, map(self.commits.find, tags)))).drop("commit")
 
+    def written_after(self, number: int) -> tuple[DataFrame, int]:
+        """The rows committed after the commit ``number``, and the number from which to go on next time."""
+        newer = self.commits.complete(after=number)
+        return self._scan(newer).drop("commit"), newer[-1].number if newer else number
+
     def replace(self, rows: DataFrame, tag: str = "") -> DataFrame:
         """Make ``rows`` the table's whole content."""
         return self._commit("replace", rows, tag)
