@@ -9,6 +9,8 @@ from motecast.forecasting.metrics import published_accuracy
 from motecast.forecasting.trend import trend_forecasts
 from motecast.functions.literals import utc_date
 from motecast.jobs.publish import publish_dashboard, publish_sheets
+from motecast.jobs.site import Site
+from motecast.jobs.store import Store
 from motecast.operators import dashboard, documents, published
 from motecast.operators.series import series_arrays
 from motecast.plans.inputs import DEFAULT_RUN_TIME, Fleet
@@ -99,3 +101,12 @@ def station_document_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_name_clashes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device's file names, and the devices that would overwrite them in a flat folder."""
     return documents.name_clashes(Fleet(spark, data_dir).devices)
+
+
+def site_audit(spark: SparkSession, data_dir: str, *, station_folder: str | None = None) -> DataFrame:
+    """Follow the site's index to every station's files, and name what is missing, damaged or in disagreement.
+
+    Without ``station_folder``, it is the site of the runs that write to the data folder. Nothing is written.
+    """
+    site = Site(Store(spark, data_dir), station_folder or f"{data_dir}/stations")
+    return site.audit(Fleet(spark, data_dir).devices)

@@ -81,6 +81,17 @@ class Destination:
         with self.system.open_input_stream(f"{self.root}/{path}", compression=None) as file:
             return file.read().decode()
 
+    def find(self, path: str) -> str | None:
+        """Like ``get``, but None where there is no file, and empty for one that isn't UTF-8."""
+        try:
+            return self.get(path)
+        except UnicodeDecodeError:
+            return ""
+        except OSError:
+            if self.system.get_file_info(f"{self.root}/{path}").is_file:
+                raise
+            return None
+
     def _attempt(self, target: str, text: str) -> OSError | None:
         draft = _draft_in(self.root)
         try:
