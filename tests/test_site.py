@@ -5,6 +5,7 @@ import json
 import zlib
 from datetime import timedelta
 from pathlib import Path
+from unittest.mock import Mock
 from urllib.parse import quote
 
 import pytest
@@ -62,6 +63,18 @@ def test_a_bad_path_is_reported_without_waiting_and_leaves_no_draft(tmp_path):
     assert sorted(path.name for path in tmp_path.iterdir()) == ["file", "folder"]
 
 
+def test_a_writer_of_many_files_keeps_its_drafts_out_of_the_shared_folder(tmp_path):
+    system, paths = Mock(wraps=LocalFileSystem()), ["a.csv", "a/latest.csv", "b.csv", "c.csv"]
+    destination = Destination(system, str(tmp_path))
+    with destination.own_drafts():
+        assert not any(destination.put(path, path) for path in paths)
+    (drafts,) = {Path(call.args[0]).parent for call in system.open_output_stream.call_args_list}
+    assert drafts.parent == tmp_path and drafts.name.startswith(".")
+    assert [Path(call.args[0]) for call in system.create_dir.call_args_list] == [drafts, tmp_path / "a"]
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["a", "a.csv", "b.csv", "c.csv"]
+    assert list(map(destination.get, paths)) == paths
+
+
 def test_one_path_leads_to_every_station_and_its_forecast(spark, awkward, store, tmp_path):
     site = tmp_path / "site"
     rows = runs.fleet_site_job(spark, str(awkward), output=store.root, station_folder=str(site))
