Count particle values once for pm_diagnostics_job's medians

Symptom: pm_diagnostics_job counted and shuffled every device's particle values twice, then took three more large shuffles to find the medians.
Evidence: On 1.8 million readings, two identical stages each shuffled 2,801,365 rows (49 MB); Spark shared no shuffle between the two uses of the cached readings.
Fix: Only the busiest devices, as many as there are partitions, get the second pass over bucket counts; all others are ranked in one sort, and medians stay exact.
Effect: at 1 GB of input CPU 1111 -> 853 s, shuffle 3.16 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 3.65 -> 3.65 GB, longest task 21 -> 21 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 4493 -> 3078 s, shuffle 20.12 -> 10.76 GB, spill 5.52 -> 5.71 GB, read 21.70 -> 21.80 GB, longest task 32 -> 28 s, peak JVM execution memory of a task 872 -> 839 MB; with hot keys, at 1 GB of input CPU 1036 -> 824 s, shuffle 2.81 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 3.65 -> 3.65 GB, longest task 21 -> 18 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -13,6 +13,7 @@ from motecast.operators.daily import DEVICE_DAY
 from motecast.operators.frames import aggregate, with_columns
 from motecast.operators.ranking import group_ends
 from motecast.operators.statistics import medians, value_counts
+from motecast.session import shuffle_partitions
 
 # The health bands of PM2.5 and the concentration at which each begins.
 PM25_BANDS = {
@@ -63,13 +64,22 @@ def particle_figures(readings: DataFrame) -> DataFrame:
     )
 
 
+def _busiest_devices(figures: DataFrame) -> str:
+    """A condition for as many devices as there are partitions. No other has a partition's share of the readings."""
+    by_size = figures.select("device_id", "n_readings").dropna().orderBy("n_readings", ascending=False)
+    busiest = [text_literal(row.device_id) for row in by_size.take(shuffle_partitions(figures.sparkSession))]
+    return f"device_id IN ({', '.join(busiest)})" if busiest else "false"
+
+
 def particle_statistics(readings: DataFrame, figures: DataFrame | None = None) -> DataFrame:
     """Per device: exact statistics of both particle sizes, very high readings, and a hint at wrong units.
 
     Here and in the other reports, ``figures`` are the readings' ``particle_figures`` if they are at hand.
     """
+    # Spark shares no shuffle between two uses of cached readings, so only the busiest devices get a second pass.
+    busiest = _busiest_devices(figures) if figures else None
     middles = aggregate(
-        medians(value_counts(readings, ["device_id"], PARTICLES), ["device_id"]),
+        medians(value_counts(readings, ["device_id"], PARTICLES), ["device_id"], busiest),
         ["device_id"],
         *[f"max(median) FILTER (WHERE measure = '{size}') AS {size}_median" for size in PARTICLES],
     )

@@ -3,8 +3,10 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from motecast.operators.frames import aggregate, with_columns
+from motecast.session import shuffle_partitions
 
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: str, count: int, place: str = "place") -> DataFrame:
@@ -72,7 +74,13 @@ def group_ends(rows: DataFrame, keys: Sequence[str], order: str, count: int) ->
 
 
 def values_at_ranks(
-    counts: DataFrame, keys: Sequence[str], value: str, bucket: str, first_rank: str, last_rank: str
+    counts: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    bucket: str,
+    first_rank: str,
+    last_rank: str,
+    large_groups: str | None = None,
 ) -> DataFrame:
     """The distinct values of each group that occupy some rank from ``first_rank`` to ``last_rank``.
 
@@ -81,14 +89,19 @@ def values_at_ranks(
     ranges. Running totals over a group's buckets locate the wanted ranks, and only the values in
     those buckets are sorted, each bucket on its own.
 
+    That search is a second pass over the counts. If only a bounded number of groups need it,
+    ``large_groups`` names them by a condition on the keys. Their wanted buckets are then broadcast,
+    and every other group is sorted whole, as one bucket.
+
     Returns the rows of ``counts`` with ``total`` and ``below``, the number of smaller values.
     """
     group = ", ".join(keys)
+    is_large = large_groups or "true"
     is_wanted = f"below < {last_rank} AND below + n >= {first_rank}"
     # A join key that can't be null adds no filter, so both uses of the counts share one shuffle.
-    bucketed = with_columns(counts, bucket=f"coalesce({bucket}, 0)")
+    bucketed = with_columns(counts, bucket=f"IF({is_large}, coalesce({bucket}, 0), 0)")
     wanted_buckets = (
-        aggregate(bucketed, [*keys, "bucket"], "sum(n) AS n")
+        aggregate(bucketed.where(is_large), [*keys, "bucket"], "sum(n) AS n")
         .selectExpr(
             "*",
             f"sum(n) OVER (PARTITION BY {group} ORDER BY bucket ROWS UNBOUNDED PRECEDING) - n AS below",
@@ -97,9 +110,20 @@ def values_at_ranks(
         .where(is_wanted)
         .selectExpr(*keys, "bucket", "total", "below AS below_bucket")
     )
-    within_bucket = f"sum(n) OVER (PARTITION BY {group}, bucket ORDER BY {value} ROWS UNBOUNDED PRECEDING) - n"
-    return (
-        bucketed.join(wanted_buckets, [*keys, "bucket"])
-        .selectExpr(*keys, value, "n", "total", f"below_bucket + {within_bucket} AS below")
-        .where(is_wanted)
-    )
+    if large_groups:
+        # Left to adaptive execution, these well-compressed partitions would be merged into larger sorts.
+        candidates = (
+            bucketed.join(F.broadcast(wanted_buckets), [*keys, "bucket"], "left")
+            .where(f"below_bucket IS NOT NULL OR NOT ({is_large})")
+            .repartition(shuffle_partitions(counts.sparkSession), *keys, "bucket")
+        )
+    else:
+        candidates = bucketed.join(wanted_buckets, [*keys, "bucket"])
+    from_bucket_start = f"PARTITION BY {group}, bucket ORDER BY {value} ROWS BETWEEN UNBOUNDED PRECEDING"
+    return candidates.selectExpr(
+        *keys,
+        value,
+        "n",
+        f"IF({is_large}, total, sum(n) OVER ({from_bucket_start} AND UNBOUNDED FOLLOWING)) AS total",
+        f"coalesce(below_bucket, 0) + sum(n) OVER ({from_bucket_start} AND CURRENT ROW) - n AS below",
+    ).where(is_wanted)

@@ -19,13 +19,15 @@ def value_counts(readings: DataFrame, keys: Sequence[str], measures: Sequence[st
     return aggregate(values, [*keys, "measure", "value"], "count(*) AS n")
 
 
-def medians(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+def medians(counts: DataFrame, keys: Sequence[str], large_groups: str | None = None) -> DataFrame:
     """The exact ``median`` of each group and measure of ``value_counts``.
 
     Spark's own ``median`` would gather all distinct values of a group in the memory of one task.
+    ``large_groups``, if known, are the few that are too large to be sorted whole; see ``values_at_ranks``.
     """
     group = [*keys, "measure"]
-    middle = values_at_ranks(counts, group, "value", _VALUE_BUCKET, "(total + 1) DIV 2", "total DIV 2 + 1")
+    ranks = "(total + 1) DIV 2", "total DIV 2 + 1"
+    middle = values_at_ranks(counts, group, "value", _VALUE_BUCKET, *ranks, large_groups)
     return aggregate(middle, group, "avg(value) AS median")
 
 

@@ -7,8 +7,11 @@ import pytest
 from motecast.jobs.history import adopt_history
 from motecast.jobs.ingest import ingest_items
 from motecast.operators.daily import scan_last_week, scan_run_day
+from motecast.operators.particles import particle_figures, particle_statistics
 from motecast.plans.catalog import PLANS
 from motecast.plans.inputs import Fleet
+from motecast.session import cached
+from motecast.sinks.scratch import checkpoint
 from tests.builders import RUN_DAY, RUN_TIME
 
 # The most shuffles that each plan may need when nothing is small enough to be broadcast.
@@ -101,6 +104,14 @@ def test_first_and_last_readings_are_found_before_the_shuffle(large, awkward, ca
     assert re.match(r".*\n.*WindowGroupLimit .* 10, Partial", plan.rpartition("- Exchange ")[2])
 
 
+def test_only_the_busiest_devices_are_counted_twice_for_their_medians(large, capsys):
+    device_id = "IF(id < 2000, 'hot', concat('n', id % 1000)) AS device_id"
+    with cached(large.range(4000).selectExpr(device_id, "id / 7 AS pm25", "id / 3 AS pm10")) as readings:
+        plan = plan_of(particle_statistics(readings, checkpoint(particle_figures(readings))), capsys)
+    assert plan.count("InMemoryTableScan") == 2 and re.search(r"Filter .* IN.*hot.*\n.*Expand ", plan)
+    assert not re.search("SortMergeJoin .*bucket", plan)
+
+
 def test_old_readings_are_cut_off_before_their_measures_move(large, awkward, capsys):
     plan = plan_of(PLANS["newest_readings_per_device"](large, str(awkward)), capsys)
     assert ">= cut_off" in plan.partition("raw_readings.parquet")[0].rpartition("- Exchange ")[2]

@@ -7,8 +7,9 @@ import pytest
 
 from motecast import schemas
 from motecast.measures import MEASURES
-from motecast.operators import ranking, sketches, statistics
+from motecast.operators import particles, ranking, sketches, statistics
 from motecast.operators.readings import newest_readings
+from motecast.session import shuffle_partitions
 from tests.builders import RUN_TIME, frame
 from tests.comparison import assert_same_rows
 
@@ -69,6 +70,30 @@ def test_medians_are_exact(rows, readings):
     assert_same_rows(found, expected, tolerance=0)
 
 
+@pytest.mark.parametrize("large", ["false", "device_id IN ('hot', 'size-4')"])
+def test_medians_are_the_same_whichever_groups_are_sorted_whole(rows, readings, large):
+    measures = ["pm25", "pressure", "aqi"]
+    expected = [(device, each, np.median(x)) for each in measures for device, x in by_device(rows, each).items()]
+    found = statistics.medians(statistics.value_counts(readings, ["device_id"], measures), ["device_id"], large)
+    assert_same_rows(found, expected, tolerance=0)
+
+
+@pytest.mark.parametrize("hot_id", [None, "", "o'clock\\"])
+def test_particle_medians_with_odd_ids_and_repeats(spark, hot_id):
+    values = {None: [1.0], "even": [-3.0, -0.0, 0.0, 8.0, 8.0, 9.0], hot_id: [2.0, 300.0] * 500}
+    values |= {f"busy-{n}": [n / 4, 1.0, 5.0] * 3 for n in range(shuffle_partitions(spark))}
+    rows = [{"device_id": device, "pm25": x, "pm10": 2 * x} for device, each in values.items() for x in each]
+    readings = frame(schemas.READINGS, rows)
+    found = particles.particle_statistics(readings, particles.particle_figures(readings))
+    expected = [(device, np.median(x), 2 * np.median(x)) for device, x in values.items() if device is not None]
+    assert_same_rows(found.select("device_id", "pm25_median", "pm10_median"), expected, tolerance=0)
+
+
+def test_no_readings_have_no_particle_statistics(spark):
+    readings = frame(schemas.READINGS, [])
+    assert particles.particle_statistics(readings, particles.particle_figures(readings)).isEmpty()
+
+
 def test_fleet_statistics_stay_accurate_far_from_zero(rows, readings):
     columns = {measure: np.array([row[measure] for row in rows]) for measure in MEASURES}
     expected = [(name, len(x), x.mean(), x.min(), x.max(), np.median(x), x.std()) for name, x in columns.items()]
