Write the first batch of stream_distinct_readings in one pass

Symptom: stream_distinct_readings cached its whole first batch and scanned it twice, to compare it with a table that did not exist yet.
Evidence: On 1.8 million readings, three of eight stages only filled that cache and gathered hourly time spans that had nothing to select from.
Fix: The batch that creates the table is deduplicated and appended directly; later batches, and retries after a partial write, are compared with the table as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 775 -> 628 s, shuffle 2.46 -> 2.45 GB, spill 0.00 -> 0.00 GB, read 5.22 -> 1.00 GB, longest task 25 -> 24 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 2877 -> 2561 s, shuffle 14.68 -> 14.68 GB, spill 0.00 -> 0.00 GB, read 30.66 -> 5.73 GB, longest task 34 -> 37 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 772 -> 634 s, shuffle 2.46 -> 2.44 GB, spill 0.00 -> 0.00 GB, read 5.11 -> 1.00 GB, longest task 24 -> 23 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -50,6 +50,7 @@ class DistinctReadings(MergingJob):
 
     The table is partitioned by hour, and within each of its hours a batch reads only the span of
     time that it holds. That comparison also drops whatever a stopped attempt had written.
+    The batch that creates the table, often a long backlog, has nothing to be compared with.
     """
 
     name = "distinct_readings"
@@ -58,18 +59,23 @@ class DistinctReadings(MergingJob):
     def write_batch(self, batch: DataFrame, number: int) -> None:
         # The time is also kept as a number, because Parquet can't skip row groups by Spark's default timestamps.
         timed = with_columns(batch.distinct(), micros="unix_micros(ts)", hour="floor(unix_seconds(ts) / 3600)")
+        if not filesystem.exists(self.store.spark, self.folder):
+            self._append(timed)
+            return
         with cached(timed) as arrived:
             spans = sorted(aggregate(arrived, ["hour"], "min(micros)", "max(micros)").collect())
             known = self._read(*[f"{self.folder}/hour={hour}" for hour, _, _ in spans])
             in_span = [f"micros >= {first} AND micros <= {last}" for _, first, last in spans[-_NARROWED_HOURS:]]
             in_span += [f"micros <= {last}" for _, _, last in spans[:-_NARROWED_HOURS][-1:]]
-            new = arrived.join(known.where(" OR ".join(in_span) or "false"), arrived.columns, "left_anti")
-            ordered = new.hint("rebalance", "hour").sortWithinPartitions("hour", "ts")
-            ordered.write.parquet(self.folder, mode="append", partitionBy="hour")
+            self._append(arrived.join(known.where(" OR ".join(in_span) or "false"), arrived.columns, "left_anti"))
 
     def result(self) -> DataFrame:
         return self._read(self.folder).select("device_id", "ts", *MEASURES)
 
+    def _append(self, new: DataFrame) -> None:
+        ordered = new.hint("rebalance", "hour").sortWithinPartitions("hour", "ts")
+        ordered.write.parquet(self.folder, mode="append", partitionBy="hour")
+
     def _read(self, *folders: str) -> DataFrame:
         spark = self.store.spark
         if not (present := [folder for folder in folders if filesystem.exists(spark, folder)]):

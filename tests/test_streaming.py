@@ -71,6 +71,14 @@ def test_repeats_are_recognised_after_a_batch_that_was_only_half_written(spark,
     assert_matches_sql(result.toArrow(), sql_of("stream_distinct_readings"), folder)
 
 
+@pytest.mark.parametrize("first", [[], [item("n", "not a time")]], ids=["empty", "rejected"])
+def test_distinct_readings_can_start_with_a_batch_without_readings(spark, tmp_path, store, first):
+    add_file(tmp_path, "raw_readings", first)
+    assert streams.stream_distinct_readings(spark, str(tmp_path), output=store.root).isEmpty()
+    add_file(tmp_path, "raw_readings", [item("n", RUN_TIME)] * 2)
+    assert streams.stream_distinct_readings(spark, str(tmp_path), output=store.root).count() == 1
+
+
 def test_readings_count_however_late(spark, tmp_path, store):
     def catch_up():
         return streams.stream_daily_averages(spark, str(tmp_path), output=store.root)
